@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from paysieve.analytics.dashboard import is_flagged
 from paysieve.analytics.payments import reported_scenario
-from paysieve.functions.cells import finite_or_null
 from paysieve.functions.times import utc_date
 from paysieve.operators.dedup import last_per_key
 from paysieve.schemas import ALERT
@@ -29,7 +28,7 @@ def decode_alerts(messages: DataFrame, *fields: str) -> DataFrame:
     """
     record = ALERT.only("fraud_probability", "predicted_fraud", *fields).retyped("variant", "fraud_probability")
     stated = F.col("fraud_probability")
-    probability = F.when(stated.isNull(), 0.0).otherwise(finite_or_null(json_number(stated)))
+    probability = F.when(stated.isNull(), 0.0).otherwise(json_number(stated))
     return (
         decode_json(messages, record)
         .withColumns({"fraud_probability": probability, "predicted_fraud": F.col("predicted_fraud").eqNullSafe(True)})

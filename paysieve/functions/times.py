@@ -32,6 +32,11 @@ def parse_iso_time(text: Column) -> Column:
     return zoned.try_cast("timestamp")
 
 
+def iso_text(time: Column) -> Column:
+    """The time as ISO-8601 text in UTC."""
+    return F.to_csv(F.struct(time), ISO_TIME_OPTIONS)
+
+
 def align_down(position: Column, width: int) -> Column:
     """The largest multiple of ``width`` that does not exceed ``position``."""
     return position - F.pmod(position, F.lit(width))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import ISO_TIME_OPTIONS
-from paysieve.schemas import DATASET
+from paysieve.schemas import DATASET, SCENARIOS
 from paysieve.storage import Folder, Versions
 
 DEFAULT_BASE_NAME = "fraud_events"
@@ -41,11 +41,12 @@ class DatasetExport:
         return Versions(self.output / self.base_name)
 
     def write(self, dataset: DataFrame) -> Folder:
-        """Write rows of the ``DATASET`` record and return the folder that holds them."""
+        """Write stored rows of the ``DATASET`` record, with a report of their counts, and return their folder."""
         rows = dataset.select(*DATASET.names).toDF(*DATASET.wire_struct.names)
         with self.versions.next() as draft:
             rows.write.options(**_CSV_OPTIONS, emptyValue="").csv(self._path(draft, "csv"))
             rows.write.options(**_JSON_OPTIONS).json(self._path(draft, "jsonl"))
+            draft.report("rows_written", _row_counts(dataset))
         return self.versions.latest()
 
     def read_csv(self) -> DataFrame:
@@ -61,6 +62,18 @@ class DatasetExport:
         return (version / f"{self.base_name}.{extension}").path
 
 
+def _row_counts(dataset: DataFrame) -> dict[str, int]:
+    """All rows, and those of each fraud type; types that are not known scenarios are counted together."""
+    fraud_type = F.coalesce("fraud_type", F.lit(""))
+    counts = dataset.agg(
+        F.count("*").alias("all"),
+        F.count_if(fraud_type == "").alias("none"),
+        *(F.count_if(fraud_type == name).alias(name) for name in SCENARIOS),
+        F.count_if(~fraud_type.isin("", *SCENARIOS)).alias("other_types"),
+    )
+    return counts.first().asDict()
+
+
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
     """CSV files with a header as raw training rows: ``row_no`` and the dataset's columns as text.
 

@@ -55,8 +55,9 @@ def json_text(value: Column) -> Column:
 
 
 def json_number(value: Column) -> Column:
-    """What a variant holds if that is a JSON number or bare NaN, else null."""
-    return F.when(F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)"), value.try_cast("double"))
+    """What a variant holds if that is a finite JSON number, else null."""
+    is_number = F.schema_of_variant(value).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, finite_or_null(value.try_cast("double")))
 
 
 def _parse(text: str, *fields: Field) -> Column:

@@ -34,6 +34,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in names]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream: what is there is the first batch, and files added later make further batches."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches one.

@@ -1,0 +1,38 @@
+"""Spreading a flood of messages with one ``tx_id`` over the tasks of a stateful stream."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from paysieve.operators.skew import HotKeys
+
+
+@dataclass(frozen=True)
+class Lanes:
+    """The flooded ids, by hash, and the number of lanes that each of them is dealt over; other ids have one lane.
+
+    Lanes are part of a stream's state keys, so a job keeps those of its first start.
+    """
+
+    flooded: Sequence[int] = ()
+    count: int = 1
+
+    @classmethod
+    def for_backlog(cls, messages: DataFrame) -> Lanes:
+        """Lanes for the ids that flood a table of waiting payment messages."""
+        ids = HotKeys.find(messages.select(F.get_json_object("msg_value", "$.tx_id").alias("tx_id")), "tx_id")
+        return cls(ids.hashes, int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def of_message(self) -> Column:
+        return F.pmod(F.hash("msg_offset"), self._count_for_id())
+
+    def all_of_id(self) -> Column:
+        """One row per lane of the row's id."""
+        return F.explode(F.sequence(F.lit(0), self._count_for_id() - 1))
+
+    def _count_for_id(self) -> Column:
+        return F.when(HotKeys(("tx_id",), tuple(self.flooded)).is_hot, self.count).otherwise(1)

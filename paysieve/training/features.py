@@ -16,46 +16,52 @@ from paysieve.training.cleaning import drop_repeats, valid_rows
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """Feature names in their fixed order, and which of them are categories rather than numbers."""
+    """Features in their fixed order, each with its type. Text features are categories; the rest are numbers."""
 
-    names: tuple[str, ...]
-    categorical: tuple[str, ...]
+    kinds: tuple[tuple[str, str], ...]
+
+    @property
+    def names(self) -> tuple[str, ...]:
+        return tuple(name for name, _ in self.kinds)
+
+    @property
+    def categorical(self) -> tuple[str, ...]:
+        return tuple(name for name, kind in self.kinds if kind == "string")
 
     @property
     def numeric(self) -> tuple[str, ...]:
-        return tuple(name for name in self.names if name not in self.categorical)
+        return tuple(name for name, kind in self.kinds if kind != "string")
 
     def plus(self, *numeric: str) -> FeatureSet:
-        return FeatureSet((*self.names, *numeric), self.categorical)
+        return FeatureSet((*self.kinds, *((name, "double") for name in numeric)))
 
 
 # The 22 features in model order. Ids, raw times and every form of the label are left out on purpose.
 FEATURES = FeatureSet(
-    names=(
-        "amount",
-        "currency",
-        "device_type",
-        "device_trusted",
-        "sender_lat",
-        "sender_lon",
-        "sender_city",
-        "sender_account_age_days",
-        "sender_monthly_tx_count",
-        "sender_avg_amount",
-        "pin_failures",
-        "device_changed",
-        "is_offhours_login",
-        "session_duration_sec",
-        "app_version",
-        "hour",
-        "dayofweek",
-        "is_weekend",
-        "amount_log1p",
-        "amount_to_sender_avg",
-        "event_delay_sec",
-        "sender_recipient_pair",
-    ),
-    categorical=("currency", "device_type", "sender_city", "app_version", "sender_recipient_pair"),
+    (
+        ("amount", "double"),
+        ("currency", "string"),
+        ("device_type", "string"),
+        ("device_trusted", "int"),
+        ("sender_lat", "double"),
+        ("sender_lon", "double"),
+        ("sender_city", "string"),
+        ("sender_account_age_days", "double"),
+        ("sender_monthly_tx_count", "double"),
+        ("sender_avg_amount", "double"),
+        ("pin_failures", "double"),
+        ("device_changed", "int"),
+        ("is_offhours_login", "int"),
+        ("session_duration_sec", "double"),
+        ("app_version", "string"),
+        ("hour", "int"),
+        ("dayofweek", "int"),
+        ("is_weekend", "int"),
+        ("amount_log1p", "double"),
+        ("amount_to_sender_avg", "double"),
+        ("event_delay_sec", "double"),
+        ("sender_recipient_pair", "string"),
+    )
 )
 
 # The payment fields that the features are derived from at scoring time.
@@ -82,16 +88,16 @@ def online_features(payments: DataFrame, keep: Sequence[str]) -> DataFrame:
 def _features(rows: DataFrame, keep: Sequence[str], has_average: Column, event_delay: Column) -> DataFrame:
     weekday = F.weekday(utc_date("tx_ts"))
     derived = {
-        **{field.name: F.col(field.name).cast("int") for field in FEATURE_SOURCES if field.kind == "boolean"},
         "hour": utc_hour("tx_ts"),
         "dayofweek": weekday,
-        "is_weekend": (weekday >= 5).cast("int"),
+        "is_weekend": weekday >= 5,
         "amount_log1p": F.log1p("amount"),
         "amount_to_sender_avg": F.when(has_average, F.try_divide("amount", "sender_avg_amount")),
         "event_delay_sec": event_delay,
         "sender_recipient_pair": F.concat("sender_id", F.lit("->"), "recipient_id"),
     }
-    return rows.select(*keep, *(derived[name].alias(name) if name in derived else name for name in FEATURES.names))
+    features = (derived.get(name, F.col(name)).cast(kind).alias(name) for name, kind in FEATURES.kinds)
+    return rows.select(*keep, *features)
 
 
 def training_examples(raw: DataFrame, names: Sequence[str] = FEATURES.names) -> DataFrame:
