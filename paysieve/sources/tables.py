@@ -40,5 +40,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream: what is there is the first batch, and files added later make further batches."""
-    # A file stream refuses the path of a single file, but accepts a pattern that matches one.
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    # A file stream refuses the path of a single file, but accepts a pattern that matches one. A pattern
+    # may also match nothing, so the table is opened first: a wrong path must not pass for a quiet topic.
+    schema = read_table(spark, data_dir, name).schema
+    return spark.readStream.schema(schema).parquet(f"{data_dir}/{{{name}.parquet}}")
