@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.analytics.payments import TRANSFER_COLUMNS, each_once, is_valid, valid_transfers
@@ -72,22 +72,28 @@ def observed_profiles(payments: DataFrame) -> DataFrame:
 
 def with_sender_profiles(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each valid payment next to its sender's registered and observed profile."""
-    paid = each_once(payments.where(is_valid()), "sender_id", "amount")
+    paid = payments.where(is_valid()).select("tx_id", "sender_id", "amount")
     registered = accounts.select(
         F.col("user_id").alias("sender_id"), F.lit(True).alias("has_account"), *_REGISTERED_PROFILE
     )
-    # Both profiles are put together per sender first, so that the payments are joined only once.
-    profiles = (
-        paid.groupBy("sender_id")
-        .agg(F.count("*").alias("observed_count"), F.avg("amount").alias("observed_avg_amount"))
-        .join(registered, "sender_id", "left")
-    )
-    return _join_on_sender(paid, profiles, "inner", payments).select(
+    observed = {"observed_count": F.count("*"), "observed_avg_amount": F.avg("amount")}
+    busy = HotKeys.find(payments, "sender_id")
+
+    def in_one_shuffle(part: DataFrame) -> DataFrame:
+        figures = {name: figure.over(Window.partitionBy("sender_id")) for name, figure in observed.items()}
+        return part.withColumns(figures).join(registered, "sender_id", "left")
+
+    def by_broadcast(part: DataFrame) -> DataFrame:
+        figures = part.groupBy("sender_id").agg(*(figure.alias(name) for name, figure in observed.items()))
+        # One row per hot sender, of which there are at most a thousand.
+        profiles = figures.join(registered.where(busy.is_hot), "sender_id", "left")
+        return part.join(F.broadcast(profiles), "sender_id")
+
+    return busy.route_distinct(paid, ordinary=in_one_shuffle, hot=by_broadcast).select(
         *paid.columns,
         F.isnotnull("has_account").alias("has_account"),
         *_REGISTERED_PROFILE,
-        "observed_count",
-        "observed_avg_amount",
+        *observed,
         F.try_divide("amount", "observed_avg_amount").alias("amount_to_observed_avg"),
     )
 
@@ -105,7 +111,8 @@ def untrusted_device_use(payments: DataFrame, accounts: DataFrame) -> DataFrame:
     return (
         _join_on_sender(used, devices, "inner", payments)
         .where(~F.array_contains("trusted", device).eqNullSafe(True))
-        .select("tx_id", "sender_id", device, status.alias("device_status"), F.col("device_trusted").alias("claimed_trusted"))
+        .withColumnRenamed("device_trusted", "claimed_trusted")
+        .select("tx_id", "sender_id", device, status.alias("device_status"), "claimed_trusted")
     )
 
 

@@ -20,7 +20,9 @@ def trailing_payment_counts(payments: DataFrame, seconds: float = PAYMENT_WINDOW
     """For each payment with a sender and a time, how many payments the sender made in the window up to it."""
     timed = payments.dropna(subset=["sender_id", "tx_ts"])
     busy = HotKeys.find(timed, "sender_id")
-    return trailing_count(timed, row_id="tx_id", key="sender_id", time="tx_ts", seconds=seconds, name=PAYMENT_COUNT, hot=busy)
+    return trailing_count(
+        timed, row_id="tx_id", key="sender_id", time="tx_ts", seconds=seconds, name=PAYMENT_COUNT, hot=busy
+    )
 
 
 def trailing_recipient_counts(payments: DataFrame, seconds: float = RECIPIENT_WINDOW_SEC) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from paysieve.analytics.dashboard import is_flagged
 from paysieve.analytics.payments import reported_scenario
 from paysieve.functions.times import utc_date
-from paysieve.operators.dedup import last_per_key
+from paysieve.operators.dedup import drop_copies, first_per_key
 from paysieve.schemas import ALERT
 from paysieve.sources.json_records import IS_OBJECT, decode_json, decode_objects, json_number
 from paysieve.sources.point_store import POINT_DATE
@@ -63,7 +63,7 @@ def alert_times(points: DataFrame, messages: DataFrame) -> DataFrame:
 
 def never_alerted(payments: DataFrame, alerts: DataFrame) -> DataFrame:
     """The payments whose ``tx_id`` is not among ``alerts``."""
-    paid = payments.select("tx_id", "sender_id", "tx_ts", "is_fraud").dropDuplicates(["tx_id"])
+    paid = drop_copies(payments, "tx_id").select("tx_id", "sender_id", "tx_ts", "is_fraud")
     return paid.join(alerts.select("tx_id").distinct(), "tx_id", "anti")
 
 
@@ -91,7 +91,7 @@ def recall_by_scenario(points: DataFrame) -> DataFrame:
         "tx_id", "point_ts", reported_scenario().alias("scenario"), is_flagged().alias("flagged")
     )
     return (
-        last_per_key(verdicts, ["tx_id"], ["point_ts"])
+        first_per_key(verdicts, ["tx_id"], [F.desc("point_ts")])
         .groupBy("scenario")
         .agg(F.count("*").alias("n_payments"), F.count_if("flagged").alias("n_flagged"))
         .withColumn("flagged_share", F.col("n_flagged") / F.col("n_payments"))

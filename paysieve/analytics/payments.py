@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.cells import is_finite, non_empty
-from paysieve.functions.network import classify_ip
+from paysieve.functions.network import classify_ip, ip_number
 from paysieve.functions.times import micros
-from paysieve.operators.dedup import first_per_key
+from paysieve.operators.dedup import drop_copies, first_per_key
 from paysieve.operators.totals import with_share
 from paysieve.schemas import APP_EVENT, APP_SIGNALS, DATASET, PAYMENT
 
@@ -46,9 +46,8 @@ def valid_transfers(payments: DataFrame) -> DataFrame:
 
 def first_events(events: DataFrame, *columns: str) -> DataFrame:
     """``tx_id`` and the given columns of each payment's earliest app event; untimed events come last."""
-    needed = dict.fromkeys(["tx_id", "event_id", "event_ts", *columns])
-    order = [F.isnull("event_ts"), "event_ts", "event_id"]
-    return first_per_key(events.where(F.isnotnull("tx_id")).select(*needed), ["tx_id"], order).select("tx_id", *columns)
+    order = [F.asc_nulls_last("event_ts"), "event_id"]
+    return first_per_key(events.where(F.isnotnull("tx_id")), ["tx_id"], order).select("tx_id", *columns)
 
 
 def embed_app_signals(payments: DataFrame, events: DataFrame) -> DataFrame:
@@ -58,8 +57,7 @@ def embed_app_signals(payments: DataFrame, events: DataFrame) -> DataFrame:
     )
     has_event = F.isnotnull("event_id")
     return (
-        payments.select(*PAYMENT.names)
-        .dropDuplicates(["tx_id"])
+        drop_copies(payments, "tx_id")
         .join(signals, "tx_id", "left")
         .withColumns({name: F.when(has_event, F.col("event")[name]).otherwise(F.col(name)) for name in APP_SIGNALS})
         .select(*PAYMENT.names, "event_id")
@@ -69,8 +67,7 @@ def embed_app_signals(payments: DataFrame, events: DataFrame) -> DataFrame:
 def labelled_dataset(payments: DataFrame, events: DataFrame) -> DataFrame:
     """The training dataset: each payment that has an app event, with its label and its first event."""
     return (
-        payments.select(*PAYMENT.without(*APP_SIGNALS).names)
-        .dropDuplicates(["tx_id"])
+        drop_copies(payments.drop(*APP_SIGNALS), "tx_id")
         .join(first_events(events, *APP_EVENT.without("tx_id", "user_id").names), "tx_id")
         .withColumn("label", F.col("is_fraud").cast("int"))
         .select(*DATASET.names)
@@ -80,7 +77,7 @@ def labelled_dataset(payments: DataFrame, events: DataFrame) -> DataFrame:
 def reconcile(payments: DataFrame, events: DataFrame, tolerance_sec: float = EVENT_TOLERANCE_SEC) -> DataFrame:
     """The ids for which payments and app events do not match one to one, each with its first ``problem``."""
     signals = F.struct(*APP_SIGNALS).alias("signals")
-    paid = payments.groupBy("tx_id").agg(F.first(F.struct("sender_id", "tx_ts", signals)).alias("payment"))
+    paid = drop_copies(payments, "tx_id").select("tx_id", F.struct("sender_id", "tx_ts", signals).alias("payment"))
     seen = (
         events.where(F.isnotnull("tx_id"))
         .select("tx_id", "event_id", "user_id", "event_ts", *APP_SIGNALS)
@@ -118,6 +115,7 @@ def address_classes(payments: DataFrame) -> DataFrame:
     """The kind of address each payment came from, and whether that is a routable public one."""
     return (
         each_once(payments, "sender_ip")
-        .withColumn("ip_class", classify_ip(F.col("sender_ip")))
+        .withColumn("ip_number", ip_number(F.col("sender_ip")))
+        .select("tx_id", "sender_ip", classify_ip(F.col("sender_ip"), F.col("ip_number")).alias("ip_class"))
         .withColumn("is_public", F.col("ip_class") == "public")
     )

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.analytics.activity import PAYMENT_WINDOW_SEC
-from paysieve.functions.cells import non_empty
+from paysieve.functions.cells import is_finite, non_empty
 from paysieve.functions.times import interval, parse_iso_time, period_end, period_start
+from paysieve.operators.dedup import drop_copies
 from paysieve.operators.running import Running, running_in_blocks
 from paysieve.operators.skew import HotKeys, salted_join
+from paysieve.operators.totals import one_row_each
 from paysieve.schemas import PAYMENT, Record
-from paysieve.sources.json_records import decode_json, decode_objects, encode_json, json_number, json_text
+from paysieve.sources.json_records import decode_json, decode_objects, encode_json, json_text
 from paysieve.storage import materialize
 
 TRIGGER_SEC = 10
@@ -27,10 +29,9 @@ def is_future_dated(max_lead_sec: float = MAX_LEAD_SEC) -> Column:
     return F.col("tx_ts") > F.col("broker_ts") + interval(max_lead_sec)
 
 
-def as_messages(rows: DataFrame, record: Record, key: str) -> DataFrame:
-    """Each distinct row as a JSON message keyed by ``key``; an empty key is no key."""
-    distinct_rows = rows.select(*record.names).distinct()
-    return distinct_rows.select(non_empty(key).alias("msg_key"), encode_json(record).alias("msg_value"))
+def as_messages(rows: DataFrame, record: Record, row_id: str, key: str) -> DataFrame:
+    """Each archived row, once, as a JSON message keyed by ``key``; an empty key is no key."""
+    return drop_copies(rows, row_id).select(non_empty(key).alias("msg_key"), encode_json(record).alias("msg_value"))
 
 
 def peek(messages: DataFrame, n_messages: int = 10, newest: bool = False) -> DataFrame:
@@ -71,31 +72,34 @@ def partition_counts(messages: DataFrame) -> DataFrame:
 def field_violations(messages: DataFrame, record: Record) -> DataFrame:
     """Per declared field, how many JSON objects hold a valid value, none, or one of the wrong type."""
     as_sent = decode_objects(messages.select("msg_value"), record.retyped("variant", *record.names))
-    checks = as_sent.select(*(_is_well_typed(F.col(field.name), field.kind).alias(field.wire_name) for field in record))
-    # Every field gets a row even without messages, as the counts are one aggregate over the whole topic.
-    counts = (
-        F.struct(
-            F.lit(name).alias("field_name"),
-            F.count_if(name).alias("n_valid"),
-            F.count_if(F.isnull(name)).alias("n_missing"),
-            F.count_if(~F.col(name)).alias("n_mistyped"),
+    fields = ", ".join(f"'{field.wire_name}', '{field.kind}', `{field.name}`" for field in record)
+    checks = (
+        as_sent.selectExpr(f"stack({len(record.fields)}, {fields}) AS (field_name, kind, value)")
+        .withColumn("json_kind", F.schema_of_variant("value"))
+        .select("field_name", _is_well_typed(F.col("value"), F.col("json_kind"), F.col("kind")).alias("fits"))
+        .withColumn("is_missing", F.isnull("fits"))
+    )
+    every_field = one_row_each(messages.sparkSession, "field_name", [field.wire_name for field in record])
+    return (
+        checks.unionByName(every_field, allowMissingColumns=True)
+        .groupBy("field_name")
+        .agg(
+            F.count_if("fits").alias("n_valid"),
+            F.count_if("is_missing").alias("n_missing"),
+            F.count_if(~F.col("fits")).alias("n_mistyped"),
         )
-        for name in checks.columns
     )
-    return checks.agg(F.array(*counts).alias("fields")).select(F.inline("fields"))
 
 
-def _is_well_typed(value: Column, kind: str) -> Column:
+def _is_well_typed(value: Column, json_kind: Column, kind: Column) -> Column:
     """Whether a JSON value is of the declared kind; null if it is absent, null or NaN."""
-    json_kind = F.schema_of_variant(value)
-    if kind == "double":
-        fits = json_number(value).isNotNull()
-    elif kind == "int":
-        fits = (json_kind == "BIGINT") & value.try_cast("int").isNotNull()
-    elif kind == "timestamp":
-        fits = parse_iso_time(json_text(value)).isNotNull()
-    else:
-        fits = json_kind == kind.upper()
+    is_number = (json_kind == "BIGINT") | json_kind.startswith("DECIMAL") | (json_kind == "DOUBLE")
+    fits = (
+        F.when(kind == "double", is_number & is_finite(value.try_cast("double")))
+        .when(kind == "int", (json_kind == "BIGINT") & value.try_cast("int").isNotNull())
+        .when(kind == "timestamp", (json_kind == "STRING") & parse_iso_time(value.try_cast("string")).isNotNull())
+        .otherwise(json_kind == F.upper(kind))
+    )
     is_nan = (json_kind == "DOUBLE") & F.isnan(value.try_cast("double"))
     return F.when((json_kind != "VOID") & ~is_nan, fits)
 

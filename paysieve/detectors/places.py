@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paysieve.analytics.payments import is_valid
 from paysieve.functions.geo import box_holds, distance_km, is_on_earth
-from paysieve.operators.skew import HotKeys, fits_broadcast, salted_join
+from paysieve.operators.skew import measured_join
 
 _CELL = ("cell_lat", "cell_lon")
 _BYTES_PER_BOX = 100
@@ -25,28 +25,21 @@ class CityMap:
             .withColumn("cell_lon", F.explode(F.sequence(_cell(box["lon_min"], 180), _cell(box["lon_max"], 180))))
         )
         entry_bytes = F.octet_length(F.concat(box["city"], box["country"])) + _BYTES_PER_BOX
-        n_bytes = self._cells.select(box).union(self._boxes).agg(F.sum(entry_bytes)).first()[0]
-        self._is_small = fits_broadcast(city_boxes.sparkSession, n_bytes or 0)
+        self._n_bytes = self._cells.select(box).union(self._boxes).agg(F.sum(entry_bytes)).first()[0] or 0
 
     def with_home(self, payments: DataFrame) -> DataFrame:
         """The payments whose ``sender_city`` is on the map, with its box as ``home``."""
         homes = self._boxes.select(F.col("box.city").alias("sender_city"), F.col("box").alias("home"))
-        return self._join(payments, homes, ["sender_city"], "inner")
+        return measured_join(payments, homes, ["sender_city"], "inner", lookup_bytes=self._n_bytes)
 
     def with_places(self, payments: DataFrame) -> DataFrame:
         """Add ``places``: the boxes that hold the sender's coordinates, ordered by city; null or empty if none does."""
         lat, lon = F.col("sender_lat"), F.col("sender_lon")
         grid = self._cells.groupBy(*_CELL).agg(F.sort_array(F.collect_list("box")).alias("places"))
         in_cells = payments.withColumns({"cell_lat": _cell(lat, 90), "cell_lon": _cell(lon, 180)})
-        nearby = self._join(in_cells, grid, list(_CELL), "left")
+        nearby = measured_join(in_cells, grid, _CELL, "left", lookup_bytes=self._n_bytes)
         return nearby.withColumn("places", F.filter("places", lambda box: box_holds(box, lat, lon))).drop(*_CELL)
 
-    def _join(self, payments: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-        if self._is_small:
-            return payments.join(F.broadcast(lookup), on, how)
-        payments = payments.distinct()
-        return salted_join(payments, lookup, on, how, hot=HotKeys.find(payments, *on), spread_by=["tx_id"])
-
 
 def _cell(degrees: Column, limit: int) -> Column:
     return F.floor(F.greatest(F.least(degrees, F.lit(limit)), F.lit(-limit)))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.analytics.payments import TRANSFER_COLUMNS, is_valid
 from paysieve.detectors.hops import HopRule, Hops
+from paysieve.functions.times import align_down, micros
+from paysieve.operators.skew import measured_join
+from paysieve.storage import materialize
 
 ROUND_TRIP_RULE = HopRule(min_gap_sec=30, max_gap_sec=120, min_ratio=0.90, max_ratio=0.99)
 
@@ -21,13 +25,49 @@ _PAIR_COLUMNS = {
     "back_amount": "next_amount",
 }
 
+# A channel's period is this many times the longest gap, so few payments reach into a second period.
+_GAPS_PER_PERIOD = 16
+_BYTES_PER_CHANNEL = 32
 
-def round_trips(transfers: DataFrame, rule: HopRule = ROUND_TRIP_RULE) -> DataFrame:
-    """Every pair of an outgoing payment and its return. Works on tables and on watermarked streams."""
+
+def pair_transfers(transfers: DataFrame, rule: HopRule = ROUND_TRIP_RULE) -> DataFrame:
+    """Every pair of an outgoing payment and its return among distinct, valid payments: a table or a stream."""
     pairs = Hops(transfers, rule, _BACK_AGAIN).pairs()
     return pairs.select(*(F.col(source).alias(name) for name, source in _PAIR_COLUMNS.items()))
 
 
-def round_trip_payments(transfers: DataFrame, rule: HopRule = ROUND_TRIP_RULE) -> DataFrame:
-    """Each payment that is part of a round trip, in either role, without listing the pairs."""
-    return Hops(transfers, rule, _BACK_AGAIN).members()
+def round_trips(payments: DataFrame, rule: HopRule = ROUND_TRIP_RULE) -> DataFrame:
+    """Every pair of an archived outgoing payment and its return."""
+    return pair_transfers(_two_way_transfers(payments, rule), rule)
+
+
+def round_trip_payments(payments: DataFrame, rule: HopRule = ROUND_TRIP_RULE) -> DataFrame:
+    """Each archived payment that is part of a round trip, in either role, without listing the pairs."""
+    return Hops(_two_way_transfers(payments, rule), rule, _BACK_AGAIN).members()
+
+
+def _two_way_transfers(payments: DataFrame, rule: HopRule) -> DataFrame:
+    """The distinct, valid payments between accounts that pay each other at about the same time.
+
+    A channel is two accounts and a period, hashed to eight bytes. Few channels carry money both ways,
+    so finding those first keeps nearly all payments out of the join. A hash collision only lets more in.
+    """
+    valid = payments.where(is_valid()).select(*TRANSFER_COLUMNS)
+    instant, reach = F.unix_micros("tx_ts"), micros(rule.max_gap_sec)
+    parties = F.xxhash64(F.least("sender_id", "recipient_id"), F.greatest("sender_id", "recipient_id"))
+
+    def channel(at: Column) -> Column:
+        return F.xxhash64(parties, align_down(at, _GAPS_PER_PERIOD * reach))
+
+    within_reach = F.explode(F.array_distinct(F.array(channel(instant - reach), channel(instant + reach))))
+    two_way = materialize(
+        valid.select(within_reach.alias("channel"), (F.col("sender_id") < F.col("recipient_id")).alias("direction"))
+        .groupBy("channel")
+        .agg((F.min("direction") != F.max("direction")).alias("both_ways"))
+        .where("both_ways")
+        .select("channel")
+    )
+    n_bytes = two_way.count() * _BYTES_PER_CHANNEL
+    placed = valid.withColumn("channel", channel(instant))
+    candidates = measured_join(placed, two_way, ["channel"], "semi", lookup_bytes=n_bytes)
+    return materialize(candidates.drop("channel").distinct())

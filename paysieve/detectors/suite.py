@@ -9,7 +9,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.analytics.payments import valid_transfers
+from paysieve.concurrency import map_concurrently
 from paysieve.detectors.bursts import BurstRule, burst_payments
 from paysieve.detectors.hops import HopRule
 from paysieve.detectors.layering import LayeringRule, chain_payments
@@ -54,7 +54,7 @@ DETECTORS: dict[str, Callable[[Archive, DetectorRules], DataFrame]] = {
     "account_takeover": _takeovers,
     "rapid_fire": lambda archive, rules: burst_payments(archive.payments, rules.rapid_fire),
     "geo_anomaly": lambda archive, rules: away_from_home(archive.payments, archive.cities),
-    "round_trip": lambda archive, rules: round_trip_payments(valid_transfers(archive.payments), rules.round_trip),
+    "round_trip": lambda archive, rules: round_trip_payments(archive.payments, rules.round_trip),
     "layering": lambda archive, rules: chain_payments(archive.payments, archive.accounts, rules.layering),
 }
 
@@ -63,11 +63,12 @@ def detect(archive: Archive, scenarios: Sequence[str] = SCENARIOS, rules: Detect
     """One row per payment and chosen scenario that flags it."""
     if not scenarios or not set(scenarios) <= set(DETECTORS):
         raise ValueError(f"choose one or more of the detectors {list(DETECTORS)}, not {list(scenarios)}")
-    hits = (
-        DETECTORS[name](archive, rules).select("tx_id", F.lit(name).alias("scenario"), "sender_id", "tx_ts")
-        for name in dict.fromkeys(scenarios)
-    )
-    return reduce(DataFrame.union, hits)
+
+    def hits(name: str) -> DataFrame:
+        return DETECTORS[name](archive, rules).select("tx_id", F.lit(name).alias("scenario"), "sender_id", "tx_ts")
+
+    # Some detectors store intermediate results as they are set up, which they can do side by side.
+    return reduce(DataFrame.union, map_concurrently(archive.payments.sparkSession, hits, dict.fromkeys(scenarios)))
 
 
 def quality(hits: DataFrame, payments: DataFrame) -> DataFrame:

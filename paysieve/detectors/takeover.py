@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from paysieve.analytics.payments import first_events, is_valid
 from paysieve.detectors.places import CityMap
+from paysieve.operators.dedup import drop_copies
 
 
 @dataclass(frozen=True)
@@ -27,11 +28,8 @@ def takeover_signs(
     """
     needed = ("tx_id", "sender_id", "tx_ts", "device_id", "device_trusted")
     risky_place = F.exists("places", lambda box: box["high_risk"] & (box["city"] != F.col("sender_city")))
-    paid = (
-        cities.with_places(payments.where(is_valid()).select(*needed, "sender_city", "sender_lat", "sender_lon"))
-        .select(*needed, risky_place.alias("risky_place"))
-        .dropDuplicates(["tx_id"])
-    )
+    located = cities.with_places(payments.where(is_valid()).select(*needed, "sender_city", "sender_lat", "sender_lon"))
+    paid = drop_copies(located.select(*needed, risky_place.alias("risky_place")), "tx_id")
     logins = first_events(events, "pin_failures", "device_changed", "new_device_id", "is_offhours_login")
     new_device = F.col("new_device_id")
     signs = {

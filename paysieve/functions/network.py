@@ -2,27 +2,39 @@
 
 from __future__ import annotations
 
+from ipaddress import IPv4Network
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The networks that no payment should come from, and what each is called.
+_UNROUTABLE = {
+    "10.0.0.0/8": "private",
+    "172.16.0.0/12": "private",
+    "192.168.0.0/16": "private",
+    "127.0.0.0/8": "loopback",
+    "169.254.0.0/16": "link_local",
+    "0.0.0.0/8": "out_of_range",
+    "224.0.0.0/3": "out_of_range",
+}
+
 _OCTET = r"(25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 _ADDRESS = rf"\A{_OCTET}(\.{_OCTET}){{3}}\z"
 
 
-def classify_ip(address: Column) -> Column:
-    """One of missing, malformed, private, loopback, link_local, out_of_range and public."""
+def ip_number(address: Column) -> Column:
+    """The address as a 32-bit number, or null unless it is four decimal groups of at most 255."""
+    octets = F.split(address, r"\.").cast("array<bigint>")
+    return F.when(address.rlike(_ADDRESS), F.aggregate(octets, F.lit(0).cast("bigint"), lambda a, b: a * 256 + b))
+
 
-    def octet(position: int) -> Column:
-        return F.split_part(address, F.lit("."), F.lit(position)).try_cast("int")
+def classify_ip(address: Column, number: Column) -> Column:
+    """One of missing, malformed, private, loopback, link_local, out_of_range and public.
 
-    first, second, last = octet(1), octet(2), octet(4)
-    private = (first == 10) | ((first == 172) & second.between(16, 31)) | ((first == 192) & (second == 168))
-    return (
-        F.when(address.isNull() | (address == ""), "missing")
-        .when(~address.rlike(_ADDRESS), "malformed")
-        .when(private, "private")
-        .when(first == 127, "loopback")
-        .when((first == 169) & (second == 254), "link_local")
-        .when(first.between(1, 223) & last.between(1, 254), "public")
-        .otherwise("out_of_range")
-    )
+    ``number`` is the address's :func:`ip_number`, as a column of its own so that it is parsed once.
+    """
+    kind = F.when(address.isNull() | (address == ""), "missing").when(number.isNull(), "malformed")
+    for cidr, name in _UNROUTABLE.items():
+        network = IPv4Network(cidr)
+        kind = kind.when(number.between(int(network[0]), int(network[-1])), name)
+    return kind.when((number % 256).isin(0, 255), "out_of_range").otherwise("public")

@@ -1,37 +1,33 @@
-"""Choosing one row per key."""
+"""Choosing one row per key. Every task reduces its own share of a key to one row before the shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
-    """Each key's row that is smallest in ``order``, plus any named aggregates over all the key's rows.
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's row that comes first in ``order``.
 
-    This is an aggregation rather than a window, so every task reduces its own share of a key to
-    one row before the shuffle.
+    Spark plans this as a group limit on both sides of the shuffle, so a flooded key sends one row per
+    task. Unlike an aggregate over a struct, it lets columns that are not used later be pruned from the scan.
     """
-    return _pick(F.min_by, rows, keys, order, totals)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
-    """Like :func:`first_per_key`, for the row that is largest in ``order``."""
-    return _pick(F.max_by, rows, keys, order, totals)
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One of each key's identical rows, left partitioned and sorted so that a join on the key shuffles no more."""
+    return first_per_key(rows, [key], [key])
 
 
-def _pick(
-    choose: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    totals: dict[str, Column],
-) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **totals: Column) -> DataFrame:
+    """Each key's row that is largest in ``order``, with the named aggregates over all the key's rows."""
     values = [name for name in rows.columns if name not in keys and name not in totals]
     chosen = rows.groupBy(*keys).agg(
-        choose(F.struct(*values), F.struct(*order)).alias("_chosen"),
+        F.max_by(F.struct(*values), F.struct(*order)).alias("_chosen"),
         *(total.alias(name) for name, total in totals.items()),
     )
     names = dict.fromkeys([*rows.columns, *totals])

@@ -22,6 +22,8 @@ _MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 250
 _SALT = "_salt"
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which a key is spread over several tasks."""
@@ -65,14 +67,24 @@ class HotKeys:
     def is_hot(self) -> Column:
         return F.xxhash64(*self.columns).isin(*self.hashes)
 
-    def route(
-        self, rows: DataFrame, ordinary: Callable[[DataFrame], DataFrame], hot: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def route(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
         """Apply one plan to the rows of ordinary keys and another to those of hot keys."""
         if not self:
             return ordinary(rows)
         return ordinary(rows.where(~self.is_hot)).unionByName(hot(rows.where(self.is_hot)))
 
+    def route_distinct(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
+        """Like :meth:`route`, for the distinct rows.
+
+        Ordinary keys lose their copies in the shuffle that their plan needs anyway. A flood of copies
+        makes its key hot, and is then reduced in every task before it is shuffled.
+        """
+        return self.route(
+            rows,
+            ordinary=lambda part: ordinary(part.repartition(*self.columns).distinct()),
+            hot=lambda part: hot(part.distinct()),
+        )
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, hot: HotKeys, spread_by: Sequence[str]
@@ -89,3 +101,13 @@ def salted_join(
     dealt = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), key_salts))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), key_salts - 1)))
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
+
+
+def measured_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, lookup_bytes: int) -> DataFrame:
+    """Join to a ``lookup`` of a measured size: by broadcast if that is small, else by :func:`salted_join`.
+
+    Salting cannot part identical rows, so that plan keeps one of them. Use it where copies do not matter.
+    """
+    if fits_broadcast(rows.sparkSession, lookup_bytes):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return salted_join(rows.distinct(), lookup, on, how, hot=HotKeys.find(rows, *on), spread_by=rows.columns)

@@ -76,12 +76,9 @@ def _sweep(
     def sweep(part: DataFrame, running: RunningPlan) -> DataFrame:
         # row_id only breaks ties, so that even one crowded instant can be cut into blocks.
         order = ["_at", F.desc("_step"), row_id]
-        swept = running(steps(part.distinct()), [key], order, **{name: Running("sum", "_step")})
+        swept = running(steps(part), [key], order, **{name: Running("sum", "_step")})
         return swept.where(F.col("_step") == _READ).select(row_id, key, F.timestamp_micros("_at").alias(time), name)
 
-    # Partitioning ordinary keys first lets removing copies and sweeping share one shuffle.
-    return hot.route(
-        rows,
-        ordinary=lambda part: sweep(part.repartition(key), running_in_window),
-        hot=lambda part: sweep(part, running_in_blocks),
+    return hot.route_distinct(
+        rows, ordinary=lambda part: sweep(part, running_in_window), hot=lambda part: sweep(part, running_in_blocks)
     )

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from paysieve.analytics import accounts, activity, payments, topics
 from paysieve.analytics.accounts import SegmentRule
+from paysieve.concurrency import map_concurrently
+from paysieve.operators.dedup import drop_copies
 from paysieve.operators.ordering import save_in_order
 from paysieve.operators.profiling import sketch_columns
 from paysieve.schemas import APP_EVENT, APP_EVENT_TOPIC, PAYMENT, PAYMENT_TOPIC
@@ -34,7 +36,7 @@ def scenario_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_time_order(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the archive in event-time order, undoing late arrival, and number the payments in that order."""
-    unique = read_table(spark, data_dir, "payments").distinct()
+    unique = drop_copies(read_table(spark, data_dir, "payments"), "tx_id")
     folder = job_folder(spark, "payments_time_order", output_dir) / "payments"
     ordered = save_in_order(unique, [F.asc_nulls_last("tx_ts"), "tx_id"], folder, number_as="seq_no")
     return ordered.select("tx_id", "seq_no", "tx_ts", "sender_id")
@@ -122,17 +124,21 @@ def topic_replay(
     returns the messages that it would have sent.
     """
     output = job_folder(spark, "topic_replay", output_dir)
+    archived, events = read_tables(spark, data_dir, "payments", "app_events")
     outgoing = {
-        payment_topic: topics.as_messages(read_table(spark, data_dir, "payments"), PAYMENT, key="sender_id"),
-        event_topic: topics.as_messages(read_table(spark, data_dir, "app_events"), APP_EVENT, key="user_id"),
+        payment_topic: topics.as_messages(archived, PAYMENT, row_id="tx_id", key="sender_id"),
+        event_topic: topics.as_messages(events, APP_EVENT, row_id="event_id", key="user_id"),
     }
     if not dry_run:
         broker = broker or FolderBroker(output / "topics")
         delivery = f"replay-{uuid.uuid4().hex[:12]}"
-        sent = {topic: Observation() for topic in outgoing}
-        for topic, messages in outgoing.items():
-            broker.publish(topic, messages.observe(sent[topic], F.count("*").alias("messages")), delivery)
-        output.report(delivery, {topic: counted.get for topic, counted in sent.items()})
+
+        def publish(topic: str) -> tuple[str, dict[str, int]]:
+            sent = Observation()
+            broker.publish(topic, outgoing[topic].observe(sent, F.count("*").alias("messages")), delivery)
+            return topic, sent.get
+
+        output.report(delivery, dict(map_concurrently(spark, publish, outgoing)))
         outgoing = {topic: broker.read(topic) for topic in outgoing}
 
     def listed(topic: str, id_field: str) -> DataFrame:

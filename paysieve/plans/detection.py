@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.analytics.payments import valid_transfers
+from paysieve.concurrency import run_concurrently
 from paysieve.detectors import bursts, layering, places, rings, round_trips, suite, takeover
 from paysieve.detectors.bursts import BurstRule
 from paysieve.detectors.hops import HopRule
@@ -48,7 +48,7 @@ def geo_anomaly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip(spark: SparkSession, data_dir: str, rule: HopRule = round_trips.ROUND_TRIP_RULE) -> DataFrame:
     """Find money that is sent to an account and comes back, slightly reduced, within two minutes."""
-    return round_trips.round_trips(valid_transfers(read_table(spark, data_dir, "payments")), rule).select(
+    return round_trips.round_trips(read_table(spark, data_dir, "payments"), rule).select(
         "out_tx_id",
         "back_tx_id",
         "sender_id",
@@ -71,8 +71,11 @@ def layering_depth(spark: SparkSession, data_dir: str, rule: LayeringRule = Laye
 def mule_rings(spark: SparkSession, data_dir: str, rules: DetectorRules = DetectorRules()) -> DataFrame:
     """Group the accounts that layering and round-trip payments connect, so that each ring is one case."""
     payments, accounts = read_tables(spark, data_dir, "payments", "accounts")
-    layered = layering.chain_payments(payments, accounts, rules.layering)
-    returned = round_trips.round_trip_payments(valid_transfers(payments), rules.round_trip)
+    layered, returned = run_concurrently(
+        spark,
+        lambda: layering.chain_payments(payments, accounts, rules.layering),
+        lambda: round_trips.round_trip_payments(payments, rules.round_trip),
+    )
     return rings.account_rings(layered.unionByName(returned))
 
 

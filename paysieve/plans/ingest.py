@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.analytics import topics
+from paysieve.concurrency import run_concurrently
 from paysieve.schemas import APP_EVENT, APP_EVENT_TOPIC, PAYMENT, PAYMENT_TOPIC, Record
 from paysieve.sources.deliveries import CsvDelivery, JsonlDelivery
 from paysieve.sources.json_records import decode_objects, non_objects
@@ -86,8 +87,12 @@ def dataset_jsonl_ingest(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def _ingest(delivery: CsvDelivery | JsonlDelivery, output: Folder) -> DataFrame:
-    (output / "quarantine").write_table(delivery.rejected_lines())
-    return (output / "rows").save_table(delivery.rows())
+    stored, _ = run_concurrently(
+        output.spark,
+        lambda: (output / "rows").save_table(delivery.rows()),
+        lambda: (output / "quarantine").write_table(delivery.rejected_lines()),
+    )
+    return stored
 
 
 def dataset_target_discovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

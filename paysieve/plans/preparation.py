@@ -12,7 +12,8 @@ from paysieve.sources.tables import read_table
 from paysieve.storage import Folder, job_folder, materialize
 from paysieve.streaming.scoring import message_features
 from paysieve.training import cleaning, scaling, splits, vocabulary
-from paysieve.training.features import FEATURES, feature_parity, training_examples
+from paysieve.training.features import FEATURES, training_examples
+from paysieve.training.parity import feature_parity
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +27,8 @@ def label_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each numeric column of the raw training file with exact statistics."""
-    return describe_numbers(cleaning.type_cells(_raw(spark, data_dir)), cleaning.NUMERIC_COLUMNS)
+    numbers = DATASET.only(*cleaning.NUMERIC_COLUMNS)
+    return describe_numbers(cleaning.type_cells(_raw(spark, data_dir), numbers), numbers.names)
 
 
 def profile_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def training_clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the weights that offset the rarity of fraud among the clean training rows."""
-    return splits.weight_table(training_examples(_raw(spark, data_dir), names=()))
+    return splits.weight_table(cleaning.clean_rows(_raw(spark, data_dir), DATASET.only("label")))
 
 
 def stratified_split(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from paysieve.operators.dedup import last_per_key
+from paysieve.operators.dedup import first_per_key
 from paysieve.storage import Folder
 
 BATCH_ID = "batch_id"
@@ -78,7 +78,7 @@ class KeyedTable:
     ) -> None:
         self.changes = BatchTable(folder / "changes", schema)
         self._snapshots = BatchTable(folder / "snapshots", self.changes.schema)
-        self._merge = merge or (lambda rows: last_per_key(rows, keys, [BATCH_ID]))
+        self._merge = merge or (lambda rows: first_per_key(rows, keys, [F.desc(BATCH_ID)]))
         self._snapshot_every = snapshot_every
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
@@ -88,8 +88,10 @@ class KeyedTable:
             self._snapshots.append(self.read(), batch_id)
 
     def read(self) -> DataFrame:
-        rows = self.changes.read_batches()
-        if snapshots := self._snapshots.batch_ids():
+        rows, snapshots = self.changes.read_batches(), self._snapshots.batch_ids()
+        if snapshots:
             base = self._snapshots.read_batches().where(F.col(BATCH_ID) == snapshots[-1])
             rows = base.unionByName(rows.where(F.col(BATCH_ID) > snapshots[-1]))
-        return self._merge(rows).select(*self.changes.schema.names)
+        if snapshots or len(self.changes.batch_ids()) > 1:
+            rows = self._merge(rows)
+        return rows.select(*self.changes.schema.names)

@@ -6,13 +6,16 @@ is then parsed by many tasks, and every rejected line can be traced to its place
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.functions.cells import non_empty, parse_cell, parse_label, parse_target, split_csv_line
+from paysieve.functions.barrier import computed_once
+from paysieve.functions.cells import parse_cell, parse_label, parse_target, split_csv_line
 from paysieve.operators.running import Running, running_in_blocks
 from paysieve.operators.skew import HotKeys, salted_join
-from paysieve.schemas import DATASET, Record
+from paysieve.schemas import DATASET, Field, Record
 from paysieve.sources.json_records import decode_objects, non_objects
 
 LINE_KEY = ("file_name", "line_no")
@@ -60,17 +63,15 @@ class CsvDelivery:
 
     def rows(self, record: Record = DATASET) -> DataFrame:
         """Every accepted line under the declared schema. Absent columns and unreadable cells are null."""
-        positions = F.array(*(_position_of(field.wire_name) for field in record))
-        lines = self._split(self._headers.withColumn("positions", positions), "inner").where(_rejection().isNull())
-        cells = lines.select(
-            *LINE_KEY,
-            *(non_empty(F.get("cells", F.get("positions", index))).alias(name) for index, name in enumerate(record.names)),
-        )
-        typed = {
-            name: parse_label(F.col(name)) if name == "label" else parse_cell(F.col(name), kind)
-            for name, kind in record.kinds.items()
-        }
-        return cells.withColumns(typed)
+        by_kind: dict[str, list[Field]] = defaultdict(list)
+        for field in record:
+            by_kind["label" if field.name == "label" else field.kind].append(field)
+        positions = {kind: F.array(*(_position_of(field.wire_name) for field in by_kind[kind])) for kind in by_kind}
+        lines = self._split(self._headers.withColumns(positions), "inner").where(_rejection().isNull())
+        # One loop per type, where an expression per column would make a method too long for the JIT compiler.
+        typed = lines.select(*LINE_KEY, *(_read_cells(F.col(kind), kind).alias(kind) for kind in by_kind))
+        values = {field.name: F.col(kind)[index] for kind in by_kind for index, field in enumerate(by_kind[kind])}
+        return typed.select(*LINE_KEY, *(values[name].alias(name) for name in record.names))
 
     def rejected_lines(self) -> DataFrame:
         """The lines that give no row, with ``reason`` no_header, cell_count or repeated_header."""
@@ -98,8 +99,15 @@ class CsvDelivery:
 
     def _split(self, headers: DataFrame, how: str) -> DataFrame:
         lines = salted_join(self._body, headers, ["file_name"], how, hot=self._large_files, spread_by=["line_no"])
-        # Passing the cells through a generator keeps later filters from splitting the line again.
-        return lines.withColumn("cells", F.explode(F.array(split_csv_line(F.col("line_text")))))
+        return lines.withColumn("cells", computed_once(split_csv_line(F.col("line_text"))))
+
+
+def _read_cells(positions: Column, kind: str) -> Column:
+    def read(position: Column) -> Column:
+        cell = F.get("cells", position)
+        return F.when(cell != "", parse_label(cell) if kind == "label" else parse_cell(cell, kind))
+
+    return F.transform(positions, read)
 
 
 def _position_of(column_name: Column | str) -> Column:

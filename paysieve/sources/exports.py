@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.concurrency import run_concurrently
 from paysieve.functions.times import ISO_TIME_OPTIONS
 from paysieve.schemas import DATASET, SCENARIOS
 from paysieve.storage import Folder, Versions
@@ -44,9 +45,12 @@ class DatasetExport:
         """Write stored rows of the ``DATASET`` record, with a report of their counts, and return their folder."""
         rows = dataset.select(*DATASET.names).toDF(*DATASET.wire_struct.names)
         with self.versions.next() as draft:
-            rows.write.options(**_CSV_OPTIONS, emptyValue="").csv(self._path(draft, "csv"))
-            rows.write.options(**_JSON_OPTIONS).json(self._path(draft, "jsonl"))
-            draft.report("rows_written", _row_counts(dataset))
+            run_concurrently(
+                draft.spark,
+                lambda: rows.write.options(**_CSV_OPTIONS, emptyValue="").csv(self._path(draft, "csv")),
+                lambda: rows.write.options(**_JSON_OPTIONS).json(self._path(draft, "jsonl")),
+                lambda: draft.report("rows_written", _row_counts(dataset)),
+            )
         return self.versions.latest()
 
     def read_csv(self) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.functions.barrier import computed_once
 from paysieve.functions.cells import finite_or_null
 from paysieve.functions.times import ISO_TIME_OPTIONS, parse_iso_time
 from paysieve.schemas import Field, Record
@@ -15,15 +16,17 @@ _READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _WRITE_OPTIONS = {"ignoreNullFields": "false", **ISO_TIME_OPTIONS}
 
 
-def decode_json(rows: DataFrame, record: Record, text: str = "msg_value") -> DataFrame:
+def decode_json(rows: DataFrame, record: Record, text: str = "msg_value", to_filter: bool = True) -> DataFrame:
     """Keep every row, and add ``is_object`` and one column per field of ``record``.
 
     ``is_object`` tells whether ``text`` is exactly one JSON object; bare NaN inside it is tolerated.
     A field that is absent, null, not finite or of the wrong kind is null, and the others survive.
     Numbers and booleans in a text field become text. A ``variant`` field keeps the JSON value as it is.
+
+    If no filter on the new columns follows, ``to_filter=False`` makes the plan a plain projection.
     """
-    # Passing the parsed value through a generator keeps later filters from repeating the parse.
-    parsed = rows.withColumn("_parsed", F.explode(F.array(_parse(text, *record))))
+    parse = _parse(text, *record)
+    parsed = rows.withColumn("_parsed", computed_once(parse) if to_filter else parse)
     items = F.col("_parsed")
     found = parsed.withColumn("_object", F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0)))
     return found.select(

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.schemas import ALERT_TOPIC, APP_EVENT, APP_EVENT_TOPIC, DATASET, MESSAGE_SCHEMA, PAYMENT, PAYMENT_TOPIC, POINT
+from paysieve.schemas import (
+    ALERT_TOPIC,
+    APP_EVENT,
+    APP_EVENT_TOPIC,
+    DATASET,
+    MESSAGE_SCHEMA,
+    PAYMENT,
+    PAYMENT_TOPIC,
+    POINT,
+)
 
 TABLE_SCHEMAS = {
     "payments": PAYMENT.struct,

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from paysieve.analytics.payments import TRANSFER_COLUMNS, is_valid
 from paysieve.detectors.bursts import BURST_COLUMNS, BURST_KEY, BurstRule
 from paysieve.detectors.hops import HopRule
-from paysieve.detectors.round_trips import ROUND_TRIP_RULE, round_trips
+from paysieve.detectors.round_trips import ROUND_TRIP_RULE, pair_transfers
 from paysieve.functions.times import micros
 from paysieve.operators.sessions import label_sessions
 from paysieve.operators.skew import HotKeys, salted_join
@@ -59,7 +59,7 @@ class RoundTripStream(AppendingJob):
         self._lanes = Lanes(**self._once("lanes", lambda: asdict(lanes)))
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return round_trips(distinct_transfers(messages, F.lit(True), self.timeliness, self._lanes), self.rule)
+        return pair_transfers(distinct_transfers(messages, F.lit(True), self.timeliness, self._lanes), self.rule)
 
 
 class BurstStream(StreamJob):

@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.functions.barrier import computed_once
 from paysieve.functions.cells import parse_cell, parse_flag, parse_label, parse_number
 from paysieve.operators.dedup import first_per_key
 from paysieve.operators.totals import with_share
-from paysieve.schemas import DATASET, Field
+from paysieve.schemas import DATASET, Field, Record
 
 # Counts are read as doubles too, so that a cell such as 3.0 is kept.
 NUMERIC_COLUMNS = tuple(field.name for field in DATASET.without("label") if field.kind in ("double", "int"))
 
+# The cells that have to be typed before a row can be judged.
+_JUDGED = DATASET.only("label", "amount", "tx_ts")
+
 
 def _typed(field: Field) -> Column:
     cell = F.col(field.name)
@@ -26,9 +30,9 @@ def _typed(field: Field) -> Column:
     return parse_cell(cell, field.kind)
 
 
-def type_cells(raw: DataFrame) -> DataFrame:
-    """Every raw row with typed cells; flags become 1 or 0, and unreadable cells null."""
-    return raw.select("row_no", *(_typed(field).alias(field.name) for field in DATASET))
+def type_cells(raw: DataFrame, record: Record = DATASET) -> DataFrame:
+    """Every raw row with the record's cells typed; flags become 1 or 0, and unreadable cells null."""
+    return raw.withColumns({field.name: _typed(field) for field in record})
 
 
 def broken_rule() -> Column:
@@ -44,24 +48,22 @@ def broken_rule() -> Column:
     )
 
 
-def valid_rows(raw: DataFrame) -> DataFrame:
-    return type_cells(raw).where(broken_rule().isNull())
-
-
-def drop_repeats(rows: DataFrame) -> DataFrame:
-    """The first row of each ``tx_id`` in file order. Rows without an id count as one payment."""
-    return first_per_key(rows, ["tx_id"], ["row_no"])
-
+def clean_rows(raw: DataFrame, record: Record = DATASET) -> DataFrame:
+    """``row_no`` and the record's typed cells of each payment's first valid row in file order.
 
-def clean_rows(raw: DataFrame) -> DataFrame:
-    return drop_repeats(valid_rows(raw))
+    Rows without a ``tx_id`` count as one payment.
+    """
+    judged = raw.withColumns({field.name: computed_once(_typed(field)) for field in _JUDGED})
+    valid = type_cells(judged.where(broken_rule().isNull()), record.without(*_JUDGED.names))
+    wanted = valid.select("row_no", *dict.fromkeys(["tx_id", *record.names]))
+    return first_per_key(wanted, ["tx_id"], ["row_no"]).select("row_no", *record.names)
 
 
 def dropped_rows(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """The raw rows that are not among the ``clean`` ones, as they were written, with the ``reason``."""
-    typed = raw.select(F.struct("*").alias("raw"), "row_no", *(_typed(field).alias(field.name) for field in DATASET))
+    dropped = raw.join(clean.select("row_no"), "row_no", "anti").withColumn("written", F.struct(*raw.columns))
     reason = F.coalesce(broken_rule(), F.lit("duplicate"))
-    return typed.select("raw.*", reason.alias("reason")).join(clean.select("row_no"), "row_no", "anti")
+    return type_cells(dropped, _JUDGED).select("written.*", reason.alias("reason"))
 
 
 def outcome_counts(raw: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def outcome_counts(raw: DataFrame) -> DataFrame:
     rule, passed = F.col("rule"), F.isnull("rule")
     # Valid rows are grouped by payment and the others by rule and label, so one scan accounts for all.
     groups = (
-        type_cells(raw)
+        type_cells(raw, _JUDGED)
         .select("row_no", "tx_id", "label", broken_rule().alias("rule"))
         .groupBy(rule, F.when(passed, F.col("tx_id")), F.when(~passed, F.col("label")))
         .agg(F.min_by("label", "row_no").alias("first"), F.count("*").alias("n"), F.sum("label").alias("n_fraud"))

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.times import seconds_between, utc_date, utc_hour
-from paysieve.operators.totals import one_row_each
 from paysieve.schemas import DATASET
-from paysieve.training.cleaning import drop_repeats, valid_rows
+from paysieve.training.cleaning import clean_rows
 
 
 @dataclass(frozen=True)
@@ -81,7 +80,7 @@ def online_features(payments: DataFrame, keep: Sequence[str]) -> DataFrame:
     No app event is at hand yet, so its delay is 0, and only a positive average gives a ratio. A
     field that ``payments`` lacks is null of its declared type.
     """
-    absent = {field.name: F.lit(None).cast(field.kind) for field in FEATURE_SOURCES if field.name not in payments.columns}
+    absent = {field.name: F.lit(None).cast(field.kind) for field in FEATURE_SOURCES.without(*payments.columns)}
     return _features(payments.withColumns(absent), keep, F.col("sender_avg_amount") > 0, F.lit(0.0))
 
 
@@ -102,47 +101,5 @@ def _features(rows: DataFrame, keep: Sequence[str], has_average: Column, event_d
 
 def training_examples(raw: DataFrame, names: Sequence[str] = FEATURES.names) -> DataFrame:
     """``row_no``, the named features and ``label`` of the clean rows among raw training rows."""
-    # Repeats are dropped last, so that only the wanted columns are shuffled.
-    examples = offline_features(valid_rows(raw), keep=["tx_id", "row_no", "label"])
-    return drop_repeats(examples.select("tx_id", "row_no", *names, "label")).drop("tx_id")
-
-
-def feature_parity(train: DataFrame, serve: DataFrame, features: FeatureSet = FEATURES) -> DataFrame:
-    """Compare each feature between training and serving: missing shares, means, and categories never trained on."""
-
-    def cells(rows: DataFrame, side: str) -> DataFrame:
-        def cell(name: str) -> Column:
-            number, text = (F.lit(None), F.col(name)) if name in features.categorical else (F.col(name), F.lit(None))
-            return F.struct(F.lit(name).alias("feature"), number.cast("double").alias("number"), text.cast("string").alias("text"))
-
-        return rows.select(F.lit(side).alias("side"), F.inline(F.array(*map(cell, features.names))))
-
-    def totals(side: str) -> list[Column]:
-        on_side = F.col("side") == side
-        return [
-            F.count_if(on_side).alias(f"{side}_rows"),
-            F.count_if(on_side & (F.isnotnull("number") | F.isnotnull("text"))).alias(f"{side}_filled"),
-            F.sum(F.when(on_side, F.col("number"))).alias(f"{side}_sum"),
-        ]
-
-    def share(part: Column | str, whole: str) -> Column:
-        return F.try_divide(F.sum(part), F.sum(whole))
-
-    sides = ("train", "serve")
-    unseen = F.when(F.isnotnull("text"), F.when(F.col("train_rows") == 0, F.col("serve_rows")).otherwise(0))
-    return (
-        cells(train, "train")
-        .union(cells(serve, "serve"))
-        .unionByName(one_row_each(train.sparkSession, "feature", features.names), allowMissingColumns=True)
-        .groupBy("feature", "text")
-        .agg(*totals("train"), *totals("serve"))
-        .groupBy("feature")
-        .agg(
-            *(
-                share(F.col(f"{side}_rows") - F.col(f"{side}_filled"), f"{side}_rows").alias(f"{side}_missing_share")
-                for side in sides
-            ),
-            *(share(f"{side}_sum", f"{side}_filled").alias(f"{side}_mean") for side in sides),
-            share(unseen, "serve_filled").alias("unseen_share"),
-        )
-    )
+    clean = clean_rows(raw, DATASET.only(*FEATURE_SOURCES.names, "event_ts", "label"))
+    return offline_features(clean, keep=["row_no", "label"]).select("row_no", *names, "label")
