@@ -62,9 +62,8 @@ def alert_times(points: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def never_alerted(payments: DataFrame, alerts: DataFrame) -> DataFrame:
-    """The payments whose ``tx_id`` is not among ``alerts``."""
-    paid = drop_copies(payments, "tx_id").select("tx_id", "sender_id", "tx_ts", "is_fraud")
-    return paid.join(alerts.select("tx_id").distinct(), "tx_id", "anti")
+    """Each payment whose ``tx_id`` is not among ``alerts``, once."""
+    return drop_copies(payments, "tx_id").join(alerts.select("tx_id").distinct(), "tx_id", "anti")
 
 
 def daily_latency(payments: DataFrame, alerts: DataFrame, goal_ms: float = LATENCY_GOAL_MS) -> DataFrame:

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from paysieve.analytics.payments import NO_SCENARIO
 from paysieve.functions.cells import is_finite
 from paysieve.operators.totals import with_share
-from paysieve.schemas import SCENARIOS
+from paysieve.schemas import MEASUREMENT, SCENARIOS
 
 # The fraud rates, in percent, from which the panel turns yellow and red.
 YELLOW_FROM_PCT = 5
 RED_FROM_PCT = 15
 
-MEASUREMENT = "fraud_alert"
 NUMERIC_FIELDS = ("fraud_probability", "is_fraud", "sender_lat", "sender_lon")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.analytics.payments import TRANSFER_COLUMNS
-from paysieve.functions.times import align_down, interval, micros
+from paysieve.functions.times import interval, micros
 
 # Cells twice as wide as the bounds put a payment's successors into 1.5 cells per axis on average.
 _CELL_TO_BOUNDS = 2
@@ -42,17 +42,17 @@ class HopRule:
 
 
 class Hops:
-    """The hops among ``transfers``, a table or a watermarked stream of valid payments.
+    """The hops from ``earlier`` to ``later`` payments: tables or watermarked streams of distinct, valid ones.
 
     ``parties`` maps account columns of the earlier payment to those of the later one that must be equal.
     """
 
-    def __init__(self, transfers: DataFrame, rule: HopRule, parties: Mapping[str, str]) -> None:
+    def __init__(self, earlier: DataFrame, later: DataFrame, rule: HopRule, parties: Mapping[str, str]) -> None:
         time_width = micros(max(_CELL_TO_BOUNDS * (rule.max_gap_sec - rule.min_gap_sec), _MIN_TIME_CELL_SEC))
         amount_width = max(_CELL_TO_BOUNDS * math.log(rule.max_ratio / rule.min_ratio), _MIN_AMOUNT_CELL)
 
         def time_cell(time: Column) -> Column:
-            return align_down(F.unix_micros(time), time_width)
+            return F.floor(F.unix_micros(time) / time_width)
 
         def amount_cell(amount: Column) -> Column:
             return F.floor(F.log1p(F.greatest(amount, F.lit(0.0))) / amount_width)
@@ -61,16 +61,16 @@ class Hops:
         least = F.col("prev_amount") * rule.min_ratio - rule.cent_slack
         most = F.col("prev_amount") * rule.max_ratio + rule.cent_slack
         self._earlier = (
-            _prefixed(transfers, "prev_")
-            .withColumn("prev_time_cell", F.explode(F.sequence(time_cell(soonest), time_cell(latest), F.lit(time_width))))
+            _prefixed(earlier, "prev_")
+            .withColumn("prev_time_cell", F.explode(F.sequence(time_cell(soonest), time_cell(latest))))
             .withColumn("prev_amount_cell", F.explode(F.sequence(amount_cell(least), amount_cell(most))))
         )
-        self._later = _prefixed(transfers, "next_").withColumns(
+        self._later = _prefixed(later, "next_").withColumns(
             {"next_time_cell": time_cell(F.col("next_tx_ts")), "next_amount_cell": amount_cell(F.col("next_amount"))}
         )
         equal = {**parties, "time_cell": "time_cell", "amount_cell": "amount_cell"}
         self._is_hop = [
-            *(F.col(f"prev_{earlier}") == F.col(f"next_{later}") for earlier, later in equal.items()),
+            *(F.col(f"prev_{name}") == F.col(f"next_{partner}") for name, partner in equal.items()),
             F.col("next_tx_ts").between(soonest, latest),
             F.col("next_amount").between(least, most),
         ]
@@ -81,10 +81,21 @@ class Hops:
         return self._earlier.join(self._later, self._is_hop).select(*names)
 
     def members(self) -> DataFrame:
-        """Each payment that is part of some hop. The search stops at a payment's first partner."""
-        passed_on = self._earlier.join(self._later, self._is_hop, "semi").drop("prev_time_cell", "prev_amount_cell")
-        passing_on = self._later.join(self._earlier, self._is_hop, "semi").drop("next_time_cell", "next_amount_cell")
-        return passed_on.union(passing_on).toDF(*TRANSFER_COLUMNS).distinct()
+        """Each payment that ``is_continued`` by another, ``continues`` one, or both.
+
+        The search stops at a payment's first partner, so a busy account's pairs are never listed.
+        """
+
+        def partnered(side: DataFrame, other: DataFrame, prefix: str) -> DataFrame:
+            columns = (F.col(prefix + name).alias(name) for name in TRANSFER_COLUMNS)
+            return side.join(other, self._is_hop, "semi").select(*columns, F.lit(prefix == "next_").alias("is_later"))
+
+        return (
+            partnered(self._earlier, self._later, "prev_")
+            .union(partnered(self._later, self._earlier, "next_"))
+            .groupBy(*TRANSFER_COLUMNS)
+            .agg(F.bool_or(~F.col("is_later")).alias("is_continued"), F.bool_or("is_later").alias("continues"))
+        )
 
 
 def _prefixed(transfers: DataFrame, prefix: str) -> DataFrame:

@@ -15,6 +15,8 @@ from paysieve.operators.graphs import longest_paths
 from paysieve.operators.skew import HotKeys, salted_join
 from paysieve.storage import materialize
 
+_PASSED_ON = {"recipient_id": "sender_id"}
+
 
 @dataclass(frozen=True)
 class LayeringRule:
@@ -30,15 +32,38 @@ class LayeringRule:
             raise ValueError(f"a chain needs 2 <= min_hops <= max_hops, not {self.min_hops} and {self.max_hops}")
 
 
-def mule_links(payments: DataFrame, accounts: DataFrame, rule: LayeringRule) -> DataFrame:
-    """The stored pairs of payments to mules, as structs ``prev`` and ``next``, where the second continues the first."""
-    transfers = materialize(transfers_to_mules(payments, accounts, rule.segments))
-    pairs = Hops(transfers, rule.hop, {"recipient_id": "sender_id"}).pairs()
+class _MuleHops:
+    """The payments to mules that are part of a hop, by the place that they can take in a chain.
+
+    A busy mule can have far more hops than payments. Nearly all of them join a payment that continues
+    nothing to one that nothing continues, so knowing the places first spares storing those.
+    """
+
+    def __init__(self, payments: DataFrame, accounts: DataFrame, rule: LayeringRule) -> None:
+        self._rule = rule
+        transfers = materialize(transfers_to_mules(payments, accounts, rule.segments))
+        members = materialize(Hops(transfers, transfers, rule.hop, _PASSED_ON).members())
+        self._firsts = members.where(~F.col("continues"))
+        self._followers = members.where("continues")
+        self._middles = self._followers.where("is_continued")
+
+    def chain_links(self) -> DataFrame:
+        """The stored hops that are part of enough consecutive payments to make a chain."""
+        seconds = self._middles if self._rule.min_hops > 2 else self._followers
+        return materialize(self._links(self._firsts, seconds).union(self._links(self._middles, self._followers)))
+
+    def origin_links(self) -> DataFrame:
+        """The hops that decide where funds started. Of the first payments that lead to one, only the smallest does."""
+        from_firsts = self._links(self._firsts, self._followers).groupBy("next").agg(F.min("prev").alias("prev"))
+        return from_firsts.unionByName(self._links(self._middles, self._followers))
+
+    def _links(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
+        """Each hop as two structs, ``prev`` and ``next``."""
 
-    def payment(side: str) -> Column:
-        return F.struct(*(F.col(f"{side}_{name}").alias(name) for name in TRANSFER_COLUMNS)).alias(side)
+        def payment(side: str) -> Column:
+            return F.struct(*(F.col(f"{side}_{name}").alias(name) for name in TRANSFER_COLUMNS)).alias(side)
 
-    return materialize(pairs.select(payment("prev"), payment("next")))
+        return Hops(earlier, later, self._rule.hop, _PASSED_ON).pairs().select(payment("prev"), payment("next"))
 
 
 def _paths(links: DataFrame, min_hops: int, max_hops: int) -> DataFrame:
@@ -63,7 +88,7 @@ def _paths(links: DataFrame, min_hops: int, max_hops: int) -> DataFrame:
 def chains(payments: DataFrame, accounts: DataFrame, rule: LayeringRule = LayeringRule()) -> DataFrame:
     """One row per chain, with its two ends. Forks, and stretches of longer chains, are chains of their own."""
     first, last = F.element_at("path", 1), F.element_at("path", -1)
-    return _paths(mule_links(payments, accounts, rule), rule.min_hops, rule.max_hops).select(
+    return _paths(_MuleHops(payments, accounts, rule).chain_links(), rule.min_hops, rule.max_hops).select(
         F.array_join("path.tx_id", ">").alias("chain"),
         F.size("path").alias("n_hops"),
         first["sender_id"].alias("origin_id"),
@@ -80,7 +105,7 @@ def chain_payments(payments: DataFrame, accounts: DataFrame, rule: LayeringRule
 
     A longer chain is covered by its stretches of the shortest length, so only those are built.
     """
-    shortest = _paths(mule_links(payments, accounts, rule), rule.min_hops, rule.min_hops)
+    shortest = _paths(_MuleHops(payments, accounts, rule).chain_links(), rule.min_hops, rule.min_hops)
     return shortest.select(F.inline("path")).distinct()
 
 
@@ -89,7 +114,7 @@ def trace_to_origin(payments: DataFrame, accounts: DataFrame, rule: LayeringRule
 
     Here chains have any length and may revisit accounts.
     """
-    links = mule_links(payments, accounts, rule).select(
+    links = _MuleHops(payments, accounts, rule).origin_links().select(
         *(F.struct(f"{side}.tx_id", f"{side}.sender_id").alias(side) for side in ("prev", "next"))
     )
     return longest_paths(links, tail="prev", head="next").select(

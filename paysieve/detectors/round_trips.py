@@ -32,7 +32,7 @@ _BYTES_PER_CHANNEL = 32
 
 def pair_transfers(transfers: DataFrame, rule: HopRule = ROUND_TRIP_RULE) -> DataFrame:
     """Every pair of an outgoing payment and its return among distinct, valid payments: a table or a stream."""
-    pairs = Hops(transfers, rule, _BACK_AGAIN).pairs()
+    pairs = Hops(transfers, transfers, rule, _BACK_AGAIN).pairs()
     return pairs.select(*(F.col(source).alias(name) for name, source in _PAIR_COLUMNS.items()))
 
 
@@ -43,7 +43,8 @@ def round_trips(payments: DataFrame, rule: HopRule = ROUND_TRIP_RULE) -> DataFra
 
 def round_trip_payments(payments: DataFrame, rule: HopRule = ROUND_TRIP_RULE) -> DataFrame:
     """Each archived payment that is part of a round trip, in either role, without listing the pairs."""
-    return Hops(_two_way_transfers(payments, rule), rule, _BACK_AGAIN).members()
+    transfers = _two_way_transfers(payments, rule)
+    return Hops(transfers, transfers, rule, _BACK_AGAIN).members().select(*TRANSFER_COLUMNS)
 
 
 def _two_way_transfers(payments: DataFrame, rule: HopRule) -> DataFrame:

@@ -60,6 +60,11 @@ def utc_hour(time: Column | str) -> Column:
     return (F.pmod(F.unix_seconds(time), F.lit(SECONDS_PER_DAY)) / SECONDS_PER_HOUR).cast("int")
 
 
+def clock_millis() -> Column:
+    """The executor's clock as each row passes, where ``current_timestamp`` is fixed for a whole batch."""
+    return F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis")).cast("bigint")
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """``later`` minus ``earlier`` in seconds, with sign and fraction."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / MICROS_PER_SECOND

@@ -1,4 +1,4 @@
-"""Describing the columns of a table, each profile in a single scan."""
+"""Describing the columns of a table, all of them in the same scan."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.cells import finite_or_null
-from paysieve.operators.running import Running, running_in_blocks
+from paysieve.operators.running import Running, running_in_blocks, running_in_window
+from paysieve.operators.skew import hot_key_rows
 from paysieve.operators.totals import one_row_each
+from paysieve.storage import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -17,19 +19,24 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 _DISTINCT_SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 2_000
 
+# The sketch's rank error is a hard bound of 1/accuracy, so three times that on each side always holds the quantile.
+_BRACKET_ACCURACY = 5_000
+_BRACKET_MARGIN = 3 / _BRACKET_ACCURACY
+_BRACKET_WIDTH = 2 * (_BRACKET_MARGIN + 1 / _BRACKET_ACCURACY)
+
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name``, ``value`` and ``n_rows`` for columns of one type.
 
     Null is counted like any value, and every column has a null row even if that counts nothing.
     """
+    return _cells(rows, columns).groupBy("column_name", "value").agg(F.sum("n_rows").alias("n_rows"))
+
+
+def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = rows.select(*columns).unpivot([], list(columns), "column_name", "value").withColumn("n_rows", F.lit(1))
     every_column = one_row_each(rows.sparkSession, "column_name", columns).withColumn("n_rows", F.lit(0))
-    return (
-        cells.unionByName(every_column, allowMissingColumns=True)
-        .groupBy("column_name", "value")
-        .agg(F.sum("n_rows").alias("n_rows"))
-    )
+    return cells.unionByName(every_column, allowMissingColumns=True)
 
 
 def summarize_counts(counts: DataFrame) -> DataFrame:
@@ -51,44 +58,60 @@ def describe_numbers(rows: DataFrame, columns: Sequence[str], quantiles: Mapping
     """Exact statistics of the finite values of each column.
 
     Gives ``n_present``, ``n_missing``, ``mean``, the sample deviation ``std``, ``min_value``, one
-    column per linearly interpolated quantile, and ``max_value``. Equal values are counted first and
-    then ranked in blocks, so no task ever holds a whole column.
+    column per linearly interpolated quantile, and ``max_value``.
+
+    A first scan brackets each quantile with a sketch. The second moves every value outside the brackets
+    onto a bracket's edge, which changes no rank inside them and leaves few values to shuffle and order.
     """
     numbers = rows.select(*(finite_or_null(F.col(name).cast("double")).alias(name) for name in columns))
-    value, weight, n_present = F.col("value"), F.col("weight"), F.col("n_present")
+    cells, value = _cells(numbers, columns), F.col("value")
+    edges = [min(max(q + side * _BRACKET_MARGIN, 0.0), 1.0) for q in sorted(quantiles.values()) for side in (-1, 1)]
+    overview = materialize(
+        cells.groupBy("column_name").agg(
+            F.count(value).alias("n_present"),
+            (F.sum("n_rows") - F.count(value)).alias("n_missing"),
+            F.avg(value).alias("mean"),
+            F.when(F.min(value) < F.max(value), F.stddev(value)).when(F.count(value) > 1, 0.0).alias("std"),
+            F.min(value).alias("min_value"),
+            F.max(value).alias("max_value"),
+            F.percentile_approx(value, edges, _BRACKET_ACCURACY).alias("edges"),
+        )
+    )
+    one_per_column = F.broadcast(overview)
     counts = (
-        value_counts(numbers, columns)
-        .withColumn("weight", F.when(value.isNotNull(), F.col("n_rows")).otherwise(0))
-        .withColumn("mass", value * weight)
+        cells.join(one_per_column, "column_name")
+        .groupBy("column_name", "n_present", _bracketed(value, len(quantiles)).alias("value"))
+        .agg(F.count(value).alias("n_rows"))
     )
-    ranked = running_in_blocks(
-        counts,
-        ["column_name"],
-        ["value"],
-        n_through=Running("sum", "weight"),
-        n_present=Running("sum", "weight", "all"),
-        total=Running("sum", "mass", "all"),
+    longest = overview.agg(F.max("n_present")).first()[0]
+    n_left = max(min(longest, _BRACKET_ACCURACY), longest * len(quantiles) * _BRACKET_WIDTH)
+    running = running_in_window if n_left < hot_key_rows(rows.sparkSession) else running_in_blocks
+    ranked = running(counts, ["column_name"], ["value"], n_through=Running("sum", "n_rows"))
+    found = ranked.groupBy("column_name").agg(*(_quantile(q).alias(name) for name, q in quantiles.items()))
+    return found.join(one_per_column, "column_name").select(
+        "column_name", "n_present", "n_missing", "mean", "std", "min_value", *quantiles, "max_value"
     )
 
+
+def _bracketed(value: Column, n_brackets: int) -> Column:
+    """The value if one of the ascending brackets in ``edges`` holds it, else a neighbouring edge."""
+    edges = F.col("edges")
+    # In a short column the margin is less than a row, so nothing is moved.
+    moved = F.when(F.col("n_present") < _BRACKET_ACCURACY, value)
+    for low in range(0, 2 * n_brackets, 2):
+        moved = moved.when(value <= edges[low + 1], F.greatest(value, edges[low]))
+    return moved.otherwise(edges[2 * n_brackets - 1])
+
+
+def _quantile(q: float) -> Column:
+    """An aggregate over a column's distinct values, with their ``n_rows`` and the running total ``n_through``."""
+
     def value_at(index: Column) -> Column:
-        return F.max(F.when((index >= F.col("n_through") - weight) & (index < F.col("n_through")), value))
-
-    def quantile(q: float) -> Column:
-        position = (n_present - 1) * q
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * F.max(position - F.floor(position))
-
-    mean = F.try_divide("total", n_present)
-    squares = F.when(F.min(value) < F.max(value), F.sum(weight * F.pow(value - mean, 2))).otherwise(0.0)
-    return ranked.groupBy("column_name").agg(
-        F.sum(weight).alias("n_present"),
-        F.sum(F.col("n_rows") - weight).alias("n_missing"),
-        F.max(mean).alias("mean"),
-        F.when(F.sum(weight) > 1, F.sqrt(F.try_divide(squares, F.sum(weight) - 1))).alias("std"),
-        F.min(value).alias("min_value"),
-        *(quantile(q).alias(name) for name, q in quantiles.items()),
-        F.max(value).alias("max_value"),
-    )
+        return F.min(F.when(index < F.col("n_through"), F.col("value")))
+
+    position = (F.col("n_present") - 1) * q
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    return below + (above - below) * F.max(position - F.floor(position))
 
 
 def sketch_columns(rows: DataFrame, texts: Sequence[str], numbers: Sequence[str]) -> DataFrame:

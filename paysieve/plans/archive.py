@@ -14,7 +14,7 @@ from paysieve.operators.dedup import drop_copies
 from paysieve.operators.ordering import save_in_order
 from paysieve.operators.profiling import sketch_columns
 from paysieve.schemas import APP_EVENT, APP_EVENT_TOPIC, PAYMENT, PAYMENT_TOPIC
-from paysieve.sources.brokers import Broker, FolderBroker
+from paysieve.sources.brokers import open_broker
 from paysieve.sources.exports import DEFAULT_BASE_NAME, DatasetExport
 from paysieve.sources.tables import read_table, read_tables
 from paysieve.storage import job_folder, materialize
@@ -115,13 +115,13 @@ def topic_replay(
     output_dir: str | None = None,
     payment_topic: str = PAYMENT_TOPIC,
     event_topic: str = APP_EVENT_TOPIC,
-    broker: Broker | None = None,
+    destination: str | None = None,
     dry_run: bool = False,
 ) -> DataFrame:
     """Publish the archived payments and app events as keyed JSON messages, and return what the topics then hold.
 
-    Without a ``broker`` the topics are folders inside ``output_dir``. A dry run writes nothing and
-    returns the messages that it would have sent.
+    ``destination`` is a broker's address, by default a folder inside ``output_dir``. A dry run writes
+    nothing and returns the messages that it would have sent.
     """
     output = job_folder(spark, "topic_replay", output_dir)
     archived, events = read_tables(spark, data_dir, "payments", "app_events")
@@ -130,7 +130,7 @@ def topic_replay(
         event_topic: topics.as_messages(events, APP_EVENT, row_id="event_id", key="user_id"),
     }
     if not dry_run:
-        broker = broker or FolderBroker(output / "topics")
+        broker = open_broker(spark, destination or (output / "topics").path)
         delivery = f"replay-{uuid.uuid4().hex[:12]}"
 
         def publish(topic: str) -> tuple[str, dict[str, int]]:

@@ -1,26 +1,28 @@
-"""All jobs by name, for the command line."""
+"""All jobs and services by name, for the command line."""
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from paysieve.plans import archive, dashboard, detection, evaluation, ingest, modelling, preparation, streams
+from paysieve.plans import archive, dashboard, detection, evaluation, ingest, live, modelling, preparation, streams
 
 Job = Callable[..., DataFrame]
 
 
-def _is_job(name: str, member: object) -> bool:
-    if name.startswith("_") or not inspect.isfunction(member):
-        return False
-    return list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+def _jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The public functions that the modules define and that take a session first."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+        if next(iter(inspect.signature(member).parameters)) == "spark"
+    }
 
 
-JOBS: dict[str, Job] = {
-    name: member
-    for module in (ingest, archive, detection, preparation, modelling, evaluation, streams, dashboard)
-    for name, member in vars(module).items()
-    if _is_job(name, member) and member.__module__ == module.__name__
-}
+JOBS = _jobs_in(ingest, archive, detection, preparation, modelling, evaluation, streams, dashboard)
+SERVICES = _jobs_in(live)

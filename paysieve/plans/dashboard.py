@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.analytics import alerts, dashboard
 from paysieve.schemas import POINT
+from paysieve.sources.line_protocol import export_lines
 from paysieve.sources.point_store import DASHBOARD_MINUTES, POINT_DATE, TimeRange, read_range, save_points
 from paysieve.sources.tables import read_table, read_tables
 from paysieve.storage import job_folder
@@ -62,6 +63,14 @@ def points_unpivot(spark: SparkSession, data_dir: str, start: Bound = None, stop
     return dashboard.long_form(_points(spark, data_dir, start, stop))
 
 
+def points_line_protocol(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, start: Bound = None, stop: Bound = None
+) -> DataFrame:
+    """Export the stored alerts as line protocol, one folder per date, for loading into a time-series database."""
+    folder = job_folder(spark, "points_line_protocol", output_dir) / "lines"
+    return export_lines(_points(spark, data_dir, start, stop), folder)
+
+
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, minutes: float = DASHBOARD_MINUTES, stop: Bound = None
 ) -> DataFrame:
@@ -82,7 +91,8 @@ def alert_latency(spark: SparkSession, data_dir: str, goal_ms: float = alerts.LA
 
 def unscored_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the archived payments that never got an alert, so that they can be scored again."""
-    return alerts.never_alerted(read_table(spark, data_dir, "payments"), _alert_times(spark, data_dir))
+    payments = read_table(spark, data_dir, "payments").select("tx_id", "sender_id", "tx_ts", "is_fraud")
+    return alerts.never_alerted(payments, _alert_times(spark, data_dir))
 
 
 def _alert_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,13 @@ def threshold_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.best_thresholds(metrics.threshold_table(_scores(spark, data_dir)), n_best=10)
 
 
+def threshold_by_cost(
+    spark: SparkSession, data_dir: str, review_cost: float = 1.0, miss_cost: float = 10.0
+) -> DataFrame:
+    """Find each model's cheapest threshold, given what a needless review and a missed fraud cost."""
+    return metrics.cheapest_thresholds(metrics.threshold_table(_scores(spark, data_dir)), review_cost, miss_cost)
+
+
 def tuned_threshold_decisions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, default_threshold: float = ALERT_THRESHOLD
 ) -> DataFrame:

@@ -73,6 +73,12 @@ SELECT model_name,
 FROM {_OUTCOMES} WHERE tp > 0 QUALIFY place <= 10
 """
 
+THRESHOLD_BY_COST = f"""
+SELECT model_name, threshold, (n_predicted - tp)::BIGINT AS false_alarms, (n_fraud - tp)::BIGINT AS missed_fraud,
+    (false_alarms + 10 * missed_fraud)::DOUBLE AS cost, 10 * n_fraud - cost AS saving
+FROM {_OUTCOMES} QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY cost, threshold DESC) = 1
+"""
+
 TUNED_THRESHOLD_DECISIONS = f"""
 SELECT tx_id, model_name, label, score, threshold, score >= threshold AS predicted_tuned,
     score >= 0.87 AS predicted_default

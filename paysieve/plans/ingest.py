@@ -1,4 +1,7 @@
-"""Jobs on raw topics and delivered files."""
+"""Jobs on raw topics and delivered files.
+
+The jobs on deliveries read the files at ``files`` if that is given, and else the lines stored in the data folder.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from paysieve.analytics import topics
 from paysieve.concurrency import run_concurrently
 from paysieve.schemas import APP_EVENT, APP_EVENT_TOPIC, PAYMENT, PAYMENT_TOPIC, Record
-from paysieve.sources.deliveries import CsvDelivery, JsonlDelivery
+from paysieve.sources.deliveries import CsvDelivery, JsonlDelivery, delivered_lines
 from paysieve.sources.json_records import decode_objects, non_objects
 from paysieve.sources.tables import TOPIC_TABLES, read_table
 from paysieve.storage import Folder, job_folder
@@ -74,15 +77,19 @@ def late_payment_audit(
     return topics.lateness_audit(read_table(spark, data_dir, "payment_messages"), lateness_sec, max_lead_sec)
 
 
-def dataset_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dataset_csv_ingest(
+    spark: SparkSession, data_dir: str | None, output_dir: str | None = None, files: str | None = None
+) -> DataFrame:
     """Load the delivered CSV files, whatever their headers, into one typed table, and quarantine rejected lines."""
-    delivery = CsvDelivery(read_table(spark, data_dir, "dataset_lines"))
+    delivery = CsvDelivery(delivered_lines(spark, data_dir, files))
     return _ingest(delivery, job_folder(spark, "dataset_csv_ingest", output_dir))
 
 
-def dataset_jsonl_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dataset_jsonl_ingest(
+    spark: SparkSession, data_dir: str | None, output_dir: str | None = None, files: str | None = None
+) -> DataFrame:
     """Load the delivered JSON-lines files into one typed table, and quarantine rejected lines."""
-    delivery = JsonlDelivery(read_table(spark, data_dir, "dataset_lines"))
+    delivery = JsonlDelivery(delivered_lines(spark, data_dir, files))
     return _ingest(delivery, job_folder(spark, "dataset_jsonl_ingest", output_dir))
 
 
@@ -95,9 +102,11 @@ def _ingest(delivery: CsvDelivery | JsonlDelivery, output: Folder) -> DataFrame:
     return stored
 
 
-def dataset_target_discovery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dataset_target_discovery(
+    spark: SparkSession, data_dir: str | None, output_dir: str | None = None, files: str | None = None
+) -> DataFrame:
     """Label each delivered CSV line from whichever target column its file has, and list the files that have none."""
-    delivery = CsvDelivery(read_table(spark, data_dir, "dataset_lines"))
+    delivery = CsvDelivery(delivered_lines(spark, data_dir, files))
     output = job_folder(spark, "dataset_target_discovery", output_dir)
     rejected = (output / "rejected_files").save_table(delivery.files_without_target())
     output.report("target_discovery", {"files_without_target": rejected.count()})

@@ -1,4 +1,4 @@
-"""Jobs that train fraud models or score files with them. For the trainers, ``output_dir`` is a model registry."""
+"""Jobs that train fraud models or score in batch with them. For the trainers, ``output_dir`` is a model registry."""
 
 from __future__ import annotations
 
@@ -7,12 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysieve.analytics.alerts import alert_times, never_alerted
 from paysieve.functions.times import iso_text
-from paysieve.schemas import DATASET
-from paysieve.sources.deliveries import LINE_KEY, CsvDelivery, read_lines
+from paysieve.schemas import DATASET, PAYMENT
+from paysieve.sources.deliveries import LINE_KEY, CsvDelivery, delivered_lines
 from paysieve.sources.exports import read_training_csv
+from paysieve.sources.json_records import as_decoded
 from paysieve.sources.tables import read_table, read_tables
 from paysieve.storage import Folder, job_folder, materialize
+from paysieve.streaming.scoring import payment_alerts
 from paysieve.training import runs
 from paysieve.training.features import FEATURE_SOURCES, online_features, training_examples
 from paysieve.training.metrics import ALERT_THRESHOLD, EVALUATION_THRESHOLD
@@ -117,7 +120,7 @@ def score_delivered_files(
     """
     output = job_folder(spark, "score_delivered_files", output_dir)
     model = current_model(scoring_registry(output, data_dir, model_dir))
-    delivery = CsvDelivery(read_lines(spark, files) if files else read_table(spark, data_dir, "dataset_lines"))
+    delivery = CsvDelivery(delivered_lines(spark, data_dir, files))
     incomplete = (output / "absent_columns").save_table(delivery.absent_columns(FEATURE_SOURCES))
     output.report("incomplete_files", {"files_lacking_features": incomplete.count()})
     keep = [*LINE_KEY, "tx_id"]
@@ -126,6 +129,21 @@ def score_delivered_files(
     return (output / "scores").save_table(scores)
 
 
+def rescore_unscored_payments(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    threshold: float = ALERT_THRESHOLD,
+) -> DataFrame:
+    """Make up for lost scoring batches: store an alert for every archived payment that never got one."""
+    output = job_folder(spark, "rescore_unscored_payments", output_dir)
+    model = current_model(scoring_registry(output, data_dir, model_dir))
+    payments, points, messages = read_tables(spark, data_dir, "payments", "alert_points", "alert_messages")
+    missed = never_alerted(payments, alert_times(points, messages))
+    return (output / "alerts").save_table(payment_alerts(as_decoded(missed, PAYMENT), model, threshold))
+
+
 def scoring_registry(output: Folder, data_dir: str | None, model_dir: str | None) -> Folder:
     """The registry that a scoring job uses: ``model_dir``, or else its own, trained at first use."""
     if model_dir is not None:

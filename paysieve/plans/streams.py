@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.analytics.dashboard import minute_totals
 from paysieve.analytics.topics import MAX_LEAD_SEC
+from paysieve.concurrency import map_concurrently
 from paysieve.detectors.bursts import BurstRule
 from paysieve.detectors.hops import HopRule
 from paysieve.detectors.round_trips import ROUND_TRIP_RULE
@@ -46,8 +47,8 @@ def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "alert_messages")
 
 
-def _lanes(spark: SparkSession, data_dir: str) -> Lanes:
-    return Lanes.for_backlog(read_table(spark, data_dir, "payment_messages"))
+def _lanes(spark: SparkSession, data_dir: str, table: str = "payment_messages") -> Lanes:
+    return Lanes.for_backlog(read_table(spark, data_dir, table))
 
 
 def dead_letter_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -121,7 +122,7 @@ def _monitor(
 
 def payment_event_join_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair the live payments with the app events of the same id that lie within ten seconds."""
-    job = PaymentEventJoin(job_folder(spark, "payment_event_join_stream", output_dir), lanes=_lanes(spark, data_dir))
+    job = _event_join(job_folder(spark, "payment_event_join_stream", output_dir), data_dir, keep_unmatched=False)
     job.drain(_payments(spark, data_dir), _app_events(spark, data_dir))
     return job.read()
 
@@ -133,14 +134,19 @@ def payment_event_outer_join_stream(
 
     Unless there is ``more_to_come``, the input ends with this run, and the last payments stop waiting.
     """
-    folder = job_folder(spark, "payment_event_outer_join_stream", output_dir)
-    job = PaymentEventJoin(folder, keep_unmatched=True, lanes=_lanes(spark, data_dir))
+    job = _event_join(job_folder(spark, "payment_event_outer_join_stream", output_dir), data_dir, keep_unmatched=True)
     if not more_to_come:
         job.end_input()
     job.drain(_payments(spark, data_dir), _app_events(spark, data_dir))
     return job.read()
 
 
+def _event_join(output: Folder, data_dir: str, keep_unmatched: bool) -> PaymentEventJoin:
+    spark, tables = output.spark, ("payment_messages", "app_event_messages")
+    payment_lanes, event_lanes = map_concurrently(spark, lambda table: _lanes(spark, data_dir, table), tables)
+    return PaymentEventJoin(output, keep_unmatched, payment_lanes=payment_lanes, event_lanes=event_lanes)
+
+
 def rapid_fire_sessions_stream(
     spark: SparkSession,
     data_dir: str,

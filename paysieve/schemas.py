@@ -78,6 +78,7 @@ class Record:
 PAYMENT_TOPIC = "transactions"
 APP_EVENT_TOPIC = "app_events"
 ALERT_TOPIC = "alerts"
+RISK_TOPIC = "risk_replies"
 
 # The five fraud patterns, under the names that labels and dashboards use.
 SCENARIOS = ("account_takeover", "rapid_fire", "geo_anomaly", "round_trip", "layering")
@@ -142,6 +143,9 @@ ALERT = Record.declare(
     }
 )
 
+# The answer that a transfer waits for. latency_ms is how long after its arrival the payment was scored.
+RISK = Record.declare({**ALERT.only("tx_id", "fraud_probability", "predicted_fraud").kinds, "latency_ms": "double"})
+
 # The app signals that a payment carries as a copy of its app event.
 APP_SIGNALS = ("pin_failures", "device_changed", "is_offhours_login", "session_duration_sec", "app_version")
 
@@ -155,6 +159,9 @@ DATASET = Record.declare(
 MESSAGE_SCHEMA = "msg_offset bigint, partition_no int, broker_ts timestamp, msg_key string, msg_value string"
 MESSAGE_COLUMNS = ("msg_offset", "partition_no", "broker_ts", "msg_key", "msg_value")
 
+# What time-series tools call the series of alert points.
+MEASUREMENT = "fraud_alert"
+
 # An alert as the dashboard stores it. is_fraud is the prediction as 1 or 0, not the label.
 POINT = Record.declare(
     {

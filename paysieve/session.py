@@ -6,6 +6,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Settings that only take effect when a session is started. Jobs that run for weeks must not pile up checkpoints.
+STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+
 # No result depends on these settings; they only make the jobs cheaper to run and easier to read.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,8 +27,8 @@ SQL_DEFAULTS = {
 def build_session(
     app_name: str = "paysieve", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. ``settings`` and the cluster's own configuration win over the defaults."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    """Start or join a session. ``settings`` win over all others, and the cluster's own over ``SQL_DEFAULTS``."""
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for name, value in SQL_DEFAULTS.items():
         if spark.conf.get(name, None) is None:

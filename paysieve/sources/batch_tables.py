@@ -51,7 +51,9 @@ class BatchTable:
         return self.read_batches().drop(BATCH_ID)
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        return self.read_batches().where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
+        """The rows of one batch of an undivided table, found without listing the others."""
+        batch = self.folder / f"{BATCH_ID}={batch_id}"
+        return self.folder.spark.read.schema(self.schema).parquet(*([batch.path] if batch.exists() else []))
 
     def batch_ids(self) -> list[int]:
         """The batches of an undivided table, in order."""

@@ -7,52 +7,75 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from paysieve.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from paysieve.storage import Folder
 
+KAFKA_SCHEME = "kafka://"
+
 
 class Broker(Protocol):
+    # The stream trigger under which a message gets from one of the broker's topics to another soonest.
+    fastest_trigger: ClassVar[Mapping[str, str]]
+
     def read(self, topic: str) -> DataFrame:
         """All messages that the topic still holds."""
 
-    def subscribe(self, topic: str) -> DataFrame:
-        """The topic as a stream. Messages that expire before they are read are skipped."""
+    def subscribe(self, topic: str, newest_for: Folder | None = None) -> DataFrame:
+        """The topic as a stream. Messages that expire before they are read are skipped.
+
+        With ``newest_for``, the folder of the consuming job, that job starts after the messages that
+        the topic holds when it first attaches. A restart always carries on where it stopped.
+        """
 
     def publish(self, topic: str, messages: DataFrame, delivery: str) -> None:
         """Send ``msg_key`` and ``msg_value`` from the executors. A retry passes the same ``delivery`` name."""
 
+    def relay(self, topic: str, messages: DataFrame, publisher: str) -> DataStreamWriter:
+        """A writer that sends a stream of messages. A restart passes the same ``publisher`` name."""
+
+
+def open_broker(spark: SparkSession, address: str) -> Broker:
+    """``kafka://host:port[,host:port]`` is a Kafka cluster; any other address is a folder."""
+    if address.startswith(KAFKA_SCHEME):
+        return KafkaBroker(spark, address.removeprefix(KAFKA_SCHEME))
+    return FolderBroker(Folder(spark, address))
+
 
 @dataclass(frozen=True)
 class KafkaBroker:
     """A Kafka cluster, reached through Spark's ``spark-sql-kafka-0-10`` package.
 
-    A stream without saved progress attaches at ``starting_offsets``. Publishing is at least once: a
-    retried delivery is sent again under the same keys.
+    Publishing is at least once: a retried delivery is sent again under the same keys. ``options``
+    go to the connector as they are, for instance those that secure the connection.
     """
 
     spark: SparkSession
     bootstrap_servers: str
-    starting_offsets: str = "latest"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    # Records are passed on one by one; the interval only says how often the offsets are saved.
+    fastest_trigger: ClassVar[Mapping[str, str]] = {"continuous": "1 second"}
+
     def read(self, topic: str) -> DataFrame:
-        options = self._consumer_options(topic, "earliest")
-        return _as_messages(self.spark.read.format("kafka").options(**options).load())
+        return _as_messages(self.spark.read.format("kafka").options(**self._consumer_options(topic, "earliest")).load())
 
-    def subscribe(self, topic: str) -> DataFrame:
-        options = self._consumer_options(topic, self.starting_offsets)
+    def subscribe(self, topic: str, newest_for: Folder | None = None) -> DataFrame:
+        options = self._consumer_options(topic, "latest" if newest_for else "earliest")
         return _as_messages(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, topic: str, messages: DataFrame, delivery: str) -> None:
-        records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").mode("append").options(**self.producer_options(topic)).save()
+        _as_records(messages).write.format("kafka").mode("append").options(**self._producer_options(topic)).save()
 
-    def producer_options(self, topic: str) -> dict[str, str]:
+    def relay(self, topic: str, messages: DataFrame, publisher: str) -> DataStreamWriter:
+        return _as_records(messages).writeStream.format("kafka").options(**self._producer_options(topic))
+
+    def _producer_options(self, topic: str) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.bootstrap_servers,
             "topic": topic,
@@ -84,32 +107,52 @@ def _as_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def _as_records(messages: DataFrame) -> DataFrame:
+    return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+
+
 @dataclass(frozen=True)
 class FolderBroker:
     """Topics as folders of Parquet files, ``<topic>/<delivery>/``. A delivery appears whole and only once."""
 
     root: Folder
 
+    fastest_trigger: ClassVar[Mapping[str, str]] = {"processingTime": "0 seconds"}
+
     def read(self, topic: str) -> DataFrame:
-        reader = self.root.spark.read.schema(MESSAGE_SCHEMA)
-        return reader.options(recursiveFileLookup=True).parquet((self.root / topic).create().path)
+        reader = self.root.spark.read.schema(MESSAGE_SCHEMA).options(recursiveFileLookup=True)
+        return reader.parquet((self.root / topic).create().path)
 
-    def subscribe(self, topic: str) -> DataFrame:
-        reader = self.root.spark.readStream.schema(MESSAGE_SCHEMA)
-        return reader.options(recursiveFileLookup=True, ignoreMissingFiles=True).parquet((self.root / topic).create().path)
+    def subscribe(self, topic: str, newest_for: Folder | None = None) -> DataFrame:
+        reader = self.root.spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        messages = reader.schema(MESSAGE_SCHEMA).parquet((self.root / topic).create().path)
+        if newest_for is None:
+            return messages
+        first_offset = (newest_for / "first_offsets").once(topic, lambda: self._next_offset(topic))
+        return messages.where(F.col("msg_offset") >= first_offset)
 
     def publish(self, topic: str, messages: DataFrame, delivery: str) -> None:
-        """Messages keep the offset, partition and arrival time they come with; others are given new ones."""
-        if not set(MESSAGE_COLUMNS) <= set(messages.columns):
-            next_offset = self.read(topic).agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
-            messages = messages.withColumns(
-                {
-                    "msg_offset": F.monotonically_increasing_id() + next_offset,
-                    "partition_no": F.spark_partition_id(),
-                    "broker_ts": F.current_timestamp(),
-                }
-            )
+        """Messages keep the offset, partition and arrival time they come with, and are given those they lack."""
+        lacking = {
+            "msg_offset": lambda: F.monotonically_increasing_id() + self._next_offset(topic),
+            "partition_no": F.spark_partition_id,
+            "broker_ts": F.current_timestamp,
+        }
+        columns = (F.col(name) if name in messages.columns else lacking[name]().alias(name) for name in MESSAGE_COLUMNS)
         with self.root.scratch() as scratch:
             draft = scratch / "draft"
-            draft.write_table(messages.select(*MESSAGE_COLUMNS))
+            draft.write_table(messages.select(*columns))
             draft.publish_as(self.root / topic / delivery)
+
+    def relay(self, topic: str, messages: DataFrame, publisher: str) -> DataStreamWriter:
+        def deliver(batch: DataFrame, batch_id: int) -> None:
+            self.publish(topic, batch, delivery_name(publisher, batch_id))
+
+        return messages.writeStream.foreachBatch(deliver)
+
+    def _next_offset(self, topic: str) -> int:
+        return self.read(topic).agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+
+
+def delivery_name(publisher: str, batch_id: int) -> str:
+    return f"{publisher}-{batch_id:08d}"

@@ -17,6 +17,7 @@ from paysieve.operators.running import Running, running_in_blocks
 from paysieve.operators.skew import HotKeys, salted_join
 from paysieve.schemas import DATASET, Field, Record
 from paysieve.sources.json_records import decode_objects, non_objects
+from paysieve.sources.tables import read_table
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -37,6 +38,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(*LINE_KEY, "line_text")
 
 
+def delivered_lines(spark: SparkSession, data_dir: str | None, files: str | None) -> DataFrame:
+    """The lines of the files at ``files`` if that is given, else those stored in the data folder."""
+    return read_lines(spark, files) if files else read_table(spark, data_dir, "dataset_lines")
+
+
 class JsonlDelivery:
     """The ``.jsonl`` files among delivered lines."""
 

@@ -48,8 +48,12 @@ def non_objects(rows: DataFrame, text: str = "msg_value") -> DataFrame:
 
 def encode_json(record: Record) -> Column:
     """The record's columns as one JSON object with every key. JSON has no NaN or infinity, so they become null."""
-    values = (finite_or_null(F.col(field.name)) if field.kind == "double" else F.col(field.name) for field in record)
-    return F.to_json(F.struct(*(value.alias(field.wire_name) for value, field in zip(values, record))), _WRITE_OPTIONS)
+    return F.to_json(F.struct(*(_sendable(field).alias(field.wire_name) for field in record)), _WRITE_OPTIONS)
+
+
+def as_decoded(rows: DataFrame, record: Record) -> DataFrame:
+    """The record's columns as they would be after :func:`encode_json` and :func:`decode_json`."""
+    return rows.select(*(_sendable(field).alias(field.name) for field in record))
 
 
 def json_text(value: Column) -> Column:
@@ -63,6 +67,10 @@ def json_number(value: Column) -> Column:
     return F.when(is_number, finite_or_null(value.try_cast("double")))
 
 
+def _sendable(field: Field) -> Column:
+    return finite_or_null(F.col(field.name)) if field.kind == "double" else F.col(field.name)
+
+
 def _parse(text: str, *fields: Field) -> Column:
     # Spark stops reading after the first JSON value. As the first item of a two-item array,
     # the text only parses if nothing trails the object.

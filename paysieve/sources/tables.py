@@ -39,7 +39,9 @@ TABLE_SCHEMAS = {
 TOPIC_TABLES = {PAYMENT_TOPIC: "payment_messages", APP_EVENT_TOPIC: "app_event_messages", ALERT_TOPIC: "alert_messages"}
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str | None, name: str) -> DataFrame:
+    if data_dir is None:
+        raise ValueError(f"the table {name} is needed, but no data folder was given")
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -1,7 +1,7 @@
 """Folders on the cluster's shared storage, and the tables and reports that jobs leave in them.
 
-Nothing here overwrites or removes existing data. The only thing ever deleted is a scratch folder,
-by the ``with`` block that created it.
+Nothing here overwrites or removes existing data. Only drafts and scratch folders are ever deleted,
+each by the call that created it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -78,12 +78,8 @@ class Folder:
             files.delete(location, True)
 
     def write_table(self, rows: DataFrame, divide_by: Sequence[str] = ()) -> None:
-        """Write ``rows`` here as a new Parquet table."""
-        if divide_by:
-            # Rebalancing gives few files per division, and still splits a large one over many tasks.
-            rows.hint("rebalance", *divide_by).write.partitionBy(*divide_by).parquet(self.path)
-        else:
-            rows.write.parquet(self.path)
+        """Write ``rows`` here as a new Parquet table. Each task writes one file per division that it has rows of."""
+        rows.write.parquet(self.path, partitionBy=list(divide_by) or None)
 
     def save_table(self, rows: DataFrame, divide_by: Sequence[str] = ()) -> DataFrame:
         """Write ``rows`` here as a new Parquet table and return the written table."""
@@ -91,13 +87,17 @@ class Folder:
         return self.spark.read.schema(rows.schema).parquet(self.path).select(*rows.columns)
 
     def write_json(self, name: str, content: Any) -> None:
-        """Write a small document as ``<name>.json``, which must not exist yet."""
-        files, location = (self / f"{name}.json")._locate()
+        """Write a small document as ``<name>.json``, which must not exist yet. It appears whole or not at all."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
+        files, location = draft._locate()
         stream = files.create(location, False)
         try:
             stream.write(json.dumps(content, indent=2, default=str).encode())
         finally:
             stream.close()
+        if not draft.publish_as(self / f"{name}.json"):
+            files.delete(location, False)
+            raise FileExistsError(f"{self.path} already holds {name}.json")
 
     def read_json(self, name: str) -> Any:
         files, location = (self / f"{name}.json")._locate()
@@ -107,6 +107,12 @@ class Folder:
         finally:
             stream.close()
 
+    def once(self, name: str, action: Callable[[], Any]) -> Any:
+        """The result of ``action``, kept as ``<name>.json``. If an earlier run has kept one, that is the result."""
+        if not (self / f"{name}.json").exists():
+            self.write_json(name, action())
+        return self.read_json(name)
+
     def report(self, name: str, figures: Any) -> None:
         """Log a job's figures and keep them as ``<name>.json``."""
         logger.info("%s: %s", name, figures)

@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from paysieve.analytics.topics import MAX_LEAD_SEC, is_future_dated
 from paysieve.functions.cells import non_empty
 from paysieve.functions.times import seconds_between, utc_date
-from paysieve.operators.dedup import first_per_key
+from paysieve.operators.dedup import drop_copies, first_per_key
 from paysieve.operators.skew import fits_broadcast
 from paysieve.schemas import (
     ALERT,
@@ -147,7 +147,7 @@ class FirstDeliveries(StreamJob):
         order = ["msg_offset", "partition_no"]
         unseen = first_per_key(arrived.select(*order, *PAYMENT.names), ["tx_id"], order).join(seen, "tx_id", "anti")
         self.payments.append(self._as_stored(unseen), batch_id)
-        return self.payments.read_batch(batch_id).count()
+        return self.payments.read_batches().where(F.col(BATCH_ID) == batch_id).count()
 
 
 class ArchiveMerge(FirstDeliveries):
@@ -157,7 +157,8 @@ class ArchiveMerge(FirstDeliveries):
 
     def load(self, archive: DataFrame) -> None:
         """Start the table from the archived payments, unless an earlier start has done so."""
-        archived = self._as_stored(archive.dropDuplicates(["tx_id"]), origin="archive")
+        # Rebalancing gives few files per date, and still splits a busy date over many tasks.
+        archived = self._as_stored(drop_copies(archive, "tx_id"), origin="archive").hint("rebalance", "tx_date")
         self._once("initial_load", lambda: self.payments.append(archived, INITIAL_LOAD))
 
     def _open_table(self, folder: Folder) -> BatchTable:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.analytics.payments import EVENT_TOLERANCE_SEC
 from paysieve.functions.times import interval, seconds_between
-from paysieve.schemas import APP_EVENT, PAYMENT
+from paysieve.schemas import APP_EVENT, PAYMENT, Record
 from paysieve.sources.json_records import decode_objects
 from paysieve.storage import Folder
 from paysieve.streaming.lanes import Lanes
@@ -20,6 +18,7 @@ JOIN_LATENESS_SEC = 5
 _EVENT_SIGNALS = ("pin_failures", "device_changed", "is_offhours_login")
 _PAYMENT_FIELDS = PAYMENT.only("tx_id", "sender_id", "tx_ts")
 _EVENT_FIELDS = APP_EVENT.only("tx_id", "event_id", "event_ts", *_EVENT_SIGNALS)
+_JOIN_KEY = ("tx_id", "payment_lane", "event_lane")
 
 # Later than any time that a four-digit year can express.
 _END_OF_TIME_SEC = 260_000_000_000
@@ -44,13 +43,15 @@ class PaymentEventJoin(AppendingJob):
         keep_unmatched: bool = False,
         tolerance_sec: float = EVENT_TOLERANCE_SEC,
         lateness_sec: float = JOIN_LATENESS_SEC,
-        lanes: Lanes = Lanes(),
+        payment_lanes: Lanes = Lanes(),
+        event_lanes: Lanes = Lanes(),
     ) -> None:
         super().__init__(folder)
         self.keep_unmatched = keep_unmatched
         self.tolerance_sec = tolerance_sec
         self.lateness_sec = lateness_sec
-        self._lanes = Lanes(**self._once("lanes", lambda: asdict(lanes)))
+        self._payment_lanes = payment_lanes.kept_in(folder, "payments")
+        self._event_lanes = event_lanes.kept_in(folder, "events")
         self._end_marker = (folder / "end_of_input").create()
 
     def end_input(self) -> None:
@@ -58,27 +59,21 @@ class PaymentEventJoin(AppendingJob):
 
         This is final: whatever arrives after that run is late.
         """
-        if not self._end_marker.names():
-            self._end_marker.write_json("marker", True)
+        self._end_marker.once("marker", lambda: True)
 
     def transform(self, payment_messages: DataFrame, event_messages: DataFrame) -> DataFrame:
-        # Payments without an id can match nothing, so they may go to any task.
-        lane = F.when(F.isnull("tx_id"), F.hash("msg_offset")).otherwise(self._lanes.of_message())
-        payments = decode_objects(payment_messages, _PAYMENT_FIELDS).select(
-            F.col("msg_offset").alias("payment_offset"), *_PAYMENT_FIELDS.names, lane.alias("lane")
-        )
-        events = decode_objects(event_messages, _EVENT_FIELDS).select(
-            F.col("msg_offset").alias("event_offset"), *_EVENT_FIELDS.names, self._lanes.all_of_id().alias("lane")
-        )
-        payments, events = self._watermarked(payments, "tx_ts"), self._watermarked(events, "event_ts")
-        events = events.withColumnsRenamed({"tx_id": "event_tx_id", "lane": "event_lane"})
-        tolerance = interval(self.tolerance_sec)
-        matches = [
-            F.col("tx_id") == F.col("event_tx_id"),
-            F.col("lane") == F.col("event_lane"),
-            F.col("event_ts").between(F.col("tx_ts") - tolerance, F.col("tx_ts") + tolerance),
-        ]
-        return payments.join(events, matches, "left" if self.keep_unmatched else "inner").select(
+        payments = self._watermarked(payment_messages, _PAYMENT_FIELDS, "tx_ts")
+        events = self._watermarked(event_messages, _EVENT_FIELDS, "event_ts")
+        if self.keep_unmatched and self._event_lanes.flooded:
+            # A payment that is copied to every lane may go unmatched in some of them only. Whether
+            # it has any event is therefore asked apart, of the flood's distinct times.
+            times = self._event_lanes.distinct(events, ["tx_id", "event_ts"]).withColumn("msg_offset", F.lit(None))
+            alone = self._join(payments, times, Lanes(), "left").where(F.isnull("event_ts"))
+            pairs = self._join(payments, events, self._event_lanes, "inner")
+            joined = pairs.unionByName(alone, allowMissingColumns=True)
+        else:
+            joined = self._join(payments, events, self._event_lanes, "left" if self.keep_unmatched else "inner")
+        return joined.select(
             "payment_offset",
             "event_offset",
             "tx_id",
@@ -89,15 +84,34 @@ class PaymentEventJoin(AppendingJob):
             *_EVENT_SIGNALS,
         )
 
-    def _watermarked(self, rows: DataFrame, time: str) -> DataFrame:
-        rows = rows.where(F.isnotnull(time))
+    def _join(self, payments: DataFrame, events: DataFrame, event_lanes: Lanes, how: str) -> DataFrame:
+        """A flooded id is dealt over the lanes of its own stream, and the other stream's rows are copied to each."""
+        # Payments without an id can match nothing, so they may go to any task.
+        lane = F.when(F.isnull("tx_id"), F.hash("msg_offset")).otherwise(self._payment_lanes.of_message())
+        payments = (
+            payments.withColumn("payment_lane", lane)
+            .withColumn("event_lane", event_lanes.all_of_id())
+            .withColumnRenamed("msg_offset", "payment_offset")
+        )
+        events = (
+            events.withColumn("event_lane", event_lanes.of_message())
+            .withColumn("payment_lane", self._payment_lanes.all_of_id())
+            .withColumnsRenamed({"msg_offset": "event_offset", **{name: f"wanted_{name}" for name in _JOIN_KEY}})
+        )
+        tolerance = interval(self.tolerance_sec)
+        matches = [
+            *(F.col(name) == F.col(f"wanted_{name}") for name in _JOIN_KEY),
+            F.col("event_ts").between(F.col("tx_ts") - tolerance, F.col("tx_ts") + tolerance),
+        ]
+        return payments.join(events, matches, how)
+
+    def _watermarked(self, messages: DataFrame, record: Record, time: str) -> DataFrame:
+        rows = decode_objects(messages, record).where(F.isnotnull(time)).select("msg_offset", *record.names)
         if self.keep_unmatched:
-            # The end marker only moves the watermark. Its lane and id match nothing, not even the
-            # other side's marker, and as the latest row of all it is never released.
+            # The end marker only moves the watermark. Its time matches no message and its id not
+            # the other side's marker, and as the latest row of all it is never released.
             marker = self.folder.spark.readStream.text(self._end_marker.path).select(
-                F.lit(f"end of {time}").alias("tx_id"),
-                F.lit(-1).alias("lane"),
-                F.timestamp_seconds(F.lit(_END_OF_TIME_SEC)).alias(time),
+                F.lit(f"end of {time}").alias("tx_id"), F.timestamp_seconds(F.lit(_END_OF_TIME_SEC)).alias(time)
             )
             rows = rows.unionByName(marker, allowMissingColumns=True)
         return rows.withWatermark(time, duration(self.lateness_sec))

@@ -3,30 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.operators.skew import HotKeys
+from paysieve.storage import Folder
 
 
 @dataclass(frozen=True)
 class Lanes:
-    """The flooded ids, by hash, and the number of lanes that each of them is dealt over; other ids have one lane.
-
-    Lanes are part of a stream's state keys, so a job keeps those of its first start.
-    """
+    """The flooded ids, by hash, and the number of lanes that each of them is dealt over; other ids have one lane."""
 
     flooded: Sequence[int] = ()
     count: int = 1
 
     @classmethod
     def for_backlog(cls, messages: DataFrame) -> Lanes:
-        """Lanes for the ids that flood a table of waiting payment messages."""
+        """Lanes for the ids that flood a table of waiting messages."""
         ids = HotKeys.find(messages.select(F.get_json_object("msg_value", "$.tx_id").alias("tx_id")), "tx_id")
         return cls(ids.hashes, int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
+    def kept_in(self, job_folder: Folder, stream: str) -> Lanes:
+        """The lanes that the job had for this stream at its first start, since they are part of its state keys."""
+        return Lanes(**(job_folder / "lanes").once(stream, lambda: asdict(self)))
+
     def of_message(self) -> Column:
         return F.pmod(F.hash("msg_offset"), self._count_for_id())
 
@@ -34,5 +36,11 @@ class Lanes:
         """One row per lane of the row's id."""
         return F.explode(F.sequence(F.lit(0), self._count_for_id() - 1))
 
+    def distinct(self, messages: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """A stream's distinct values of ``columns``. Each lane of a flood drops its own repeats first."""
+        if self.flooded:
+            messages = messages.select(*columns, self.of_message().alias("lane")).dropDuplicates()
+        return messages.select(*columns).dropDuplicates()
+
     def _count_for_id(self) -> Column:
         return F.when(HotKeys(("tx_id",), tuple(self.flooded)).is_hot, self.count).otherwise(1)

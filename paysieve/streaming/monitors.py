@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -106,3 +107,20 @@ class SenderMonitor(StreamJob):
         self.windows.upsert(changed, batch_id)
         if self.echo:
             self.windows.changes.read_batch(batch_id).show(truncate=False)
+
+
+class SenderMonitors:
+    """The two standard monitors, each in its own folder inside ``output``."""
+
+    def __init__(self, output: Folder, timeliness: Timeliness = Timeliness(), echo: bool = False) -> None:
+        self.payment_counts, self.unique_recipients = (
+            SenderMonitor(output / measure.stream_name, measure, timeliness, echo)
+            for measure in (PAYMENT_COUNTS, UNIQUE_RECIPIENTS)
+        )
+
+    def __iter__(self) -> Iterator[SenderMonitor]:
+        return iter((self.payment_counts, self.unique_recipients))
+
+    def feed(self) -> DataFrame:
+        """The changes that both have emitted so far."""
+        return self.payment_counts.feed().union(self.unique_recipients.feed())

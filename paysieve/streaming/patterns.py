@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -31,10 +29,7 @@ _WATERMARK_PRECISION_SEC = 0.001
 def distinct_transfers(messages: DataFrame, wanted: Column, timeliness: Timeliness, lanes: Lanes) -> DataFrame:
     """The valid, ``wanted`` payments of a stream. Messages equal in id, parties, amount and time count once."""
     transfers = timeliness.timed_payments(messages, PAYMENT.only(*TRANSFER_COLUMNS))
-    transfers = transfers.where(F.isnotnull("tx_id") & is_valid() & wanted)
-    if lanes.flooded:
-        transfers = transfers.select(*TRANSFER_COLUMNS, lanes.of_message().alias("lane")).dropDuplicates()
-    return transfers.select(*TRANSFER_COLUMNS).dropDuplicates()
+    return lanes.distinct(transfers.where(F.isnotnull("tx_id") & is_valid() & wanted), TRANSFER_COLUMNS)
 
 
 class RoundTripStream(AppendingJob):
@@ -56,7 +51,7 @@ class RoundTripStream(AppendingJob):
         super().__init__(folder)
         self.rule = rule
         self.timeliness = timeliness
-        self._lanes = Lanes(**self._once("lanes", lambda: asdict(lanes)))
+        self._lanes = lanes.kept_in(folder, "payments")
 
     def transform(self, messages: DataFrame) -> DataFrame:
         return pair_transfers(distinct_transfers(messages, F.lit(True), self.timeliness, self._lanes), self.rule)
@@ -85,7 +80,7 @@ class BurstStream(StreamJob):
         self.timeliness = timeliness
         self.pieces = BatchTable(folder / "pieces", f"{self._SPAN}, recipient_id string")
         self.sessions = BatchTable(folder / "sessions", f"{self._SPAN}, n_recipients bigint, is_open boolean")
-        self._lanes = Lanes(**self._once("lanes", lambda: asdict(lanes)))
+        self._lanes = lanes.kept_in(folder, "payments")
 
     def read(self) -> DataFrame:
         """All bursts so far: the closed ones, and the open ones as they now stand."""

@@ -5,8 +5,8 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import ExitStack, contextmanager, suppress
+from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -86,15 +86,20 @@ class StreamJob(ABC):
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
         """The job's transformation and sink."""
 
+    def _trigger(self, trigger_sec: float | None) -> Mapping[str, Any]:
+        return {"availableNow": True} if trigger_sec is None else {"processingTime": duration(trigger_sec)}
+
     def start(self, *streams: DataFrame, trigger_sec: float | None = None) -> StreamingQuery:
         """Run a batch every ``trigger_sec``; or, without one, work off what is waiting and then stop."""
-        trigger = {"availableNow": True} if trigger_sec is None else {"processingTime": duration(trigger_sec)}
-        writer = self._writer(*streams).queryName(self.name).trigger(**trigger)
+        writer = self._writer(*streams).queryName(self.name).trigger(**self._trigger(trigger_sec))
         return writer.option("checkpointLocation", (self.folder / "progress").path).start()
 
     def drain(self, *streams: DataFrame) -> Progress:
-        """Work off everything that is waiting, and return when that is done."""
-        return supervise([self.start(*streams)])[0]
+        """Work off everything that is waiting, and keep the numbers of rows read and dropped in ``runs``."""
+        query = self.start(*streams)
+        [progress] = supervise([query])
+        (self.folder / "runs").report(f"run-{query.runId}", asdict(progress))
+        return progress
 
     def reports(self) -> list[dict[str, Any]]:
         """The figures that the job has reported, one entry per non-empty batch."""
@@ -103,18 +108,23 @@ class StreamJob(ABC):
 
     def _report(self, batch_id: int, figures: Mapping[str, Any]) -> None:
         logger.info("%s batch %d: %s", self.name, batch_id, figures)
-        reports, name = self.folder / "reports", f"batch-{batch_id:08d}"
-        if not (reports / f"{name}.json").exists():
-            reports.write_json(name, dict(figures))
+        with suppress(FileExistsError):
+            (self.folder / "reports").write_json(f"batch-{batch_id:08d}", dict(figures))
 
     def _once(self, name: str, action: Callable[[], Any]) -> Any:
         """Do something at the job's first start only, and give later starts the same result."""
-        setup = self.folder / "setup" / name
-        if not setup.exists():
-            with self.folder.scratch() as scratch:
-                (scratch / name).write_json("result", action())
-                (scratch / name).publish_as(setup)
-        return setup.read_json("result")
+        return (self.folder / "setup").once(name, action)
+
+
+def start_together(jobs: Sequence[StreamJob], messages: DataFrame, trigger_sec: float | None) -> list[StreamingQuery]:
+    """Start all the jobs on one stream of messages, or none of them."""
+    with ExitStack() as on_failure:
+        queries = []
+        for job in jobs:
+            queries.append(job.start(messages, trigger_sec=trigger_sec))
+            on_failure.callback(queries[-1].stop)
+        on_failure.pop_all()
+    return queries
 
 
 class AppendingJob(StreamJob):

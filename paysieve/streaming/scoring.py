@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paysieve.functions.cells import non_empty
-from paysieve.schemas import ALERT, ALERT_TOPIC, MESSAGE_COLUMNS, MESSAGE_SCHEMA, PAYMENT
+from paysieve.functions.times import clock_millis
+from paysieve.schemas import ALERT, ALERT_TOPIC, MESSAGE_COLUMNS, MESSAGE_SCHEMA, PAYMENT, RISK, RISK_TOPIC
 from paysieve.sources.batch_tables import BatchTable
-from paysieve.sources.brokers import Broker
+from paysieve.sources.brokers import Broker, delivery_name
 from paysieve.sources.json_records import IS_OBJECT, decode_json, decode_objects, encode_json
 from paysieve.storage import Folder
 from paysieve.streaming.runtime import AppendingJob, StreamJob, cached
@@ -25,19 +28,43 @@ def message_features(messages: DataFrame) -> DataFrame:
     return online_features(decode_objects(messages, FEATURE_SOURCES), keep=["msg_offset"])
 
 
+def payment_alerts(payments: DataFrame, model: FraudModel, threshold: float, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns and the alert fields of each decoded payment. Missing text becomes empty."""
+    features = online_features(payments, keep=[*keep, "tx_id", "fraud_type"])
+    alerts = model.decide(features, threshold).fillna("", ["tx_id", "fraud_type", "sender_city"])
+    return alerts.select(*keep, *ALERT.names)
+
+
 def alert_messages(messages: DataFrame, model: FraudModel, threshold: float = ALERT_THRESHOLD) -> DataFrame:
     """Replace the key and value of each payment message by those of its alert, and add ``predicted_fraud``.
 
     Messages that are not JSON objects stay as they are, with ``is_object`` false.
     """
-    passed_through = [*MESSAGE_COLUMNS, IS_OBJECT, "tx_id", "fraud_type"]
-    features = online_features(decode_json(messages, PAYMENT), keep=passed_through)
-    alerts = model.decide(features, threshold).fillna("", ["tx_id", "fraud_type", "sender_city"])
+    alerts = _scored_messages(messages, model, threshold)
     outgoing = {"msg_key": non_empty("tx_id"), "msg_value": encode_json(ALERT)}
     replaced = {name: F.when(F.col(IS_OBJECT), value).otherwise(F.col(name)) for name, value in outgoing.items()}
     return alerts.withColumns(replaced).select(*MESSAGE_COLUMNS, IS_OBJECT, "predicted_fraud")
 
 
+def risk_replies(messages: DataFrame, model: FraudModel, threshold: float = ALERT_THRESHOLD) -> DataFrame:
+    """A reply, keyed by ``tx_id``, to each payment message that is a JSON object.
+
+    The plan holds only projections and a filter, which is all that continuous processing allows.
+    """
+    waited = (clock_millis() - F.unix_millis("broker_ts")).cast("double")
+    replies = _scored_messages(messages, model, threshold).withColumn("latency_ms", waited).where(IS_OBJECT)
+    return replies.withColumns({"msg_key": non_empty("tx_id"), "msg_value": encode_json(RISK)}).select(*MESSAGE_COLUMNS)
+
+
+def _scored_messages(messages: DataFrame, model: FraudModel, threshold: float) -> DataFrame:
+    payments = decode_json(messages, PAYMENT.only("tx_id", "fraud_type", *FEATURE_SOURCES.names), to_filter=False)
+    return payment_alerts(payments, model, threshold, keep=[*MESSAGE_COLUMNS, IS_OBJECT])
+
+
+def _new_publisher() -> str:
+    return f"scoring-{uuid.uuid4().hex[:12]}"
+
+
 class FeatureStream(AppendingJob):
     """Stores the model features of every payment message."""
 
@@ -71,7 +98,7 @@ class ScoringStream(StreamJob):
         self.threshold = threshold
         self.topic = topic
         self.quarantine = BatchTable(folder / "quarantine", MESSAGE_SCHEMA)
-        self._publisher = self._once("publisher", lambda: f"scoring-{uuid.uuid4().hex[:12]}")
+        self._publisher = self._once("publisher", _new_publisher)
 
     def published_alerts(self) -> DataFrame:
         """The alerts on the topic, decoded."""
@@ -89,9 +116,45 @@ class ScoringStream(StreamJob):
                 F.count_if(~is_alert).alias("quarantined"),
             ).first()
             if counts.rows:
-                self.broker.publish(self.topic, batch.where(is_alert), f"{self._publisher}-{batch_id:08d}")
+                self.broker.publish(self.topic, batch.where(is_alert), delivery_name(self._publisher, batch_id))
             if counts.quarantined:
                 self.quarantine.append(batch.where(~is_alert), batch_id)
         if counts.rows or counts.quarantined:
             flagged_pct = 100 * counts.flagged / counts.rows if counts.rows else 0.0
             self._report(batch_id, {**counts.asDict(), "flagged_pct": flagged_pct})
+
+
+class RiskResponder(StreamJob):
+    """Answers each payment with its risk while the transfer still waits for approval.
+
+    It does nothing else: quarantine and batch reports are left to :class:`ScoringStream`. Started with
+    ``trigger_sec=0`` it runs as fast as the broker allows. On Kafka that is record by record, with one
+    core held per topic partition; on a folder it is one micro-batch after another.
+    """
+
+    name = "risk_responder"
+
+    def __init__(
+        self,
+        folder: Folder,
+        model: FraudModel,
+        broker: Broker,
+        threshold: float = ALERT_THRESHOLD,
+        topic: str = RISK_TOPIC,
+    ) -> None:
+        super().__init__(folder)
+        self.model = model
+        self.broker = broker
+        self.threshold = threshold
+        self.topic = topic
+        self._publisher = self._once("publisher", _new_publisher)
+
+    def replies(self) -> DataFrame:
+        """The replies on the topic, decoded."""
+        return decode_objects(self.broker.read(self.topic), RISK).select("msg_offset", *RISK.names)
+
+    def _trigger(self, trigger_sec: float | None) -> Mapping[str, Any]:
+        return self.broker.fastest_trigger if trigger_sec == 0 else super()._trigger(trigger_sec)
+
+    def _writer(self, messages: DataFrame) -> DataStreamWriter:
+        return self.broker.relay(self.topic, risk_replies(messages, self.model, self.threshold), self._publisher)

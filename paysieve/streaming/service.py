@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,8 +14,8 @@ from paysieve.analytics.topics import TRIGGER_SEC
 from paysieve.schemas import ALERT_TOPIC
 from paysieve.sources.brokers import Broker, FolderBroker
 from paysieve.storage import Folder
-from paysieve.streaming.monitors import PAYMENT_COUNTS, UNIQUE_RECIPIENTS, SenderMonitor, Timeliness
-from paysieve.streaming.runtime import Progress, supervise
+from paysieve.streaming.monitors import SenderMonitors, Timeliness
+from paysieve.streaming.runtime import Progress, start_together, supervise
 from paysieve.streaming.scoring import ScoringStream
 from paysieve.training.metrics import ALERT_THRESHOLD
 from paysieve.training.registry import current_model
@@ -51,20 +50,11 @@ class DetectorService:
         self.scoring = ScoringStream(
             output / ScoringStream.name, model, self.broker, settings.threshold, settings.alert_topic
         )
-        self.payment_counts, self.unique_recipients = (
-            SenderMonitor(output / measure.stream_name, measure, settings.timeliness, settings.echo_monitors)
-            for measure in (PAYMENT_COUNTS, UNIQUE_RECIPIENTS)
-        )
+        self.monitors = SenderMonitors(output, settings.timeliness, settings.echo_monitors)
 
     def start(self, messages: DataFrame) -> list[StreamingQuery]:
         """Start all three streams on a stream of payment messages, or none of them."""
-        with ExitStack() as on_failure:
-            queries = []
-            for job in (self.scoring, self.payment_counts, self.unique_recipients):
-                queries.append(job.start(messages, trigger_sec=self.settings.trigger_sec))
-                on_failure.callback(queries[-1].stop)
-            on_failure.pop_all()
-        return queries
+        return start_together([self.scoring, *self.monitors], messages, self.settings.trigger_sec)
 
     def run(self, messages: DataFrame) -> list[Progress]:
         """Run until the streams end. If any of them fails, the whole service stops with its error."""
@@ -77,9 +67,10 @@ class DetectorService:
             figures = F.count("*").alias("output_rows"), messages.cast("bigint").alias("messages")
             return output.agg(F.lit(name).alias("query_name"), *figures)
 
+        counts, recipients = self.monitors
         summaries = [
             summary(self.scoring.name, self.broker.read(self.settings.alert_topic), F.count("*")),
-            summary(self.payment_counts.name, self.payment_counts.windows.read(), F.zeroifnull(F.sum(PAYMENT_COUNT))),
-            summary(self.unique_recipients.name, self.unique_recipients.windows.read(), F.lit(None)),
+            summary(counts.name, counts.windows.read(), F.zeroifnull(F.sum(PAYMENT_COUNT))),
+            summary(recipients.name, recipients.windows.read(), F.lit(None)),
         ]
         return reduce(DataFrame.union, summaries)

@@ -148,6 +148,25 @@ def best_thresholds(thresholds: DataFrame, n_best: int = 10) -> DataFrame:
     )
 
 
+def cheapest_thresholds(thresholds: DataFrame, review_cost: float, miss_cost: float) -> DataFrame:
+    """Each model's row of a :func:`threshold_table` at which false alarms and missed fraud cost least together.
+
+    Among equally cheap thresholds the highest wins, as it raises the fewest alerts. ``saving`` is
+    measured against raising none, and is negative if even the best threshold does not pay.
+    """
+    missed = F.col("n_fraud") - F.col("tp")
+    cost = F.col("fp") * float(review_cost) + missed * float(miss_cost)
+    outcome = F.struct(
+        "threshold",
+        F.col("fp").alias("false_alarms"),
+        missed.alias("missed_fraud"),
+        cost.alias("cost"),
+        (F.col("n_fraud") * float(miss_cost) - cost).alias("saving"),
+    )
+    cheapest = F.min_by(outcome, F.struct(cost, -F.col("threshold")))
+    return thresholds.groupBy("model_name").agg(cheapest.alias("cheapest")).select("model_name", "cheapest.*")
+
+
 def _n_rows(label: int, predicted: int, threshold: float) -> Column:
     return F.count_if((F.col("label") == label) & ((F.col("score") >= threshold) == bool(predicted)))
 

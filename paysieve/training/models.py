@@ -14,6 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysieve.concurrency import run_concurrently
 from paysieve.operators.profiling import value_counts
 from paysieve.storage import materialize
 from paysieve.training.features import FeatureSet
@@ -30,7 +31,7 @@ _MAX_INDICATORS = 512
 # Standardised values are kept within this many deviations, so that an absurd amount cannot overflow a score.
 _MAX_DEVIATIONS = 1e6
 
-_MIN_ROWS_PER_TASK = 1_500
+_MIN_ROWS_PER_TASK = 3_000
 _MAX_ROWS_PER_TASK = 1_000_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _COLUMNS = {"featuresCol": "_features", "labelCol": "label", "weightCol": "_weight"}
@@ -88,14 +89,17 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Boosted trees on log loss, with fraud rows weighted by the normal count over the fraud count."""
+    """Boosted trees on log loss, with fraud rows weighted by the normal count over the fraud count.
+
+    MLlib does not shrink the values of small leaves, so a least size keeps trees from learning single wrong labels.
+    """
 
     n_trees: int = 400
     max_depth: int = 5
     learning_rate: float = 0.05
     row_share: float = 0.9
     feature_share: float = 0.9
-    min_rows_per_leaf: int = 1
+    min_rows_per_leaf: int = 20
 
     def class_weights(self, sizes: Mapping[int, int]) -> dict[int, float]:
         return {0: 1.0, 1: max(sizes[0], 1) / max(sizes[1], 1)}
@@ -168,13 +172,18 @@ class TrainingSet:
 
 def _learn_preprocessing(rows: DataFrame, features: FeatureSet) -> PipelineModel:
     """Numbers are median-filled and standardised; categories are mode-filled and become indicators."""
+    scales, commonest = run_concurrently(
+        rows.sparkSession,
+        lambda: learn_scales(rows, features.numeric),
+        lambda: _commonest_categories(rows, features.categorical),
+    )
     numbers = {
         f"_scaled_{scale.feature}": f"greatest(least({scale.sql()}, {_MAX_DEVIATIONS}D), -{_MAX_DEVIATIONS}D)"
-        for scale in learn_scales(rows, features.numeric)
+        for scale in scales
     }
     tokens, indicators = [], []
-    for feature, categories in _commonest_categories(rows, features.categorical).items():
-        value = f"coalesce(`{feature}`, CAST(X'{categories[0].encode().hex()}' AS STRING))"
+    for feature, categories in commonest.items():
+        value = f"coalesce(`{feature}`, {_sql_text(categories[0])})"
         if feature in _SHARED_INDICATORS or len(categories) > _MAX_INDICATORS:
             n_shared = _SHARED_INDICATORS.get(feature, _MAX_INDICATORS)
             value, categories = f"CAST(pmod(xxhash64({value}), {n_shared}) AS STRING)", range(n_shared)
@@ -192,6 +201,11 @@ def _learn_preprocessing(rows: DataFrame, features: FeatureSet) -> PipelineModel
     return PipelineModel(stages)
 
 
+def _sql_text(text: str) -> str:
+    """Text from the data as a SQL constant. In hexadecimal, nothing in it can be taken for SQL."""
+    return f"CAST(X'{text.encode().hex()}' AS STRING)"
+
+
 def _commonest_categories(rows: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
     """Each feature's categories by falling frequency, up to one more than can have their own indicators."""
     place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("n_rows"), "value"))

@@ -83,13 +83,14 @@ def _evaluate(models: Mapping[str, FraudModel], test_rows: DataFrame, version: F
     ranked = _records(leaderboard.orderBy("place"))
     best = ranked[0]["model_name"] if ranked else min(models)
     is_best = F.col("model_name") == best
-    top_thresholds = _records(metrics.best_thresholds(thresholds.where(is_best)).orderBy("place"))
-    best_scores = scores.where(is_best)
-
+    summaries = {
+        "confusion_matrix": metrics.confusion_counts(scores.where(is_best), [EVALUATION_THRESHOLD]),
+        "class_report": metrics.per_class_report(scores.where(is_best)),
+        "best_thresholds": metrics.best_thresholds(thresholds.where(is_best)).orderBy("place"),
+    }
     version.report("metrics", ranked)
-    version.write_json("confusion_matrix", _records(metrics.confusion_counts(best_scores, [EVALUATION_THRESHOLD])))
-    version.write_json("class_report", _records(metrics.per_class_report(best_scores)))
-    version.write_json("best_thresholds", top_thresholds)
+    map_concurrently(version.spark, lambda name: version.write_json(name, _records(summaries[name])), summaries)
+    top_thresholds = version.read_json("best_thresholds")
     Choice(best, top_thresholds[0]["threshold"] if top_thresholds else ALERT_THRESHOLD).save(version)
     return leaderboard
 

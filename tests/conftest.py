@@ -7,8 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from paysieve.sources.tables import read_table
 from paysieve.storage import Folder
-from tests.support import SPLIT_EVERYTHING, Tables, session_settings
+from paysieve.training.models import FraudModel
+from paysieve.training.registry import current_model
+from paysieve.training.runs import train_for_scoring
+from tests.hostile_tables import HostileTables
+from tests.support import SPLIT_EVERYTHING, Tables, session_with
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +46,31 @@ def sample_dir(sample_root: Path) -> str:
     return str(sample_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    tables = Tables(tmp_path_factory.mktemp("hostile"))
+    HostileTables(seed=1).fill(tables)
+    return tables.path
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return Tables(tmp_path_factory.mktemp("empty")).path
+
+
+@pytest.fixture(scope="session")
+def model_dir(spark: SparkSession, sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A registry with one scoring model, trained on the sample tables. Tests only read it."""
+    registry = Folder(spark, str(tmp_path_factory.mktemp("models")))
+    train_for_scoring(read_table(spark, sample_dir, "training_rows"), registry)
+    return registry.path
+
+
+@pytest.fixture(scope="session")
+def model(spark: SparkSession, model_dir: str) -> FraudModel:
+    return current_model(Folder(spark, model_dir))
+
+
 @pytest.fixture
 def tables(spark: SparkSession, tmp_path: Path) -> Tables:
     """A data folder of empty tables, for the test to fill."""
@@ -52,8 +82,13 @@ def output(spark: SparkSession, tmp_path: Path) -> Folder:
     return Folder(spark, str(tmp_path / "output"))
 
 
-@pytest.fixture(params=["ordinary keys", "hot keys"])
-def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
-    """Run the test twice: as small data is planned, and as large, skewed data is."""
-    with session_settings(spark, SPLIT_EVERYTHING if request.param == "hot keys" else {}):
-        yield
+@pytest.fixture
+def split_session(spark: SparkSession) -> SparkSession:
+    """A session that plans a few rows as it would plan large, skewed data."""
+    return session_with(spark, SPLIT_EVERYTHING)
+
+
+@pytest.fixture(params=["spark", "split_session"], ids=["ordinary keys", "hot keys"])
+def either_session(request: pytest.FixtureRequest) -> SparkSession:
+    """Runs the test under both plans."""
+    return request.getfixturevalue(request.param)

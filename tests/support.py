@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
@@ -34,19 +34,12 @@ SPLIT_EVERYTHING = {
 }
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of its own on the same cluster, so that its settings reach no other test."""
+    session = spark.newSession()
     for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        session.conf.set(name, value)
+    return session
 
 
 def at(seconds: float) -> datetime:
@@ -165,3 +158,11 @@ def _is_same(got: Any, wanted: Any) -> bool:
 
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_plan_scales(result: DataFrame) -> None:
+    """No join compares all pairs, no row passes through Python, and only an aggregate ends in a single task."""
+    plan = physical_plan(result)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
+    for gathered in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
+        assert "partial_" in gathered

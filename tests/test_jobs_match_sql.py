@@ -1,15 +1,15 @@
-"""Every job whose result SQL can state is compared with that statement, row by row."""
+"""Every job whose result SQL can state is compared with that statement, row by row, and its plan is checked."""
 
 from __future__ import annotations
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from paysieve.plans.catalog import JOBS
-from tests.hostile_tables import HostileTables
-from tests.support import SPLIT_EVERYTHING, Tables, assert_same_rows, run_sql, session_settings
+from tests.support import SPLIT_EVERYTHING, assert_plan_scales, assert_same_rows, run_sql, session_with
 
 
 def statement_for(name: str) -> str | None:
@@ -17,41 +17,38 @@ def statement_for(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-STATED_JOBS = [name for name in JOBS if statement_for(name)]
-
-
-def check(spark, name: str, data_dir: str) -> int:
-    expected = run_sql(data_dir, statement_for(name))
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
-    return expected.num_rows
-
-
-@pytest.fixture(scope="module")
-def hostile_dir(spark, tmp_path_factory) -> str:
-    tables = Tables(tmp_path_factory.mktemp("hostile"))
-    HostileTables(seed=1).fill(tables)
-    return tables.path
+# The hostile tables are run with the plans that large, skewed data gets.
+SETTINGS = {"sample": {}, "hostile": SPLIT_EVERYTHING, "empty": {}}
+CASES = [
+    (data, name)
+    for data in SETTINGS
+    for name in JOBS
+    if statement_for(name) and (data, name) != ("empty", "detector_service")
+]
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return Tables(tmp_path_factory.mktemp("empty")).path
-
-
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert check(spark, name, sample_dir) > 0
-
-
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_hostile_tables_with_the_plans_for_skewed_data(spark, hostile_dir, name):
-    with session_settings(spark, SPLIT_EVERYTHING):
-        assert check(spark, name, hostile_dir) > 0
-
-
-@pytest.mark.parametrize("name", [name for name in STATED_JOBS if name != "detector_service"])
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def comparisons(request, spark, sample_dir, hostile_dir, empty_dir):
+    """The selected cases, running a few at a time: on small tables one job leaves most cores idle."""
+    folders = {"sample": sample_dir, "hostile": hostile_dir, "empty": empty_dir}
+
+    def compare(data: str, name: str) -> int:
+        expected = run_sql(folders[data], statement_for(name))
+        result = JOBS[name](session_with(spark, SETTINGS[data]), folders[data])
+        assert_plan_scales(result)
+        assert_same_rows(result, expected)
+        return expected.num_rows
+
+    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        yield {case: pool.submit(compare, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_matches_its_statement(comparisons, case):
+    n_rows = comparisons[case].result()
+    assert n_rows > 0 or "empty" in case
 
 
 def test_the_service_cannot_train_its_model_on_empty_tables(spark, empty_dir):
