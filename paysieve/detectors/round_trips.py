@@ -30,15 +30,16 @@ _GAPS_PER_PERIOD = 16
 _BYTES_PER_CHANNEL = 32
 
 
-def pair_transfers(transfers: DataFrame, rule: HopRule = ROUND_TRIP_RULE) -> DataFrame:
-    """Every pair of an outgoing payment and its return among distinct, valid payments: a table or a stream."""
-    pairs = Hops(transfers, transfers, rule, _BACK_AGAIN).pairs()
+def pair_transfers(outgoing: DataFrame, returning: DataFrame, rule: HopRule = ROUND_TRIP_RULE) -> DataFrame:
+    """Every pair of an outgoing payment and its return, from tables or streams of distinct, valid payments."""
+    pairs = Hops(outgoing, returning, rule, _BACK_AGAIN).pairs()
     return pairs.select(*(F.col(source).alias(name) for name, source in _PAIR_COLUMNS.items()))
 
 
 def round_trips(payments: DataFrame, rule: HopRule = ROUND_TRIP_RULE) -> DataFrame:
     """Every pair of an archived outgoing payment and its return."""
-    return pair_transfers(_two_way_transfers(payments, rule), rule)
+    transfers = _two_way_transfers(payments, rule)
+    return pair_transfers(transfers, transfers, rule)
 
 
 def round_trip_payments(payments: DataFrame, rule: HopRule = ROUND_TRIP_RULE) -> DataFrame:

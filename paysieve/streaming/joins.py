@@ -62,17 +62,16 @@ class PaymentEventJoin(AppendingJob):
         self._end_marker.once("marker", lambda: True)
 
     def transform(self, payment_messages: DataFrame, event_messages: DataFrame) -> DataFrame:
-        payments = self._watermarked(payment_messages, _PAYMENT_FIELDS, "tx_ts")
-        events = self._watermarked(event_messages, _EVENT_FIELDS, "event_ts")
+        def sides() -> tuple[DataFrame, DataFrame]:
+            payments = self._watermarked(payment_messages, _PAYMENT_FIELDS, "tx_ts")
+            return payments, self._watermarked(event_messages, _EVENT_FIELDS, "event_ts")
+
         if self.keep_unmatched and self._event_lanes.flooded:
-            # A payment that is copied to every lane may go unmatched in some of them only. Whether
-            # it has any event is therefore asked apart, of the flood's distinct times.
-            times = self._event_lanes.distinct(events, ["tx_id", "event_ts"]).withColumn("msg_offset", F.lit(None))
-            alone = self._join(payments, times, Lanes(), "left").where(F.isnull("event_ts"))
-            pairs = self._join(payments, events, self._event_lanes, "inner")
-            joined = pairs.unionByName(alone, allowMissingColumns=True)
+            # A payment that is copied to every lane may go unmatched in some of them only.
+            pairs = self._join(*sides(), self._event_lanes, "inner")
+            joined = pairs.unionByName(self._unmatched(*sides()), allowMissingColumns=True)
         else:
-            joined = self._join(payments, events, self._event_lanes, "left" if self.keep_unmatched else "inner")
+            joined = self._join(*sides(), self._event_lanes, "left" if self.keep_unmatched else "inner")
         return joined.select(
             "payment_offset",
             "event_offset",
@@ -105,13 +104,18 @@ class PaymentEventJoin(AppendingJob):
         ]
         return payments.join(events, matches, how)
 
+    def _unmatched(self, payments: DataFrame, events: DataFrame) -> DataFrame:
+        """The payments without any event, for which a flood's distinct times are enough to tell."""
+        times = self._event_lanes.distinct(events, ["tx_id", "event_ts"]).withColumn("msg_offset", F.lit(None))
+        return self._join(payments, times, Lanes(), "left").where(F.isnull("event_ts"))
+
     def _watermarked(self, messages: DataFrame, record: Record, time: str) -> DataFrame:
         rows = decode_objects(messages, record).where(F.isnotnull(time)).select("msg_offset", *record.names)
         if self.keep_unmatched:
-            # The end marker only moves the watermark. Its time matches no message and its id not
-            # the other side's marker, and as the latest row of all it is never released.
+            # The end marker only moves the watermark: it matches nothing and is never released. Its id is
+            # no constant, or Catalyst would derive a filter from it that removes the other side's marker.
             marker = self.folder.spark.readStream.text(self._end_marker.path).select(
-                F.lit(f"end of {time}").alias("tx_id"), F.timestamp_seconds(F.lit(_END_OF_TIME_SEC)).alias(time)
+                F.concat(F.lit(time), "value").alias("tx_id"), F.timestamp_seconds(F.lit(_END_OF_TIME_SEC)).alias(time)
             )
             rows = rows.unionByName(marker, allowMissingColumns=True)
         return rows.withWatermark(time, duration(self.lateness_sec))

@@ -54,7 +54,9 @@ class RoundTripStream(AppendingJob):
         self._lanes = lanes.kept_in(folder, "payments")
 
     def transform(self, messages: DataFrame) -> DataFrame:
-        return pair_transfers(distinct_transfers(messages, F.lit(True), self.timeliness, self._lanes), self.rule)
+        # Each side is built anew: in Spark's own copy for a self-join, dropDuplicates never frees its state.
+        sides = (distinct_transfers(messages, F.lit(True), self.timeliness, self._lanes) for _ in range(2))
+        return pair_transfers(*sides, self.rule)
 
 
 class BurstStream(StreamJob):

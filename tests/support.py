@@ -12,6 +12,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -166,3 +167,10 @@ def assert_plan_scales(result: DataFrame) -> None:
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
     for gathered in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
         assert "partial_" in gathered
+
+
+def roc_auc(labelled_scores: Sequence[tuple[int, float]]) -> float:
+    """The share of (fraud, normal) pairs in which the fraud scores higher, by trying them all."""
+    fraud = np.array([score for label, score in labelled_scores if label])
+    normal = np.array([score for label, score in labelled_scores if not label])
+    return float((np.sign(np.subtract.outer(fraud, normal)).mean() + 1) / 2)
