@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysieve.analytics.payments import TRANSFER_COLUMNS, each_once, is_valid, valid_transfers
+from paysieve.analytics.payments import TRANSFER_COLUMNS, is_valid
 from paysieve.functions.times import utc_date
-from paysieve.operators.skew import HotKeys, salted_join
+from paysieve.operators.skew import HotKeys, salted_join, split_join
 
 _REGISTERED_PROFILE = ("home_city", "account_age_days", "monthly_tx_count", "avg_tx_amount")
 
@@ -42,29 +42,34 @@ def segments(accounts: DataFrame, rule: SegmentRule = SegmentRule()) -> DataFram
 def transfers_to_mules(payments: DataFrame, accounts: DataFrame, rule: SegmentRule = SegmentRule()) -> DataFrame:
     """The valid payments whose recipient is a mule-like account."""
     mules = accounts.where(rule.segment() == "mule").select(F.col("user_id").alias("recipient_id"))
-    hubs = HotKeys.find(payments, "recipient_id")
-    received = salted_join(valid_transfers(payments), mules, ["recipient_id"], "semi", hot=hubs, spread_by=["tx_id"])
-    return received.select(*TRANSFER_COLUMNS)
+    valid = payments.where(is_valid()).select(*TRANSFER_COLUMNS)
+    received = split_join(valid, mules, "semi", hot=HotKeys.find(payments, "recipient_id"))
+    return received.select(*TRANSFER_COLUMNS).distinct()
 
 
 def mule_payments(payments: DataFrame, accounts: DataFrame, rule: SegmentRule = SegmentRule()) -> DataFrame:
     """:func:`transfers_to_mules` with the sender's segment, which is unknown for a sender without an account."""
     senders = segments(accounts, rule).toDF("sender_id", "sender_segment")
-    joined = _join_on_sender(transfers_to_mules(payments, accounts, rule), senders, "left", payments)
+    received, busy = transfers_to_mules(payments, accounts, rule), HotKeys.find(payments, "sender_id")
+    joined = salted_join(received, senders, ["sender_id"], "left", hot=busy, spread_by=["tx_id"])
     return joined.select(*TRANSFER_COLUMNS, F.coalesce("sender_segment", F.lit("unknown")).alias("sender_segment"))
 
 
 def observed_profiles(payments: DataFrame) -> DataFrame:
     """Each sender's number of valid payments, their mean amount, and the span and rate of that activity."""
-    return (
-        each_once(payments.where(is_valid()), "sender_id", "amount", "tx_ts")
-        .groupBy("sender_id")
-        .agg(
+
+    def profiles(paid: DataFrame) -> DataFrame:
+        return paid.groupBy("sender_id").agg(
             F.count("*").alias("n_payments"),
             F.avg("amount").alias("avg_amount"),
             F.min("tx_ts").alias("first_ts"),
             F.max("tx_ts").alias("last_ts"),
         )
+
+    valid = payments.where(is_valid()).select("tx_id", "sender_id", "amount", "tx_ts")
+    return (
+        HotKeys.find(payments, "sender_id")
+        .route_distinct(valid, profiles)
         .withColumn("age_days", F.datediff(utc_date("last_ts"), utc_date("first_ts")))
         .withColumn("tx_per_30_days", 30 * F.col("n_payments") / (F.col("age_days") + 1))
     )
@@ -105,17 +110,13 @@ def untrusted_device_use(payments: DataFrame, accounts: DataFrame) -> DataFrame:
         F.col("devices.device_id").alias("listed"),
         F.filter("devices", lambda device: device["trusted"])["device_id"].alias("trusted"),
     )
-    used = each_once(payments.dropna(subset=["sender_id", "device_id"]), "sender_id", "device_id", "device_trusted")
+    used = payments.dropna(subset=["sender_id", "device_id"])
     device = F.col("device_id")
     status = F.when(F.array_contains("listed", device), "untrusted").otherwise("unregistered")
     return (
-        _join_on_sender(used, devices, "inner", payments)
+        split_join(used, devices, "inner", hot=HotKeys.find(payments, "sender_id"))
         .where(~F.array_contains("trusted", device).eqNullSafe(True))
         .withColumnRenamed("device_trusted", "claimed_trusted")
         .select("tx_id", "sender_id", device, status.alias("device_status"), "claimed_trusted")
+        .distinct()
     )
-
-
-def _join_on_sender(rows: DataFrame, per_sender: DataFrame, how: str, payments: DataFrame) -> DataFrame:
-    busy = HotKeys.find(payments, "sender_id")
-    return salted_join(rows, per_sender, ["sender_id"], how, hot=busy, spread_by=["tx_id"])

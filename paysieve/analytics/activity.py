@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.analytics.payments import each_once
 from paysieve.functions.times import interval, period_start
 from paysieve.operators.skew import HotKeys
 from paysieve.operators.trailing import trailing_count, trailing_distinct_count
@@ -42,24 +41,20 @@ def trailing_recipient_counts(payments: DataFrame, seconds: float = RECIPIENT_WI
 
 def hourly_activity(payments: DataFrame) -> DataFrame:
     """Per sender and UTC hour: payments, different recipients, and the payments of the busiest five minutes."""
-    slots = [f"slot_{index}" for index in range(RECIPIENT_WINDOW_SEC // PAYMENT_WINDOW_SEC)]
+    n_slots = RECIPIENT_WINDOW_SEC // PAYMENT_WINDOW_SEC
     slot = F.floor(F.pmod(F.unix_seconds("tx_ts"), F.lit(RECIPIENT_WINDOW_SEC)) / PAYMENT_WINDOW_SEC)
-    # One counter per five-minute slot lets a single aggregation answer for both window lengths.
-    return (
-        each_once(payments.where(F.isnotnull("tx_ts")), "sender_id", "recipient_id", "tx_ts")
-        .withColumn("slot", slot)
-        .groupBy(period_start("tx_ts", RECIPIENT_WINDOW_SEC).alias("window_start"), "sender_id")
-        .agg(
+    hour = period_start("tx_ts", RECIPIENT_WINDOW_SEC).alias("window_start")
+
+    def per_hour(paid: DataFrame) -> DataFrame:
+        # One counter per five-minute slot lets a single aggregation answer for both window lengths.
+        hours = paid.withColumn("slot", slot).groupBy(hour, "sender_id")
+        return hours.agg(
             F.count("*").alias("n_payments"),
             F.count_distinct("recipient_id").alias(RECIPIENT_COUNT),
-            *(F.count_if(F.col("slot") == index).alias(name) for index, name in enumerate(slots)),
-        )
-        .select(
-            "window_start",
-            (F.col("window_start") + interval(RECIPIENT_WINDOW_SEC)).alias("window_end"),
-            "sender_id",
-            "n_payments",
-            RECIPIENT_COUNT,
-            F.greatest(*slots).alias("max_tx_count_5min"),
+            F.greatest(*(F.count_if(F.col("slot") == index) for index in range(n_slots))).alias("max_tx_count_5min"),
         )
-    )
+
+    timed = payments.where(F.isnotnull("tx_ts")).select("tx_id", "sender_id", "recipient_id", "tx_ts")
+    hours = HotKeys.find(payments, "sender_id").route_distinct(timed, per_hour)
+    window_end = (F.col("window_start") + interval(RECIPIENT_WINDOW_SEC)).alias("window_end")
+    return hours.select("window_start", window_end, *hours.columns[1:])

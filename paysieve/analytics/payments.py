@@ -13,6 +13,8 @@ from paysieve.functions.cells import is_finite, non_empty
 from paysieve.functions.network import classify_ip, ip_number
 from paysieve.functions.times import micros
 from paysieve.operators.dedup import drop_copies, first_per_key
+from paysieve.operators.ordering import distinct_in_order
+from paysieve.operators.skew import HotKeys
 from paysieve.operators.totals import with_share
 from paysieve.schemas import APP_EVENT, APP_SIGNALS, DATASET, PAYMENT
 
@@ -44,6 +46,12 @@ def valid_transfers(payments: DataFrame) -> DataFrame:
     return payments.where(is_valid()).select(*TRANSFER_COLUMNS).distinct()
 
 
+def in_time_order(payments: DataFrame) -> DataFrame:
+    """Each payment once, ordered by time and then by id. Those without a time come last."""
+    marked = payments.withColumn("untimed", F.isnull("tx_ts"))
+    return distinct_in_order(marked, ["untimed", "tx_ts"], "tx_id").drop("untimed")
+
+
 def first_events(events: DataFrame, *columns: str) -> DataFrame:
     """``tx_id`` and the given columns of each payment's earliest app event; untimed events come last."""
     order = [F.asc_nulls_last("event_ts"), "event_id"]
@@ -103,10 +111,12 @@ def reconcile(payments: DataFrame, events: DataFrame, tolerance_sec: float = EVE
 
 def scenario_shares(payments: DataFrame) -> DataFrame:
     """Payments, senders and share of all payments per reported fraud scenario."""
-    scenarios = (
-        each_once(payments, "sender_id", "fraud_type")
-        .groupBy(reported_scenario().alias("scenario"))
-        .agg(F.count("*").alias("n_payments"), F.count_distinct("sender_id").alias("n_senders"))
+    per_sender = HotKeys.find(payments, "sender_id").route_distinct(
+        payments.select("tx_id", "sender_id", reported_scenario().alias("scenario")),
+        lambda paid: paid.groupBy("sender_id", "scenario").count(),
+    )
+    scenarios = per_sender.groupBy("scenario").agg(
+        F.sum("count").alias("n_payments"), F.count("sender_id").alias("n_senders")
     )
     return with_share(scenarios, "n_payments", "share")
 

@@ -72,10 +72,10 @@ def partition_counts(messages: DataFrame) -> DataFrame:
 def field_violations(messages: DataFrame, record: Record) -> DataFrame:
     """Per declared field, how many JSON objects hold a valid value, none, or one of the wrong type."""
     as_sent = decode_objects(messages.select("msg_value"), record.retyped("variant", *record.names))
-    fields = ", ".join(f"'{field.wire_name}', '{field.kind}', `{field.name}`" for field in record)
+    kinds = F.create_map(*(F.lit(part) for field in record for part in (field.wire_name, field.kind)))
     checks = (
-        as_sent.selectExpr(f"stack({len(record.fields)}, {fields}) AS (field_name, kind, value)")
-        .withColumn("json_kind", F.schema_of_variant("value"))
+        as_sent.unpivot([], [F.col(field.name).alias(field.wire_name) for field in record], "field_name", "value")
+        .withColumns({"json_kind": F.schema_of_variant("value"), "kind": kinds[F.col("field_name")]})
         .select("field_name", _is_well_typed(F.col("value"), F.col("json_kind"), F.col("kind")).alias("fits"))
         .withColumn("is_missing", F.isnull("fits"))
     )
@@ -98,7 +98,8 @@ def _is_well_typed(value: Column, json_kind: Column, kind: Column) -> Column:
         F.when(kind == "double", is_number & is_finite(value.try_cast("double")))
         .when(kind == "int", (json_kind == "BIGINT") & value.try_cast("int").isNotNull())
         .when(kind == "timestamp", (json_kind == "STRING") & parse_iso_time(value.try_cast("string")).isNotNull())
-        .otherwise(json_kind == F.upper(kind))
+        .when(kind == "boolean", json_kind == "BOOLEAN")
+        .otherwise(json_kind == "STRING")
     )
     is_nan = (json_kind == "DOUBLE") & F.isnan(value.try_cast("double"))
     return F.when((json_kind != "VOID") & ~is_nan, fits)

@@ -11,7 +11,7 @@ from paysieve.storage import materialize
 
 
 def account_rings(transfers: DataFrame) -> DataFrame:
-    """Each party of ``transfers`` with its ring: named after its smallest account, and sized in accounts and payments."""
+    """Each party of ``transfers`` with its ring, named after its smallest account, and the ring's size."""
     links = materialize(transfers.select("tx_id", "sender_id", "recipient_id").distinct())
     members = connected_components(links, "sender_id", "recipient_id").toDF("user_id", "ring_id")
     sent = links.groupBy(F.col("sender_id").alias("user_id")).agg(F.count("*").alias("n_sent"))

@@ -15,7 +15,7 @@ from paysieve.detectors.hops import HopRule
 from paysieve.detectors.layering import LayeringRule, chain_payments
 from paysieve.detectors.places import CityMap, away_from_home
 from paysieve.detectors.round_trips import ROUND_TRIP_RULE, round_trip_payments
-from paysieve.detectors.takeover import TakeoverRule, takeover_signs
+from paysieve.detectors.takeover import TakeoverRule, takeovers
 from paysieve.operators.totals import one_row_each
 from paysieve.schemas import SCENARIOS
 
@@ -44,14 +44,11 @@ class Archive:
         return CityMap(self.city_boxes)
 
 
-def _takeovers(archive: Archive, rules: DetectorRules) -> DataFrame:
-    signs = takeover_signs(archive.payments, archive.app_events, archive.cities, rules.account_takeover)
-    return signs.where("is_takeover")
-
-
 # Each detector returns the payments it flags, once each, with tx_id, sender_id and tx_ts.
 DETECTORS: dict[str, Callable[[Archive, DetectorRules], DataFrame]] = {
-    "account_takeover": _takeovers,
+    "account_takeover": lambda archive, rules: takeovers(
+        archive.payments, archive.app_events, archive.cities, rules.account_takeover
+    ),
     "rapid_fire": lambda archive, rules: burst_payments(archive.payments, rules.rapid_fire),
     "geo_anomaly": lambda archive, rules: away_from_home(archive.payments, archive.cities),
     "round_trip": lambda archive, rules: round_trip_payments(archive.payments, rules.round_trip),

@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from paysieve.analytics.payments import first_events, is_valid
 from paysieve.detectors.places import CityMap
 from paysieve.operators.dedup import drop_copies
+from paysieve.operators.skew import narrow_to_keys
+from paysieve.storage import materialize
+
+_N_EVENT_ONLY_SIGNS = 3
 
 
 @dataclass(frozen=True)
@@ -26,24 +30,48 @@ def takeover_signs(
 
     A sign whose inputs are missing is false.
     """
-    needed = ("tx_id", "sender_id", "tx_ts", "device_id", "device_trusted")
-    risky_place = F.exists("places", lambda box: box["high_risk"] & (box["city"] != F.col("sender_city")))
-    located = cities.with_places(payments.where(is_valid()).select(*needed, "sender_city", "sender_lat", "sender_lon"))
-    paid = drop_copies(located.select(*needed, risky_place.alias("risky_place")), "tx_id")
+    return _with_event_signs(_payment_signs(payments, cities, rule), events, rule).where(F.col("n_signs") > 0)
+
+
+def takeovers(
+    payments: DataFrame, events: DataFrame, cities: CityMap, rule: TakeoverRule = TakeoverRule()
+) -> DataFrame:
+    """The rows of :func:`takeover_signs` that show enough signs.
+
+    Most payments are ruled out by their own fields, and then neither they nor their events are shuffled.
+    """
+    own_signs = (F.col("risky_place"), F.col("untrusted_device"), F.isnotnull("strange_device"))
+    most_signs = sum(sign.eqNullSafe(True).cast("int") for sign in own_signs) + _N_EVENT_ONLY_SIGNS
+    suspects = materialize(_payment_signs(payments, cities, rule).where(most_signs >= rule.min_signs).distinct())
+    return _with_event_signs(suspects, narrow_to_keys(events, suspects, "tx_id"), rule).where("is_takeover")
+
+
+def _payment_signs(payments: DataFrame, cities: CityMap, rule: TakeoverRule) -> DataFrame:
+    device = F.col("device_id")
+    return cities.with_places(payments.where(is_valid())).select(
+        "tx_id",
+        "sender_id",
+        "tx_ts",
+        F.exists("places", lambda box: box["high_risk"] & (box["city"] != F.col("sender_city"))).alias("risky_place"),
+        (~F.col("device_trusted")).alias("untrusted_device"),
+        F.when(device.startswith(rule.unknown_device_prefix), device).alias("strange_device"),
+    )
+
+
+def _with_event_signs(paid: DataFrame, events: DataFrame, rule: TakeoverRule) -> DataFrame:
     logins = first_events(events, "pin_failures", "device_changed", "new_device_id", "is_offhours_login")
-    new_device = F.col("new_device_id")
     signs = {
         "risky_place": F.col("risky_place"),
-        "untrusted_device": ~F.col("device_trusted"),
+        "untrusted_device": F.col("untrusted_device"),
         "changed_device": F.col("device_changed"),
         "offhours": F.col("is_offhours_login"),
-        "unknown_device": (new_device == F.col("device_id")) & new_device.startswith(rule.unknown_device_prefix),
+        "unknown_device": F.col("new_device_id") == F.col("strange_device"),
         "many_pin_failures": F.col("pin_failures") >= rule.min_pin_failures,
     }
     return (
-        paid.join(logins, "tx_id")
+        drop_copies(paid, "tx_id")
+        .join(logins, "tx_id")
         .select("tx_id", "sender_id", "tx_ts", *(sign.eqNullSafe(True).alias(name) for name, sign in signs.items()))
         .withColumn("n_signs", sum(F.col(name).cast("int") for name in signs))
-        .where(F.col("n_signs") > 0)
         .withColumn("is_takeover", F.col("n_signs") >= rule.min_signs)
     )

@@ -10,6 +10,6 @@ def computed_once(value: Column) -> Column:
     """``value`` as a column that later filters read instead of deriving it again.
 
     Catalyst moves a filter below a projection by copying the expressions it refers to, once per
-    reference. It leaves a filter on the output of a generator where it is.
+    use. It leaves a filter on the output of a generator where it is.
     """
     return F.explode(F.array(value))

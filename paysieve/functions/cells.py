@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import sys
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,7 +22,8 @@ NORMAL_LABELS = ("0", "false", "normal", "no")
 # What any kind of target column may hold for a normal payment, in lower case.
 NORMAL_TARGETS = ("", "0", "false", "normal", "none", "nan", "no", "not_fraud")
 
-_DECIMAL = r"\A *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)? *\z"
+# Of the texts that Spark casts to a number, these characters leave just the plain decimals.
+_DECIMAL_CHARACTERS = r"\A[0-9.eE +-]++\z"
 _CELL_AND_COMMA = r'\G("(?:[^"]++|"")*+"|[^,]*+),'
 _QUOTED_CELL = r'\A"(?:[^"]++|"")*+"\z'
 
@@ -31,7 +34,8 @@ def is_finite(number: Column) -> Column:
 
 
 def finite_or_null(number: Column) -> Column:
-    return F.when(is_finite(number), number)
+    """The number, or null if it is NaN or infinite. Unlike a ``when``, this evaluates ``number`` only once."""
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def non_empty(text: Column | str) -> Column:
@@ -41,7 +45,7 @@ def non_empty(text: Column | str) -> Column:
 
 def parse_number(cell: Column) -> Column:
     """A finite decimal, with exponent and outer spaces allowed."""
-    return F.when(cell.rlike(_DECIMAL), finite_or_null(cell.try_cast("double")))
+    return F.when(cell.rlike(_DECIMAL_CHARACTERS), finite_or_null(cell.try_cast("double")))
 
 
 def parse_whole_number(cell: Column) -> Column:
@@ -52,19 +56,22 @@ def parse_whole_number(cell: Column) -> Column:
 
 def parse_flag(cell: Column) -> Column:
     """true/1 or false/0 in any case."""
-    word = F.lower(cell)
-    return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
+    return F.when(_spells(cell, TRUE_WORDS), True).when(_spells(cell, FALSE_WORDS), False)
 
 
 def parse_label(cell: Column) -> Column:
     """1 for fraud and 0 for normal, ignoring case and outer spaces. Unknown words are null."""
-    word = F.lower(F.trim(cell))
-    return F.when(word.isin(*FRAUD_LABELS), 1).when(word.isin(*NORMAL_LABELS), 0)
+    return F.when(_spells(F.trim(cell), NORMAL_LABELS), 0).when(_spells(F.trim(cell), FRAUD_LABELS), 1)
 
 
 def parse_target(cell: Column) -> Column:
     """A label from any target column: whatever does not say "normal", a scenario name included, is fraud."""
-    return F.when(F.lower(F.trim(F.coalesce(cell, F.lit("")))).isin(*NORMAL_TARGETS), 0).otherwise(1)
+    return F.when(cell.isNull() | _spells(F.trim(cell), NORMAL_TARGETS), 0).otherwise(1)
+
+
+def _spells(cell: Column, words: Sequence[str]) -> Column:
+    """Whether the cell is one of the words, in any case."""
+    return cell.rlike(rf"(?i)\A(?:{'|'.join(words)})\z")
 
 
 _PARSERS = {"double": parse_number, "int": parse_whole_number, "boolean": parse_flag, "timestamp": parse_iso_time}

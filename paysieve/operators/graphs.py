@@ -27,8 +27,8 @@ class _Pass:
     @classmethod
     def store(cls, edges: DataFrame, unsettled: Column, folder: Folder) -> _Pass:
         counts = Observation()
-        stored = folder.save_table(edges.observe(counts, F.count("*").alias("all"), F.count_if(unsettled).alias("open")))
-        return cls(stored, counts.get["all"], counts.get["open"])
+        counted = edges.observe(counts, F.count("*").alias("all"), F.count_if(unsettled).alias("open"))
+        return cls(folder.save_table(counted), counts.get["all"], counts.get["open"])
 
 
 def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:

@@ -4,22 +4,35 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paysieve.operators.dedup import drop_copies, first_per_key
+from paysieve.operators.skew import HotKeys
 from paysieve.storage import Folder
 
 # Spark names a file after the task that wrote it, the write it belongs to, and its place in that task.
 _FILE_NAME = r"part-([0-9]+)-(.+)[-.]c([0-9]+)\."
 
 
-def save_in_order(rows: DataFrame, order: Sequence[Column | str], folder: Folder, number_as: str) -> DataFrame:
-    """Write ``rows`` as files that follow ``order``, and return them with their place, from 1, as ``number_as``.
+def distinct_in_order(rows: DataFrame, order: Sequence[str], row_id: str) -> DataFrame:
+    """One of each id's identical rows, ascending by ``order`` and then by id.
 
-    A row's place is its index in its file plus the sizes of the earlier files, so the sort is the
-    only shuffle of the rows.
+    Copies end up side by side, so the sort's shuffle is the only one. Only a flood of copies, which
+    would all go to one task, is thinned out before.
     """
-    rows.orderBy(*order).write.parquet(folder.path)
+    columns = [*order, row_id]
+    floods = HotKeys.find(rows, row_id)
+    thinned = floods.route(rows, ordinary=lambda part: part, hot=lambda part: drop_copies(part, row_id))
+    return first_per_key(thinned.repartitionByRange(*columns), columns, [row_id]).sortWithinPartitions(*columns)
+
+
+def save_numbered(rows: DataFrame, folder: Folder, number_as: str) -> DataFrame:
+    """Write sorted ``rows`` as files that follow their order, and return them with their place, from 1.
+
+    A row's place is its index in its file plus the sizes of the earlier files, so no row is shuffled for it.
+    """
+    folder.write_table(rows)
     stored = (
         rows.sparkSession.read.schema(rows.schema)
         .parquet(folder.path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.times import align_down, micros
 from paysieve.operators.running import Running, RunningPlan, running_in_blocks, running_in_window
 from paysieve.operators.skew import HotKeys, salted_join
+from paysieve.storage import materialize
 
 
 def label_sessions(
@@ -31,7 +32,7 @@ def label_sessions(
     def label_by_slot(part: DataFrame) -> DataFrame:
         # Rows that start within one gap of each other share a session, so a hot key is reduced
         # to one row per slot of that length before anything is put in order.
-        slotted = part.withColumn("_slot", align_down(F.unix_micros(start), gap + 1))
+        slotted = materialize(part.withColumn("_slot", align_down(F.unix_micros(start), gap + 1)))
         slots = slotted.groupBy(key, "_slot").agg(F.min(start).alias("_first"), F.max(end).alias("_last"))
         sessions = label(slots, "_first", "_last", running_in_blocks).select(key, "_slot", name)
         crowded = HotKeys.find(slotted, key, "_slot")

@@ -20,6 +20,7 @@ DEFAULT_BROADCAST_BYTES = 32 << 20
 # Any key outside the heaviest thousand holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_PER_HOT_KEY = 250
+_BYTES_PER_KEY = 32
 _SALT = "_salt"
 
 Step = Callable[[DataFrame], DataFrame]
@@ -73,8 +74,8 @@ class HotKeys:
             return ordinary(rows)
         return ordinary(rows.where(~self.is_hot)).unionByName(hot(rows.where(self.is_hot)))
 
-    def route_distinct(self, rows: DataFrame, ordinary: Step, hot: Step) -> DataFrame:
-        """Like :meth:`route`, for the distinct rows.
+    def route_distinct(self, rows: DataFrame, ordinary: Step, hot: Step | None = None) -> DataFrame:
+        """Like :meth:`route`, for the distinct rows. An aggregation by the key needs no ``hot`` plan of its own.
 
         Ordinary keys lose their copies in the shuffle that their plan needs anyway. A flood of copies
         makes its key hot, and is then reduced in every task before it is shuffled.
@@ -82,7 +83,7 @@ class HotKeys:
         return self.route(
             rows,
             ordinary=lambda part: ordinary(part.repartition(*self.columns).distinct()),
-            hot=lambda part: hot(part.distinct()),
+            hot=lambda part: (hot or ordinary)(part.distinct()),
         )
 
 
@@ -103,11 +104,32 @@ def salted_join(
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)
 
 
-def measured_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, lookup_bytes: int) -> DataFrame:
-    """Join to a ``lookup`` of a measured size: by broadcast if that is small, else by :func:`salted_join`.
+def split_join(rows: DataFrame, lookup: DataFrame, how: str, *, hot: HotKeys) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` that has one row per value of the columns of ``hot``.
 
-    Salting cannot part identical rows, so that plan keeps one of them. Use it where copies do not matter.
+    The rows of hot keys are not shuffled: they meet a broadcast of their at most a thousand lookup
+    rows. That reads ``rows`` twice, but unlike salting it also copes with a flood of identical rows.
     """
+    on = list(hot.columns)
+    return hot.route(
+        rows,
+        ordinary=lambda part: part.join(lookup, on, how),
+        hot=lambda part: part.join(F.broadcast(lookup.where(hot.is_hot)), on, how),
+    )
+
+
+def measured_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, *, lookup_bytes: int) -> DataFrame:
+    """Join to a ``lookup`` of a measured size: by broadcast if that is small, else by :func:`split_join`."""
     if fits_broadcast(rows.sparkSession, lookup_bytes):
         return rows.join(F.broadcast(lookup), list(on), how)
-    return salted_join(rows.distinct(), lookup, on, how, hot=HotKeys.find(rows, *on), spread_by=rows.columns)
+    return split_join(rows, lookup, how, hot=HotKeys.find(rows, *on))
+
+
+def narrow_to_keys(rows: DataFrame, partner: DataFrame, key: str) -> DataFrame:
+    """Prepare a join on a text ``key``: if the stored ``partner`` has few keys, keep only the rows that have one.
+
+    The other rows are then dropped as they are read. Beyond that size, the join itself has to drop them.
+    """
+    keys = partner.select(key).dropna()
+    n_bytes = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_KEY)).first()[0] or 0
+    return rows.join(F.broadcast(keys), key, "semi") if fits_broadcast(rows.sparkSession, n_bytes) else rows

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.times import align_down, micros
+from paysieve.functions.times import micros
 from paysieve.operators.running import Running, RunningPlan, running_in_blocks, running_in_window
 from paysieve.operators.skew import HotKeys
 
@@ -29,9 +29,9 @@ def trailing_count(
     """
     instant = F.unix_micros(time)
 
-    def steps(distinct_rows: DataFrame) -> DataFrame:
+    def steps(distinct_rows: DataFrame, _: RunningPlan) -> DataFrame:
         own_steps = _steps((instant, _ENTER), (instant, _READ), (instant + micros(seconds), _LEAVE))
-        return distinct_rows.select(key, row_id, own_steps)
+        return distinct_rows.select(key, row_id, F.inline(own_steps))
 
     return _sweep(rows.select(row_id, key, time), steps, row_id, key, time, name, hot)
 
@@ -42,31 +42,24 @@ def trailing_distinct_count(
     """Like :func:`trailing_count`, for the number of different non-null values of ``value``."""
     instant, width = F.unix_micros(time), micros(seconds)
 
-    def steps(distinct_rows: DataFrame) -> DataFrame:
-        # Sightings of a value within one window length keep it in the window without a break,
-        # so a value has one stay per period, however often it occurs.
-        stays = (
-            distinct_rows.where(F.col(value).isNotNull())
-            .groupBy(key, value, align_down(instant, width).alias("_period"))
-            .agg(F.min(instant).alias("_from"), (F.max(instant) + width).alias("_until"))
-        )
-        next_stay = F.lead("_from").over(Window.partitionBy(key, value).orderBy("_period"))
-        stays = stays.withColumn("_until", F.least("_until", next_stay - 1))
-        moves = stays.select(
-            key, F.col(value).alias(row_id), _steps((F.col("_from"), _ENTER), (F.col("_until"), _LEAVE))
-        )
-        return distinct_rows.select(key, row_id, _steps((instant, _READ))).unionByName(moves)
+    def steps(distinct_rows: DataFrame, running: RunningPlan) -> DataFrame:
+        sightings = running(distinct_rows, [key, value], [time, row_id], _previous=Running("max", time, "before"))
+        # A sighting only enters once the value's previous one has left, so no value counts twice.
+        enters = F.greatest(instant, F.unix_micros("_previous") + width + 1)
+        with_value = _steps((enters, _ENTER), (instant, _READ), (instant + width, _LEAVE))
+        own_steps = F.when(F.isnull(value), _steps((instant, _READ))).otherwise(with_value)
+        return sightings.select(key, row_id, F.inline(own_steps))
 
     return _sweep(rows.select(row_id, key, time, value), steps, row_id, key, time, name, hot)
 
 
 def _steps(*steps: tuple[Column, int]) -> Column:
-    return F.inline(F.array(*(F.struct(at.alias("_at"), F.lit(step).alias("_step")) for at, step in steps)))
+    return F.array(*(F.struct(at.alias("_at"), F.lit(step).alias("_step")) for at, step in steps))
 
 
 def _sweep(
     rows: DataFrame,
-    steps: Callable[[DataFrame], DataFrame],
+    steps: Callable[[DataFrame, RunningPlan], DataFrame],
     row_id: str,
     key: str,
     time: str,
@@ -76,7 +69,7 @@ def _sweep(
     def sweep(part: DataFrame, running: RunningPlan) -> DataFrame:
         # row_id only breaks ties, so that even one crowded instant can be cut into blocks.
         order = ["_at", F.desc("_step"), row_id]
-        swept = running(steps(part), [key], order, **{name: Running("sum", "_step")})
+        swept = running(steps(part, running), [key], order, **{name: Running("sum", "_step")})
         return swept.where(F.col("_step") == _READ).select(row_id, key, F.timestamp_micros("_at").alias(time), name)
 
     return hot.route_distinct(

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from paysieve.analytics import accounts, activity, payments, topics
 from paysieve.analytics.accounts import SegmentRule
 from paysieve.concurrency import map_concurrently
-from paysieve.operators.dedup import drop_copies
-from paysieve.operators.ordering import save_in_order
+from paysieve.operators.ordering import save_numbered
 from paysieve.operators.profiling import sketch_columns
 from paysieve.schemas import APP_EVENT, APP_EVENT_TOPIC, PAYMENT, PAYMENT_TOPIC
 from paysieve.sources.brokers import open_broker
@@ -36,10 +35,9 @@ def scenario_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payments_time_order(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the archive in event-time order, undoing late arrival, and number the payments in that order."""
-    unique = drop_copies(read_table(spark, data_dir, "payments"), "tx_id")
+    ordered = payments.in_time_order(read_table(spark, data_dir, "payments"))
     folder = job_folder(spark, "payments_time_order", output_dir) / "payments"
-    ordered = save_in_order(unique, [F.asc_nulls_last("tx_ts"), "tx_id"], folder, number_as="seq_no")
-    return ordered.select("tx_id", "seq_no", "tx_ts", "sender_id")
+    return save_numbered(ordered, folder, number_as="seq_no").select("tx_id", "seq_no", "tx_ts", "sender_id")
 
 
 def ip_public(spark: SparkSession, data_dir: str) -> DataFrame:

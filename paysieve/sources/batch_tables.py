@@ -7,7 +7,8 @@ rename as Spark's own stream checkpoints, and one writer per table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,19 +29,30 @@ class BatchTable:
     def __init__(self, folder: Folder, schema: StructType | str, divide_by: str | None = None) -> None:
         self.folder = folder.create()
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.divide_by = divide_by
+        self._divisions = [divide_by] if divide_by else []
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch. Appending it again changes nothing, or completes what an interrupted attempt began."""
+        with self._draft(batch_id) as draft:
+            draft.write_table(rows.select(*self.schema.names), self._divisions)
+
+    def append_and_count(self, rows: DataFrame, batch_id: int) -> int:
+        """Like :meth:`append`, and return the number of rows in the batch."""
+        with self._draft(batch_id) as draft:
+            return draft.save_table(rows.select(*self.schema.names), self._divisions).count()
+
+    @contextmanager
+    def _draft(self, batch_id: int) -> Iterator[Folder]:
+        """A hidden folder to write the batch to. It is published when the block ends."""
         batch = f"{BATCH_ID}={batch_id}"
         with self.folder.scratch() as scratch:
             draft = scratch / "draft"
-            draft.write_table(rows.select(*self.schema.names), [self.divide_by] if self.divide_by else [])
-            if self.divide_by is None:
-                draft.publish_as(self.folder / batch)
-            else:
+            yield draft
+            if self._divisions:
                 for division in draft.names():
                     (draft / division).publish_as(self.folder / division / batch)
+            else:
+                draft.publish_as(self.folder / batch)
 
     def read_batches(self) -> DataFrame:
         """All rows with their ``batch_id``. A filter on it, or on the dividing column, skips whole folders."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysieve.schemas import (
     ALERT_TOPIC,
@@ -14,6 +15,7 @@ from paysieve.schemas import (
     PAYMENT_TOPIC,
     POINT,
 )
+from paysieve.storage import Folder
 
 TABLE_SCHEMAS = {
     "payments": PAYMENT.struct,
@@ -38,11 +40,19 @@ TABLE_SCHEMAS = {
 # The table that holds each topic's raw records.
 TOPIC_TABLES = {PAYMENT_TOPIC: "payment_messages", APP_EVENT_TOPIC: "app_event_messages", ALERT_TOPIC: "alert_messages"}
 
+# The tables whose rows are text that is costly to parse, each with a column that deals its rows out evenly.
+_TEXT_TABLES = {
+    **dict.fromkeys(TOPIC_TABLES.values(), "msg_offset"),
+    "training_rows": "row_no",
+    "dataset_lines": "line_no",
+}
+_MIN_BYTES_TO_SPREAD = 2 << 20
+_MAX_BYTES_PER_ROW_GROUP = 256 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str | None, name: str) -> DataFrame:
-    if data_dir is None:
-        raise ValueError(f"the table {name} is needed, but no data folder was given")
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    table = _open(spark, data_dir, name)
+    return _spread(table, name) if _leaves_cores_idle(table, data_dir, name) else table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -53,5 +63,27 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream: what is there is the first batch, and files added later make further batches."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches one. A pattern
     # may also match nothing, so the table is opened first: a wrong path must not pass for a quiet topic.
-    schema = read_table(spark, data_dir, name).schema
-    return spark.readStream.schema(schema).parquet(f"{data_dir}/{{{name}.parquet}}")
+    table = _open(spark, data_dir, name)
+    stream = spark.readStream.schema(table.schema).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _spread(stream, name) if _leaves_cores_idle(table, data_dir, name) else stream
+
+
+def _open(spark: SparkSession, data_dir: str | None, name: str) -> DataFrame:
+    if data_dir is None:
+        raise ValueError(f"the table {name} is needed, but no data folder was given")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def _leaves_cores_idle(table: DataFrame, data_dir: str, name: str) -> bool:
+    """Whether a few tasks would have to parse all of a text table, because Parquet only splits between row groups."""
+    if name not in _TEXT_TABLES:
+        return False
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    n_bytes = Folder(table.sparkSession, f"{data_dir}/{name}.parquet").size()
+    if not _MIN_BYTES_TO_SPREAD < n_bytes < n_cores * _MAX_BYTES_PER_ROW_GROUP:
+        return False
+    return table.select(F.spark_partition_id()).distinct().count() < n_cores / 2
+
+
+def _spread(rows: DataFrame, name: str) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, _TEXT_TABLES[name])

@@ -43,6 +43,11 @@ class Folder:
         files, location = self._locate()
         return files.exists(location)
 
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        files, location = self._locate()
+        return files.getContentSummary(location).getLength()
+
     def create(self) -> Folder:
         files, location = self._locate()
         files.mkdirs(location)

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
+from paysieve.analytics.payments import in_time_order
 from paysieve.analytics.topics import MAX_LEAD_SEC, is_future_dated
 from paysieve.functions.cells import non_empty
 from paysieve.functions.times import seconds_between, utc_date
-from paysieve.operators.dedup import drop_copies, first_per_key
-from paysieve.operators.skew import fits_broadcast
+from paysieve.operators.dedup import first_per_key
+from paysieve.operators.skew import narrow_to_keys
 from paysieve.schemas import (
     ALERT,
     ALERT_TOPIC,
@@ -29,8 +30,6 @@ from paysieve.sources.json_records import IS_OBJECT, decode_json
 from paysieve.storage import Folder
 from paysieve.streaming.runtime import AppendingJob, StreamJob, cached
 
-_BYTES_PER_ID_ENTRY = 32
-
 
 class DeadLetters(AppendingJob):
     """Collects the unusable messages of all three topics, unchanged, with the first check that each fails."""
@@ -101,68 +100,82 @@ class FutureDateGuard(StreamJob):
             self.diverted.append(batch.where(F.col("route") != "accepted"), batch_id)
 
 
-class FirstDeliveries(StreamJob):
-    """Stores each payment once, as its earliest message gave it. Messages without an id go to ``quarantine``.
+class _NewPayments(StreamJob):
+    """Stores each payment once, as its earliest message gave it. Messages without an id go to ``quarantine``."""
+
+    def __init__(self, folder: Folder, payments: BatchTable) -> None:
+        super().__init__(folder)
+        self.payments = payments
+        self.quarantine = BatchTable(folder / "quarantine", MESSAGE_SCHEMA)
+
+    def _decode(self, messages: DataFrame) -> DataFrame:
+        decoded = decode_json(messages, PAYMENT, to_filter=False).withColumn("tx_id", non_empty("tx_id"))
+        # The original text is only kept where it will be quarantined.
+        return decoded.withColumn("msg_value", F.when(F.isnull("tx_id"), F.col("msg_value")))
+
+    def _insert(self, batch: DataFrame, batch_id: int, seen: DataFrame) -> None:
+        """Store the payments of a cached batch whose ``tx_id`` is not among ``seen``."""
+        n_with_id, n_without_id = batch.agg(F.count("tx_id"), F.count_if(F.isnull("tx_id"))).first()
+        if not (n_with_id or n_without_id):
+            return
+        if n_without_id:
+            self.quarantine.append(batch.where(F.isnull("tx_id")), batch_id)
+        earliest = first_per_key(batch.where(F.isnotnull("tx_id")), ["tx_id"], ["msg_offset", "partition_no"])
+        n_new = self.payments.append_and_count(earliest.join(seen, "tx_id", "anti"), batch_id)
+        self._report(batch_id, {"stored": n_new, "repeats": n_with_id - n_new, "quarantined": n_without_id})
 
-    The stored table is itself the memory of which ids were seen, so a repeat is recognised however
-    late it comes, and after any restart.
+
+class FirstDeliveries(_NewPayments):
+    """Recognises a repeat however late it comes, at a cost per batch that does not grow with the history.
+
+    ``dropDuplicates`` would keep any of a batch's messages, and send all those of an id to one task.
+    Spark's state holds a count per id instead: an id is new if this batch accounts for all of it.
     """
 
     name = "first_deliveries"
 
     def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
-        self.payments = self._open_table(folder / "payments")
-        self.quarantine = BatchTable(folder / "quarantine", MESSAGE_SCHEMA)
-
-    def _open_table(self, folder: Folder) -> BatchTable:
-        return BatchTable(folder, StructType([StructField("msg_offset", LongType()), *PAYMENT.struct]))
-
-    def _as_stored(self, payments: DataFrame) -> DataFrame:
-        return payments
+        schema = StructType([StructField("msg_offset", LongType()), *PAYMENT.struct])
+        super().__init__(folder, BatchTable(folder / "payments", schema))
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        decoded = decode_json(messages, PAYMENT).withColumn("tx_id", non_empty("tx_id"))
-        # The original text is only kept where it will be quarantined.
-        slim = decoded.withColumn("msg_value", F.when(F.isnull("tx_id"), F.col("msg_value")))
-        return slim.writeStream.foreachBatch(self._insert)
+        ids = decode_json(messages, PAYMENT.only("tx_id")).where(F.col("tx_id") != "")
+        totals = ids.groupBy("tx_id").agg(F.count("*").alias("n_so_far"))
+        both = self._decode(messages).unionByName(totals, allowMissingColumns=True)
+        return both.writeStream.outputMode("update").foreachBatch(self._write)
 
-    def _insert(self, batch: DataFrame, batch_id: int) -> None:
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            n_with_id, n_without_id, id_bytes = batch.agg(
-                F.count("tx_id"), F.count_if(F.isnull("tx_id")), F.sum(F.octet_length("tx_id") + _BYTES_PER_ID_ENTRY)
-            ).first()
-            if n_without_id:
-                self.quarantine.append(batch.where(F.isnull("tx_id")), batch_id)
-            n_new = self._insert_unseen(batch.where(F.isnotnull("tx_id")), id_bytes, batch_id) if n_with_id else 0
-        if n_with_id or n_without_id:
-            self._report(batch_id, {"stored": n_new, "repeats": n_with_id - n_new, "quarantined": n_without_id})
-
-    def _insert_unseen(self, arrived: DataFrame, id_bytes: int, batch_id: int) -> int:
-        # Only earlier batches count, so that a retry of this one decides the same way.
-        seen = self.payments.read_batches().where(F.col(BATCH_ID) < batch_id).select("tx_id")
-        if fits_broadcast(self.folder.spark, id_bytes):
-            # A live batch is tiny next to the table, whose ids are then scanned but not shuffled.
-            seen = seen.join(F.broadcast(arrived.select("tx_id")), "tx_id", "semi")
-        order = ["msg_offset", "partition_no"]
-        unseen = first_per_key(arrived.select(*order, *PAYMENT.names), ["tx_id"], order).join(seen, "tx_id", "anti")
-        self.payments.append(self._as_stored(unseen), batch_id)
-        return self.payments.read_batches().where(F.col(BATCH_ID) == batch_id).count()
+            n_before = F.sum("n_so_far") - F.count("msg_offset")
+            seen = batch.groupBy("tx_id").agg((n_before > 0).alias("seen")).where("seen")
+            self._insert(batch.where(F.isnotnull("msg_offset")), batch_id, seen)
 
 
-class ArchiveMerge(FirstDeliveries):
-    """The payment archive, divided by payment date, with new payments merged in. Archived values never change."""
+class ArchiveMerge(_NewPayments):
+    """The payment archive, divided by payment date, with new payments merged in. Archived values never change.
+
+    Every batch reads the archive's ids, so this is a job to run now and then, not every few seconds.
+    """
 
     name = "archive_merge"
 
+    def __init__(self, folder: Folder) -> None:
+        schema = PAYMENT.struct.add("origin", "string").add("tx_date", "date")
+        super().__init__(folder, BatchTable(folder / "payments", schema, divide_by="tx_date"))
+
     def load(self, archive: DataFrame) -> None:
         """Start the table from the archived payments, unless an earlier start has done so."""
-        # Rebalancing gives few files per date, and still splits a busy date over many tasks.
-        archived = self._as_stored(drop_copies(archive, "tx_id"), origin="archive").hint("rebalance", "tx_date")
-        self._once("initial_load", lambda: self.payments.append(archived, INITIAL_LOAD))
+        self._once("loaded", lambda: self.payments.append(_dated(in_time_order(archive), "archive"), INITIAL_LOAD))
+
+    def _writer(self, messages: DataFrame) -> DataStreamWriter:
+        return _dated(self._decode(messages), "topic").writeStream.foreachBatch(self._write)
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        # Only earlier batches count, so that a retry of this one decides the same way.
+        stored = self.payments.read_batches().where(F.col(BATCH_ID) < batch_id).select("tx_id")
+        with cached(batch):
+            self._insert(batch, batch_id, narrow_to_keys(stored, batch, "tx_id"))
 
-    def _open_table(self, folder: Folder) -> BatchTable:
-        return BatchTable(folder, PAYMENT.struct.add("origin", "string").add("tx_date", "date"), divide_by="tx_date")
 
-    def _as_stored(self, payments: DataFrame, origin: str = "topic") -> DataFrame:
-        return payments.withColumns({"origin": F.lit(origin), "tx_date": utc_date("tx_ts")})
+def _dated(payments: DataFrame, origin: str) -> DataFrame:
+    return payments.withColumns({"origin": F.lit(origin), "tx_date": utc_date("tx_ts")})

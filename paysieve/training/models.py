@@ -177,10 +177,6 @@ def _learn_preprocessing(rows: DataFrame, features: FeatureSet) -> PipelineModel
         lambda: learn_scales(rows, features.numeric),
         lambda: _commonest_categories(rows, features.categorical),
     )
-    numbers = {
-        f"_scaled_{scale.feature}": f"greatest(least({scale.sql()}, {_MAX_DEVIATIONS}D), -{_MAX_DEVIATIONS}D)"
-        for scale in scales
-    }
     tokens, indicators = [], []
     for feature, categories in commonest.items():
         value = f"coalesce(`{feature}`, {_sql_text(categories[0])})"
@@ -190,10 +186,18 @@ def _learn_preprocessing(rows: DataFrame, features: FeatureSet) -> PipelineModel
         tokens.append(f"concat('{feature}=', {value})")
         indicators += [f"{feature}={category}" for category in categories]
 
-    columns = [f"{sql} AS `{name}`" for name, sql in numbers.items()]
-    columns.append(f"CAST(array({', '.join(tokens)}) AS ARRAY<STRING>) AS _tokens")
+    # The numbers are bounded in a loop: with an expression each, scoring is a method too long for the JIT compiler.
+    numbers = [f"_scaled_{scale.feature}" for scale in scales]
+    statement = f"""
+        SELECT *, {", ".join(f"_scaled[{index}] AS `{name}`" for index, name in enumerate(numbers))}
+        FROM (
+            SELECT *, CAST(array({", ".join(tokens)}) AS ARRAY<STRING>) AS _tokens,
+                transform(
+                    array({", ".join(scale.sql() for scale in scales)}),
+                    z -> greatest(least(z, {_MAX_DEVIATIONS}D), -{_MAX_DEVIATIONS}D)) AS _scaled
+            FROM __THIS__)"""
     stages = [
-        SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__"),
+        SQLTransformer(statement=statement),
         # A token outside the vocabulary sets no indicator. The vocabulary itself may not be empty.
         CountVectorizerModel.from_vocabulary(indicators or [""], inputCol="_tokens", outputCol="_indicators"),
         VectorAssembler(inputCols=[*numbers, "_indicators"], outputCol="_features"),

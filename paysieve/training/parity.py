@@ -38,9 +38,13 @@ def feature_parity(train: DataFrame, serve: DataFrame, features: FeatureSet = FE
 
 def _cells(rows: DataFrame, side: str, features: FeatureSet) -> DataFrame:
     """One row per row and ``feature``, with its value as ``number`` or as ``text``."""
-    cells = [f"'{name}', CAST(`{name}` AS DOUBLE), NULL" for name in features.numeric]
-    cells += [f"'{name}', NULL, `{name}`" for name in features.categorical]
-    return rows.selectExpr(f"'{side}' AS side", f"stack({len(cells)}, {', '.join(cells)}) AS (feature, number, text)")
+
+    def cell(name: str) -> Column:
+        number, text = (F.lit(None), F.col(name)) if name in features.categorical else (F.col(name), F.lit(None))
+        return F.struct(number.cast("double").alias("number"), text.cast("string").alias("text")).alias(name)
+
+    cells = rows.unpivot([], [cell(name) for name in features.names], "feature", "cell")
+    return cells.select(F.lit(side).alias("side"), "feature", "cell.*")
 
 
 def _totals(side: str) -> list[Column]:

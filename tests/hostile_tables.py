@@ -100,8 +100,8 @@ class HostileTables:
         }
 
     def _address(self) -> str:
-        start = self._pick("10.0", "172.15", "172.16", "172.31", "172.32", "192.168", "127.0", "169.254", "0.1", "010.9")
-        start = self._pick(start, "223.1", "224.1", "8.256", "8.0008", "8.8")
+        start = self._pick("10.0", "172.15", "172.16", "172.31", "172.32", "192.168", "127.0", "169.254", "0.1")
+        start = self._pick(start, start, "010.9", "223.1", "224.1", "8.256", "8.0008", "8.8")
         return f"{start}.7.{self._pick('0', '1', '254', '255', '009')}"
 
     def _signals(self) -> Values:

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from paysieve.operators.dedup import first_per_key
 from paysieve.operators.graphs import connected_components, longest_paths
-from paysieve.operators.ordering import save_in_order
+from paysieve.operators.ordering import distinct_in_order, save_numbered
 from paysieve.operators.profiling import describe_numbers
 from paysieve.operators.running import Running, running_in_blocks
 from paysieve.operators.sampling import Lottery
 from paysieve.operators.sessions import label_sessions
-from paysieve.operators.skew import HotKeys, measured_join, salted_join
+from paysieve.operators.skew import HotKeys, measured_join, salted_join, split_join
 from paysieve.operators.trailing import trailing_count, trailing_distinct_count
 from paysieve.storage import Folder
 from tests.support import at, frame, lookup, physical_plan, records, session_with, tuples
@@ -59,6 +59,13 @@ def test_a_salted_join_equals_a_plain_one(split_session, events, how):
     assert tuples(salted) == tuples(rows.join(names, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_split_join_equals_a_plain_one(split_session, events, how):
+    rows = frame(split_session, EVENT_SCHEMA, [*events, *[("copy", None, at(0), None)] * 50, ("rare", "r", at(0), "x")])
+    names = frame(split_session, "key string, name string", [("h", "one"), ("r", "two"), (None, "no")])
+    assert tuples(split_join(rows, names, how, hot=HotKeys.find(rows, "key"))) == tuples(rows.join(names, "key", how))
+
+
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, events):
     rows = frame(session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), EVENT_SCHEMA, events)
     keys = rows.select("key").distinct()
@@ -175,6 +182,7 @@ def test_quantiles_of_long_columns_are_exact(either_session):
 
 def test_rows_are_numbered_across_tasks_and_files(split_session, tmp_path):
     split_session.conf.set("spark.sql.files.maxRecordsPerFile", "9")
-    rows = split_session.range(200).select((F.col("id") * 37 % 200).alias("value"))
-    numbered = save_in_order(rows, ["value"], Folder(split_session, str(tmp_path / "sorted")), number_as="place")
+    rows = split_session.range(600).selectExpr("if(id < 300, id * 37 % 200, 7) AS value")
+    folder = Folder(split_session, str(tmp_path / "sorted"))
+    numbered = save_numbered(distinct_in_order(rows, [], "value"), folder, number_as="place")
     assert tuples(numbered) == [(value, value + 1) for value in range(200)]

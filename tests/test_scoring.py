@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import shutil
+import statistics
 import time
 from dataclasses import dataclass
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from paysieve.analytics.alerts import LATENCY_GOAL_MS
 from paysieve.plans import dashboard_sql, ingest_sql, modelling, streams
 from paysieve.schemas import ALERT, PAYMENT, RISK
 from paysieve.sources.brokers import FolderBroker, KafkaBroker
@@ -121,7 +123,7 @@ def test_the_service_stops_whole_when_one_stream_fails(spark, tables, output, mo
     assert not spark.streams.active
 
 
-def test_replies_flow_under_the_continuous_trigger_that_kafka_gets(spark, model):
+def test_replies_meet_the_latency_goal_under_the_trigger_that_kafka_gets(spark, model):
     ticks = spark.readStream.format("rate").options(rowsPerSecond=200, numPartitions=1).load()
     messages = ticks.withColumn("tx_id", F.col("value").cast("string")).select(
         F.col("value").alias("msg_offset"),
@@ -134,15 +136,14 @@ def test_replies_flow_under_the_continuous_trigger_that_kafka_gets(spark, model)
     query = writer.trigger(**KafkaBroker.fastest_trigger).start()
     try:
         deadline = time.monotonic() + 60
-        while spark.table("replies").isEmpty() and time.monotonic() < deadline:
+        while spark.table("replies").count() < 1_000 and time.monotonic() < deadline:
             query.awaitTermination(1)
-        key, value = spark.table("replies").select("msg_key", "msg_value").first()
+        newest = tuples(spark.table("replies"), "msg_offset", "msg_key", "msg_value")[-200:]
     finally:
         query.stop()
-    reply = json.loads(value)
-    assert list(reply) == RISK.names
-    assert reply["tx_id"] == key
-    assert 0 <= reply["fraud_probability"] <= 1
+    replies = {key: json.loads(value) for _, key, value in newest}
+    assert all(list(reply) == RISK.names and reply["tx_id"] == key for key, reply in replies.items())
+    assert statistics.median(reply["latency_ms"] for reply in replies.values()) < LATENCY_GOAL_MS
 
 
 def test_delivered_files_are_scored_whatever_columns_they_lack(spark, sample_dir, model_dir, output):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import json
 import math
+import random
 import re
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
@@ -12,13 +13,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql import functions as F
 
 from paysieve.plans import archive, dashboard, ingest
 from paysieve.schemas import APP_EVENT, DATASET, PAYMENT, POINT, Record
 from paysieve.sources.brokers import FolderBroker, KafkaBroker, open_broker
 from paysieve.sources.deliveries import read_lines
 from paysieve.sources.json_records import decode_json
-from paysieve.sources.tables import stream_table
+from paysieve.sources.tables import read_table, stream_table
 from tests.support import app_event, at, frame, payment, physical_plan, point, records, run_sql, session_with, tuples
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -61,6 +63,16 @@ def test_a_missing_table_does_not_pass_for_a_quiet_stream(spark, tmp_path):
         stream_table(spark, str(tmp_path), "payment_messages")
 
 
+def test_text_in_one_large_row_group_is_parsed_by_all_cores(spark, tables):
+    def n_tasks() -> int:
+        return read_table(spark, tables.path, "alert_messages").select(F.spark_partition_id()).distinct().count()
+
+    tables.send("alert_messages", "a few", "short messages")
+    assert n_tasks() == 1
+    tables.send("alert_messages", *(random.Random(number).randbytes(1_000).hex() for number in range(3_000)))
+    assert n_tasks() >= spark.sparkContext.defaultParallelism / 2
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_by_many_tasks(spark, tmp_path):
     (tmp_path / "long.csv").write_text("".join(f"{number}\n" for number in range(1, 2_001)))
     lines = read_lines(session_with(spark, {"spark.sql.files.maxPartitionBytes": "1000"}), str(tmp_path))

@@ -128,8 +128,9 @@ def test_a_model_is_the_same_after_reloading_and_whatever_the_test_rows_hold(spl
     algorithm, is_test = Boosting(n_trees=3, max_depth=3), F.col("split") == "test"
     never_saved = TrainingSet(split.train, "row_no", split.train_sizes, FEATURES).fit(algorithm)
     nonsense = {"label": 1 - F.col("label"), "amount": F.lit(1e9), "currency": F.lit("XXX")}
-    spoiled = split.rows.withColumns({name: F.when(is_test, new).otherwise(F.col(name)) for name, new in nonsense.items()})
-    comparison = compare_models(replace(split, rows=spoiled), [Candidate("small", algorithm)], output, dataset={})
+    changes = {name: F.when(is_test, value).otherwise(F.col(name)) for name, value in nonsense.items()}
+    spoiled = replace(split, rows=split.rows.withColumns(changes))
+    comparison = compare_models(spoiled, [Candidate("small", algorithm)], output, dataset={})
     expected, found = (
         lookup(model.score(split.rows), "row_no", "fraud_probability")
         for model in (never_saved, comparison.models["small"])
