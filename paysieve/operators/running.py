@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from paysieve.operators.skew import shuffle_width
 from paysieve.storage import materialize
 
 _GROUP = "_group"
@@ -88,10 +89,11 @@ def running_in_blocks(
         )
         .where(F.col("_n_blocks") > 1)
     )
+    # Each block gets a task of its own, where hashing would give some tasks several.
+    placed = blocks.repartitionById(shuffle_width(rows.sparkSession), _BLOCK)
+    inside_blocks = running_in_window(placed, [_GROUP, _BLOCK], order, **values)
     # Only the first and the last group of a block can reach beyond it: at most two carries per block.
-    joined = running_in_window(blocks, [_GROUP, _BLOCK], order, **values).join(
-        F.broadcast(carries), [_GROUP, _BLOCK], "left"
-    )
+    joined = inside_blocks.join(F.broadcast(carries), [_GROUP, _BLOCK], "left")
     return joined.select(
         *rows.columns,
         *(value.combine(F.col(name), F.col(f"_carried_{name}")).alias(name) for name, value in values.items()),

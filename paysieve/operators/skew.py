@@ -31,6 +31,11 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle feeds at most."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     """Whether a table of this measured size may be sent to every executor."""
     return n_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
@@ -97,8 +102,7 @@ def salted_join(
     """
     if not hot:
         return rows.join(lookup, list(on), how)
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_salts = F.when(hot.is_hot, n_salts).otherwise(1)
+    key_salts = F.when(hot.is_hot, shuffle_width(rows.sparkSession)).otherwise(1)
     dealt = rows.withColumn(_SALT, F.pmod(F.hash(*spread_by), key_salts))
     copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), key_salts - 1)))
     return dealt.join(copied, [*on, _SALT], how).drop(_SALT)

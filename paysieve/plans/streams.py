@@ -6,25 +6,21 @@ What a table holds at the first run is a single batch, so none of it is late. Gi
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.analytics.dashboard import minute_totals
 from paysieve.analytics.topics import MAX_LEAD_SEC
-from paysieve.concurrency import map_concurrently
 from paysieve.detectors.bursts import BurstRule
 from paysieve.detectors.hops import HopRule
 from paysieve.detectors.round_trips import ROUND_TRIP_RULE
 from paysieve.plans.modelling import scoring_registry
 from paysieve.sources.brokers import FolderBroker
-from paysieve.sources.tables import read_table, stream_table
-from paysieve.storage import Folder, job_folder
+from paysieve.sources.tables import read_table, read_tables, stream_table
+from paysieve.storage import Folder, Versions, job_folder
 from paysieve.streaming import monitors
 from paysieve.streaming.alerts import AlertBridge, CurrentVerdicts, MinuteRollup
 from paysieve.streaming.intake import ArchiveMerge, DeadLetters, FirstDeliveries, FutureDateGuard
 from paysieve.streaming.joins import PaymentEventJoin
-from paysieve.streaming.lanes import Lanes
 from paysieve.streaming.monitors import Timeliness
 from paysieve.streaming.patterns import PATTERN_TIMELINESS, BurstStream, RoundTripStream
 from paysieve.streaming.scoring import FeatureStream, ScoringStream
@@ -32,8 +28,6 @@ from paysieve.streaming.service import DetectorService, ServiceSettings
 from paysieve.training.metrics import ALERT_THRESHOLD
 from paysieve.training.registry import current_model
 
-logger = logging.getLogger(__name__)
-
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "payment_messages")
@@ -47,16 +41,12 @@ def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "alert_messages")
 
 
-def _lanes(spark: SparkSession, data_dir: str, table: str = "payment_messages") -> Lanes:
-    return Lanes.for_backlog(read_table(spark, data_dir, table))
-
-
 def dead_letter_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Collect the unusable messages of all three topics in one dead-letter table, each with its reason."""
+    """Collect the unusable messages of all three topics in one dead-letter table, and report them by reason."""
     job = DeadLetters(job_folder(spark, "dead_letter_stream", output_dir))
     job.drain(_payments(spark, data_dir), _app_events(spark, data_dir), _alerts(spark, data_dir))
-    for topic, reason, n_messages in sorted(job.counts().collect()):
-        logger.info("dead letters of %s, %s: %d", topic, reason, n_messages)
+    with Versions(job.folder / "counts").next() as version:
+        version.report("dead_letters", [row.asDict() for row in sorted(job.counts().collect())])
     return job.read()
 
 
@@ -142,9 +132,8 @@ def payment_event_outer_join_stream(
 
 
 def _event_join(output: Folder, data_dir: str, keep_unmatched: bool) -> PaymentEventJoin:
-    spark, tables = output.spark, ("payment_messages", "app_event_messages")
-    payment_lanes, event_lanes = map_concurrently(spark, lambda table: _lanes(spark, data_dir, table), tables)
-    return PaymentEventJoin(output, keep_unmatched, payment_lanes=payment_lanes, event_lanes=event_lanes)
+    payments, events = read_tables(output.spark, data_dir, "payment_messages", "app_event_messages")
+    return PaymentEventJoin(output, keep_unmatched, payment_backlog=payments, event_backlog=events)
 
 
 def rapid_fire_sessions_stream(
@@ -156,7 +145,7 @@ def rapid_fire_sessions_stream(
 ) -> DataFrame:
     """Detect bursts of small payments by one sender in the live stream."""
     folder = job_folder(spark, "rapid_fire_sessions_stream", output_dir)
-    job = BurstStream(folder, rule, timeliness, _lanes(spark, data_dir))
+    job = BurstStream(folder, rule, timeliness, backlog=read_table(spark, data_dir, "payment_messages"))
     job.drain(_payments(spark, data_dir))
     return job.read()
 
@@ -169,7 +158,8 @@ def round_trip_stream(
     timeliness: Timeliness = PATTERN_TIMELINESS,
 ) -> DataFrame:
     """Detect money that is sent straight back between two accounts in the live stream."""
-    job = RoundTripStream(job_folder(spark, "round_trip_stream", output_dir), rule, timeliness, _lanes(spark, data_dir))
+    folder = job_folder(spark, "round_trip_stream", output_dir)
+    job = RoundTripStream(folder, rule, timeliness, backlog=read_table(spark, data_dir, "payment_messages"))
     job.drain(_payments(spark, data_dir))
     return job.read()
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from paysieve.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from paysieve.storage import Folder
 
-KAFKA_SCHEME = "kafka://"
-
 
 class Broker(Protocol):
     # The stream trigger under which a message gets from one of the broker's topics to another soonest.
@@ -41,9 +40,10 @@ class Broker(Protocol):
 
 
 def open_broker(spark: SparkSession, address: str) -> Broker:
-    """``kafka://host:port[,host:port]`` is a Kafka cluster; any other address is a folder."""
-    if address.startswith(KAFKA_SCHEME):
-        return KafkaBroker(spark, address.removeprefix(KAFKA_SCHEME))
+    """``kafka://host:port[,host:port][?option=value&...]`` is a Kafka cluster; any other address is a folder."""
+    parts = urlsplit(address)
+    if parts.scheme == "kafka":
+        return KafkaBroker(spark, parts.netloc, dict(parse_qsl(parts.query)))
     return FolderBroker(Folder(spark, address))
 
 

@@ -28,7 +28,8 @@ class PaymentEventJoin(AppendingJob):
     """Pairs each payment message with the event messages of its id that are close to it in time.
 
     Spark forgets a row once the watermark shows that nothing can still match it. With
-    ``keep_unmatched``, that is also when a payment without an event is passed on alone.
+    ``keep_unmatched``, that is also when a payment without an event is passed on alone. Given a
+    stream's backlog as a table, the job spreads the ids that flood it over several tasks.
     """
 
     name = "payment_event_join"
@@ -43,15 +44,15 @@ class PaymentEventJoin(AppendingJob):
         keep_unmatched: bool = False,
         tolerance_sec: float = EVENT_TOLERANCE_SEC,
         lateness_sec: float = JOIN_LATENESS_SEC,
-        payment_lanes: Lanes = Lanes(),
-        event_lanes: Lanes = Lanes(),
+        payment_backlog: DataFrame | None = None,
+        event_backlog: DataFrame | None = None,
     ) -> None:
         super().__init__(folder)
         self.keep_unmatched = keep_unmatched
         self.tolerance_sec = tolerance_sec
         self.lateness_sec = lateness_sec
-        self._payment_lanes = payment_lanes.kept_in(folder, "payments")
-        self._event_lanes = event_lanes.kept_in(folder, "events")
+        self._payment_lanes = Lanes.of_job(folder, "payments", payment_backlog)
+        self._event_lanes = Lanes.of_job(folder, "events", event_backlog)
         self._end_marker = (folder / "end_of_input").create()
 
     def end_input(self) -> None:

@@ -8,7 +8,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.operators.skew import HotKeys
+from paysieve.operators.skew import HotKeys, shuffle_width
 from paysieve.storage import Folder
 
 
@@ -20,14 +20,19 @@ class Lanes:
     count: int = 1
 
     @classmethod
-    def for_backlog(cls, messages: DataFrame) -> Lanes:
-        """Lanes for the ids that flood a table of waiting messages."""
-        ids = HotKeys.find(messages.select(F.get_json_object("msg_value", "$.tx_id").alias("tx_id")), "tx_id")
-        return cls(ids.hashes, int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-    def kept_in(self, job_folder: Folder, stream: str) -> Lanes:
-        """The lanes that the job had for this stream at its first start, since they are part of its state keys."""
-        return Lanes(**(job_folder / "lanes").once(stream, lambda: asdict(self)))
+    def of_job(cls, folder: Folder, stream: str, backlog: DataFrame | None) -> Lanes:
+        """Lanes for the ids that flood ``backlog``, the table of messages that wait on one of a job's streams.
+
+        Lanes are part of the job's state keys, so they are found at its first start and then kept in its ``folder``.
+        """
+
+        def find() -> Lanes:
+            if backlog is None:
+                return cls()
+            ids = HotKeys.find(backlog.select(F.get_json_object("msg_value", "$.tx_id").alias("tx_id")), "tx_id")
+            return cls(ids.hashes, shuffle_width(folder.spark))
+
+        return cls(**(folder / "lanes").once(stream, lambda: asdict(find())))
 
     def of_message(self) -> Column:
         return F.pmod(F.hash("msg_offset"), self._count_for_id())

@@ -1,4 +1,7 @@
-"""Live detection of bursts and round trips, by the same rules as in the archive."""
+"""Live detection of bursts and round trips, by the same rules as in the archive.
+
+Given its ``backlog`` as a table, a detector spreads the ids that flood it over several tasks.
+"""
 
 from __future__ import annotations
 
@@ -46,12 +49,12 @@ class RoundTripStream(AppendingJob):
         folder: Folder,
         rule: HopRule = ROUND_TRIP_RULE,
         timeliness: Timeliness = PATTERN_TIMELINESS,
-        lanes: Lanes = Lanes(),
+        backlog: DataFrame | None = None,
     ) -> None:
         super().__init__(folder)
         self.rule = rule
         self.timeliness = timeliness
-        self._lanes = lanes.kept_in(folder, "payments")
+        self._lanes = Lanes.of_job(folder, "payments", backlog)
 
     def transform(self, messages: DataFrame) -> DataFrame:
         # Each side is built anew: in Spark's own copy for a self-join, dropDuplicates never frees its state.
@@ -75,14 +78,14 @@ class BurstStream(StreamJob):
         folder: Folder,
         rule: BurstRule = BurstRule(),
         timeliness: Timeliness = PATTERN_TIMELINESS,
-        lanes: Lanes = Lanes(),
+        backlog: DataFrame | None = None,
     ) -> None:
         super().__init__(folder)
         self.rule = rule
         self.timeliness = timeliness
         self.pieces = BatchTable(folder / "pieces", f"{self._SPAN}, recipient_id string")
         self.sessions = BatchTable(folder / "sessions", f"{self._SPAN}, n_recipients bigint, is_open boolean")
-        self._lanes = lanes.kept_in(folder, "payments")
+        self._lanes = Lanes.of_job(folder, "payments", backlog)
 
     def read(self) -> DataFrame:
         """All bursts so far: the closed ones, and the open ones as they now stand."""

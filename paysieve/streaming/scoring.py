@@ -57,7 +57,7 @@ def risk_replies(messages: DataFrame, model: FraudModel, threshold: float = ALER
 
 
 def _scored_messages(messages: DataFrame, model: FraudModel, threshold: float) -> DataFrame:
-    payments = decode_json(messages, PAYMENT.only("tx_id", "fraud_type", *FEATURE_SOURCES.names), to_filter=False)
+    payments = decode_json(messages, PAYMENT, to_filter=False)
     return payment_alerts(payments, model, threshold, keep=[*MESSAGE_COLUMNS, IS_OBJECT])
 
 

@@ -155,13 +155,14 @@ def test_kafka_records_and_options(spark, monkeypatch):
     monkeypatch.setattr(DataFrameReader, "load", lambda self: fetched)
     monkeypatch.setattr(DataFrameWriter, "save", lambda self: asked.append(records(self._df)))
 
-    broker = open_broker(spark, "kafka://broker.invalid:9092")
+    broker = open_broker(spark, "kafka://broker.invalid:9092?kafka.security.protocol=SSL")
     assert isinstance(broker, KafkaBroker)
     messages = broker.read("transactions")
     assert tuples(messages) == [(7, 2, at(0), "a", "é")]
     broker.publish("alerts", messages, "delivery")
     consumer, producer, sent = asked
     assert consumer["kafka.bootstrap.servers"] == producer["kafka.bootstrap.servers"] == "broker.invalid:9092"
+    assert consumer["kafka.security.protocol"] == producer["kafka.security.protocol"] == "SSL"
     assert (consumer["subscribe"], consumer["failOnDataLoss"]) == ("transactions", "false")
     assert (producer["topic"], producer["kafka.acks"]) == ("alerts", "all")
     assert sent == [{"key": "a", "value": "é"}]

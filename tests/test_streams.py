@@ -8,8 +8,9 @@ import pytest
 
 from paysieve.plans import streams
 from paysieve.sources.tables import read_table, stream_table
+from paysieve.storage import Versions
 from paysieve.streaming.alerts import AlertBridge
-from paysieve.streaming.intake import DeadLetters, FirstDeliveries
+from paysieve.streaming.intake import FirstDeliveries
 from paysieve.streaming.joins import PaymentEventJoin
 from paysieve.streaming.lanes import Lanes
 from paysieve.streaming.monitors import PAYMENT_COUNTS, SenderMonitor, Timeliness
@@ -92,7 +93,8 @@ def test_dead_letters_are_counted_by_their_first_failure(tables, output, run):
     tables.send("payment_messages", " \n", "[]", {"tx_id": ""}, {"tx_id": "p", "tx_ts": "2026-02-30T00:00:00"}, None)
     tables.send("alert_messages", {"tx_id": "needs no time"}, {"fraud_probability": 0.5})
     run(streams.dead_letter_stream)
-    assert tuples(DeadLetters(output).counts()) == [
+    report = Versions(output / "counts").latest().read_json("dead_letters")
+    assert [tuple(entry.values()) for entry in report] == [
         ("alerts", "missing_id", 1),
         ("transactions", "bad_time", 1),
         ("transactions", "empty", 2),
@@ -177,9 +179,9 @@ def test_a_payment_goes_on_alone_only_once_no_event_can_come(tables, run):
 def test_the_outer_join_of_a_flooded_id_is_exact_and_forgets_too(split_session, session, tables, output, payments):
     tables.send("payment_messages", payment("p", "a", "b", 0), payment("p", "a", "b", 50))
     tables.send("app_event_messages", *[app_event("e", "p", 1)] * 20)
-    lanes = Lanes.for_backlog(read_table(split_session, tables.path, "app_event_messages"))
-    assert lanes.flooded
-    job = PaymentEventJoin(output, keep_unmatched=True, event_lanes=lanes)
+    backlog = read_table(split_session, tables.path, "app_event_messages")
+    job = PaymentEventJoin(output, keep_unmatched=True, event_backlog=backlog)
+    assert Lanes.of_job(output, "events", backlog=None).flooded
     job.end_input()
     # Only the end markers stay: one on each side of the two joins, and one in each step that drops repeats.
     n_end_markers = 2 * 2 + 2
