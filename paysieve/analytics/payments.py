@@ -36,11 +36,6 @@ def reported_scenario() -> Column:
     return F.coalesce(non_empty("fraud_type"), F.lit(NO_SCENARIO))
 
 
-def each_once(payments: DataFrame, *columns: str) -> DataFrame:
-    """``tx_id`` and the given columns, one row per payment."""
-    return payments.select("tx_id", *columns).distinct()
-
-
 def valid_transfers(payments: DataFrame) -> DataFrame:
     """Who paid whom, how much and when: one row per valid payment."""
     return payments.where(is_valid()).select(*TRANSFER_COLUMNS).distinct()
@@ -86,13 +81,9 @@ def reconcile(payments: DataFrame, events: DataFrame, tolerance_sec: float = EVE
     """The ids for which payments and app events do not match one to one, each with its first ``problem``."""
     signals = F.struct(*APP_SIGNALS).alias("signals")
     paid = drop_copies(payments, "tx_id").select("tx_id", F.struct("sender_id", "tx_ts", signals).alias("payment"))
-    seen = (
-        events.where(F.isnotnull("tx_id"))
-        .select("tx_id", "event_id", "user_id", "event_ts", *APP_SIGNALS)
-        .distinct()
-        .groupBy("tx_id")
-        .agg(F.count("*").alias("n_events"), F.first(F.struct("user_id", "event_ts", signals)).alias("event"))
-    )
+    named = events.where(F.isnotnull("tx_id")).select("tx_id", "event_id", "user_id", "event_ts", *APP_SIGNALS)
+    per_id = F.count("*").alias("n_events"), F.first(F.struct("user_id", "event_ts", signals)).alias("event")
+    seen = HotKeys.find(named, "tx_id").route_distinct(named, lambda part: part.groupBy("tx_id").agg(*per_id))
     apart = F.abs(F.unix_micros("event.event_ts") - F.unix_micros("payment.tx_ts"))
     problem = (
         F.when(F.isnull("payment"), "no_payment")
@@ -124,7 +115,8 @@ def scenario_shares(payments: DataFrame) -> DataFrame:
 def address_classes(payments: DataFrame) -> DataFrame:
     """The kind of address each payment came from, and whether that is a routable public one."""
     return (
-        each_once(payments, "sender_ip")
+        payments.select("tx_id", "sender_ip")
+        .distinct()
         .withColumn("ip_number", ip_number(F.col("sender_ip")))
         .select("tx_id", "sender_ip", classify_ip(F.col("sender_ip"), F.col("ip_number")).alias("ip_class"))
         .withColumn("is_public", F.col("ip_class") == "public")

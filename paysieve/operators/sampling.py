@@ -18,8 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysieve.operators.skew import hot_key_rows
+from paysieve.storage import materialize
 
 _LOT_BITS = 60
+_N_LOTS = 1 << _LOT_BITS
 _BITS_PER_HISTOGRAM = 10
 
 
@@ -38,7 +40,7 @@ class Lottery:
     def __init__(self, rows: DataFrame, *, row_id: str, label: str, seed: int) -> None:
         self._row_id, self._label = F.col(row_id), F.col(label)
         self._rows = rows.where(self._label.isin(0, 1))
-        self._lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 64 - _LOT_BITS)
+        self._lot = _lot(row_id, seed)
         self._coarse = self._histograms(self._rows, _BITS_PER_HISTOGRAM)
 
     @property
@@ -85,6 +87,28 @@ class Lottery:
         return placed.where(reduce(or_, is_last)).select(self._label, self._lot, self._row_id).collect()
 
 
+def shortlist(rows: DataFrame, *, row_id: str, label: str, seed: int, n_wanted: int) -> DataFrame:
+    """The stored, distinct rows from which a :class:`Lottery` draws up to ``n_wanted`` per label as it would from all.
+
+    Only low lots can win, so the others are dropped as they are read, and a small sample of a huge
+    table shuffles next to nothing. If copies leave a label short, the net is widened until it is not.
+    """
+    sizes = dict(rows.where(F.col(label).isin(0, 1)).groupBy(label).count().collect())
+    n_expected = 2 * n_wanted + 1
+    while True:
+        shares = {value: min(n_expected / sizes.get(value, 1), 1.0) for value in (0, 1)}
+        low_lots = ((F.col(label) == value) & (_lot(row_id, seed) < int(shares[value] * _N_LOTS)) for value in shares)
+        listed = materialize(rows.where(reduce(or_, low_lots)).distinct())
+        thinned = (value for value, share in shares.items() if share < 1)
+        if all(listed.where(F.col(label) == value).count() >= n_wanted for value in thinned):
+            return listed
+        n_expected *= 8
+
+
+def _lot(row_id: str, seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 64 - _LOT_BITS)
+
+
 def _range_holding(histogram: Mapping[int, int], place: int) -> _LotRange:
     for prefix, n_rows in sorted(histogram.items()):
         if place <= n_rows:

@@ -100,6 +100,7 @@ def salted_join(
     The rows of a hot key are dealt over all shuffle partitions by a hash of ``spread_by``, and only
     that key's lookup rows are copied to each. The columns of ``hot`` must be among those of ``on``.
     """
+    _require_same_types(rows, lookup, hot.columns)
     if not hot:
         return rows.join(lookup, list(on), how)
     key_salts = F.when(hot.is_hot, shuffle_width(rows.sparkSession)).otherwise(1)
@@ -115,6 +116,7 @@ def split_join(rows: DataFrame, lookup: DataFrame, how: str, *, hot: HotKeys) ->
     rows. That reads ``rows`` twice, but unlike salting it also copes with a flood of identical rows.
     """
     on = list(hot.columns)
+    _require_same_types(rows, lookup, on)
     return hot.route(
         rows,
         ordinary=lambda part: part.join(lookup, on, how),
@@ -137,3 +139,10 @@ def narrow_to_keys(rows: DataFrame, partner: DataFrame, key: str) -> DataFrame:
     keys = partner.select(key).dropna()
     n_bytes = keys.agg(F.sum(F.octet_length(key) + _BYTES_PER_KEY)).first()[0] or 0
     return rows.join(F.broadcast(keys), key, "semi") if fits_broadcast(rows.sparkSession, n_bytes) else rows
+
+
+def _require_same_types(rows: DataFrame, lookup: DataFrame, columns: Sequence[str]) -> None:
+    """Equal values of different types hash differently, so a key would be hot on one side only."""
+    ours, theirs = ({name: dict(side.dtypes)[name] for name in columns} for side in (rows, lookup))
+    if ours != theirs:
+        raise TypeError(f"the join keys must have the same types on both sides, not {ours} and {theirs}")

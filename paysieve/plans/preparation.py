@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysieve.analytics.payments import each_once
 from paysieve.operators.profiling import describe_numbers, summarize_counts, value_counts
 from paysieve.schemas import DATASET
 from paysieve.sources.tables import read_table
@@ -72,9 +71,9 @@ def class_quota_sample(
     spark: SparkSession, data_dir: str, max_rows: int = 100_000, fraud_share: float = 0.1, seed: int = splits.SEED
 ) -> DataFrame:
     """Draw a training sample from the archive that has exactly the wanted share of fraud."""
-    labelled = read_table(spark, data_dir, "payments").withColumn("label", F.col("is_fraud").cast("int"))
-    unique = materialize(each_once(labelled.where(F.isnotnull("is_fraud")), "sender_id", "tx_ts", "label"))
-    return splits.sample_with_fraud_share(unique, "tx_id", max_rows, fraud_share, seed)
+    label = F.col("is_fraud").cast("int").alias("label")
+    labelled = read_table(spark, data_dir, "payments").select("tx_id", "sender_id", "tx_ts", label)
+    return splits.sample_with_fraud_share(labelled, "tx_id", max_rows, fraud_share, seed)
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:

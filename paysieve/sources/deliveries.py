@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 from paysieve.functions.barrier import computed_once
 from paysieve.functions.cells import parse_cell, parse_label, parse_target, split_csv_line
 from paysieve.operators.running import Running, running_in_blocks
-from paysieve.operators.skew import HotKeys, salted_join
+from paysieve.operators.skew import measured_join
 from paysieve.schemas import DATASET, Field, Record
 from paysieve.sources.json_records import decode_objects, non_objects
 from paysieve.sources.tables import read_table
+from paysieve.storage import materialize
 
 LINE_KEY = ("file_name", "line_no")
 
 # The columns that may hold a file's label, in order of preference.
 TARGET_COLUMNS = ("label", "is_fraud", "target", "fraud_label", "fraud_type")
 
+_BYTES_PER_COLUMN = 16
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The text files at ``path`` as a table of lines, numbered from 1; ``file_name`` is the full path."""
@@ -62,10 +65,11 @@ class CsvDelivery:
     def __init__(self, lines: DataFrame) -> None:
         lines = lines.where(F.col("file_name").endswith(".csv"))
         self._body = lines.where(F.col("line_no") > 1)
-        self._headers = lines.where(F.col("line_no") == 1).select(
-            "file_name", split_csv_line(F.col("line_text")).alias("header")
-        )
-        self._large_files = HotKeys.find(lines, "file_name")
+        first_lines = materialize(lines.where(F.col("line_no") == 1))
+        self._headers = first_lines.select("file_name", split_csv_line(F.col("line_text")).alias("header"))
+        text_bytes = F.octet_length(F.concat_ws("", "file_name", "header"))
+        entry_bytes = text_bytes + (F.size("header") + len(DATASET.fields)) * _BYTES_PER_COLUMN
+        self._header_bytes = self._headers.agg(F.sum(entry_bytes)).first()[0] or 0
 
     def rows(self, record: Record = DATASET) -> DataFrame:
         """Every accepted line under the declared schema. Absent columns and unreadable cells are null."""
@@ -104,7 +108,7 @@ class CsvDelivery:
         return self._headers.withColumn("target_column", F.coalesce(*present))
 
     def _split(self, headers: DataFrame, how: str) -> DataFrame:
-        lines = salted_join(self._body, headers, ["file_name"], how, hot=self._large_files, spread_by=["line_no"])
+        lines = measured_join(self._body, headers, ["file_name"], how, lookup_bytes=self._header_bytes)
         return lines.withColumn("cells", computed_once(split_csv_line(F.col("line_text"))))
 
 

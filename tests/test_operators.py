@@ -17,7 +17,7 @@ from paysieve.operators.graphs import connected_components, longest_paths
 from paysieve.operators.ordering import distinct_in_order, save_numbered
 from paysieve.operators.profiling import describe_numbers
 from paysieve.operators.running import Running, running_in_blocks
-from paysieve.operators.sampling import Lottery
+from paysieve.operators.sampling import Lottery, shortlist
 from paysieve.operators.sessions import label_sessions
 from paysieve.operators.skew import HotKeys, measured_join, salted_join, split_join
 from paysieve.operators.trailing import trailing_count, trailing_distinct_count
@@ -66,6 +66,11 @@ def test_a_split_join_equals_a_plain_one(split_session, events, how):
     assert tuples(split_join(rows, names, how, hot=HotKeys.find(rows, "key"))) == tuples(rows.join(names, "key", how))
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        split_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "inner", hot=HotKeys(("id",)))
+
+
 def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, events):
     rows = frame(session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), EVENT_SCHEMA, events)
     keys = rows.select("key").distinct()
@@ -97,6 +102,12 @@ def test_running_values_carry_over_from_block_to_block(split_session):
     ]
 
 
+def test_one_long_group_is_summed_by_all_tasks(split_session):
+    summed = running_in_blocks(split_session.range(80_000), [], ["id"], so_far=Running("sum", "id"))
+    per_task = summed.groupBy(F.spark_partition_id()).agg(F.count("so_far"))
+    assert max(n_rows for _, n_rows in tuples(per_task)) < 16_000
+
+
 def test_trailing_counts_include_both_ends_and_ignore_copies(either_session, events):
     rows = frame(either_session, EVENT_SCHEMA, events + events[:40])
     settings = {"row_id": "id", "key": "key", "time": "time", "seconds": 20, "hot": HotKeys.find(rows, "key")}
@@ -155,6 +166,15 @@ def test_a_draw_is_exact_and_the_same_under_any_plan(spark, split_session):
     assert drawn(spark, 1, seed=43) != sample
 
 
+def test_a_draw_from_the_shortlist_is_the_draw_from_all_even_if_most_rows_are_copies(spark):
+    rows = spark.range(100_000).selectExpr("least(id, 5000) AS id").selectExpr("id", "int(id < 20) AS label")
+    settings = {"row_id": "id", "label": "label", "seed": 42}
+    listed = shortlist(rows, n_wanted=30, **settings)
+    assert listed.count() < 1_000
+    few, all_rows = (part.where(Lottery(part, **settings).draw({0: 30, 1: 20})) for part in (listed, rows.distinct()))
+    assert tuples(few) == tuples(all_rows)
+
+
 def test_a_draw_cannot_exceed_its_class(spark):
     lottery = Lottery(spark.range(3).withColumn("label", F.lit(0)), row_id="id", label="label", seed=1)
     with pytest.raises(ValueError, match="cannot draw"):

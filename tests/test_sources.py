@@ -14,6 +14,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from paysieve.plans import archive, dashboard, ingest
 from paysieve.schemas import APP_EVENT, DATASET, PAYMENT, POINT, Record
@@ -24,6 +25,7 @@ from paysieve.sources.tables import read_table, stream_table
 from tests.support import app_event, at, frame, payment, physical_plan, point, records, run_sql, session_with, tuples
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+KAFKA_RECORD = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 
 
 def finite_only(row: dict) -> dict:
@@ -148,8 +150,7 @@ def test_a_folder_broker_numbers_messages_and_takes_a_delivery_once(spark, outpu
 def test_kafka_records_and_options(spark, monkeypatch):
     """The connector is replaced, so this checks what it is asked for and what is made of its records."""
     asked = []
-    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    fetched = frame(spark, schema, [(b"a", "é".encode(), 2, 7, at(0))])
+    fetched = frame(spark, KAFKA_RECORD, [(b"a", "é".encode(), 2, 7, at(0))])
     for side in (DataFrameReader, DataFrameWriter):
         monkeypatch.setattr(side, "options", lambda self, **options: asked.append(options) or self)
     monkeypatch.setattr(DataFrameReader, "load", lambda self: fetched)
@@ -168,6 +169,16 @@ def test_kafka_records_and_options(spark, monkeypatch):
     assert sent == [{"key": "a", "value": "é"}]
 
 
+def test_a_kafka_stream_attaches_at_the_newest_offsets_if_asked(spark, output, monkeypatch):
+    asked = []
+    fetched = frame(spark, KAFKA_RECORD, [])
+    monkeypatch.setattr(DataStreamReader, "options", lambda self, **options: asked.append(options) or self)
+    monkeypatch.setattr(DataStreamReader, "load", lambda self: fetched)
+    for job_folder in (output, None):
+        KafkaBroker(spark, "broker.invalid:9092").subscribe("transactions", newest_for=job_folder)
+    assert [options["startingOffsets"] for options in asked] == ["latest", "earliest"]
+
+
 def test_a_range_across_midnight_reads_its_two_dates_only(spark, tables):
     midnight = 43_200
     seconds = {"long ago": -200_000, "early": midnight - 61, "start": midnight - 60, "last": midnight + 59.999999}

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
 
 from paysieve.plans import streams
+from paysieve.sources.brokers import FolderBroker
 from paysieve.sources.tables import read_table, stream_table
 from paysieve.storage import Versions
 from paysieve.streaming.alerts import AlertBridge
@@ -16,7 +18,7 @@ from paysieve.streaming.lanes import Lanes
 from paysieve.streaming.monitors import PAYMENT_COUNTS, SenderMonitor, Timeliness
 from paysieve.streaming.patterns import BurstStream, RoundTripStream
 from paysieve.streaming.runtime import supervise
-from tests.support import app_event, at, lookup, payment, point, session_with, tuples
+from tests.support import app_event, as_json, at, frame, lookup, payment, point, session_with, tuples
 
 
 @pytest.fixture
@@ -89,6 +91,21 @@ def test_a_crash_neither_loses_nor_repeats_a_row(tables, output, run, job, table
     assert tuples(run(job), "msg_offset") == [(1,), (2,), (3,)]
 
 
+def test_a_stream_carries_on_past_messages_that_expired_while_it_was_down(session, output):
+    broker, bridge = FolderBroker(output / "topics"), AlertBridge(output)
+
+    def publish_and_bridge(tx_id: str) -> None:
+        alert = frame(session, "msg_key string, msg_value string", [(tx_id, as_json({"tx_id": tx_id}))])
+        broker.publish("alerts", alert, delivery=tx_id)
+        bridge.drain(broker.subscribe("alerts"))
+
+    publish_and_bridge("old")
+    lose_last_commit(output)
+    shutil.rmtree(Path(broker.root.path, "alerts", "old"))
+    publish_and_bridge("new")
+    assert tuples(bridge.points.read(), "tx_id") == [("new",), ("old",)]
+
+
 def test_dead_letters_are_counted_by_their_first_failure(tables, output, run):
     tables.send("payment_messages", " \n", "[]", {"tx_id": ""}, {"tx_id": "p", "tx_ts": "2026-02-30T00:00:00"}, None)
     tables.send("alert_messages", {"tx_id": "needs no time"}, {"fraud_probability": 0.5})
