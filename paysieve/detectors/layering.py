@@ -103,10 +103,37 @@ def chains(payments: DataFrame, accounts: DataFrame, rule: LayeringRule = Layeri
 def chain_payments(payments: DataFrame, accounts: DataFrame, rule: LayeringRule = LayeringRule()) -> DataFrame:
     """Each payment that is part of a chain.
 
-    A longer chain is covered by its stretches of the shortest length, so only those are built.
+    A longer chain is covered by its stretches of the shortest length, so only those are looked for.
     """
-    shortest = _paths(_MuleHops(payments, accounts, rule).chain_links(), rule.min_hops, rule.min_hops)
-    return shortest.select(F.inline("path")).distinct()
+    links = _MuleHops(payments, accounts, rule).chain_links()
+    paths = _hops_in_triples(links) if rule.min_hops == 3 else _paths(links, rule.min_hops, rule.min_hops)
+    return paths.select(F.inline("path")).distinct()
+
+
+def _hops_in_triples(links: DataFrame) -> DataFrame:
+    """The hops that are part of a chain of three payments, each as a ``path``, found without listing the chains.
+
+    A middle payment has as many chains as its ways in times its ways out. But a way in only needs some
+    way out that ends at another account than it starts from, and the smallest and largest of them tell.
+    """
+
+    def way(middle: str, far_account: str) -> Column:
+        return F.struct(
+            F.col(f"{middle}.tx_id").alias("middle_id"),
+            F.lit(middle == "next").alias("leads_in"),
+            F.col(far_account).alias("account"),
+        )
+
+    ways = links.where(F.col("next.recipient_id") != F.col("prev.sender_id")).select(
+        F.array("prev", "next").alias("path"),
+        F.inline(F.array(way("next", "prev.sender_id"), way("prev", "next.recipient_id"))),
+    )
+    opposite = ways.groupBy("middle_id", (~F.col("leads_in")).alias("leads_in")).agg(
+        F.min("account").alias("smallest"), F.max("account").alias("largest")
+    )
+    funnels = HotKeys.find(ways, "middle_id")
+    joined = salted_join(ways, opposite, ["middle_id", "leads_in"], "inner", hot=funnels, spread_by=["path"])
+    return joined.where((F.col("account") != F.col("smallest")) | (F.col("account") != F.col("largest")))
 
 
 def trace_to_origin(payments: DataFrame, accounts: DataFrame, rule: LayeringRule = LayeringRule()) -> DataFrame:

@@ -110,6 +110,23 @@ def test_a_mule_with_four_hundred_million_hops_costs_no_more_than_its_payments(s
     assert tuples(detection.layering_chains(spark, tables.path), "chain") == [("0xa>1ab>2bc",)]
 
 
+def test_the_payments_of_a_funnel_are_flagged_without_listing_its_chains(spark, tables):
+    gathered = [payment(f"in{n}", f"s{n}", "a", n / 1_000, 100.0) for n in range(30_000)]
+    scattered = [payment(f"out{n}", "b", "c", 300 + n / 1_000, 80.0) for n in range(30_000)]
+    tables.add("accounts", map(mule, "abc"))
+    tables.add("payments", [*gathered, payment("neck", "a", "b", 150, 90.0), *scattered])
+    assert detection.all_detectors(spark, tables.path, scenarios=["layering"]).count() == 60_001
+
+
+@pytest.mark.parametrize("min_hops, flagged", [(3, ["1bc", "2ca", "other"]), (2, ["0ab", "1bc", "2ca", "other"])])
+def test_a_payment_that_only_closes_a_circle_is_not_layering(spark, tables, min_hops, flagged):
+    tables.add("accounts", map(mule, "abc"))
+    tables.add("payments", [*chain_through("abca"), payment("other", "x", "b", 0, 1_000.0)])
+    rules = DetectorRules(layering=LayeringRule(min_hops=min_hops))
+    hits = detection.all_detectors(spark, tables.path, scenarios=["layering"], rules=rules)
+    assert sorted(lookup(hits, "tx_id", "scenario")) == flagged
+
+
 def test_a_round_trip_joins_its_partner_to_a_ring(spark, tables):
     def trip(a: str, b: str) -> list[dict]:
         return [payment(a + b, a, b, 9_000, 10.0), payment(b + a, b, a, 9_060, 9.5)]
