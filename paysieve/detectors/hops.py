@@ -10,17 +10,22 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.analytics.payments import TRANSFER_COLUMNS
 from paysieve.functions.times import interval, micros
+from paysieve.operators.skew import hot_key_rows, measured_join, shuffle_width
+from paysieve.storage import materialize
 
 # Cells twice as wide as the bounds put a payment's successors into 1.5 cells per axis on average.
 _CELL_TO_BOUNDS = 2
 _MIN_TIME_CELL_SEC = 1.0
 _MIN_AMOUNT_CELL = 0.01
+_AXES = ("time_cell", "amount_cell")
+_BYTES_PER_CELL = 160
 
 
 @dataclass(frozen=True)
@@ -41,62 +46,156 @@ class HopRule:
             raise ValueError(f"gaps and ratios must be positive, with each minimum at most its maximum: {self}")
 
 
-class Hops:
-    """The hops from ``earlier`` to ``later`` payments: tables or watermarked streams of distinct, valid ones.
+class HopGrid:
+    """Finds hops between tables or watermarked streams of distinct, valid payments.
 
     ``parties`` maps account columns of the earlier payment to those of the later one that must be equal.
+    The columns of the two payments are prefixed ``prev_`` and ``next_``.
     """
 
-    def __init__(self, earlier: DataFrame, later: DataFrame, rule: HopRule, parties: Mapping[str, str]) -> None:
-        time_width = micros(max(_CELL_TO_BOUNDS * (rule.max_gap_sec - rule.min_gap_sec), _MIN_TIME_CELL_SEC))
-        amount_width = max(_CELL_TO_BOUNDS * math.log(rule.max_ratio / rule.min_ratio), _MIN_AMOUNT_CELL)
+    def __init__(self, rule: HopRule, parties: Mapping[str, str]) -> None:
+        self._time_width = micros(max(_CELL_TO_BOUNDS * (rule.max_gap_sec - rule.min_gap_sec), _MIN_TIME_CELL_SEC))
+        self._amount_width = max(_CELL_TO_BOUNDS * math.log(rule.max_ratio / rule.min_ratio), _MIN_AMOUNT_CELL)
+        self._keys = {"prev": [*parties, *_AXES], "next": [*parties.values(), *_AXES]}
+        time, amount = F.col("prev_tx_ts"), F.col("prev_amount")
+        self._reach = _Box(
+            time + interval(rule.min_gap_sec),
+            time + interval(rule.max_gap_sec),
+            amount * rule.min_ratio - rule.cent_slack,
+            amount * rule.max_ratio + rule.cent_slack,
+        )
+        self._spot = _Box(F.col("next_tx_ts"), F.col("next_tx_ts"), F.col("next_amount"), F.col("next_amount"))
 
-        def time_cell(time: Column) -> Column:
-            return F.floor(F.unix_micros(time) / time_width)
+    def pairs(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
+        """One row per hop from an ``earlier`` to a ``later`` payment."""
+        names = [f"{side}_{name}" for side in ("prev", "next") for name in TRANSFER_COLUMNS]
+        return self._place_earlier(earlier).join(self._place_later(later), self._is_hop()).select(*names)
 
-        def amount_cell(amount: Column) -> Column:
-            return F.floor(F.log1p(F.greatest(amount, F.lit(0.0))) / amount_width)
+    def _is_hop(self) -> list[Column]:
+        same_cell = (earlier == later for earlier, later in zip(self._cell_key("prev"), self._cell_key("next")))
+        return [*same_cell, self._reach.meets(self._spot)]
 
-        soonest, latest = (F.col("prev_tx_ts") + interval(gap) for gap in (rule.min_gap_sec, rule.max_gap_sec))
-        least = F.col("prev_amount") * rule.min_ratio - rule.cent_slack
-        most = F.col("prev_amount") * rule.max_ratio + rule.cent_slack
-        self._earlier = (
-            _prefixed(earlier, "prev_")
-            .withColumn("prev_time_cell", F.explode(F.sequence(time_cell(soonest), time_cell(latest))))
-            .withColumn("prev_amount_cell", F.explode(F.sequence(amount_cell(least), amount_cell(most))))
-        )
-        self._later = _prefixed(later, "next_").withColumns(
-            {"next_time_cell": time_cell(F.col("next_tx_ts")), "next_amount_cell": amount_cell(F.col("next_amount"))}
-        )
-        equal = {**parties, "time_cell": "time_cell", "amount_cell": "amount_cell"}
-        self._is_hop = [
-            *(F.col(f"prev_{name}") == F.col(f"next_{partner}") for name, partner in equal.items()),
-            F.col("next_tx_ts").between(soonest, latest),
-            F.col("next_amount").between(least, most),
-        ]
+    def _place_earlier(self, payments: DataFrame) -> DataFrame:
+        """One row per payment and cell that its reach touches."""
+        reach = self._reach
+        times = F.sequence(self._time_cell(reach.soonest), self._time_cell(reach.latest))
+        amounts = F.sequence(self._amount_cell(reach.least), self._amount_cell(reach.most))
+        placed = _prefixed(payments, "prev").withColumn("prev_time_cell", F.explode(times))
+        return placed.withColumn("prev_amount_cell", F.explode(amounts))
+
+    def _place_later(self, payments: DataFrame) -> DataFrame:
+        placed = _prefixed(payments, "next").withColumn("next_time_cell", self._time_cell(F.col("next_tx_ts")))
+        return placed.withColumn("next_amount_cell", self._amount_cell(F.col("next_amount")))
+
+    def _cell_key(self, side: str) -> list[Column]:
+        return [F.col(f"{side}_{name}") for name in self._keys[side]]
+
+    def _time_cell(self, time: Column) -> Column:
+        return F.floor(F.unix_micros(time) / self._time_width)
 
-    def pairs(self) -> DataFrame:
-        """One row per hop, with the two payments' columns prefixed ``prev_`` and ``next_``."""
-        names = [prefix + name for prefix in ("prev_", "next_") for name in TRANSFER_COLUMNS]
-        return self._earlier.join(self._later, self._is_hop).select(*names)
+    def _amount_cell(self, amount: Column) -> Column:
+        return F.floor(F.log1p(F.greatest(amount, F.lit(0.0))) / self._amount_width)
+
+
+class MeasuredHopGrid(HopGrid):
+    """A grid for the stored table ``transfers`` and parts of it, which first measures both sides of every cell.
+
+    A payment only enters a cell if it meets the box around the other side's payments there. That keeps
+    most payments out of the join, among them a flood of equal amounts or equal times that matches nothing.
+    A crowded side is dealt over several lanes, and the other side is copied to each.
+    """
+
+    def __init__(self, transfers: DataFrame, rule: HopRule, parties: Mapping[str, str]) -> None:
+        super().__init__(rule, parties)
+        self._transfers = transfers
+        earlier = super()._place_earlier(transfers).withColumn("cell", F.xxhash64(*self._cell_key("prev")))
+        later = super()._place_later(transfers).withColumn("cell", F.xxhash64(*self._cell_key("next")))
+        self._cells = materialize(
+            earlier.unionByName(later, allowMissingColumns=True)
+            .groupBy("cell")
+            .agg(
+                F.count("prev_amount").alias("n_prev"),
+                F.count("next_amount").alias("n_next"),
+                self._reach.around_all("reaches"),
+                self._spot.around_all("spots"),
+            )
+            .where(_Box.stored_as("reaches").meets(_Box.stored_as("spots")))
+        )
+        n_pairs = F.col("n_prev").cast("double") * F.col("n_next")
+        n_cells, most_pairs = self._cells.agg(F.count("*"), F.zeroifnull(F.max(n_pairs))).first()
+        self._n_bytes = n_cells * _BYTES_PER_CELL
+        self.is_crowded = most_pairs >= hot_key_rows(transfers.sparkSession)
 
     def members(self) -> DataFrame:
-        """Each payment that ``is_continued`` by another, ``continues`` one, or both.
+        """Each of the transfers that ``is_continued`` by another, ``continues`` one, or both.
 
         The search stops at a payment's first partner, so a busy account's pairs are never listed.
         """
+        placed = {"prev": self._place_earlier(self._transfers), "next": self._place_later(self._transfers)}
 
-        def partnered(side: DataFrame, other: DataFrame, prefix: str) -> DataFrame:
-            columns = (F.col(prefix + name).alias(name) for name in TRANSFER_COLUMNS)
-            return side.join(other, self._is_hop, "semi").select(*columns, F.lit(prefix == "next_").alias("is_later"))
+        def partnered(side: str, other: str) -> DataFrame:
+            columns = (F.col(f"{side}_{name}").alias(name) for name in TRANSFER_COLUMNS)
+            found = placed[side].join(placed[other], self._is_hop(), "semi")
+            return found.select(*columns, F.lit(side == "next").alias("is_later"))
 
         return (
-            partnered(self._earlier, self._later, "prev_")
-            .union(partnered(self._later, self._earlier, "next_"))
+            partnered("prev", "next")
+            .union(partnered("next", "prev"))
             .groupBy(*TRANSFER_COLUMNS)
             .agg(F.bool_or(~F.col("is_later")).alias("is_continued"), F.bool_or("is_later").alias("continues"))
         )
 
+    def _is_hop(self) -> list[Column]:
+        return [
+            *super()._is_hop(),
+            F.col("prev_own_lane") == F.col("next_far_lane"),
+            F.col("prev_far_lane") == F.col("next_own_lane"),
+        ]
+
+    def _place_earlier(self, payments: DataFrame) -> DataFrame:
+        may_hop = self._reach.meets(_Box.stored_as("spots"))
+        return self._in_lanes(super()._place_earlier(payments), "prev", "next", may_hop)
+
+    def _place_later(self, payments: DataFrame) -> DataFrame:
+        may_hop = self._spot.meets(_Box.stored_as("reaches"))
+        return self._in_lanes(super()._place_later(payments), "next", "prev", may_hop)
+
+    def _in_lanes(self, placed: DataFrame, side: str, other: str, may_hop: Column) -> DataFrame:
+        def n_lanes(of_side: str) -> Column:
+            needed = F.ceil(F.col(f"n_{of_side}") / hot_key_rows(placed.sparkSession))
+            return F.least(needed, F.lit(shuffle_width(placed.sparkSession)))
+
+        keyed = placed.withColumn("cell", F.xxhash64(*self._cell_key(side)))
+        return (
+            measured_join(keyed, self._cells, ["cell"], "inner", lookup_bytes=self._n_bytes)
+            .where(may_hop)
+            .withColumn(f"{side}_own_lane", F.pmod(F.xxhash64(f"{side}_tx_id"), n_lanes(side)))
+            .withColumn(f"{side}_far_lane", F.explode(F.sequence(F.lit(0), n_lanes(other) - 1)))
+            .drop(*self._cells.columns)
+        )
+
+
+class _Box(NamedTuple):
+    """A range of times and a range of amounts, ends included."""
+
+    soonest: Column
+    latest: Column
+    least: Column
+    most: Column
+
+    @classmethod
+    def stored_as(cls, name: str) -> _Box:
+        return cls(*(F.col(name)[field] for field in cls._fields))
+
+    def around_all(self, name: str) -> Column:
+        """An aggregate: the smallest box that holds those of all rows, for :meth:`stored_as` to read."""
+        ends = F.min(self.soonest), F.max(self.latest), F.min(self.least), F.max(self.most)
+        return F.struct(*(end.alias(field) for end, field in zip(ends, self._fields))).alias(name)
+
+    def meets(self, other: _Box) -> Column:
+        in_time = (self.soonest <= other.latest) & (other.soonest <= self.latest)
+        return in_time & (self.least <= other.most) & (other.least <= self.most)
+
 
-def _prefixed(transfers: DataFrame, prefix: str) -> DataFrame:
-    return transfers.select(*(F.col(name).alias(prefix + name) for name in TRANSFER_COLUMNS))
+def _prefixed(transfers: DataFrame, side: str) -> DataFrame:
+    return transfers.select(*(F.col(name).alias(f"{side}_{name}") for name in TRANSFER_COLUMNS))

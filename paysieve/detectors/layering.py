@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from paysieve.analytics.accounts import SegmentRule, transfers_to_mules
 from paysieve.analytics.payments import TRANSFER_COLUMNS
-from paysieve.detectors.hops import HopRule, Hops
+from paysieve.detectors.hops import HopRule, MeasuredHopGrid
 from paysieve.operators.graphs import longest_paths
 from paysieve.operators.skew import HotKeys, salted_join
 from paysieve.storage import materialize
@@ -33,29 +33,37 @@ class LayeringRule:
 
 
 class _MuleHops:
-    """The payments to mules that are part of a hop, by the place that they can take in a chain.
+    """The hops among the payments to mules.
 
     A busy mule can have far more hops than payments. Nearly all of them join a payment that continues
-    nothing to one that nothing continues, so knowing the places first spares storing those.
+    nothing to one that nothing continues, so on a crowded grid each payment's place is found first.
     """
 
     def __init__(self, payments: DataFrame, accounts: DataFrame, rule: LayeringRule) -> None:
         self._rule = rule
-        transfers = materialize(transfers_to_mules(payments, accounts, rule.segments))
-        members = materialize(Hops(transfers, transfers, rule.hop, _PASSED_ON).members())
-        self._firsts = members.where(~F.col("continues"))
-        self._followers = members.where("continues")
-        self._middles = self._followers.where("is_continued")
+        self._transfers = materialize(transfers_to_mules(payments, accounts, rule.segments))
+        self._grid = MeasuredHopGrid(self._transfers, rule.hop, _PASSED_ON)
 
     def chain_links(self) -> DataFrame:
-        """The stored hops that are part of enough consecutive payments to make a chain."""
-        seconds = self._middles if self._rule.min_hops > 2 else self._followers
-        return materialize(self._links(self._firsts, seconds).union(self._links(self._middles, self._followers)))
+        """Stored hops, among them all that are part of enough consecutive payments to make a chain."""
+        if not self._grid.is_crowded or self._rule.min_hops == 2:
+            return materialize(self._links(self._transfers, self._transfers))
+        firsts, middles, followers = self._places()
+        return materialize(self._links(firsts, middles).union(self._links(middles, followers)))
 
     def origin_links(self) -> DataFrame:
         """The hops that decide where funds started. Of the first payments that lead to one, only the smallest does."""
-        from_firsts = self._links(self._firsts, self._followers).groupBy("next").agg(F.min("prev").alias("prev"))
-        return from_firsts.unionByName(self._links(self._middles, self._followers))
+        if not self._grid.is_crowded:
+            return self._links(self._transfers, self._transfers)
+        firsts, middles, followers = self._places()
+        from_firsts = self._links(firsts, followers).groupBy("next").agg(F.min("prev").alias("prev"))
+        return from_firsts.unionByName(self._links(middles, followers))
+
+    def _places(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The payments that only start hops, those that both end and start one, and all that end one."""
+        members = materialize(self._grid.members())
+        followers = members.where("continues")
+        return members.where(~F.col("continues")), followers.where("is_continued"), followers
 
     def _links(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
         """Each hop as two structs, ``prev`` and ``next``."""
@@ -63,7 +71,7 @@ class _MuleHops:
         def payment(side: str) -> Column:
             return F.struct(*(F.col(f"{side}_{name}").alias(name) for name in TRANSFER_COLUMNS)).alias(side)
 
-        return Hops(earlier, later, self._rule.hop, _PASSED_ON).pairs().select(payment("prev"), payment("next"))
+        return self._grid.pairs(earlier, later).select(payment("prev"), payment("next"))
 
 
 def _paths(links: DataFrame, min_hops: int, max_hops: int) -> DataFrame:

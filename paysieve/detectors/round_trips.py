@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.analytics.payments import TRANSFER_COLUMNS, is_valid
-from paysieve.detectors.hops import HopRule, Hops
+from paysieve.detectors.hops import HopGrid, HopRule, MeasuredHopGrid
 from paysieve.functions.times import align_down, micros
 from paysieve.operators.skew import measured_join
 from paysieve.storage import materialize
@@ -30,22 +30,24 @@ _GAPS_PER_PERIOD = 16
 _BYTES_PER_CHANNEL = 32
 
 
-def pair_transfers(outgoing: DataFrame, returning: DataFrame, rule: HopRule = ROUND_TRIP_RULE) -> DataFrame:
-    """Every pair of an outgoing payment and its return, from tables or streams of distinct, valid payments."""
-    pairs = Hops(outgoing, returning, rule, _BACK_AGAIN).pairs()
-    return pairs.select(*(F.col(source).alias(name) for name, source in _PAIR_COLUMNS.items()))
+def live_round_trips(outgoing: DataFrame, returning: DataFrame, rule: HopRule = ROUND_TRIP_RULE) -> DataFrame:
+    """Every pair of an outgoing payment and its return, from watermarked streams of distinct, valid payments."""
+    return _as_round_trips(HopGrid(rule, _BACK_AGAIN).pairs(outgoing, returning))
 
 
 def round_trips(payments: DataFrame, rule: HopRule = ROUND_TRIP_RULE) -> DataFrame:
     """Every pair of an archived outgoing payment and its return."""
     transfers = _two_way_transfers(payments, rule)
-    return pair_transfers(transfers, transfers, rule)
+    return _as_round_trips(MeasuredHopGrid(transfers, rule, _BACK_AGAIN).pairs(transfers, transfers))
 
 
 def round_trip_payments(payments: DataFrame, rule: HopRule = ROUND_TRIP_RULE) -> DataFrame:
     """Each archived payment that is part of a round trip, in either role, without listing the pairs."""
-    transfers = _two_way_transfers(payments, rule)
-    return Hops(transfers, transfers, rule, _BACK_AGAIN).members().select(*TRANSFER_COLUMNS)
+    return MeasuredHopGrid(_two_way_transfers(payments, rule), rule, _BACK_AGAIN).members().select(*TRANSFER_COLUMNS)
+
+
+def _as_round_trips(hops: DataFrame) -> DataFrame:
+    return hops.select(*(F.col(source).alias(name) for name, source in _PAIR_COLUMNS.items()))
 
 
 def _two_way_transfers(payments: DataFrame, rule: HopRule) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from paysieve.analytics.payments import TRANSFER_COLUMNS, is_valid
 from paysieve.detectors.bursts import BURST_COLUMNS, BURST_KEY, BurstRule
 from paysieve.detectors.hops import HopRule
-from paysieve.detectors.round_trips import ROUND_TRIP_RULE, pair_transfers
+from paysieve.detectors.round_trips import ROUND_TRIP_RULE, live_round_trips
 from paysieve.functions.times import micros
 from paysieve.operators.sessions import label_sessions
 from paysieve.operators.skew import HotKeys, salted_join
@@ -59,7 +59,7 @@ class RoundTripStream(AppendingJob):
     def transform(self, messages: DataFrame) -> DataFrame:
         # Each side is built anew: in Spark's own copy for a self-join, dropDuplicates never frees its state.
         sides = (distinct_transfers(messages, F.lit(True), self.timeliness, self._lanes) for _ in range(2))
-        return pair_transfers(*sides, self.rule)
+        return live_round_trips(*sides, self.rule)
 
 
 class BurstStream(StreamJob):

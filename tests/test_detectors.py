@@ -83,6 +83,13 @@ def test_round_trip_bounds(spark, tables):
     assert tuples(detection.round_trip(spark, tables.path), "gap_sec", "amount_ratio") == [(30, 0.9), (120, 0.99)]
 
 
+def test_two_accounts_that_trade_one_amount_all_the_time_are_not_compared_pair_by_pair(spark, tables):
+    traded = [payment(f"{a}{n}", a, b, n / 1_000, 10.0) for a, b in ("ab", "ba") for n in range(100_000)]
+    tables.add("payments", [*traded, payment("reduced", "b", "a", 30.002, 9.5)])
+    found = detection.round_trip(spark, tables.path)
+    assert tuples(found, "out_tx_id", "back_tx_id") == [(f"a{n}", "reduced") for n in range(3)]
+
+
 def test_chains_do_not_revisit_an_account_but_traces_do(spark, tables):
     tables.add("accounts", map(mule, "abcd"))
     tables.add("payments", chain_through("xabcdb"))
