@@ -66,6 +66,13 @@ class HotKeys:
         )
         return cls(columns, tuple(row["hash"] for row in heaviest.collect()))
 
+    @classmethod
+    def of_counts(cls, counts: DataFrame, *columns: str, count: str = "count") -> HotKeys:
+        """Read the hot keys off a table that already holds each key's number of rows."""
+        hot = counts.where(F.col(count) >= hot_key_rows(counts.sparkSession))
+        heaviest = hot.select(F.xxhash64(*columns).alias("hash"), count).orderBy(F.desc(count), "hash")
+        return cls(columns, tuple(row["hash"] for row in heaviest.limit(_MAX_HOT_KEYS).collect()))
+
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
