@@ -23,7 +23,7 @@ _MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3
 # Latin text with single spaces. It is normalised character by character, and alike in all versions of Unicode.
 _PLAIN_CHUNK = r"^(?:[ \n]?[\x{21}-\x{7E}\x{A1}-\x{24F}])*$"
 _PLAIN_CODE_POINTS = range(0x250)
-_PROBE = "It's  2,048 Cafés --\n\n we'll see\tthe Ünïcode: 東京 ok. "
+_PROBE = "So it's  2,048 Cafés --\n\n we'll see\tthe Ünïcode: 東京 ok. "
 
 _NO_MERGE = np.iinfo(np.int32).max
 _MERGE_BLOCK_BYTES = 256 << 10

@@ -1,12 +1,15 @@
-"""Local variables and loops for Spark's array expressions."""
+"""Local variables and searches for Spark's array expressions."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysieve.functions.barrier import computed_once
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Inside a lambda, Spark would compute it anew at every use."""
@@ -18,9 +21,21 @@ def positions_where(items: Column, test: Callable[[Column], Column]) -> Column:
     return F.filter(F.transform(items, lambda item, index: F.when(test(item), index)), lambda index: index.isNotNull())
 
 
-def repeat_until(
-    start: Column, done: Callable[[Column], Column], step: Callable[[Column], Column], max_steps: int
-) -> Column:
-    """Apply ``step`` to a state until it is ``done``, at most ``max_steps`` times."""
-    steps = F.sequence(F.lit(1), F.lit(max_steps))
-    return F.aggregate(steps, start, lambda state, _: F.when(done(state), state).otherwise(step(state)))
+class Steps:
+    """A long calculation on each row, as a chain of projections. Spark only resolves expressions to a limited depth."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = rows
+        taken = {name.lower() for name in rows.columns}
+        self._free_names = (name for number in count() if (name := f"_step_{number}") not in taken)
+        self._helpers: list[str] = []
+
+    def compute(self, value: Column) -> Column:
+        """``value`` as a helper column, whose name clashes with none of the rows' own."""
+        self._helpers.append(next(self._free_names))
+        self.rows = self.rows.withColumn(self._helpers[-1], computed_once(value))
+        return F.col(self._helpers[-1])
+
+    def finish(self, /, **results: Column) -> DataFrame:
+        """The rows with ``results`` in place of the helper columns."""
+        return self.rows.withColumns(results).drop(*self._helpers)

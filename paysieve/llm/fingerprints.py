@@ -11,22 +11,24 @@ row in Spark's own expressions, without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.barrier import computed_once
 from paysieve.llm.corpus import whole_text
-from paysieve.llm.expressions import let, positions_where, repeat_until
+from paysieve.llm.expressions import Steps, let, positions_where
 
 DEFAULT_CELLS = 24
 
 # A table has this many equal parts, and a digest one cell in each.
 _N_PARTS = 3
 _GROWTH = 3
-_MAX_ATTEMPTS = 12
-_MAX_PEELS = 40
-_ITEM_BITS = 32
+_PLACE_BITS = 32
 _EMPTY_CELL = "named_struct('count', 0L, 'digests', 0L, 'checks', 0L)"
+# Steps of peeling and retrying that a comparison may take. It needs a small fraction of them.
+_SPARE_STEPS = 48
+_STEPS_PER_DIGEST = 2
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -42,21 +44,23 @@ def fingerprint_documents(
 
     A null text counts as empty. Ids may be null or repeat, and other columns are ignored.
     """
-    table = let(paragraph_digests(whole_text(text_column)), lambda digests: _table_of(digests, _first_width(n_cells)))
-    return documents.select(id_column, _written(table).alias("fingerprint"))
+    steps = Steps(documents)
+    _, tables = _sketch(steps, [text_column], n_cells)
+    return steps.rows.select(id_column, _written(tables[0]).alias("fingerprint"))
 
 
-def compare_fingerprints(old: Column, new: Column) -> Column:
-    """The ``removed`` and ``added`` digests and the ``likeness`` of two stored fingerprints, without their texts.
+def compare_fingerprints(pairs: DataFrame, old_column: str, new_column: str) -> DataFrame:
+    """Add the ``difference`` of two stored fingerprints: ``removed`` and ``added`` digests, and ``likeness``.
 
-    The result is null if the fingerprints have different sizes, or differ in more paragraphs than they can tell.
+    Without the texts nothing can be retried, so it is null if they differ in more paragraphs than the fingerprints
+    can tell. It is also null for a null fingerprint, or two of different sizes.
     """
-
-    def compare(one: Column, other: Column) -> Column:
-        outcome = let(_peel(_subtract(one, other)), lambda peeled: F.when(_is_clear(peeled), _report(peeled, one)))
-        return F.when(F.size(one) == F.size(other), outcome)
-
-    return let(_read(old), lambda one: let(_read(new), lambda other: compare(one, other)))
+    steps = Steps(pairs)
+    old, new = steps.compute(_read(F.col(old_column))), steps.compute(_read(F.col(new_column)))
+    comparable = F.size(old) == F.size(new)
+    start = steps.compute(let(F.when(comparable, _subtract(old, new)), _first_state))
+    peeled = steps.compute(_peel(start, None))
+    return steps.finish(difference=F.when(comparable & _is_clear(peeled), _report(peeled, old)))
 
 
 def compare_versions(
@@ -71,64 +75,38 @@ def compare_versions(
     A null text counts as empty, and two texts without paragraphs have likeness 1. Texts of any length are compared
     whole. Every row is kept with its columns, but for those named like the new ones.
     """
-    width = _first_width(n_cells)
+    steps = Steps(versions)
+    digests, tables = _sketch(steps, [text_column, *other_columns], n_cells)
 
-    def sketch(column: str) -> Column:
-        digests = paragraph_digests(whole_text(column))
-        return let(digests, lambda bound: F.struct(bound.alias("digests"), _table_of(bound, width).alias("table")))
+    def with_others(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+        return steps.compute(F.transform(F.slice(values, 2, len(other_columns)), lambda one: combine(values[0], one)))
 
-    def differences(own: Column) -> Column:
-        others = F.transform(F.array(*map(sketch, other_columns)), lambda other: _difference(own, other))
-        return F.struct(_written(own["table"]).alias("fingerprint"), others.alias("others"))
+    def report(peeled: Column, at: Column) -> Column:
+        fields = _report(peeled, tables[0]).withField("n_cells", F.size(peeled["table"]))
+        undecoded = F.raise_error("the difference of two versions could not be recovered")
+        return F.when(_is_clear(peeled), fields.withField("fingerprint", _written(tables[at + 1]))).otherwise(undecoded)
 
-    names = [f"{column}_difference" for column in other_columns]
-    compared = versions.drop("fingerprint", *names).select(
-        F.struct("*").alias("row"), computed_once(let(sketch(text_column), differences)).alias("result")
-    )
-    return compared.select(
-        "row.*", "result.fingerprint", *(F.col("result.others")[at].alias(name) for at, name in enumerate(names))
-    )
+    signed = with_others(digests, lambda own, other: F.concat(own, _negated(other)))
+    starts = with_others(tables, lambda own, other: let(_subtract(own, other), _first_state))
+    reports = steps.compute(F.transform(steps.compute(F.zip_with(starts, signed, _peel)), report))
+    differences = {f"{column}_difference": reports[at] for at, column in enumerate(other_columns)}
+    return steps.finish(fingerprint=_written(tables[0]), **differences)
 
 
-def _first_width(n_cells: int) -> Column:
+def _sketch(steps: Steps, text_columns: Sequence[str], n_cells: int) -> tuple[Column, Column]:
+    """The digests and the table of each text."""
     if n_cells < _N_PARTS or n_cells % _N_PARTS:
         raise ValueError(f"n_cells must be a positive multiple of {_N_PARTS}")
-    return F.lit(n_cells // _N_PARTS)
-
-
-def _width(table: Column) -> Column:
-    return (F.size(table) / _N_PARTS).cast("int")
-
+    digests = steps.compute(F.transform(F.array(*map(whole_text, text_columns)), paragraph_digests))
+    return digests, steps.compute(F.transform(digests, lambda own: _enter(_empty_table(F.lit(n_cells)), own)))
 
-def _difference(own: Column, other: Column) -> Column:
-    """Peel the difference of two sketches, and build both again with more cells until it comes apart."""
 
-    def retry(failed: Column) -> Column:
-        # The difference is at least as large as that of the two counts, so smaller tables need not be tried.
-        least = F.abs(F.size(own["digests"]) - F.size(other["digests"]))
-        both = F.concat(own["digests"], F.transform(other["digests"], lambda digest: -digest))
-        width = F.greatest(_width(failed["table"]) * _GROWTH, F.shiftright(least, 1))
-        return _peel(let(width, lambda larger: let(both, lambda signed: _table_of(signed, larger))))
+def _empty_table(n_cells: Column) -> Column:
+    return F.array_repeat(F.expr(_EMPTY_CELL), n_cells)
 
-    def report(peeled: Column) -> Column:
-        fields = _report(peeled, own["table"]).withField("n_cells", F.size(peeled["table"]))
-        undecoded = F.raise_error("the difference of two versions could not be recovered")
-        return F.when(_is_clear(peeled), fields.withField("fingerprint", _written(other["table"]))).otherwise(undecoded)
-
-    first = _peel(_subtract(own["table"], other["table"]))
-    return let(repeat_until(first, _is_clear, retry, _MAX_ATTEMPTS), report)
 
-
-def _report(peeled: Column, own_table: Column) -> Column:
-    removed = F.filter(peeled["found"], lambda digest: digest > 0)
-    added = F.transform(F.filter(peeled["found"], lambda digest: digest < 0), lambda digest: -digest)
-    n_own = F.aggregate(own_table, F.lit(0).cast("long"), lambda total, cell: total + cell["count"]) / _N_PARTS
-    likeness = F.coalesce(F.try_divide(n_own - F.size(removed), n_own + F.size(added)), F.lit(1.0))
-    return F.struct(F.sort_array(removed).alias("removed"), F.sort_array(added).alias("added"), likeness.alias("likeness"))
-
-
-def _check(digest: Column) -> Column:
-    return F.xxhash64(digest)
+def _negated(digests: Column) -> Column:
+    return F.transform(digests, lambda digest: -digest)
 
 
 def _changed(cell: Column, count: Column, digests: Column, checks: Column) -> Column:
@@ -139,60 +117,94 @@ def _changed(cell: Column, count: Column, digests: Column, checks: Column) -> Co
     )
 
 
-def _table_of(signed: Column, width: Column) -> Column:
-    return let(F.array_repeat(F.expr(_EMPTY_CELL), width * _N_PARTS), lambda empty: _enter(empty, signed, width, 1))
-
-
-def _enter(table: Column, signed: Column, width: Column, direction: int) -> Column:
-    """Add the positive digests to ``table`` and subtract the negative ones, or the reverse if ``direction`` is -1.
+def _enter(table: Column, signed: Column) -> Column:
+    """Add the positive digests to ``table``, and subtract the negative ones.
 
     Each visit of a digest to a cell is one number, the cell above the digest's place in ``signed``. Sorted together
     with a marker per cell, the visits fall into one run per cell, so the cost is not cells times digests.
     """
+    width = F.call_function("div", F.size(table), F.lit(_N_PARTS))
+    one_cell, place_mask = F.lit(1 << _PLACE_BITS), (1 << _PLACE_BITS) - 1
 
     def visits(part: int) -> Column:
         def visit(digest: Column, place: Column) -> Column:
-            cell = F.pmod(F.xxhash64(F.lit(part), F.abs(digest)), width) + width * part
-            return F.shiftleft(cell, _ITEM_BITS) + place + 1
+            cell = F.pmod(F.xxhash64(F.size(table) + part, F.abs(digest)), width) + width * part
+            return F.shiftleft(cell, _PLACE_BITS) + (place + 1)
 
         return F.transform(signed, visit)
 
     def apply(cell: Column, visit: Column) -> Column:
-        digest = F.element_at(signed, visit.bitwiseAND((1 << _ITEM_BITS) - 1).cast("int"))
-        return _changed(cell, F.when(digest > 0, direction).otherwise(-direction), F.abs(digest), _check(F.abs(digest)))
+        digest = F.element_at(signed, visit.bitwiseAND(place_mask).cast("int"))
+        return _changed(cell, F.when(digest > 0, 1).otherwise(-1), F.abs(digest), F.xxhash64(F.abs(digest)))
 
     def fill(runs: Column, markers: Column) -> Column:
         def filled(cell: Column, at: Column) -> Column:
-            return F.aggregate(F.slice(runs, markers[at] + 2, markers[at + 1] - markers[at] - 1), cell, apply)
+            n_visits = markers[at + 1] - markers[at] - 1
+            return F.when(n_visits == 0, cell).otherwise(F.aggregate(F.slice(runs, markers[at] + 2, n_visits), cell, apply))
 
         return F.transform(table, filled)
 
-    one_cell = F.lit(1 << _ITEM_BITS)
+    def fill_by_runs(runs: Column) -> Column:
+        return let(positions_where(runs, lambda visit: visit.bitwiseAND(place_mask) == 0), lambda found: fill(runs, found))
+
     markers = F.sequence(F.lit(0).cast("long"), one_cell * F.size(table), one_cell)
-    return let(
-        F.sort_array(F.concat(markers, *map(visits, range(_N_PARTS)))),
-        lambda runs: let(positions_where(runs, lambda visit: visit % one_cell == 0), lambda found: fill(runs, found)),
-    )
+    return let(F.sort_array(F.concat(markers, *map(visits, range(_N_PARTS)))), fill_by_runs)
 
 
 def _subtract(table: Column, other: Column) -> Column:
     return F.zip_with(table, other, lambda cell, less: _changed(cell, -less["count"], less["digests"], less["checks"]))
 
 
-def _peel(difference: Column) -> Column:
-    """Take out all digests that are alone in a cell, until none is. Gives the ``table`` left and the digests ``found``."""
+def _state(table: Column, found: Column) -> Column:
+    """What is left of a ``table``, the digests ``found`` so far, and the ``loose`` ones that are alone in a cell."""
+    alone = F.filter(table, lambda cell: (F.abs(cell["count"]) == 1) & (cell["checks"] == F.xxhash64(cell["digests"])))
+    loose = F.array_distinct(F.transform(alone, lambda cell: cell["digests"] * cell["count"]))
+    return F.struct(table.alias("table"), found.alias("found"), loose.alias("loose"), F.lit(False).alias("done"))
+
+
+def _first_state(table: Column) -> Column:
+    return _state(table, F.array().cast("array<bigint>"))
+
+
+def _peel(start: Column, signed: Column | None) -> Column:
+    """Take the loose digests out until none is left. If cells remain, enter ``signed`` into a larger table and go on."""
+
+    def move(table: Column, entering: Column, found: Column) -> Column:
+        return F.struct(table.alias("table"), entering.alias("entering"), found.alias("found"))
+
+    def make(chosen: Column) -> Column:
+        return let(_enter(chosen["table"], chosen["entering"]), lambda table: _state(table, chosen["found"]))
 
-    def state(table: Column, found: Column) -> Column:
-        alone = F.filter(table, lambda cell: (F.abs(cell["count"]) == 1) & (cell["checks"] == _check(cell["digests"])))
-        loose = F.array_distinct(F.transform(alone, lambda cell: cell["digests"] * cell["count"]))
-        return F.struct(table.alias("table"), found.alias("found"), loose.alias("loose"))
+    def step(state: Column, _: Column) -> Column:
+        is_stuck = F.size(state["loose"]) == 0
+        chosen = move(state["table"], _negated(state["loose"]), F.concat(state["found"], state["loose"]))
+        if signed is not None:
+            larger = _empty_table(_retry_cells(state["table"]))
+            chosen = F.when(is_stuck, move(larger, signed, state["loose"])).otherwise(chosen)
+            is_stuck &= _is_clear(state)
+        finished = state.withField("done", F.lit(True))
+        return F.when(state["done"], state).when(is_stuck, finished).otherwise(let(chosen, make))
 
-    def step(last: Column) -> Column:
-        rest = _enter(last["table"], last["loose"], _width(last["table"]), -1)
-        return let(rest, lambda table: state(table, F.concat(last["found"], last["loose"])))
+    n_steps = _SPARE_STEPS + _STEPS_PER_DIGEST * F.size(start["table"] if signed is None else signed)
+    return F.aggregate(F.sequence(F.lit(1), n_steps), start, step)
 
-    start = let(difference, lambda table: state(table, F.array().cast("array<bigint>")))
-    return repeat_until(start, lambda last: F.size(last["loose"]) == 0, step, _MAX_PEELS)
+
+def _retry_cells(stuck: Column) -> Column:
+    """A multiple of the cells that did not suffice, or more if their counts already prove a larger difference."""
+    visits = F.aggregate(stuck, F.lit(0), lambda total, cell: total + F.abs(cell["count"]).cast("int"))
+    return F.greatest(F.size(stuck) * _GROWTH, visits - visits % _N_PARTS)
+
+
+def _report(peeled: Column, own_table: Column) -> Column:
+    removed = F.filter(peeled["found"], lambda digest: digest > 0)
+    added = _negated(F.filter(peeled["found"], lambda digest: digest < 0))
+    n_own = F.aggregate(own_table, F.lit(0).cast("long"), lambda total, cell: total + cell["count"]) / _N_PARTS
+    share_in_both = F.try_divide(n_own - F.size(removed), n_own + F.size(added))
+    return F.struct(
+        F.sort_array(removed).alias("removed"),
+        F.sort_array(added).alias("added"),
+        F.when(F.size(peeled["found"]) == 0, 1.0).otherwise(share_in_both).alias("likeness"),
+    )
 
 
 def _is_empty(cell: Column) -> Column:

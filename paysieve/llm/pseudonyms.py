@@ -13,8 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.barrier import computed_once
-from paysieve.llm.expressions import let
+from paysieve.llm.expressions import Steps, let
 from paysieve.llm.feistel import permute
 from paysieve.llm.private_values import KINDS, TELLTALE, Kind, fill_in, find_all
 
@@ -52,16 +51,11 @@ def _rewrite(
     # Most texts are ruled out by a search that is many times cheaper.
     may_hold_values = text.rlike(TELLTALE) if set(kinds) <= set(KINDS) else text.isNotNull()
     values = F.when(may_hold_values, find_all(text, pattern)).otherwise(F.array())
-    replaced = F.transform(values, lambda value: _replace(value, key, kinds, backwards))
-
-    def outcome(found: Column) -> Column:
-        rewritten = F.when(F.size(found) > 0, fill_in(text, pattern, found["pseudonym"])).otherwise(text)
-        return F.struct(rewritten.alias("text"), F.filter(found, lambda one: one["kind"].isNotNull()).alias("report"))
-
-    # The outcome takes the place of the text for a moment, so no helper column can clash with the caller's.
-    rewritten = documents.withColumn(text_column, computed_once(let(replaced, outcome)))
-    report = {report_column: F.col(text_column)["report"]} if report_column else {}
-    return rewritten.withColumns({**report, text_column: F.col(text_column)["text"]})
+    steps = Steps(documents)
+    found = steps.compute(F.transform(values, lambda value: _replace(value, key, kinds, backwards)))
+    rewritten = F.when(F.size(found) > 0, fill_in(text, pattern, found["pseudonym"])).otherwise(text)
+    report = {report_column: F.filter(found, lambda one: one["kind"].isNotNull())} if report_column else {}
+    return steps.finish(**report, **{text_column: rewritten})
 
 
 def _replace(value: Column, key: str, kinds: Sequence[Kind], backwards: bool) -> Column:
@@ -80,6 +74,8 @@ def _replace(value: Column, key: str, kinds: Sequence[Kind], backwards: bool) ->
         symbols = F.coalesce(*(F.when(chosen == number, kind.symbols(value)) for number, kind in enumerate(kinds)))
         own_key = F.concat_ws(":", F.lit(digest), names[chosen])
         pseudonym = let(let(symbols, lambda bound: permute(bound, own_key, backwards=backwards)), write)
-        return F.struct(names[chosen].alias("kind"), F.when(chosen.isNull(), value).otherwise(pseudonym).alias("pseudonym"))
+        is_valid = chosen.isNotNull()
+        kind = F.when(is_valid, names[chosen]).alias("kind")
+        return F.struct(kind, F.when(is_valid, pseudonym).otherwise(value).alias("pseudonym"))
 
     return let(F.coalesce(*recognised), replace)
