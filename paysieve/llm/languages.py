@@ -26,7 +26,7 @@ UNDETERMINED = "und"
 
 _BLOCK_BYTES = 256 << 10
 _BLOCK_ROWS = 256
-_TILE_NGRAMS = 1024
+_TILE_NGRAMS = 512
 _MAX_PROTOTYPE_BYTES = 256 << 20
 # Profiles are added as whole multiples of this fraction, so their sum does not depend on the order of adding.
 _RESOLUTION = 1 << 20
@@ -36,7 +36,7 @@ _RESOLUTION = 1 << 20
 class Hyperspace:
     """The random letter vectors. Each follows from its code point, so there is no alphabet to store or share."""
 
-    n_dimensions: int = 2048
+    n_dimensions: int = 1024
     ngram: int = 3
     seed: int = 0
 
