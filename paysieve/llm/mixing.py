@@ -148,7 +148,7 @@ def _round_in_tree(undecided: DataFrame, most_rows: int, mix: Mix, workspace: Wo
         nodes = undecided.withColumns({"node": node, "n_open": n_nodes})
         # The longest documents are decided first, so that the last one is likely to be short.
         in_turn = nodes.repartition("node").sortWithinPartitions("node", F.desc("size"), "ticket", "mass")
-        paired = workspace.store("level", in_turn.mapInArrow(_pair_off, nodes.schema)).rows
+        paired = workspace.store("level", in_turn.mapInArrow(_pair_off, nodes.schema), bulky=True).rows
         if most_rows <= 1:
             for rows in decided:
                 paired = paired.unionByName(rows)

@@ -31,7 +31,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, length_column: str = "lengt
     wrapped = pieces.drop(*_PLACE_COLUMNS).select(
         F.col(length_column).cast("long").alias("length"), F.struct("*").alias("row")
     )
-    stored = Workspace.lasting(spark, "packing").store("pieces", wrapped.withColumn("ticket", F.xxhash64("row"))).rows
+    ticketed = wrapped.withColumn("ticket", F.xxhash64("row"))
+    stored = Workspace.lasting(spark, "packing").store("pieces", ticketed, bulky=True).rows
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())
     # The planner takes a bounded number of steps per length, so the runs are bounded by the capacity too.

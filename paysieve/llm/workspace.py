@@ -51,7 +51,8 @@ class Workspace:
         with shared_folder(spark).scratch() as folder:
             yield cls(folder)
 
-    def store(self, name: str, rows: DataFrame) -> Stored:
-        written = Observation()
-        table = self._folder / f"{next(self._numbers)}-{name}"
-        return Stored(table.save_table(rows.observe(written, F.count("*").alias("n"))), written.get["n"])
+    def store(self, name: str, rows: DataFrame, *, bulky: bool = False) -> Stored:
+        """Write ``rows`` and read them back. ``bulky`` ones, which may hold whole texts, are compressed harder."""
+        written, path = Observation(), (self._folder / f"{next(self._numbers)}-{name}").path
+        rows.observe(written, F.count("*").alias("n")).write.parquet(path, compression="zstd" if bulky else None)
+        return Stored(rows.sparkSession.read.schema(rows.schema).parquet(path), written.get["n"])
