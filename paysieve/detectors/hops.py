@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from copy import copy
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from paysieve.analytics.payments import TRANSFER_COLUMNS
 from paysieve.functions.times import interval, micros
+from paysieve.operators.covering import best_covering
 from paysieve.operators.skew import hot_key_rows, measured_join, shuffle_width
 from paysieve.storage import materialize
 
@@ -26,6 +28,8 @@ _MIN_TIME_CELL_SEC = 1.0
 _MIN_AMOUNT_CELL = 0.01
 _AXES = ("time_cell", "amount_cell")
 _BYTES_PER_CELL = 160
+# Comparing this many pairs costs a task about as much as handling one row.
+_PAIRS_PER_ROW = 40
 
 
 @dataclass(frozen=True)
@@ -47,7 +51,7 @@ class HopRule:
 
 
 class HopGrid:
-    """Finds hops between tables or watermarked streams of distinct, valid payments.
+    """Finds hops between tables of distinct, valid payments.
 
     ``parties`` maps account columns of the earlier payment to those of the later one that must be equal.
     The columns of the two payments are prefixed ``prev_`` and ``next_``.
@@ -102,7 +106,8 @@ class MeasuredHopGrid(HopGrid):
 
     A payment only enters a cell if it meets the box around the other side's payments there. That keeps
     most payments out of the join, among them a flood of equal amounts or equal times that matches nothing.
-    A crowded side is dealt over several lanes, and the other side is copied to each.
+    A side with many payments is dealt over several lanes, and the other side is copied to each. In a
+    *dense* cell, which has more pairs than one task should compare, the lanes are sized by those pairs.
     """
 
     def __init__(self, transfers: DataFrame, rule: HopRule, parties: Mapping[str, str]) -> None:
@@ -124,7 +129,37 @@ class MeasuredHopGrid(HopGrid):
         n_pairs = F.col("n_prev").cast("double") * F.col("n_next")
         n_cells, most_pairs = self._cells.agg(F.count("*"), F.zeroifnull(F.max(n_pairs))).first()
         self._n_bytes = n_cells * _BYTES_PER_CELL
-        self.is_crowded = most_pairs >= hot_key_rows(transfers.sparkSession)
+        self._lane_rows = hot_key_rows(transfers.sparkSession)
+        self._is_dense = n_pairs >= self._lane_rows * _PAIRS_PER_ROW
+        self._duration = micros(rule.max_gap_sec) - micros(rule.min_gap_sec)
+        self.is_crowded = most_pairs >= self._lane_rows
+        self.has_dense_cells = most_pairs >= self._lane_rows * _PAIRS_PER_ROW
+
+    def part(self, *, dense: bool) -> MeasuredHopGrid:
+        """The grid of only the dense cells, or of only the others. Every hop lies in one of the two."""
+        part = copy(self)
+        part._cells = self._cells.where(self._is_dense == dense)
+        part.has_dense_cells &= dense
+        return part
+
+    def best_earlier(self, earlier: DataFrame, value: str) -> DataFrame:
+        """The ``tx_id`` of the transfers that continue one of ``earlier``, each with the largest ``value`` among those.
+
+        No hop is listed. Only payments that lie in the grid's cells are looked at.
+        """
+
+        def entrants(side: str, placed: DataFrame) -> DataFrame:
+            accounts = (key.alias(f"account_{at}") for at, key in enumerate(self._cell_key(side)[: -len(_AXES)]))
+            columns = (f"{side}_{name}" for name in ("amount", "tx_ts"))
+            entered = self._entered(placed, side)
+            return entered.select(F.struct(*accounts).alias("key"), F.col(f"{side}_tx_id").alias("id"), *columns).distinct()
+
+        values = earlier.select(F.col("tx_id").alias("id"), F.col(value).alias("value"))
+        reach = F.unix_micros(self._reach.soonest).alias("start"), self._reach.least.alias("least"), self._reach.most.alias("most")
+        boxes = entrants("prev", super()._place_earlier(earlier)).join(values, "id").select("key", "value", *reach)
+        spot = F.unix_micros("next_tx_ts").alias("time"), F.col("next_amount").alias("amount")
+        points = entrants("next", super()._place_later(self._transfers)).select("key", "id", *spot)
+        return best_covering(materialize(boxes), materialize(points), self._duration).toDF("tx_id", value)
 
     def members(self) -> DataFrame:
         """Each of the transfers that ``is_continued`` by another, ``continues`` one, or both.
@@ -153,26 +188,36 @@ class MeasuredHopGrid(HopGrid):
         ]
 
     def _place_earlier(self, payments: DataFrame) -> DataFrame:
-        may_hop = self._reach.meets(_Box.stored_as("spots"))
-        return self._in_lanes(super()._place_earlier(payments), "prev", "next", may_hop)
+        return self._in_lanes(super()._place_earlier(payments), "prev", "next")
 
     def _place_later(self, payments: DataFrame) -> DataFrame:
-        may_hop = self._spot.meets(_Box.stored_as("reaches"))
-        return self._in_lanes(super()._place_later(payments), "next", "prev", may_hop)
+        return self._in_lanes(super()._place_later(payments), "next", "prev")
+
+    def _entered(self, placed: DataFrame, side: str) -> DataFrame:
+        """The placed payments that meet the box around the other side of their cell, with the cell's measures."""
+        own, others = (self._reach, "spots") if side == "prev" else (self._spot, "reaches")
+        keyed = placed.withColumn("cell", F.xxhash64(*self._cell_key(side)))
+        measured = measured_join(keyed, self._cells, ["cell"], "inner", lookup_bytes=self._n_bytes)
+        return measured.where(own.meets(_Box.stored_as(others)))
+
+    def _in_lanes(self, placed: DataFrame, side: str, other: str) -> DataFrame:
+        width = shuffle_width(placed.sparkSession)
+        dense_lane_rows = min(math.isqrt(self._lane_rows * _PAIRS_PER_ROW), self._lane_rows)
+        lane_rows = F.when(self._is_dense, dense_lane_rows).otherwise(self._lane_rows)
 
-    def _in_lanes(self, placed: DataFrame, side: str, other: str, may_hop: Column) -> DataFrame:
         def n_lanes(of_side: str) -> Column:
-            needed = F.ceil(F.col(f"n_{of_side}") / hot_key_rows(placed.sparkSession))
-            return F.least(needed, F.lit(shuffle_width(placed.sparkSession)))
+            return F.least(F.ceil(F.col(f"n_{of_side}") / lane_rows), F.lit(width))
 
-        keyed = placed.withColumn("cell", F.xxhash64(*self._cell_key(side)))
-        return (
-            measured_join(keyed, self._cells, ["cell"], "inner", lookup_bytes=self._n_bytes)
-            .where(may_hop)
-            .withColumn(f"{side}_own_lane", F.pmod(F.xxhash64(f"{side}_tx_id"), n_lanes(side)))
-            .withColumn(f"{side}_far_lane", F.explode(F.sequence(F.lit(0), n_lanes(other) - 1)))
+        own, far = f"{side}_own_lane", f"{side}_far_lane"
+        dealt = (
+            self._entered(placed, side)
+            .withColumn(own, F.pmod(F.xxhash64(f"{side}_tx_id"), n_lanes(side)))
+            .withColumn(far, F.explode(F.sequence(F.lit(0), n_lanes(other) - 1)))
             .drop(*self._cells.columns)
         )
+        # Dense lanes are small in bytes, so adaptive planning would merge them into one task again.
+        lanes = (own, far) if side == "prev" else (far, own)
+        return dealt.repartition(width, *self._cell_key(side), *lanes) if self.has_dense_cells else dealt
 
 
 class _Box(NamedTuple):

@@ -12,6 +12,7 @@ from paysieve.analytics.accounts import SegmentRule, transfers_to_mules
 from paysieve.analytics.payments import TRANSFER_COLUMNS
 from paysieve.detectors.hops import HopRule, MeasuredHopGrid
 from paysieve.operators.graphs import longest_paths
+from paysieve.operators.running import Running, running_in_blocks
 from paysieve.operators.skew import HotKeys, salted_join
 from paysieve.storage import materialize
 
@@ -51,13 +52,31 @@ class _MuleHops:
         firsts, middles, followers = self._places()
         return materialize(self._links(firsts, middles).union(self._links(middles, followers)))
 
-    def origin_links(self) -> DataFrame:
-        """The hops that decide where funds started. Of the first payments that lead to one, only the smallest does."""
-        if not self._grid.is_crowded:
-            return self._links(self._transfers, self._transfers)
-        firsts, middles, followers = self._places()
-        from_firsts = self._links(firsts, followers).groupBy("next").agg(F.min("prev").alias("prev"))
-        return from_firsts.unionByName(self._links(middles, followers))
+    def longest_chains(self) -> DataFrame:
+        """The :func:`longest_paths` of the hops, whose nodes are the ``tx_id`` and ``sender_id`` of payments.
+
+        The hops of dense cells are never listed. Each payment there is linked only to the one whose chain is the
+        best so far, and that choice is made again until no chain improves.
+        """
+        listed = self._grid.part(dense=False).pairs(self._transfers, self._transfers)
+        links = listed.select(_node("prev_").alias("prev"), _node("next_").alias("next"))
+        if not self._grid.has_dense_cells:
+            return longest_paths(links, tail="prev", head="next")
+        links, dense = materialize(links), self._grid.part(dense=True)
+        # The best chain is the longest, and then that with the smallest origin, which gets the largest seniority.
+        payments = self._transfers.withColumns({"node": _node(), "one": F.lit(1)})
+        payments = materialize(running_in_blocks(payments, [], [F.desc("tx_id")], seniority=Running("sum", "one")))
+        chosen = links.limit(0)
+        while True:
+            paths = longest_paths(links.union(chosen).distinct(), tail="prev", head="next")
+            standings = materialize(_standings(payments, paths))
+            offers = dense.best_earlier(standings, "standing").withColumnRenamed("standing", "offer")
+            offered = F.col("offer.chain").withField("length", F.col("offer.chain.length") + 1)
+            better = offers.join(standings, "tx_id").where(offered > F.col("standing.chain"))
+            better = materialize(better.select(F.col("offer.node").alias("prev"), F.col("node").alias("next")))
+            if better.isEmpty():
+                return paths
+            chosen = materialize(better.unionByName(chosen.join(better, "next", "anti")))
 
     def _places(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The payments that only start hops, those that both end and start one, and all that end one."""
@@ -74,6 +93,18 @@ class _MuleHops:
         return self._grid.pairs(earlier, later).select(payment("prev"), payment("next"))
 
 
+def _node(prefix: str = "") -> Column:
+    return F.struct(*(F.col(f"{prefix}{name}").alias(name) for name in ("tx_id", "sender_id")))
+
+
+def _standings(payments: DataFrame, paths: DataFrame) -> DataFrame:
+    """Add each payment's ``standing``: the ``chain`` that ends with it, larger if better, and its ``node``."""
+    origins = payments.select(F.col("node").alias("origin"), F.col("seniority").alias("origin_seniority"))
+    traced = salted_join(paths, origins, ["origin"], "inner", hot=HotKeys.find(paths, "origin"), spread_by=["node"])
+    chain = F.struct(F.zeroifnull("length").alias("length"), F.coalesce("origin_seniority", "seniority").alias("seniority"))
+    return payments.join(traced, "node", "left").withColumn("standing", F.struct(chain.alias("chain"), "node"))
+
+
 def _paths(links: DataFrame, min_hops: int, max_hops: int) -> DataFrame:
     """Every chain of the wanted lengths, as an array ``path`` of its payments."""
     onward = links.select(F.col("prev.tx_id").alias("last_id"), "next")
@@ -149,10 +180,7 @@ def trace_to_origin(payments: DataFrame, accounts: DataFrame, rule: LayeringRule
 
     Here chains have any length and may revisit accounts.
     """
-    links = _MuleHops(payments, accounts, rule).origin_links().select(
-        *(F.struct(f"{side}.tx_id", f"{side}.sender_id").alias(side) for side in ("prev", "next"))
-    )
-    return longest_paths(links, tail="prev", head="next").select(
+    return _MuleHops(payments, accounts, rule).longest_chains().select(
         "node.tx_id",
         (F.col("length") + 1).alias("depth"),
         F.col("origin.tx_id").alias("origin_tx_id"),

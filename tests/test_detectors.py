@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import pairwise
 
 import pytest
@@ -11,7 +12,8 @@ from paysieve.detectors.hops import HopRule
 from paysieve.detectors.layering import LayeringRule
 from paysieve.detectors.suite import DetectorRules
 from paysieve.plans import detection
-from tests.support import app_event, at, lookup, mule, payment, records, tuples
+from paysieve.plans.detection_sql import LAYERING_DEPTH
+from tests.support import app_event, assert_same_rows, at, lookup, mule, payment, records, run_sql, tuples
 
 BOXES = [
     ("Home", 10.0, 11.0, -0.5, 0.5, "XA", False),
@@ -115,6 +117,20 @@ def test_a_mule_with_four_hundred_million_hops_costs_no_more_than_its_payments(s
     tables.add("accounts", map(mule, ["hub", "sink", *"abc"]))
     tables.add("payments", [*received, *passed_on, *chain_through("xabc")])
     assert tuples(detection.layering_chains(spark, tables.path), "chain") == [("0xa>1ab>2bc",)]
+    traced = [("1ab", 2, "0xa", "x"), ("2bc", 3, "0xa", "x"), *((row["tx_id"], 2, "in0", "s0") for row in passed_on)]
+    assert tuples(detection.layering_depth(spark, tables.path)) == sorted(traced)
+
+
+def test_funds_are_traced_exactly_through_dense_and_sparse_hops(split_session, tables):
+    chance = random.Random(5)
+    rows = [
+        payment(f"{chance.random()}", *parties, layer * 200 + chance.randrange(0, 300, 10), float(amount))
+        for layer, (parties, n_payments) in enumerate([("xa", 150), ("ab", 150), ("bc", 4), ("cd", 150)])
+        for amount in chance.choices(range(85 - 9 * layer, 105 - 9 * layer), k=n_payments)
+    ]
+    tables.add("accounts", map(mule, "abcd"))
+    tables.add("payments", rows)
+    assert_same_rows(detection.layering_depth(split_session, tables.path), run_sql(tables.path, LAYERING_DEPTH))
 
 
 def test_the_payments_of_a_funnel_are_flagged_without_listing_its_chains(spark, tables):

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from paysieve.operators.covering import best_covering
 from paysieve.operators.dedup import first_per_key
 from paysieve.operators.graphs import connected_components, longest_paths
 from paysieve.operators.ordering import distinct_in_order, save_numbered
@@ -155,6 +156,22 @@ def test_longest_paths_through_forks_and_long_stretches(either_session):
     assert tuples(found, "node", "length", "origin") == expected
 
 
+def test_the_best_covering_box_is_that_of_trying_them_all(split_session):
+    chance, duration = random.Random(3), 7
+    corners = [(chance.choice("hhha"), chance.randint(-20, 20), float(chance.randrange(60))) for _ in range(800)]
+    boxes = [(key, n, start, least, least + chance.randrange(25)) for n, (key, start, least) in enumerate(corners[:150])]
+    points = [(key, n, time, amount) for n, (key, time, amount) in enumerate(corners[100:])]
+    expected = {
+        point: value
+        for key, value, start, least, most in boxes
+        for point_key, point, time, amount in points
+        if key == point_key and start <= time <= start + duration and least <= amount <= most
+    }
+    box_table = frame(split_session, "key string, value int, start bigint, least double, most double", boxes)
+    point_table = frame(split_session, "key string, id int, time bigint, amount double", points)
+    assert tuples(best_covering(box_table, point_table, duration)) == sorted(expected.items())
+
+
 def test_a_draw_is_exact_and_the_same_under_any_plan(spark, split_session):
     def drawn(session, n_partitions: int, seed: int) -> list[tuple]:
         rows = session.range(0, 9_000, 1, n_partitions).withColumn("label", (F.col("id") % 9 == 0).cast("int"))
