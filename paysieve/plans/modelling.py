@@ -19,36 +19,59 @@ from paysieve.streaming.scoring import payment_alerts
 from paysieve.training import runs
 from paysieve.training.features import FEATURE_SOURCES, online_features, training_examples
 from paysieve.training.metrics import ALERT_THRESHOLD, EVALUATION_THRESHOLD
-from paysieve.training.models import ALGORITHMS, COMPACT_BOOSTING, PROBABILITY, Algorithm, Boosting, Forest, Logistic
+from paysieve.training.models import (
+    ALGORITHMS,
+    COMPACT_BOOSTING,
+    PROBABILITY,
+    Algorithm,
+    Boosting,
+    Fitting,
+    Forest,
+    Logistic,
+)
 from paysieve.training.registry import current_model
 from paysieve.training.runs import Candidate, Comparison
 from paysieve.training.splits import Split, split_by_label
 
 
 def train_logistic_regression(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, algorithm: Logistic = Logistic()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    algorithm: Logistic = Logistic(),
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """Train and save the class-balanced logistic model, and score the training and held-out rows with it."""
-    return _train_and_score(spark, data_dir, output_dir, Candidate("logistic_regression", algorithm))
+    return _train_and_score(spark, data_dir, output_dir, Candidate("logistic_regression", algorithm), fitting)
 
 
 def train_random_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, algorithm: Forest = Forest()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    algorithm: Forest = Forest(),
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """Train and save the class-balanced random forest, and score the training and held-out rows with it."""
-    return _train_and_score(spark, data_dir, output_dir, Candidate("random_forest", algorithm))
+    return _train_and_score(spark, data_dir, output_dir, Candidate("random_forest", algorithm), fitting)
 
 
 def train_boosted_trees(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, algorithm: Boosting = Boosting()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    algorithm: Boosting = Boosting(),
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """Train and save the boosted-tree model, and score the training and held-out rows with it."""
-    return _train_and_score(spark, data_dir, output_dir, Candidate("boosted_trees", algorithm))
+    return _train_and_score(spark, data_dir, output_dir, Candidate("boosted_trees", algorithm), fitting)
 
 
-def _train_and_score(spark: SparkSession, data_dir: str, output_dir: str | None, candidate: Candidate) -> DataFrame:
+def _train_and_score(
+    spark: SparkSession, data_dir: str, output_dir: str | None, candidate: Candidate, fitting: Fitting
+) -> DataFrame:
     registry = job_folder(spark, f"train_{candidate.name}", output_dir)
-    split, comparison = _compare(read_table(spark, data_dir, "training_rows"), [candidate], registry)
+    split, comparison = _compare(read_table(spark, data_dir, "training_rows"), [candidate], registry, fitting)
     predicted = (F.col(PROBABILITY) >= EVALUATION_THRESHOLD).cast("int")
     scored = comparison.models[candidate.name].score(split.rows)
     return scored.select("row_no", "label", "split", PROBABILITY, predicted.alias("predicted"))
@@ -60,6 +83,7 @@ def model_training_run(
     output_dir: str | None = None,
     csv_path: str | None = None,
     algorithms: Mapping[str, Algorithm] = ALGORITHMS,
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """Fit all three classifiers on the same training rows, compare them on held-out rows, and mark the best.
 
@@ -67,20 +91,26 @@ def model_training_run(
     """
     raw = read_training_csv(spark, csv_path) if csv_path else read_table(spark, data_dir, "training_rows")
     candidates = [Candidate(name, algorithm) for name, algorithm in algorithms.items()]
-    _, comparison = _compare(raw, candidates, job_folder(spark, "model_training_run", output_dir))
+    _, comparison = _compare(raw, candidates, job_folder(spark, "model_training_run", output_dir), fitting)
     return comparison.leaderboard.select(
         "model_name", "train_rows", "test_rows", "roc_auc", "f1", "threshold", "is_best"
     )
 
 
-def _compare(raw: DataFrame, candidates: Sequence[Candidate], registry: Folder) -> tuple[Split, Comparison]:
+def _compare(
+    raw: DataFrame, candidates: Sequence[Candidate], registry: Folder, fitting: Fitting
+) -> tuple[Split, Comparison]:
     split = split_by_label(materialize(training_examples(raw)), "row_no")
     dataset = {"raw_rows": raw.count(), "clean_rows": split.n_rows}
-    return split, runs.compare_models(split, candidates, registry, dataset)
+    return split, runs.compare_models(split, candidates, registry, dataset, fitting)
 
 
 def retrain_from_archive(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, algorithm: Boosting = COMPACT_BOOSTING
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    algorithm: Boosting = COMPACT_BOOSTING,
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """Retrain on the archive with and without the two window counts, and save both models as a new version."""
     examples = materialize(runs.archive_examples(*read_tables(spark, data_dir, "payments", "app_events")))
@@ -92,6 +122,7 @@ def retrain_from_archive(
         [base, extended],
         job_folder(spark, "retrain_from_archive", output_dir),
         dataset={"rows": split.n_rows, "first_ts": first_ts, "last_ts": last_ts},
+        fitting=fitting,
     )
     is_base = F.col("model_name") == base.name
     return comparison.leaderboard.select(
@@ -112,6 +143,7 @@ def score_delivered_files(
     model_dir: str | None = None,
     files: str | None = None,
     threshold: float = ALERT_THRESHOLD,
+    algorithm: Boosting = COMPACT_BOOSTING,
 ) -> DataFrame:
     """Score every line of the delivered CSV files with a saved model, even where a file lacks feature columns.
 
@@ -119,7 +151,7 @@ def score_delivered_files(
     stored in ``absent_columns``; the model fills them with what it learned in training.
     """
     output = job_folder(spark, "score_delivered_files", output_dir)
-    model = current_model(scoring_registry(output, data_dir, model_dir))
+    model = current_model(scoring_registry(output, data_dir, model_dir, algorithm))
     delivery = CsvDelivery(delivered_lines(spark, data_dir, files))
     incomplete = (output / "absent_columns").save_table(delivery.absent_columns(FEATURE_SOURCES))
     output.report("incomplete_files", {"files_lacking_features": incomplete.count()})
@@ -135,20 +167,23 @@ def rescore_unscored_payments(
     output_dir: str | None = None,
     model_dir: str | None = None,
     threshold: float = ALERT_THRESHOLD,
+    algorithm: Boosting = COMPACT_BOOSTING,
 ) -> DataFrame:
     """Make up for lost scoring batches: store an alert for every archived payment that never got one."""
     output = job_folder(spark, "rescore_unscored_payments", output_dir)
-    model = current_model(scoring_registry(output, data_dir, model_dir))
+    model = current_model(scoring_registry(output, data_dir, model_dir, algorithm))
     payments, points, messages = read_tables(spark, data_dir, "payments", "alert_points", "alert_messages")
     missed = never_alerted(payments, alert_times(points, messages))
     return (output / "alerts").save_table(payment_alerts(as_decoded(missed, PAYMENT), model, threshold))
 
 
-def scoring_registry(output: Folder, data_dir: str | None, model_dir: str | None) -> Folder:
-    """The registry that a scoring job uses: ``model_dir``, or else its own, trained at first use."""
+def scoring_registry(
+    output: Folder, data_dir: str | None, model_dir: str | None, algorithm: Algorithm = COMPACT_BOOSTING
+) -> Folder:
+    """The registry that a scoring job uses: ``model_dir``, or else its own, trained by ``algorithm`` at first use."""
     if model_dir is not None:
         return Folder(output.spark, model_dir)
     registry = output / "models"
     if not registry.names():
-        runs.train_for_scoring(read_table(output.spark, data_dir, "training_rows"), registry)
+        runs.train_for_scoring(read_table(output.spark, data_dir, "training_rows"), registry, algorithm)
     return registry

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -11,11 +12,12 @@ from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.concurrency import run_concurrently
 from paysieve.operators.profiling import value_counts
+from paysieve.operators.sampling import Lottery
 from paysieve.storage import materialize
 from paysieve.training.features import FeatureSet
 from paysieve.training.scaling import learn_scales
@@ -23,16 +25,10 @@ from paysieve.training.splits import SEED
 
 PROBABILITY = "fraud_probability"
 
-# A model cannot have a weight per account pair, so pairs share a few indicators by hash. Any other
-# feature does the same, over more indicators, once it has more categories than that.
-_SHARED_INDICATORS = {"sender_recipient_pair": 32}
-_MAX_INDICATORS = 512
+_ACCOUNT_PAIR = "sender_recipient_pair"
 
-# Standardised values are kept within this many deviations, so that an absurd amount cannot overflow a score.
-_MAX_DEVIATIONS = 1e6
-
-_MIN_ROWS_PER_TASK = 3_000
-_MAX_ROWS_PER_TASK = 1_000_000
+# A fit of this many rows takes one task, and four times as many take twice as many tasks.
+_SINGLE_TASK_ROWS = 2_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _COLUMNS = {"featuresCol": "_features", "labelCol": "label", "weightCol": "_weight"}
 
@@ -89,17 +85,14 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Boosted trees on log loss, with fraud rows weighted by the normal count over the fraud count.
-
-    MLlib does not shrink the values of small leaves, so a least size keeps trees from learning single wrong labels.
-    """
+    """Boosted trees on log loss, with fraud rows weighted by the normal count over the fraud count."""
 
     n_trees: int = 400
     max_depth: int = 5
     learning_rate: float = 0.05
     row_share: float = 0.9
     feature_share: float = 0.9
-    min_rows_per_leaf: int = 20
+    min_rows_per_leaf: int = 1
 
     def class_weights(self, sizes: Mapping[int, int]) -> dict[int, float]:
         return {0: 1.0, 1: max(sizes[0], 1) / max(sizes[1], 1)}
@@ -124,7 +117,20 @@ ALGORITHMS: dict[str, Algorithm] = {
 }
 
 # Each tree level is a pass over the data. This ensemble needs 48 passes where the full one needs 2,000.
-COMPACT_BOOSTING = Boosting(n_trees=12, max_depth=4, learning_rate=0.3, min_rows_per_leaf=10)
+COMPACT_BOOSTING = Boosting(n_trees=12, max_depth=4, learning_rate=0.3)
+
+
+@dataclass(frozen=True)
+class Fitting:
+    """How training rows are made ready, whatever the classifier.
+
+    A model is fitted to at most ``max_rows`` labelled rows, drawn at random with the labels in proportion. That
+    bounds the cost of boosting's many passes, and the categories that a model holds. Nearly every row has an account
+    pair of its own, so pairs share ``pair_indicators`` by hash. Every other category has an indicator to itself.
+    """
+
+    max_rows: int = 5_000_000
+    pair_indicators: int = 32
 
 
 @dataclass(frozen=True)
@@ -135,7 +141,8 @@ class FraudModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``fraud_probability`` to rows that have the features."""
-        probability = vector_to_array(F.col("probability"))[1]
+        # Only inputs so absurd that a model's sum overflows both ways give NaN. They count as certain fraud.
+        probability = F.nanvl(vector_to_array(F.col("probability"))[1], F.lit(1.0))
         return self.pipeline.transform(rows).select(*rows.columns, probability.alias(PROBABILITY))
 
     def decide(self, rows: DataFrame, threshold: float) -> DataFrame:
@@ -150,15 +157,21 @@ class TrainingSet:
     ``rows`` should come from a stored table, be unique in ``row_id``, and number ``sizes`` per label.
     """
 
-    def __init__(self, rows: DataFrame, row_id: str, sizes: Mapping[int, int], features: FeatureSet) -> None:
+    def __init__(
+        self, rows: DataFrame, row_id: str, sizes: Mapping[int, int], features: FeatureSet, fitting: Fitting = Fitting()
+    ) -> None:
         n_rows = sum(sizes.values())
         if n_rows == 0:
             raise ValueError("there are no valid labelled rows to train on")
+        if n_rows > fitting.max_rows:
+            n_fraud = math.ceil(sizes[1] * fitting.max_rows / n_rows)
+            sizes, n_rows = {0: fitting.max_rows - n_fraud, 1: n_fraud}, fitting.max_rows
+            # With the seed of the split, the draw would favour the rows that were nearly held out.
+            rows = materialize(rows.where(Lottery(rows, row_id=row_id, label="label", seed=SEED + 1).draw(sizes)))
         self._sizes = sizes
-        self._preprocessing = _learn_preprocessing(rows, features)
-        n_cores = rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(min(n_cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-        # MLlib draws its samples by position, so a fixed arrangement makes the fit repeatable.
+        self._preprocessing = _learn_preprocessing(rows, features, fitting.pair_indicators)
+        # MLlib draws its samples by position, so the arrangement must follow from the rows and not from the cluster.
+        n_tasks = math.ceil(math.sqrt(n_rows / _SINGLE_TASK_ROWS))
         arranged = rows.repartition(n_tasks, row_id).sortWithinPartitions(row_id)
         label = F.col("label").alias("label", metadata=_TWO_CLASSES)
         self._vectors = materialize(self._preprocessing.transform(arranged).select("_features", label))
@@ -170,7 +183,7 @@ class TrainingSet:
         return FraudModel(PipelineModel([*self._preprocessing.stages, classifier]))
 
 
-def _learn_preprocessing(rows: DataFrame, features: FeatureSet) -> PipelineModel:
+def _learn_preprocessing(rows: DataFrame, features: FeatureSet, pair_indicators: int) -> PipelineModel:
     """Numbers are median-filled and standardised; categories are mode-filled and become indicators."""
     scales, commonest = run_concurrently(
         rows.sparkSession,
@@ -180,13 +193,13 @@ def _learn_preprocessing(rows: DataFrame, features: FeatureSet) -> PipelineModel
     tokens, indicators = [], []
     for feature, categories in commonest.items():
         value = f"coalesce(`{feature}`, {_sql_text(categories[0])})"
-        if feature in _SHARED_INDICATORS or len(categories) > _MAX_INDICATORS:
-            n_shared = _SHARED_INDICATORS.get(feature, _MAX_INDICATORS)
-            value, categories = f"CAST(pmod(xxhash64({value}), {n_shared}) AS STRING)", range(n_shared)
+        if feature == _ACCOUNT_PAIR:
+            value, categories = f"CAST(pmod(xxhash64({value}), {pair_indicators}) AS STRING)", range(pair_indicators)
         tokens.append(f"concat('{feature}=', {value})")
         indicators += [f"{feature}={category}" for category in categories]
 
-    # The numbers are bounded in a loop: with an expression each, scoring is a method too long for the JIT compiler.
+    # A number that overflows when standardised becomes the largest finite one. That is done in a loop: with an
+    # expression each, scoring is a method too long for the JIT compiler.
     numbers = [f"_scaled_{scale.feature}" for scale in scales]
     statement = f"""
         SELECT *, {", ".join(f"_scaled[{index}] AS `{name}`" for index, name in enumerate(numbers))}
@@ -194,7 +207,7 @@ def _learn_preprocessing(rows: DataFrame, features: FeatureSet) -> PipelineModel
             SELECT *, CAST(array({", ".join(tokens)}) AS ARRAY<STRING>) AS _tokens,
                 transform(
                     array({", ".join(scale.sql() for scale in scales)}),
-                    z -> greatest(least(z, {_MAX_DEVIATIONS}D), -{_MAX_DEVIATIONS}D)) AS _scaled
+                    z -> greatest(least(z, {sys.float_info.max}D), -{sys.float_info.max}D)) AS _scaled
             FROM __THIS__)"""
     stages = [
         SQLTransformer(statement=statement),
@@ -211,11 +224,13 @@ def _sql_text(text: str) -> str:
 
 
 def _commonest_categories(rows: DataFrame, features: Sequence[str]) -> dict[str, list[str]]:
-    """Each feature's categories by falling frequency, up to one more than can have their own indicators."""
-    place = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("n_rows"), "value"))
+    """Each feature's categories by falling frequency. Of the account pairs, only the commonest is needed."""
     counts = value_counts(rows, features).where(F.isnotnull("value"))
-    commonest = counts.withColumn("place", place).where(F.col("place") <= _MAX_INDICATORS + 1)
+    is_pair = F.col("column_name") == _ACCOUNT_PAIR
+    needed = counts.groupBy("column_name", F.when(~is_pair, F.col("value"))).agg(
+        F.min(F.struct(-F.col("n_rows"), "value")).alias("standing")
+    )
     categories: dict[str, list[str]] = {}
-    for row in sorted(commonest.collect(), key=lambda row: (features.index(row.column_name), row.place)):
-        categories.setdefault(row.column_name, []).append(row.value)
+    for row in sorted(needed.collect(), key=lambda row: (features.index(row.column_name), row.standing)):
+        categories.setdefault(row.column_name, []).append(row.standing.value)
     return categories

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 from typing import Any
 
@@ -17,7 +17,7 @@ from paysieve.storage import Folder, Versions, materialize
 from paysieve.training import metrics
 from paysieve.training.features import FEATURES, FeatureSet, offline_features, training_examples
 from paysieve.training.metrics import ALERT_THRESHOLD, EVALUATION_THRESHOLD
-from paysieve.training.models import COMPACT_BOOSTING, PROBABILITY, Algorithm, FraudModel, TrainingSet
+from paysieve.training.models import COMPACT_BOOSTING, PROBABILITY, Algorithm, Fitting, FraudModel, TrainingSet
 from paysieve.training.registry import Choice, load_model, save_model
 from paysieve.training.splits import Split
 
@@ -43,7 +43,11 @@ class Comparison:
 
 
 def compare_models(
-    split: Split, candidates: Sequence[Candidate], registry: Folder, dataset: Mapping[str, Any]
+    split: Split,
+    candidates: Sequence[Candidate],
+    registry: Folder,
+    dataset: Mapping[str, Any],
+    fitting: Fitting = Fitting(),
 ) -> Comparison:
     """Fit the candidates side by side on the training rows, judge them on the test rows, and publish them.
 
@@ -53,9 +57,10 @@ def compare_models(
     spark = registry.spark
     set_sizes = {"train_rows": sum(split.train_sizes.values()), "test_rows": sum(split.test_sizes.values())}
     dataset = {**dataset, **set_sizes, "train_labels": split.train_sizes, "test_labels": split.test_sizes}
+    dataset["fitting"] = asdict(fitting)
 
     def prepare(features: FeatureSet) -> tuple[FeatureSet, TrainingSet]:
-        return features, TrainingSet(split.train, split.row_id, split.train_sizes, features)
+        return features, TrainingSet(split.train, split.row_id, split.train_sizes, features, fitting)
 
     prepared = dict(map_concurrently(spark, prepare, {candidate.features for candidate in candidates}))
     with Versions(registry).next() as version:

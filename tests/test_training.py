@@ -19,9 +19,9 @@ from paysieve.schemas import DATASET
 from paysieve.sources.tables import read_table
 from paysieve.storage import Versions, materialize
 from paysieve.training import scaling
-from paysieve.training.features import FEATURES, online_features, training_examples
-from paysieve.training.models import ALGORITHMS, COMPACT_BOOSTING, Boosting, Forest, Logistic, TrainingSet
-from paysieve.training.registry import current_choice, load_model
+from paysieve.training.features import FEATURES, FeatureSet, online_features, training_examples
+from paysieve.training.models import ALGORITHMS, COMPACT_BOOSTING, Boosting, Fitting, Forest, Logistic, TrainingSet
+from paysieve.training.registry import current_choice, load_model, save_model
 from paysieve.training.runs import Candidate, compare_models
 from paysieve.training.splits import split_by_label
 from tests.support import frame, lookup, payment, records, roc_auc, run_sql, tuples
@@ -118,6 +118,42 @@ def test_a_training_run_goes_from_a_csv_file_to_the_best_model(spark, sample_dir
     assert (len(version.read_json("class_report")), len(version.read_json("best_thresholds"))) == (5, 10)
 
 
+def test_boosted_trees_are_fitted_to_a_bounded_draw_and_score_every_row(spark, sample_dir, output, clean_labels):
+    scored = modelling.train_boosted_trees(spark, sample_dir, output.path, Boosting(n_trees=6), Fitting(max_rows=900))
+    assert lookup(scored, "row_no", "label") == clean_labels
+    assert roc_auc(tuples(scored.where("split = 'test'"), "label", "fraud_probability")) > 0.85
+    version = Versions(output).latest()
+    assert version.read_json("dataset")["fitting"]["max_rows"] == 900
+    nodes = spark.read.parquet(f"{version.path}/boosted_trees/pipeline/stages/*GBT*/data")
+    assert 750 < nodes.agg(F.max("nodeData.rawCount")).first()[0] <= 900
+
+
+def test_the_ensembles_have_their_stated_settings():
+    def settings(algorithm, *names: str) -> list:
+        return list(map(algorithm.estimator({0: 9, 1: 1}).getOrDefault, names))
+
+    boosting = ("maxIter", "maxDepth", "stepSize", "subsamplingRate", "featureSubsetStrategy", "minInstancesPerNode")
+    assert settings(ALGORITHMS["boosted_trees"], *boosting) == [400, 5, 0.05, 0.9, "0.9", 1]
+    assert settings(ALGORITHMS["random_forest"], "numTrees", "minInstancesPerNode", "maxDepth") == [300, 5, 30]
+    assert Boosting().class_weights({0: 9, 1: 1}) == {0: 1, 1: 9}
+
+
+def test_thousands_of_categories_each_get_an_indicator_and_an_unseen_one_none(spark, output):
+    schema, features = "row_no int, label int, amount double, app_version string", ("amount", "app_version")
+    rows = frame(spark, schema, [(n, n % 2, n % 2 * 2.0, f"v{n}") for n in range(2_000)])
+    kinds = FeatureSet(tuple(kind for kind in FEATURES.kinds if kind[0] in features))
+    model = TrainingSet(rows, "row_no", {0: 1_000, 1: 1_000}, kinds).fit(Logistic(max_iterations=2))
+    save_model(model, output, "wide", card={})
+    unseen = frame(spark, schema, [(-1, 0, 1e9 + 1, "never seen")])
+    fitted, reloaded = (
+        dict(one.pipeline.transform(rows.union(unseen)).select("row_no", "_features").collect())
+        for one in (model, load_model(output, "wide"))
+    )
+    assert fitted == reloaded
+    assert list(fitted.pop(-1).values) == pytest.approx([1e9])
+    assert sorted(list(vector.indices) for vector in fitted.values()) == [[0, slot] for slot in range(1, 2_001)]
+
+
 def test_a_training_file_needs_a_label_column(spark, tmp_path):
     (tmp_path / "unlabelled.csv").write_text("tx_id,amount\np,1\n")
     with pytest.raises(ValueError, match="no 'label' column"):
