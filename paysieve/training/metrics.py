@@ -70,12 +70,13 @@ def leaderboard(thresholds: DataFrame, threshold: float = EVALUATION_THRESHOLD)
         _roc_auc().alias("roc_auc"),
         _ratio_or_zero(2 * tp, tp + fp + F.max("n_fraud")).alias("f1"),
     )
-    ranking = [F.desc_nulls_last("roc_auc"), "model_name"]
-    return running_in_blocks(models.withColumn("one", F.lit(1)), [], ranking, place=Running("sum", "one")).select(
-        *models.columns,
+    standing = F.struct(F.isnull("roc_auc"), -F.col("roc_auc"), F.struct(*models.columns).alias("model"))
+    ranked = models.agg(F.sort_array(F.collect_list(standing))["model"].alias("models"))
+    return ranked.select(F.posexplode("models").alias("n_better", "model")).select(
+        "model.*",
         F.lit(threshold).alias("threshold"),
-        F.col("place").cast("int"),
-        (F.col("place") == 1).alias("is_best"),
+        (F.col("n_better") + 1).alias("place"),
+        (F.col("n_better") == 0).alias("is_best"),
     )
 
 
