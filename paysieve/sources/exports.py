@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.concurrency import run_concurrently
 from paysieve.functions.times import ISO_TIME_OPTIONS
-from paysieve.schemas import DATASET, SCENARIOS
-from paysieve.storage import Folder, Versions
+from paysieve.schemas import DATASET
+from paysieve.storage import Folder
+
+logger = logging.getLogger(__name__)
 
 DEFAULT_BASE_NAME = "fraud_events"
 
+_PARTS = ("csv", "jsonl", "counts")
+# A file in each part, hidden from readers, that marks it as an export and holds the number of rows written.
+_RECEIPT = "_export"
+
 # RFC 4180: quotes are doubled, backslashes and outer spaces are ordinary, and a cell may hold line breaks.
 _CSV_DIALECT = {
     "header": "true",
@@ -29,53 +37,51 @@ _JSON_OPTIONS = {**ISO_TIME_OPTIONS, "ignoreNullFields": "false"}
 
 @dataclass(frozen=True)
 class DatasetExport:
-    """An export in both formats, as ``<base_name>/v<n>/<base_name>.csv`` and ``.jsonl``.
+    """An export at fixed paths in ``output``: ``<base_name>.csv``, ``.jsonl``, and the table ``.counts``.
 
-    Each write replaces the export that readers get, both formats in the same instant.
+    A new export takes the place of an earlier one, which is set aside in ``_replaced`` and not deleted.
+    Anything else at those paths makes the export fail before it has changed something.
     """
 
     output: Folder
     base_name: str = DEFAULT_BASE_NAME
 
-    @property
-    def versions(self) -> Versions:
-        return Versions(self.output / self.base_name)
-
-    def write(self, dataset: DataFrame) -> Folder:
-        """Write stored rows of the ``DATASET`` record, with a report of their counts, and return their folder."""
+    def write(self, dataset: DataFrame) -> None:
+        """Write stored rows of the ``DATASET`` record. The paths only change once all of it has been written."""
+        earlier = [part for part in _PARTS if self.folder(part).exists()]
+        for part in earlier:
+            if not (self.folder(part) / f"{_RECEIPT}.json").exists():
+                raise FileExistsError(f"{self.folder(part).path} is not an earlier export, so it is left alone")
         rows = dataset.select(*DATASET.names).toDF(*DATASET.wire_struct.names)
-        with self.versions.next() as draft:
-            run_concurrently(
+        counts = dataset.groupBy("fraud_type").agg(F.count("*").alias("n_rows"))
+        with self.output.scratch() as draft:
+            *_, counts = run_concurrently(
                 draft.spark,
-                lambda: rows.write.options(**_CSV_OPTIONS, emptyValue="").csv(self._path(draft, "csv")),
-                lambda: rows.write.options(**_JSON_OPTIONS).json(self._path(draft, "jsonl")),
-                lambda: draft.report("rows_written", _row_counts(dataset)),
+                lambda: rows.write.options(**_CSV_OPTIONS, emptyValue="").csv((draft / "csv").path),
+                lambda: rows.write.options(**_JSON_OPTIONS).json((draft / "jsonl").path),
+                lambda: (draft / "counts").save_table(counts),
             )
-        return self.versions.latest()
+            receipt = {"rows_written": counts.agg(F.zeroifnull(F.sum("n_rows"))).first()[0]}
+            replaced = self.output / "_replaced" / f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S.%f}"
+            for part in _PARTS:
+                (draft / part).write_json(_RECEIPT, receipt)
+                if part in earlier:
+                    self.folder(part).publish_as(replaced / f"{self.base_name}.{part}")
+                if not (draft / part).publish_as(self.folder(part)):
+                    raise FileExistsError(f"another job has just written {self.folder(part).path}")
+        logger.info("%s: %s", self.base_name, receipt)
+
+    def folder(self, part: str) -> Folder:
+        return self.output / f"{self.base_name}.{part}"
 
     def read_csv(self) -> DataFrame:
         """The CSV export. CSV cannot tell empty text from null, so both come back null."""
         reader = self.output.spark.read.schema(DATASET.wire_struct).options(**_CSV_OPTIONS, mode="FAILFAST")
-        return reader.csv(self._path(self.versions.latest(), "csv")).toDF(*DATASET.names)
+        return reader.csv(self.folder("csv").path).toDF(*DATASET.names)
 
     def read_jsonl(self) -> DataFrame:
         reader = self.output.spark.read.schema(DATASET.wire_struct).options(**_JSON_OPTIONS, mode="FAILFAST")
-        return reader.json(self._path(self.versions.latest(), "jsonl")).toDF(*DATASET.names)
-
-    def _path(self, version: Folder, extension: str) -> str:
-        return (version / f"{self.base_name}.{extension}").path
-
-
-def _row_counts(dataset: DataFrame) -> dict[str, int]:
-    """All rows, and those of each fraud type; types that are not known scenarios are counted together."""
-    fraud_type = F.coalesce("fraud_type", F.lit(""))
-    counts = dataset.agg(
-        F.count("*").alias("all"),
-        F.count_if(fraud_type == "").alias("none"),
-        *(F.count_if(fraud_type == name).alias(name) for name in SCENARIOS),
-        F.count_if(~fraud_type.isin("", *SCENARIOS)).alias("other_types"),
-    )
-    return counts.first().asDict()
+        return reader.json(self.folder("jsonl").path).toDF(*DATASET.names)
 
 
 def read_training_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ IS_OBJECT = "is_object"
 _READ_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 _WRITE_OPTIONS = {"ignoreNullFields": "false", **ISO_TIME_OPTIONS}
 
+# A value that no sender can know, so a message cannot end the frame around it early and still pass for whole.
+_SEAL_FIELD = "_seal"
+_SEAL = secrets.token_hex(8)
+
 
 def decode_json(rows: DataFrame, record: Record, text: str = "msg_value", to_filter: bool = True) -> DataFrame:
     """Keep every row, and add ``is_object`` and one column per field of ``record``.
@@ -28,7 +34,8 @@ def decode_json(rows: DataFrame, record: Record, text: str = "msg_value", to_fil
     parse = _parse(text, *record)
     parsed = rows.withColumn("_parsed", computed_once(parse) if to_filter else parse)
     items = F.col("_parsed")
-    found = parsed.withColumn("_object", F.when((F.size(items) == 2) & F.get(items, 1).isNull(), F.get(items, 0)))
+    is_whole = (F.size(items) == 2) & (F.get(items, 1)[_SEAL_FIELD] == _SEAL)
+    found = parsed.withColumn("_object", F.when(is_whole, F.get(items, 0)))
     return found.select(
         *rows.columns,
         F.isnotnull("_object").alias(IS_OBJECT),
@@ -72,10 +79,11 @@ def _sendable(field: Field) -> Column:
 
 
 def _parse(text: str, *fields: Field) -> Column:
-    # Spark stops reading after the first JSON value. As the first item of a two-item array,
-    # the text only parses if nothing trails the object.
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
-    kinds = (f"`{field.wire_name}`: {'string' if field.kind == 'timestamp' else field.kind}" for field in fields)
+    # Spark stops reading after the first JSON value. With the text as the first item of an array, the seal
+    # is only reached as the second if nothing trails the object.
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL_FIELD}": "{_SEAL}"}}]'))
+    kinds = [f"`{field.wire_name}`: {'string' if field.kind == 'timestamp' else field.kind}" for field in fields]
+    kinds.append(f"{_SEAL_FIELD}: string")
     return F.from_json(framed, f"array<struct<{', '.join(kinds)}>>", _READ_OPTIONS)
 
 

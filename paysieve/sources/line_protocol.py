@@ -1,6 +1,6 @@
 """Alert points as line protocol, the text that time-series databases load::
 
-    fraud_alert,fraud_type=none,predicted_fraud=false tx_id="p1",fraud_probability=0.02,is_fraud=0i 1772452800000000417
+    fraud_alert,fraud_type=none,predicted_fraud=false tx_id="p1",fraud_probability=0.02,is_fraud=0i 1772452800000000000
 """
 
 from __future__ import annotations
@@ -10,35 +10,48 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.cells import finite_or_null, non_empty
 from paysieve.functions.times import utc_date
+from paysieve.operators.running import Running, RunningPlan, running_in_blocks, running_in_window
+from paysieve.operators.skew import HotKeys, Step
 from paysieve.schemas import MEASUREMENT, POINT, Field
 from paysieve.sources.point_store import POINT_DATE
 from paysieve.storage import Folder
 
 TAGS = ("fraud_type", "predicted_fraud")
+TIE = "tie"
 FIELDS = POINT.without("point_ts", *TAGS)
 
 _NANOS_PER_MICRO = 1_000
 
 
-def point_line() -> Column:
-    """The point as one line. Empty tags, and fields that are null or not finite, are left out.
+def export_lines(points: DataFrame, folder: Folder) -> DataFrame:
+    """Write the points as text files divided by date, and return ``point_date`` and ``line`` as written.
 
-    A database keeps one point per set of tags and instant. The nanoseconds are therefore taken from
-    the payment id, which keeps all but one in a thousand pairs of simultaneous alerts apart.
+    A database keeps one point per set of tags and instant. Where several share both, all but the first
+    by payment id are numbered in the tag ``tie``, which adds far fewer series than the id as a tag would.
     """
-    tags = (F.concat(F.lit(f"{name}="), _escaped(non_empty(name), ", =")) for name in TAGS)
-    fields = (F.concat(F.lit(f"{field.name}="), _field_value(field)) for field in FIELDS)
-    nanos = F.unix_micros("point_ts").cast("decimal(20)") * _NANOS_PER_MICRO + F.pmod(F.hash("tx_id"), _NANOS_PER_MICRO)
-    return F.concat_ws(" ", F.concat_ws(",", F.lit(MEASUREMENT), *tags), F.concat_ws(",", *fields), nanos)
-
-
-def export_lines(points: DataFrame, folder: Folder) -> DataFrame:
-    """Write the points as text files divided by date, and return ``point_date`` and ``line`` as written."""
-    lines = points.select(utc_date("point_ts").alias(POINT_DATE), point_line().alias("line"))
+    lines = _with_ties(points).select(utc_date("point_ts").alias(POINT_DATE), _point_line().alias("line"))
     lines.write.partitionBy(POINT_DATE).text(folder.path)
     return folder.spark.read.schema(lines.schema).text(folder.path).select(*lines.columns)
 
 
+def _with_ties(points: DataFrame) -> DataFrame:
+    key = ["point_ts", *TAGS]
+
+    def numbered_by(plan: RunningPlan) -> Step:
+        return lambda part: plan(part, key, ["tx_id"], **{TIE: Running("sum", "one", "before")})
+
+    tagged = points.withColumns({"one": F.lit(1), **{name: non_empty(name) for name in TAGS}})
+    return HotKeys.find(tagged, *key).route(tagged, numbered_by(running_in_window), numbered_by(running_in_blocks))
+
+
+def _point_line() -> Column:
+    """The point as one line. Tags that are null, and fields that are null or not finite, are left out."""
+    tags = (F.concat(F.lit(f"{name}="), _escaped(F.col(name).cast("string"), ", =")) for name in (*TAGS, TIE))
+    fields = (F.concat(F.lit(f"{field.name}="), _field_value(field)) for field in FIELDS)
+    nanos = F.unix_micros("point_ts").cast("decimal(20)") * _NANOS_PER_MICRO
+    return F.concat_ws(" ", F.concat_ws(",", F.lit(MEASUREMENT), *tags), F.concat_ws(",", *fields), nanos)
+
+
 def _field_value(field: Field) -> Column:
     value = F.col(field.name)
     if field.kind == "string":
