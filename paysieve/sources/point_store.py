@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -33,6 +34,11 @@ class TimeRange:
             stop = datetime.fromtimestamp(newest, timezone.utc)
         return TimeRange(self.start or _in_utc(stop) - timedelta(minutes=minutes), stop)
 
+    def touches(self, date: str) -> bool:
+        """Whether part of the UTC day, given as ``yyyy-MM-dd``, may lie in the range."""
+        from_start = self.start is None or date >= _in_utc(self.start).date().isoformat()
+        return from_start and (self.stop is None or date <= _in_utc(self.stop).date().isoformat())
+
     def select(self, points: DataFrame) -> DataFrame:
         """The points in the range. Of a store divided by date, only the dates it touches are read."""
         divided = POINT_DATE in points.columns
@@ -55,14 +61,15 @@ def save_points(points: DataFrame, store: Folder) -> None:
     store.write_table(points.withColumn(POINT_DATE, utc_date("point_ts")), [POINT_DATE])
 
 
-def read_points(store: Folder) -> DataFrame:
-    """The points that :func:`save_points` or the alert bridge has stored."""
-    return store.spark.read.schema(POINT.struct.add(POINT_DATE, "date")).parquet(store.path)
+def read_points(store: Folder, dates: Sequence[str] | None = None) -> DataFrame:
+    """The points that :func:`save_points` or the alert bridge has stored. With ``dates``, no others are even listed."""
+    folders = [store] if dates is None else [store / f"{POINT_DATE}={date}" for date in dates]
+    reader = store.spark.read.schema(POINT.struct.add(POINT_DATE, "date")).option("basePath", store.path)
+    return reader.parquet(*(folder.path for folder in folders))
 
 
 def read_range(store: Folder, time_range: TimeRange, minutes: float = DASHBOARD_MINUTES) -> DataFrame:
-    """One range of the store, by default its latest ``minutes``, found without reading older dates."""
-    points = read_points(store)
+    """One range of the store, by default its latest ``minutes``, found without opening the folders of other dates."""
     dates = [name.removeprefix(f"{POINT_DATE}=") for name in store.names()]
-    newest_date = F.array_max(F.lit(dates).cast("array<date>"))
-    return time_range.or_latest(points.where(F.col(POINT_DATE) == newest_date), minutes).select(points)
+    shown = time_range.or_latest(read_points(store, [] if time_range.stop else dates[-1:]), minutes)
+    return shown.select(read_points(store, [date for date in dates if shown.touches(date)]))
