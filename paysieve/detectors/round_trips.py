@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.analytics.payments import TRANSFER_COLUMNS, is_valid
-from paysieve.detectors.hops import HopGrid, HopRule, MeasuredHopGrid
+from paysieve.detectors.hops import HopRule, MeasuredHopGrid
 from paysieve.functions.times import align_down, micros
 from paysieve.operators.skew import measured_join
 from paysieve.storage import materialize
@@ -30,9 +30,11 @@ _GAPS_PER_PERIOD = 16
 _BYTES_PER_CHANNEL = 32
 
 
-def live_round_trips(outgoing: DataFrame, returning: DataFrame, rule: HopRule = ROUND_TRIP_RULE) -> DataFrame:
-    """Every pair of an outgoing payment and its return, from watermarked streams of distinct, valid payments."""
-    return _as_round_trips(HopGrid(rule, _BACK_AGAIN).pairs(outgoing, returning))
+def new_round_trips(payments: DataFrame, is_new: str, rule: HopRule = ROUND_TRIP_RULE) -> DataFrame:
+    """The round trips with at least one payment for which the column ``is_new`` is true."""
+    transfers = _two_way_transfers(payments, rule, is_new)
+    grid, new, old = MeasuredHopGrid(transfers, rule, _BACK_AGAIN), transfers.where(is_new), transfers.where(~F.col(is_new))
+    return _as_round_trips(grid.pairs(new, transfers).union(grid.pairs(old, new)))
 
 
 def round_trips(payments: DataFrame, rule: HopRule = ROUND_TRIP_RULE) -> DataFrame:
@@ -50,13 +52,13 @@ def _as_round_trips(hops: DataFrame) -> DataFrame:
     return hops.select(*(F.col(source).alias(name) for name, source in _PAIR_COLUMNS.items()))
 
 
-def _two_way_transfers(payments: DataFrame, rule: HopRule) -> DataFrame:
+def _two_way_transfers(payments: DataFrame, rule: HopRule, *keep: str) -> DataFrame:
     """The distinct, valid payments between accounts that pay each other at about the same time.
 
     A channel is two accounts and a period, hashed to eight bytes. Few channels carry money both ways,
     so finding those first keeps nearly all payments out of the join. A hash collision only lets more in.
     """
-    valid = payments.where(is_valid()).select(*TRANSFER_COLUMNS)
+    valid = payments.where(is_valid()).select(*TRANSFER_COLUMNS, *keep)
     instant, reach = F.unix_micros("tx_ts"), micros(rule.max_gap_sec)
     parties = F.xxhash64(F.least("sender_id", "recipient_id"), F.greatest("sender_id", "recipient_id"))
 

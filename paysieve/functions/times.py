@@ -26,6 +26,10 @@ def interval(seconds: float) -> Column:
     return F.expr(f"INTERVAL {micros(seconds)} MICROSECONDS")
 
 
+def shifted_by(time: Column | str, seconds: float) -> Column:
+    return F.timestamp_micros(F.unix_micros(time) + micros(seconds))
+
+
 def parse_iso_time(text: Column) -> Column:
     """An ISO-8601 date and time, read as UTC if it names no zone. Other layouts and impossible times are null."""
     zoned = F.when(text.rlike(_ISO_WITH_ZONE), text).when(text.rlike(_ISO_WITHOUT_ZONE), F.concat(text, F.lit("Z")))

@@ -19,6 +19,7 @@ from paysieve.sources.brokers import Broker, open_broker
 from paysieve.sources.point_store import DASHBOARD_MINUTES, TimeRange, read_range
 from paysieve.storage import Folder
 from paysieve.streaming.alerts import AlertBridge
+from paysieve.streaming.feed import MonitorFeed
 from paysieve.streaming.monitors import SenderMonitors, Timeliness
 from paysieve.streaming.runtime import start_together, supervise
 from paysieve.streaming.scoring import RiskResponder
@@ -45,9 +46,13 @@ def serve(
     """Score the payment topic, publish the alerts back to the broker, and run both sender monitors.
 
     ``threshold_from`` is a folder in which training or threshold tuning has saved the threshold to use.
+    It is refused if it was tuned for another model than the one that would be served.
     """
     if threshold_from is not None:
-        threshold = current_choice(Folder(spark, threshold_from)).threshold
+        tuned, served = (current_choice(Folder(spark, path)) for path in (threshold_from, model_dir))
+        if tuned.model_name != served.model_name:
+            raise ValueError(f"the threshold was tuned for {tuned.model_name}, but the model is {served.model_name}")
+        threshold = tuned.threshold
     settings = ServiceSettings(
         model_dir, output_dir, threshold, None if once else trigger_sec, timeliness, echo_monitors=echo
     )
@@ -66,7 +71,7 @@ def monitor(
     from_earliest: bool = False,
     once: bool = False,
 ) -> DataFrame:
-    """Emit the changed windows of both sender monitors every ten seconds. This needs no model."""
+    """Keep the tables of both sender monitors up to date, and return each batch's changes. This needs no model."""
     output = Folder(spark, output_dir)
     monitors = SenderMonitors(output, timeliness, echo)
     messages = _attach(open_broker(spark, broker), PAYMENT_TOPIC, output, from_earliest)
@@ -74,6 +79,22 @@ def monitor(
     return monitors.feed()
 
 
+def feed(
+    spark: SparkSession,
+    broker: str,
+    output_dir: str,
+    trigger_sec: int = TRIGGER_SEC,
+    timeliness: Timeliness = Timeliness(),
+    from_earliest: bool = False,
+    once: bool = False,
+) -> DataFrame:
+    """Emit the changed windows of both sender monitors for every ten seconds of arrivals, also of those it missed."""
+    job = MonitorFeed(Folder(spark, output_dir), timeliness, trigger_sec)
+    messages = _attach(open_broker(spark, broker), PAYMENT_TOPIC, job.folder, from_earliest)
+    supervise([job.start(messages, trigger_sec=None if once else trigger_sec)])
+    return job.changes.read()
+
+
 def respond(
     spark: SparkSession,
     broker: str,
@@ -100,7 +121,7 @@ def bridge(
 ) -> DataFrame:
     """Keep turning the alert topic into points in the dashboard's store, ``<output_dir>/points``."""
     job = AlertBridge(Folder(spark, output_dir))
-    alerts = _attach(open_broker(spark, broker), ALERT_TOPIC, job.folder, from_earliest)
+    alerts = _attach(open_broker(spark, broker), ALERT_TOPIC, job.folder, from_earliest, in_parts=True)
     supervise([job.start(alerts, trigger_sec=None if once else trigger_sec)])
     return job.points.read()
 
@@ -109,7 +130,7 @@ def peek(
     spark: SparkSession, broker: str, topic: str = PAYMENT_TOPIC, n_messages: int = 10, newest: bool = False
 ) -> DataFrame:
     """Show a few messages of one of the broker's topics, to see that data flows."""
-    return topics.peek(open_broker(spark, broker).read(topic), n_messages, newest)
+    return topics.peek(open_broker(spark, broker).read_end(topic, n_messages, newest), n_messages, newest)
 
 
 def panels(
@@ -119,5 +140,5 @@ def panels(
     return all_panels(read_range(Folder(spark, store), TimeRange(stop=stop), minutes))
 
 
-def _attach(broker: Broker, topic: str, output: Folder, from_earliest: bool) -> DataFrame:
-    return broker.subscribe(topic, newest_for=None if from_earliest else output)
+def _attach(broker: Broker, topic: str, output: Folder, from_earliest: bool, in_parts: bool = False) -> DataFrame:
+    return broker.subscribe(topic, None if from_earliest else output, in_parts)

@@ -18,8 +18,9 @@ def iso_time(text: str) -> str:
         WHEN regexp_full_match({text}, '{_DATE_AND_TIME}') THEN {text} || 'Z' END AS TIMESTAMPTZ)"""
 
 
-def period_start(time: str, seconds: int) -> str:
-    return f"make_timestamptz(epoch_us({time}) // {seconds * 1_000_000} * {seconds * 1_000_000})"
+def period_start(time: str, seconds: int | str) -> str:
+    width = f"({seconds} * 1000000::BIGINT)"
+    return f"make_timestamptz(epoch_us({time}) - (epoch_us({time}) % {width} + {width}) % {width})"
 
 
 def utc_date(time: str) -> str:

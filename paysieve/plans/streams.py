@@ -1,7 +1,8 @@
 """Jobs that run a stream over the message tables until nothing is waiting.
 
-What a table holds at the first run is a single batch, so none of it is late. Given the same
-``output_dir`` again, a job resumes and takes only the files that were added since.
+For a job with state, what a table holds at the first run is a single batch, so none of it is late.
+The others take it in parts of bounded size. Given the same ``output_dir`` again, a job resumes and
+takes only the files that were added since.
 """
 
 from __future__ import annotations
@@ -15,36 +16,38 @@ from paysieve.detectors.hops import HopRule
 from paysieve.detectors.round_trips import ROUND_TRIP_RULE
 from paysieve.plans.modelling import scoring_registry
 from paysieve.sources.brokers import FolderBroker
-from paysieve.sources.tables import read_table, read_tables, stream_table
+from paysieve.sources.tables import read_table, stream_table
 from paysieve.storage import Folder, Versions, job_folder
 from paysieve.streaming import monitors
 from paysieve.streaming.alerts import AlertBridge, CurrentVerdicts, MinuteRollup
+from paysieve.streaming.feed import MonitorFeed
 from paysieve.streaming.intake import ArchiveMerge, DeadLetters, FirstDeliveries, FutureDateGuard
 from paysieve.streaming.joins import PaymentEventJoin
 from paysieve.streaming.monitors import Timeliness
-from paysieve.streaming.patterns import PATTERN_TIMELINESS, BurstStream, RoundTripStream
+from paysieve.streaming.patterns import PATTERN_LATENESS_SEC, BurstStream, RoundTripStream
 from paysieve.streaming.scoring import FeatureStream, ScoringStream
 from paysieve.streaming.service import DetectorService, ServiceSettings
 from paysieve.training.metrics import ALERT_THRESHOLD
+from paysieve.training.models import COMPACT_BOOSTING, Boosting
 from paysieve.training.registry import current_model
 
 
-def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "payment_messages")
+def _payments(spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
+    return stream_table(spark, data_dir, "payment_messages", in_parts)
 
 
-def _app_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "app_event_messages")
+def _app_events(spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
+    return stream_table(spark, data_dir, "app_event_messages", in_parts)
 
 
-def _alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "alert_messages")
+def _alerts(spark: SparkSession, data_dir: str, in_parts: bool = False) -> DataFrame:
+    return stream_table(spark, data_dir, "alert_messages", in_parts)
 
 
 def dead_letter_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collect the unusable messages of all three topics in one dead-letter table, and report them by reason."""
     job = DeadLetters(job_folder(spark, "dead_letter_stream", output_dir))
-    job.drain(_payments(spark, data_dir), _app_events(spark, data_dir), _alerts(spark, data_dir))
+    job.drain(*(topic(spark, data_dir, in_parts=True) for topic in (_payments, _app_events, _alerts)))
     with Versions(job.folder / "counts").next() as version:
         version.report("dead_letters", [row.asDict() for row in sorted(job.counts().collect())])
     return job.read()
@@ -55,7 +58,7 @@ def future_dated_guard_stream(
 ) -> DataFrame:
     """Divert the payments dated ahead of their arrival, so that they cannot close the monitors' windows early."""
     job = FutureDateGuard(job_folder(spark, "future_dated_guard_stream", output_dir), max_lead_sec)
-    job.drain(_payments(spark, data_dir))
+    job.drain(_payments(spark, data_dir, in_parts=True))
     return job.routes()
 
 
@@ -77,7 +80,7 @@ def payment_archive_merge(spark: SparkSession, data_dir: str, output_dir: str |
 def online_features_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive and store the 22 model features of every payment message as it arrives."""
     job = FeatureStream(job_folder(spark, "online_features_stream", output_dir))
-    job.drain(_payments(spark, data_dir))
+    job.drain(_payments(spark, data_dir, in_parts=True))
     return job.read()
 
 
@@ -110,42 +113,42 @@ def _monitor(
     return job.windows.read()
 
 
+def monitor_update_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, timeliness: Timeliness = Timeliness()
+) -> DataFrame:
+    """List what both sender monitors change in every ten seconds of arrivals, and report what they drop as late."""
+    job = MonitorFeed(job_folder(spark, "monitor_update_feed", output_dir), timeliness)
+    job.drain(_payments(spark, data_dir))
+    return job.changes.read()
+
+
 def payment_event_join_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair the live payments with the app events of the same id that lie within ten seconds."""
-    job = _event_join(job_folder(spark, "payment_event_join_stream", output_dir), data_dir, keep_unmatched=False)
+    job = PaymentEventJoin(job_folder(spark, "payment_event_join_stream", output_dir))
     job.drain(_payments(spark, data_dir), _app_events(spark, data_dir))
     return job.read()
 
 
-def payment_event_outer_join_stream(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, more_to_come: bool = False
-) -> DataFrame:
+def payment_event_outer_join_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Enrich the live payments with their app events, and still pass on those whose event never comes.
 
-    Unless there is ``more_to_come``, the input ends with this run, and the last payments stop waiting.
+    The last payments, which are still waiting, are returned without an event. A later run may yet find them one.
     """
-    job = _event_join(job_folder(spark, "payment_event_outer_join_stream", output_dir), data_dir, keep_unmatched=True)
-    if not more_to_come:
-        job.end_input()
+    job = PaymentEventJoin(job_folder(spark, "payment_event_outer_join_stream", output_dir), keep_unmatched=True)
     job.drain(_payments(spark, data_dir), _app_events(spark, data_dir))
     return job.read()
 
 
-def _event_join(output: Folder, data_dir: str, keep_unmatched: bool) -> PaymentEventJoin:
-    payments, events = read_tables(output.spark, data_dir, "payment_messages", "app_event_messages")
-    return PaymentEventJoin(output, keep_unmatched, payment_backlog=payments, event_backlog=events)
-
-
 def rapid_fire_sessions_stream(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     rule: BurstRule = BurstRule(),
-    timeliness: Timeliness = PATTERN_TIMELINESS,
+    lateness_sec: float = PATTERN_LATENESS_SEC,
 ) -> DataFrame:
     """Detect bursts of small payments by one sender in the live stream."""
     folder = job_folder(spark, "rapid_fire_sessions_stream", output_dir)
-    job = BurstStream(folder, rule, timeliness, backlog=read_table(spark, data_dir, "payment_messages"))
+    job = BurstStream(folder, rule, lateness_sec)
     job.drain(_payments(spark, data_dir))
     return job.read()
 
@@ -155,11 +158,11 @@ def round_trip_stream(
     data_dir: str,
     output_dir: str | None = None,
     rule: HopRule = ROUND_TRIP_RULE,
-    timeliness: Timeliness = PATTERN_TIMELINESS,
+    lateness_sec: float = PATTERN_LATENESS_SEC,
 ) -> DataFrame:
     """Detect money that is sent straight back between two accounts in the live stream."""
     folder = job_folder(spark, "round_trip_stream", output_dir)
-    job = RoundTripStream(folder, rule, timeliness, backlog=read_table(spark, data_dir, "payment_messages"))
+    job = RoundTripStream(folder, rule, lateness_sec)
     job.drain(_payments(spark, data_dir))
     return job.read()
 
@@ -167,7 +170,7 @@ def round_trip_stream(
 def alert_bridge_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the alert stream into points in the dashboard's store, setting broken alerts aside."""
     job = AlertBridge(job_folder(spark, "alert_bridge_stream", output_dir))
-    job.drain(_alerts(spark, data_dir))
+    job.drain(_alerts(spark, data_dir, in_parts=True))
     return job.points.read()
 
 
@@ -192,13 +195,15 @@ def fraud_scoring_stream(
     output_dir: str | None = None,
     model_dir: str | None = None,
     threshold: float = ALERT_THRESHOLD,
+    algorithm: Boosting = COMPACT_BOOSTING,
 ) -> DataFrame:
     """Score every payment message with the saved model and publish an alert for each.
 
-    Without ``model_dir``, a model is first trained on the training rows and saved.
+    Without ``model_dir``, a model with the settings of ``algorithm`` is first trained on the training rows and saved.
     """
     output = job_folder(spark, "fraud_scoring_stream", output_dir)
-    return _score_backlog(output, data_dir, model_dir, threshold).published_alerts()
+    registry = scoring_registry(output, data_dir, model_dir, algorithm)
+    return _score_backlog(output, data_dir, registry, threshold).published_alerts()
 
 
 def payments_to_dashboard(
@@ -207,19 +212,20 @@ def payments_to_dashboard(
     output_dir: str | None = None,
     model_dir: str | None = None,
     threshold: float = ALERT_THRESHOLD,
+    algorithm: Boosting = COMPACT_BOOSTING,
 ) -> DataFrame:
     """Run the whole chain: payment messages, scoring, the alert topic, stored points, and figures per minute."""
     output = job_folder(spark, "payments_to_dashboard", output_dir)
-    scoring = _score_backlog(output, data_dir, model_dir, threshold)
+    scoring = _score_backlog(output, data_dir, scoring_registry(output, data_dir, model_dir, algorithm), threshold)
     bridge = AlertBridge(output / AlertBridge.name)
-    bridge.drain(scoring.broker.subscribe(scoring.topic))
+    bridge.drain(scoring.broker.subscribe(scoring.topic, in_parts=True))
     return minute_totals(bridge.points.read())
 
 
-def _score_backlog(output: Folder, data_dir: str, model_dir: str | None, threshold: float) -> ScoringStream:
-    model = current_model(scoring_registry(output, data_dir, model_dir))
+def _score_backlog(output: Folder, data_dir: str, registry: Folder, threshold: float) -> ScoringStream:
+    model = current_model(registry)
     job = ScoringStream(output / ScoringStream.name, model, FolderBroker(output / "topics"), threshold)
-    job.drain(_payments(output.spark, data_dir))
+    job.drain(_payments(output.spark, data_dir, in_parts=True))
     return job
 
 
@@ -229,11 +235,12 @@ def detector_service(
     output_dir: str | None = None,
     model_dir: str | None = None,
     threshold: float = ALERT_THRESHOLD,
+    algorithm: Boosting = COMPACT_BOOSTING,
     restarts: int = 1,
 ) -> DataFrame:
     """Run scoring and both monitors together, stop, restart on the saved progress, and account for the outputs."""
     output = job_folder(spark, "detector_service", output_dir)
-    registry = scoring_registry(output, data_dir, model_dir)
+    registry = scoring_registry(output, data_dir, model_dir, algorithm)
     settings = ServiceSettings(registry.path, output.path, threshold, trigger_sec=None)
     for _ in range(1 + restarts):
         service = DetectorService(spark, settings)

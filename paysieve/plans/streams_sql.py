@@ -59,6 +59,21 @@ FROM (SELECT {sql.period_start("tx_ts", 3_600)} AS window_start, sender_id, reci
 GROUP BY window_start, sender_id
 """
 
+MONITOR_UPDATE_FEED = f"""
+WITH stepped AS (SELECT *, {sql.period_start("broker_ts", 10)} AS batch_ts FROM {_TIMED}),
+judged AS (
+    SELECT *, max(tx_ts) FILTER (tx_ts <= broker_ts + INTERVAL 30 SECOND) OVER earlier - INTERVAL 30 SECOND AS cutoff
+    FROM stepped WINDOW earlier AS (ORDER BY epoch_us(batch_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+kept AS (
+    SELECT query_name, batch_ts, {sql.period_start("tx_ts", "seconds")} AS window_start,
+        window_start + to_seconds(seconds) AS window_end, sender_id, recipient_id
+    FROM judged, (VALUES ('tx_counts_5min', 300::BIGINT), ('unique_recipients_1h', 3600)) monitors(query_name, seconds)
+    WHERE cutoff IS NULL OR window_end > cutoff)
+SELECT DISTINCT * EXCLUDE (recipient_id), count(*) OVER so_far AS n_messages,
+    if(query_name = 'unique_recipients_1h', count(DISTINCT recipient_id) OVER so_far, NULL) AS unique_recipients_1h
+FROM kept WINDOW so_far AS (PARTITION BY query_name, window_start, sender_id ORDER BY batch_ts)
+"""
+
 PAYMENT_EVENT_OUTER_JOIN_STREAM = f"""
 SELECT p.msg_offset AS payment_offset, e.msg_offset AS event_offset, p.tx_id, sender_id, tx_ts, event_id,
     {sql.seconds_between("tx_ts", "event_ts")} AS event_delay_sec, e.pin_failures, e.device_changed, e.is_offhours_login

@@ -7,6 +7,7 @@ rename as Spark's own stream checkpoints, and one writer per table.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from paysieve.operators.dedup import first_per_key
-from paysieve.storage import Folder
+from paysieve.storage import Folder, OwnFolders
 
 BATCH_ID = "batch_id"
 
@@ -54,23 +55,50 @@ class BatchTable:
             else:
                 draft.publish_as(self.folder / batch)
 
-    def read_batches(self) -> DataFrame:
-        """All rows with their ``batch_id``. A filter on it, or on the dividing column, skips whole folders."""
+    def read_batches(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
+        """All rows with their ``batch_id``; or those of some batches of an undivided table, listing no others."""
         schema = StructType([*self.schema, StructField(BATCH_ID, LongType())])
-        return self.folder.spark.read.schema(schema).parquet(self.folder.path).select(*schema.names)
+        folders = [self.folder] if batch_ids is None else map(self._batch, batch_ids)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*(folder.path for folder in folders)).select(*schema.names)
 
     def read(self) -> DataFrame:
         return self.read_batches().drop(BATCH_ID)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch of an undivided table, found without listing the others."""
-        batch = self.folder / f"{BATCH_ID}={batch_id}"
+        batch = self._batch(batch_id)
         return self.folder.spark.read.schema(self.schema).parquet(*([batch.path] if batch.exists() else []))
 
     def batch_ids(self) -> list[int]:
         """The batches of an undivided table, in order."""
         return sorted(int(name.removeprefix(f"{BATCH_ID}=")) for name in self.folder.names())
 
+    def _batch(self, batch_id: int) -> Folder:
+        return self.folder / f"{BATCH_ID}={batch_id}"
+
+
+class Tail(BatchTable):
+    """The rows that each batch hands on to the next. A run removes its own older tails as it goes."""
+
+    # A retry needs the tail before the last, and a reader may still be at one a little older.
+    _N_KEPT = 10
+
+    def __init__(self, folder: Folder, schema: StructType | str) -> None:
+        super().__init__(folder, schema)
+        self._own = OwnFolders(self._N_KEPT)
+
+    def last_batch(self, before: float = math.inf) -> int:
+        return max((batch_id for batch_id in self.batch_ids() if batch_id < before), default=INITIAL_LOAD)
+
+    def before(self, batch_id: float = math.inf) -> DataFrame:
+        """The tail that a batch starts from; by default, the one that the next batch will."""
+        return self.read_batch(self.last_batch(batch_id))
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        with self._own.making(self._batch(batch_id)):
+            self.append(rows, batch_id)
+
 
 class KeyedTable:
     """A table with one row per key, updated by upserts.
@@ -102,10 +130,11 @@ class KeyedTable:
             self._snapshots.append(self.read(), batch_id)
 
     def read(self) -> DataFrame:
-        rows, snapshots = self.changes.read_batches(), self._snapshots.batch_ids()
-        if snapshots:
-            base = self._snapshots.read_batches().where(F.col(BATCH_ID) == snapshots[-1])
-            rows = base.unionByName(rows.where(F.col(BATCH_ID) > snapshots[-1]))
-        if snapshots or len(self.changes.batch_ids()) > 1:
+        snapshot = self._snapshots.batch_ids()[-1:]
+        later = [batch_id for batch_id in self.changes.batch_ids() if not snapshot or batch_id > snapshot[0]]
+        rows = self.changes.read_batches(later)
+        if snapshot:
+            rows = self._snapshots.read_batches(snapshot).unionByName(rows)
+        if len(snapshot + later) > 1:
             rows = self._merge(rows)
         return rows.select(*self.changes.schema.names)

@@ -5,6 +5,7 @@ Both deliver messages with the columns of ``MESSAGE_SCHEMA``, so no job depends
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar, Protocol
@@ -15,8 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paysieve.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
+from paysieve.sources.tables import batch_bytes
 from paysieve.storage import Folder
 
+_BYTES_PER_MESSAGE = 1_000
+_FIRST_LOOK_BACK_MS = 1_000
+_LOOK_BACK_GROWTH = 4
+
 
 class Broker(Protocol):
     # The stream trigger under which a message gets from one of the broker's topics to another soonest.
@@ -25,11 +31,15 @@ class Broker(Protocol):
     def read(self, topic: str) -> DataFrame:
         """All messages that the topic still holds."""
 
-    def subscribe(self, topic: str, newest_for: Folder | None = None) -> DataFrame:
+    def read_end(self, topic: str, n_messages: int, newest: bool) -> DataFrame:
+        """At least ``n_messages`` from the start or the ``newest`` end of the topic, if it has so many."""
+
+    def subscribe(self, topic: str, newest_for: Folder | None = None, in_parts: bool = False) -> DataFrame:
         """The topic as a stream. Messages that expire before they are read are skipped.
 
         With ``newest_for``, the folder of the consuming job, that job starts after the messages that
         the topic holds when it first attaches. A restart always carries on where it stopped.
+        With ``in_parts``, a backlog is taken in batches of bounded size.
         """
 
     def publish(self, topic: str, messages: DataFrame, delivery: str) -> None:
@@ -62,11 +72,25 @@ class KafkaBroker:
     # Records are passed on one by one; the interval only says how often the offsets are saved.
     fastest_trigger: ClassVar[Mapping[str, str]] = {"continuous": "1 second"}
 
-    def read(self, topic: str) -> DataFrame:
-        return _as_messages(self.spark.read.format("kafka").options(**self._consumer_options(topic, "earliest")).load())
-
-    def subscribe(self, topic: str, newest_for: Folder | None = None) -> DataFrame:
-        options = self._consumer_options(topic, "latest" if newest_for else "earliest")
+    def read(self, topic: str, **options: str) -> DataFrame:
+        options = {**self._consumer_options(topic, "earliest"), **options}
+        return _as_messages(self.spark.read.format("kafka").options(**options).load())
+
+    def read_end(self, topic: str, n_messages: int, newest: bool) -> DataFrame:
+        """Each partition is read from its start only up to the limit, or from ever longer before now."""
+        if not newest:
+            return self.read(topic, minPartitions="1").limit(n_messages)
+        now, look_back = int(time.time() * 1_000), _FIRST_LOOK_BACK_MS
+        while look_back < now:
+            recent = self.read(topic, startingTimestamp=str(now - look_back), startingOffsetsByTimestampStrategy="latest")
+            if recent.limit(n_messages).count() == n_messages:
+                return recent
+            look_back *= _LOOK_BACK_GROWTH
+        return self.read(topic)
+
+    def subscribe(self, topic: str, newest_for: Folder | None = None, in_parts: bool = False) -> DataFrame:
+        limits = {"maxOffsetsPerTrigger": batch_bytes(self.spark) // _BYTES_PER_MESSAGE + 1} if in_parts else {}
+        options = {**limits, **self._consumer_options(topic, "latest" if newest_for else "earliest")}
         return _as_messages(self.spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, topic: str, messages: DataFrame, delivery: str) -> None:
@@ -123,8 +147,15 @@ class FolderBroker:
         reader = self.root.spark.read.schema(MESSAGE_SCHEMA).options(recursiveFileLookup=True)
         return reader.parquet((self.root / topic).create().path)
 
-    def subscribe(self, topic: str, newest_for: Folder | None = None) -> DataFrame:
-        reader = self.root.spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    def read_end(self, topic: str, n_messages: int, newest: bool) -> DataFrame:
+        """Only the offsets are scanned; their bound then lets Parquet skip the other messages."""
+        messages, offset = self.read(topic), F.col("msg_offset")
+        wanted = messages.select(offset).orderBy(offset.desc() if newest else offset).limit(n_messages)
+        return messages.where(offset.between(*wanted.agg(F.min(offset), F.max(offset)).first()))
+
+    def subscribe(self, topic: str, newest_for: Folder | None = None, in_parts: bool = False) -> DataFrame:
+        limits = {"maxBytesPerTrigger": batch_bytes(self.root.spark)} if in_parts else {}
+        reader = self.root.spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True, **limits)
         messages = reader.schema(MESSAGE_SCHEMA).parquet((self.root / topic).create().path)
         if newest_for is None:
             return messages

@@ -49,6 +49,9 @@ _TEXT_TABLES = {
 _MIN_BYTES_TO_SPREAD = 2 << 20
 _MAX_BYTES_PER_ROW_GROUP = 256 << 20
 
+BATCH_BYTES_SETTING = "spark.paysieve.batchBytes"
+_BATCH_BYTES_PER_CORE = 128 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str | None, name: str) -> DataFrame:
     table = _open(spark, data_dir, name)
@@ -59,12 +62,21 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream: what is there is the first batch, and files added later make further batches."""
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog a stream without state takes at once, which bounds what a failure makes it repeat."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, in_parts: bool = False) -> DataFrame:
+    """The table as a stream: what is there is the first batch, and files added later make further batches.
+
+    With ``in_parts``, for jobs to which nothing is late, no batch takes more whole files than :func:`batch_bytes` allows.
+    """
     # A file stream refuses the path of a single file, but accepts a pattern that matches one. A pattern
     # may also match nothing, so the table is opened first: a wrong path must not pass for a quiet topic.
     table = _open(spark, data_dir, name)
-    stream = spark.readStream.schema(table.schema).parquet(f"{data_dir}/{{{name}.parquet}}")
+    limits = {"maxBytesPerTrigger": batch_bytes(spark)} if in_parts else {}
+    stream = spark.readStream.schema(table.schema).options(**limits).parquet(f"{data_dir}/{{{name}.parquet}}")
     return _spread(stream, name) if _leaves_cores_idle(table, data_dir, name) else stream
 
 

@@ -1,7 +1,7 @@
 """Folders on the cluster's shared storage, and the tables and reports that jobs leave in them.
 
-Nothing here overwrites or removes existing data. Only drafts and scratch folders are ever deleted,
-each by the call that created it.
+Nothing here overwrites or removes existing data. Only drafts, scratch folders and the outdated tails
+of a stream are ever deleted, each by the run that created it.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ import logging
 import re
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
@@ -124,6 +125,25 @@ class Folder:
         self.write_json(name, figures)
 
 
+class OwnFolders:
+    """Folders that one run makes in turn, of which only the newest ``n_kept`` are needed."""
+
+    def __init__(self, n_kept: int) -> None:
+        self._n_kept = n_kept
+        self._made: deque[Folder] = deque()
+
+    @contextmanager
+    def making(self, folder: Folder) -> Iterator[None]:
+        """Note that the block makes ``folder``. One that exists already is not this run's, and is never removed."""
+        is_own = not folder.exists()
+        yield
+        if is_own:
+            self._made.append(folder)
+        if len(self._made) > self._n_kept:
+            files, location = self._made.popleft()._locate()
+            files.delete(location, True)
+
+
 class Versions:
     """Numbered editions of one artefact. Readers get the newest; an unfinished one is never visible."""
 

@@ -2,40 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.analytics.payments import EVENT_TOLERANCE_SEC
-from paysieve.functions.times import interval, seconds_between
+from paysieve.functions.times import align_down, micros, seconds_between
+from paysieve.operators.skew import HotKeys, shuffle_width
 from paysieve.schemas import APP_EVENT, PAYMENT, Record
+from paysieve.sources.batch_tables import BATCH_ID, BatchTable
 from paysieve.sources.json_records import decode_objects
 from paysieve.storage import Folder
-from paysieve.streaming.lanes import Lanes
-from paysieve.streaming.runtime import AppendingJob, duration
+from paysieve.streaming.tails import CLOCK, IS_NEW, TailJob, is_behind, trusted_clock
 
 JOIN_LATENESS_SEC = 5
 
 _EVENT_SIGNALS = ("pin_failures", "device_changed", "is_offhours_login")
+_SIGNAL_SCHEMA = "pin_failures int, device_changed boolean, is_offhours_login boolean"
 _PAYMENT_FIELDS = PAYMENT.only("tx_id", "sender_id", "tx_ts")
 _EVENT_FIELDS = APP_EVENT.only("tx_id", "event_id", "event_ts", *_EVENT_SIGNALS)
-_JOIN_KEY = ("tx_id", "payment_lane", "event_lane")
 
-# Later than any time that a four-digit year can express.
-_END_OF_TIME_SEC = 260_000_000_000
+# Messages meet in periods of this many tolerances, so few payments reach into a second one.
+_TOLERANCES_PER_PERIOD = 16
 
 
-class PaymentEventJoin(AppendingJob):
+class PaymentEventJoin(TailJob):
     """Pairs each payment message with the event messages of its id that are close to it in time.
 
-    Spark forgets a row once the watermark shows that nothing can still match it. With
-    ``keep_unmatched``, that is also when a payment without an event is passed on alone. Given a
-    stream's backlog as a table, the job spreads the ids that flood it over several tasks.
+    A row is forgotten once both streams have moved on so far that only a message over ``lateness_sec``
+    late could match it. With ``keep_unmatched``, that is when a payment without an event is stored alone.
+    A later message is counted as late, and is still paired with whatever has not been forgotten.
     """
 
     name = "payment_event_join"
-    schema = (
+    _SCHEMA = (
         "payment_offset bigint, event_offset bigint, tx_id string, sender_id string, tx_ts timestamp, event_id string,"
-        " event_delay_sec double, pin_failures int, device_changed boolean, is_offhours_login boolean"
+        f" event_delay_sec double, {_SIGNAL_SCHEMA}"
+    )
+    _TAIL_SCHEMA = (
+        "msg_offset bigint, tx_id string, sender_id string, tx_ts timestamp, is_waiting boolean,"
+        f" event_id string, event_ts timestamp, {_SIGNAL_SCHEMA}, {CLOCK} bigint"
     )
 
     def __init__(
@@ -44,79 +49,79 @@ class PaymentEventJoin(AppendingJob):
         keep_unmatched: bool = False,
         tolerance_sec: float = EVENT_TOLERANCE_SEC,
         lateness_sec: float = JOIN_LATENESS_SEC,
-        payment_backlog: DataFrame | None = None,
-        event_backlog: DataFrame | None = None,
     ) -> None:
-        super().__init__(folder)
+        super().__init__(folder, self._TAIL_SCHEMA)
         self.keep_unmatched = keep_unmatched
         self.tolerance_sec = tolerance_sec
         self.lateness_sec = lateness_sec
-        self._payment_lanes = Lanes.of_job(folder, "payments", payment_backlog)
-        self._event_lanes = Lanes.of_job(folder, "events", event_backlog)
-        self._end_marker = (folder / "end_of_input").create()
-
-    def end_input(self) -> None:
-        """Declare that no message follows those now waiting, so the next run releases every unmatched payment.
-
-        This is final: whatever arrives after that run is late.
-        """
-        self._end_marker.once("marker", lambda: True)
-
-    def transform(self, payment_messages: DataFrame, event_messages: DataFrame) -> DataFrame:
-        def sides() -> tuple[DataFrame, DataFrame]:
-            payments = self._watermarked(payment_messages, _PAYMENT_FIELDS, "tx_ts")
-            return payments, self._watermarked(event_messages, _EVENT_FIELDS, "event_ts")
-
-        if self.keep_unmatched and self._event_lanes.flooded:
-            # A payment that is copied to every lane may go unmatched in some of them only.
-            pairs = self._join(*sides(), self._event_lanes, "inner")
-            joined = pairs.unionByName(self._unmatched(*sides()), allowMissingColumns=True)
-        else:
-            joined = self._join(*sides(), self._event_lanes, "left" if self.keep_unmatched else "inner")
-        return joined.select(
-            "payment_offset",
-            "event_offset",
-            "tx_id",
-            "sender_id",
-            "tx_ts",
-            "event_id",
-            seconds_between("tx_ts", "event_ts").alias("event_delay_sec"),
-            *_EVENT_SIGNALS,
-        )
-
-    def _join(self, payments: DataFrame, events: DataFrame, event_lanes: Lanes, how: str) -> DataFrame:
-        """A flooded id is dealt over the lanes of its own stream, and the other stream's rows are copied to each."""
-        # Payments without an id can match nothing, so they may go to any task.
-        lane = F.when(F.isnull("tx_id"), F.hash("msg_offset")).otherwise(self._payment_lanes.of_message())
-        payments = (
-            payments.withColumn("payment_lane", lane)
-            .withColumn("event_lane", event_lanes.all_of_id())
-            .withColumnRenamed("msg_offset", "payment_offset")
+        self.pairs = BatchTable(folder / "pairs", self._SCHEMA)
+        self.unmatched = BatchTable(folder / "unmatched", "msg_offset bigint, tx_id string, sender_id string, tx_ts timestamp")
+
+    def read(self) -> DataFrame:
+        """The pairs so far; with ``keep_unmatched`` also the payments without an event, those still waiting included."""
+        if not self.keep_unmatched:
+            return self.pairs.read()
+        last = self.tail.last_batch()
+        pairs, unmatched = (table.read_batches().where(F.col(BATCH_ID) <= last) for table in (self.pairs, self.unmatched))
+        waiting = self.tail.read_batch(last).where("is_waiting").select(*self.unmatched.schema.names)
+        alone = unmatched.drop(BATCH_ID).union(waiting).withColumnRenamed("msg_offset", "payment_offset")
+        return pairs.drop(BATCH_ID).unionByName(alone, allowMissingColumns=True)
+
+    def _arrivals(self, payment_messages: DataFrame, event_messages: DataFrame) -> DataFrame:
+        def timed(messages: DataFrame, record: Record, time: str) -> DataFrame:
+            rows = decode_objects(messages, record).where(F.isnotnull(time))
+            return rows.select("msg_offset", *record.names, trusted_clock(time))
+
+        payments = timed(payment_messages, _PAYMENT_FIELDS, "tx_ts").withColumn("is_waiting", F.lit(self.keep_unmatched))
+        return payments.unionByName(timed(event_messages, _EVENT_FIELDS, "event_ts"), allowMissingColumns=True)
+
+    def _advance(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        time = F.coalesce("tx_ts", "event_ts")
+        n_rows, clock_before, clock = rows.agg(F.count("*"), _slower_clock(~F.col(IS_NEW)), _slower_clock(F.lit(True))).first()
+        late = rows.where(F.col(IS_NEW) & is_behind(time, clock_before, self.lateness_sec))
+        n_pairs = self.pairs.append_and_count(self._new_pairs(rows, n_rows), batch_id)
+        self._report(batch_id, {"pairs": n_pairs, "late": late.count()})
+
+        is_over = is_behind(time, clock, self.lateness_sec + self.tolerance_sec)
+        if self.keep_unmatched:
+            paired = self.pairs.read_batch(batch_id).groupBy(F.col("payment_offset").alias("msg_offset"), "tx_id").count()
+            rows = rows.join(paired, ["msg_offset", "tx_id"], "left")
+            rows = rows.withColumn("is_waiting", F.col("is_waiting") & F.isnull("count"))
+            self.unmatched.append(rows.where(F.col("is_waiting") & is_over), batch_id)
+        return rows.where(~is_over)
+
+    def _new_pairs(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        """An id that floods one stream is dealt over lanes there, and the other stream's rows are copied to each."""
+        payments, events = (rows.dropna(subset=["tx_id", time]) for time in ("tx_ts", "event_ts"))
+        payment_lanes, event_lanes = (
+            F.when(HotKeys.find(side, "tx_id", n_rows=n_rows).is_hot, shuffle_width(rows.sparkSession)).otherwise(1)
+            for side in (payments, events)
         )
-        events = (
-            events.withColumn("event_lane", event_lanes.of_message())
-            .withColumn("payment_lane", self._payment_lanes.all_of_id())
-            .withColumnsRenamed({"msg_offset": "event_offset", **{name: f"wanted_{name}" for name in _JOIN_KEY}})
+        tolerance, paid, seen = micros(self.tolerance_sec), F.unix_micros("tx_ts"), F.unix_micros("event_ts")
+        period = _TOLERANCES_PER_PERIOD * tolerance + 1
+        periods = F.array_distinct(F.array(align_down(paid - tolerance, period), align_down(paid + tolerance, period)))
+        payments = payments.select(
+            *_PAYMENT_FIELDS.names,
+            F.col("msg_offset").alias("payment_offset"),
+            F.col(IS_NEW).alias("is_new_payment"),
+            F.pmod(F.hash("msg_offset"), payment_lanes).alias("payment_lane"),
+            F.explode(periods).alias("period"),
+        ).withColumn("event_lane", F.explode(F.sequence(F.lit(0), event_lanes - 1)))
+        events = events.select(
+            *_EVENT_FIELDS.names,
+            F.col("msg_offset").alias("event_offset"),
+            F.col(IS_NEW).alias("is_new_event"),
+            F.pmod(F.hash("msg_offset"), event_lanes).alias("event_lane"),
+            align_down(seen, period).alias("period"),
+        ).withColumn("payment_lane", F.explode(F.sequence(F.lit(0), payment_lanes - 1)))
+        return (
+            payments.join(events, ["tx_id", "period", "payment_lane", "event_lane"])
+            .where((F.abs(seen - paid) <= tolerance) & (F.col("is_new_payment") | F.col("is_new_event")))
+            .withColumn("event_delay_sec", seconds_between("tx_ts", "event_ts"))
         )
-        tolerance = interval(self.tolerance_sec)
-        matches = [
-            *(F.col(name) == F.col(f"wanted_{name}") for name in _JOIN_KEY),
-            F.col("event_ts").between(F.col("tx_ts") - tolerance, F.col("tx_ts") + tolerance),
-        ]
-        return payments.join(events, matches, how)
-
-    def _unmatched(self, payments: DataFrame, events: DataFrame) -> DataFrame:
-        """The payments without any event, for which a flood's distinct times are enough to tell."""
-        times = self._event_lanes.distinct(events, ["tx_id", "event_ts"]).withColumn("msg_offset", F.lit(None))
-        return self._join(payments, times, Lanes(), "left").where(F.isnull("event_ts"))
-
-    def _watermarked(self, messages: DataFrame, record: Record, time: str) -> DataFrame:
-        rows = decode_objects(messages, record).where(F.isnotnull(time)).select("msg_offset", *record.names)
-        if self.keep_unmatched:
-            # The end marker only moves the watermark: it matches nothing and is never released. Its id is
-            # no constant, or Catalyst would derive a filter from it that removes the other side's marker.
-            marker = self.folder.spark.readStream.text(self._end_marker.path).select(
-                F.concat(F.lit(time), "value").alias("tx_id"), F.timestamp_seconds(F.lit(_END_OF_TIME_SEC)).alias(time)
-            )
-            rows = rows.unionByName(marker, allowMissingColumns=True)
-        return rows.withWatermark(time, duration(self.lateness_sec))
+
+
+def _slower_clock(among: Column) -> Column:
+    """An aggregate: the instant that both streams have reached, or null if one has brought nothing."""
+    payments, events = (F.max(F.when(among & F.isnotnull(time), F.col(CLOCK))) for time in ("tx_ts", "event_ts"))
+    return F.when(payments.isNotNull() & events.isNotNull(), F.least(payments, events))

@@ -5,36 +5,46 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from paysieve.analytics.activity import PAYMENT_COUNT, PAYMENT_WINDOW_SEC, RECIPIENT_COUNT, RECIPIENT_WINDOW_SEC
-from paysieve.analytics.topics import MONITOR_LATENESS_SEC, is_future_dated
-from paysieve.schemas import PAYMENT, Record
+from paysieve.analytics.topics import MAX_LEAD_SEC, MONITOR_LATENESS_SEC, is_future_dated
+from paysieve.functions.times import SECONDS_PER_DAY, shifted_by
+from paysieve.schemas import PAYMENT
 from paysieve.sources.batch_tables import KeyedTable
 from paysieve.sources.json_records import decode_objects
 from paysieve.storage import Folder
 from paysieve.streaming.runtime import StreamJob, duration
 
 
+# Spark's first watermark is 1970, which would make older times late even in a backlog. Windows are
+# therefore formed this much later: 2,000 years, in whole weeks so that they stay aligned.
+_EPOCH_SHIFT_SEC = 104_358 * 7 * SECONDS_PER_DAY
+
+
 @dataclass(frozen=True)
 class Timeliness:
-    """Which payments a stream still takes.
+    """Which payments a monitor still takes.
 
-    ``lateness_sec`` is how far one may lag behind the latest payment time seen. If ``max_lead_sec``
-    is set, payments dated further ahead of their arrival are ignored, so they cannot make others late.
+    A window closes once it has ended ``lateness_sec`` before the latest payment time seen. Payments dated
+    over ``max_lead_sec`` after their arrival are counted, but close no window. With ``None``, any time is trusted.
     """
 
     lateness_sec: float = MONITOR_LATENESS_SEC
-    max_lead_sec: float | None = None
+    max_lead_sec: float | None = MAX_LEAD_SEC
+
+    def moves_cutoff(self) -> Column:
+        return F.lit(True) if self.max_lead_sec is None else ~is_future_dated(self.max_lead_sec)
 
-    def timed_payments(self, messages: DataFrame, record: Record) -> DataFrame:
-        """The decoded messages that have a time, with a watermark on ``tx_ts``."""
-        timed = decode_objects(messages, record).where(F.isnotnull("tx_ts"))
-        if self.max_lead_sec is not None:
-            timed = timed.where(~is_future_dated(self.max_lead_sec))
-        return timed.withWatermark("tx_ts", duration(self.lateness_sec))
+    def watermarked(self, payments: DataFrame) -> DataFrame:
+        """Add the ``shifted_ts`` that windows are formed on, under a watermark that only trusted times move."""
+        shifted = shifted_by("tx_ts", _EPOCH_SHIFT_SEC)
+        trusted = F.when(self.moves_cutoff(), shifted).otherwise(F.timestamp_seconds(F.lit(0)))
+        marked = payments.withColumn("trusted_ts", trusted).withWatermark("trusted_ts", duration(self.lateness_sec))
+        # Spark holds the watermark against whichever column carries this metadata.
+        return marked.select(*payments.columns, shifted.alias("shifted_ts", metadata=marked.schema["trusted_ts"].metadata))
 
 
 @dataclass(frozen=True)
@@ -94,12 +104,14 @@ class SenderMonitor(StreamJob):
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
         measure = self.measure
-        window = F.window("tx_ts", duration(measure.window_sec), duration(measure.slide_sec or measure.window_sec))
+        fields = PAYMENT.only("sender_id", "tx_ts", *measure.fields)
+        window = F.window("shifted_ts", duration(measure.window_sec), duration(measure.slide_sec or measure.window_sec))
+        bounds = {f"window_{end}": shifted_by(f"window.{end}", -_EPOCH_SHIFT_SEC) for end in ("start", "end")}
         changed = (
-            self.timeliness.timed_payments(messages, PAYMENT.only("sender_id", "tx_ts", *measure.fields))
+            self.timeliness.watermarked(decode_objects(messages, fields).where(F.isnotnull("tx_ts")))
             .groupBy(window, "sender_id")
             .agg(F.expr(measure.aggregate).alias(measure.column))
-            .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+            .withColumns(bounds)
         )
         return changed.writeStream.outputMode("update").foreachBatch(self._upsert)
 

@@ -1,68 +1,86 @@
-"""Live detection of bursts and round trips, by the same rules as in the archive.
-
-Given its ``backlog`` as a table, a detector spreads the ids that flood it over several tasks.
-"""
+"""Live detection of bursts and round trips, by the same rules and operators as in the archive."""
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from paysieve.analytics.payments import TRANSFER_COLUMNS, is_valid
 from paysieve.detectors.bursts import BURST_COLUMNS, BURST_KEY, BurstRule
 from paysieve.detectors.hops import HopRule
-from paysieve.detectors.round_trips import ROUND_TRIP_RULE, live_round_trips
-from paysieve.functions.times import micros
+from paysieve.detectors.round_trips import ROUND_TRIP_RULE, new_round_trips
 from paysieve.operators.sessions import label_sessions
 from paysieve.operators.skew import HotKeys, salted_join
 from paysieve.schemas import PAYMENT
-from paysieve.sources.batch_tables import BATCH_ID, INITIAL_LOAD, BatchTable
-from paysieve.storage import Folder
-from paysieve.streaming.lanes import Lanes
-from paysieve.streaming.monitors import Timeliness
-from paysieve.streaming.runtime import AppendingJob, StreamJob, cached
+from paysieve.sources.batch_tables import BATCH_ID, INITIAL_LOAD, BatchTable, Tail
+from paysieve.sources.json_records import decode_objects
+from paysieve.storage import Folder, materialize
+from paysieve.streaming.tails import CLOCK, IS_NEW, TailJob, is_behind, trusted_clock
 
 # A pattern is lost with any one of its payments, so the detectors wait longer than the monitors do.
-PATTERN_TIMELINESS = Timeliness(lateness_sec=600)
+PATTERN_LATENESS_SEC = 600
+
+
+class _PatternStream(TailJob):
+    """Looks at each valid payment once: messages equal in id, parties, amount and time are one payment.
+
+    A payment over ``lateness_sec`` behind the stream could be a repeat of a forgotten one. It is dropped and counted.
+    The others stay in the tail for ``memory_sec`` longer than that.
+    """
+
+    _TAIL_SCHEMA = f"tx_id string, sender_id string, recipient_id string, amount double, tx_ts timestamp, {CLOCK} bigint"
 
-_WATERMARK_PRECISION_SEC = 0.001
+    def __init__(self, folder: Folder, wanted: Column, lateness_sec: float, memory_sec: float) -> None:
+        super().__init__(folder, self._TAIL_SCHEMA)
+        self.lateness_sec = lateness_sec
+        self._wanted = wanted
+        self._memory_sec = memory_sec
 
+    @abstractmethod
+    def _detect(self, transfers: DataFrame, clock: int, batch_id: int) -> None:
+        """Write what the ``is_new`` ones of the distinct ``transfers`` add to the results."""
 
-def distinct_transfers(messages: DataFrame, wanted: Column, timeliness: Timeliness, lanes: Lanes) -> DataFrame:
-    """The valid, ``wanted`` payments of a stream. Messages equal in id, parties, amount and time count once."""
-    transfers = timeliness.timed_payments(messages, PAYMENT.only(*TRANSFER_COLUMNS))
-    return lanes.distinct(transfers.where(F.isnotnull("tx_id") & is_valid() & wanted), TRANSFER_COLUMNS)
+    def _arrivals(self, messages: DataFrame) -> DataFrame:
+        transfers = decode_objects(messages, PAYMENT.only(*TRANSFER_COLUMNS))
+        wanted = transfers.where(F.isnotnull("tx_id") & is_valid() & self._wanted)
+        return wanted.select(*TRANSFER_COLUMNS, trusted_clock("tx_ts"))
 
+    def _advance(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        clock_before, clock = rows.agg(F.max(F.when(~F.col(IS_NEW), F.col(CLOCK))), F.max(CLOCK)).first()
+        is_late = F.col(IS_NEW) & is_behind("tx_ts", clock_before, self.lateness_sec)
+        copies = rows.where(~is_late).groupBy(*TRANSFER_COLUMNS)
+        transfers = materialize(copies.agg(F.max(CLOCK).alias(CLOCK), F.bool_and(IS_NEW).alias(IS_NEW)))
+        self._detect(transfers, clock, batch_id)
+        self._report(batch_id, {"late": rows.where(is_late).count()})
+        return transfers.where(~is_behind("tx_ts", clock, self.lateness_sec + self._memory_sec))
 
-class RoundTripStream(AppendingJob):
-    """Joins the payment stream with itself. Spark keeps each payment only while a partner can still arrive."""
+
+class RoundTripStream(_PatternStream):
+    """Matches the payments of each batch with each other and with those for which a partner could still arrive."""
 
     name = "round_trips"
-    schema = (
+    _SCHEMA = (
         "out_tx_id string, back_tx_id string, sender_id string, recipient_id string,"
         " out_ts timestamp, back_ts timestamp, out_amount double, back_amount double"
     )
 
     def __init__(
-        self,
-        folder: Folder,
-        rule: HopRule = ROUND_TRIP_RULE,
-        timeliness: Timeliness = PATTERN_TIMELINESS,
-        backlog: DataFrame | None = None,
+        self, folder: Folder, rule: HopRule = ROUND_TRIP_RULE, lateness_sec: float = PATTERN_LATENESS_SEC
     ) -> None:
-        super().__init__(folder)
+        super().__init__(folder, F.lit(True), lateness_sec, memory_sec=rule.max_gap_sec)
         self.rule = rule
-        self.timeliness = timeliness
-        self._lanes = Lanes.of_job(folder, "payments", backlog)
+        self.pairs = BatchTable(folder / "pairs", self._SCHEMA)
+
+    def read(self) -> DataFrame:
+        return self.pairs.read()
 
-    def transform(self, messages: DataFrame) -> DataFrame:
-        # Each side is built anew: in Spark's own copy for a self-join, dropDuplicates never frees its state.
-        sides = (distinct_transfers(messages, F.lit(True), self.timeliness, self._lanes) for _ in range(2))
-        return live_round_trips(*sides, self.rule)
+    def _detect(self, transfers: DataFrame, clock: int, batch_id: int) -> None:
+        self.pairs.append(new_round_trips(transfers, IS_NEW, self.rule), batch_id)
 
 
-class BurstStream(StreamJob):
+class BurstStream(_PatternStream):
     """Follows each sender's sessions of small payments from batch to batch.
 
     Spark's session windows would hold all of a sender's payments, and the set of its recipients, in
@@ -73,19 +91,11 @@ class BurstStream(StreamJob):
     name = "bursts"
     _SPAN = "sender_id string, burst_start timestamp, burst_end timestamp, n_payments bigint, total_amount double"
 
-    def __init__(
-        self,
-        folder: Folder,
-        rule: BurstRule = BurstRule(),
-        timeliness: Timeliness = PATTERN_TIMELINESS,
-        backlog: DataFrame | None = None,
-    ) -> None:
-        super().__init__(folder)
+    def __init__(self, folder: Folder, rule: BurstRule = BurstRule(), lateness_sec: float = PATTERN_LATENESS_SEC) -> None:
+        super().__init__(folder, rule.is_small(), lateness_sec, memory_sec=0)
         self.rule = rule
-        self.timeliness = timeliness
-        self.pieces = BatchTable(folder / "pieces", f"{self._SPAN}, recipient_id string")
+        self.pieces = Tail(folder / "pieces", f"{self._SPAN}, recipient_id string")
         self.sessions = BatchTable(folder / "sessions", f"{self._SPAN}, n_recipients bigint, is_open boolean")
-        self._lanes = Lanes.of_job(folder, "payments", backlog)
 
     def read(self) -> DataFrame:
         """All bursts so far: the closed ones, and the open ones as they now stand."""
@@ -96,8 +106,8 @@ class BurstStream(StreamJob):
     def _is_burst(self) -> Column:
         return F.col("n_payments") >= self.rule.min_payments
 
-    def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        pieces = distinct_transfers(messages, self.rule.is_small(), self.timeliness, self._lanes).select(
+    def _detect(self, transfers: DataFrame, clock: int, batch_id: int) -> None:
+        arrived = transfers.where(IS_NEW).select(
             "sender_id",
             F.col("tx_ts").alias("burst_start"),
             F.col("tx_ts").alias("burst_end"),
@@ -105,20 +115,13 @@ class BurstStream(StreamJob):
             F.col("amount").alias("total_amount"),
             "recipient_id",
         )
-        return pieces.writeStream.foreachBatch(self._advance)
-
-    def _advance(self, arrived: DataFrame, batch_id: int) -> None:
-        previous = max((earlier for earlier in self.sessions.batch_ids() if earlier < batch_id), default=INITIAL_LOAD)
-        open_sessions = self.sessions.read_batch(previous).where("is_open")
-        with cached(arrived):
-            if arrived.count() == 0:
-                return
-            self.pieces.append(self._regroup(arrived, self.pieces.read_batch(previous), open_sessions), batch_id)
+        open_sessions = self.sessions.read_batch(self.pieces.last_batch(batch_id)).where("is_open")
+        self.pieces.replace(self._regroup(arrived, self.pieces.before(batch_id), open_sessions), batch_id)
         sessions = (
             self.pieces.read_batch(batch_id)
             .groupBy(*BURST_KEY)
             .agg(*_piece_totals(), F.count("*").alias("n_recipients"))
-            .withColumn("is_open", self._can_still_grow(open_sessions))
+            .withColumn("is_open", ~is_behind("burst_end", clock, self.lateness_sec + self.rule.max_gap_sec))
         )
         self.sessions.append(sessions.where(F.col("is_open") | self._is_burst()), batch_id)
 
@@ -138,14 +141,6 @@ class BurstStream(StreamJob):
         )
         return labelled.groupBy(*BURST_KEY, "recipient_id").agg(*_piece_totals())
 
-    def _can_still_grow(self, earlier_sessions: DataFrame) -> Column:
-        """The next batch drops what is late by the times seen before this one, so only those can close a session."""
-        latest_seen = earlier_sessions.agg(F.unix_micros(F.max("burst_end"))).first()[0]
-        if latest_seen is None:
-            return F.lit(True)
-        reach = micros(self.rule.max_gap_sec + self.timeliness.lateness_sec + _WATERMARK_PRECISION_SEC)
-        return F.unix_micros("burst_end") >= latest_seen - reach
-
 
 def _piece_totals() -> list[Column]:
     return [

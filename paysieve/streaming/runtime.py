@@ -12,12 +12,21 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from paysieve.session import apply_defaults
 from paysieve.storage import Folder
 
 logger = logging.getLogger(__name__)
 
 _POLL_SEC = 1
 
+# State grows with the number of senders and payments, so it is kept off the heap in whatever session a stream runs.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass
 class Progress:
@@ -91,6 +100,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, trigger_sec: float | None = None) -> StreamingQuery:
         """Run a batch every ``trigger_sec``; or, without one, work off what is waiting and then stop."""
+        apply_defaults(streams[0].sparkSession, _STATE_DEFAULTS)
         writer = self._writer(*streams).queryName(self.name).trigger(**self._trigger(trigger_sec))
         return writer.option("checkpointLocation", (self.folder / "progress").path).start()
 

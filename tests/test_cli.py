@@ -63,7 +63,7 @@ def test_payments_travel_from_the_archive_to_the_dashboard(run, tables, output,
     broker, backlog = (output / "broker").path, ["--from-earliest", "--once"]
     tables.add("payments", [payment(f"p{n}", "a", "b", n, sender_lat=1.0, sender_lon=2.0) for n in range(3)])
     with Versions(output / "tuned").next() as version:
-        Choice("any", threshold=0.0).save(version)
+        Choice("scoring", threshold=0.0).save(version)
 
     run("topic_replay", tables.path, "--destination", broker)
     assert run("peek", broker, "--n-messages", "2").count() == 2
@@ -78,6 +78,13 @@ def test_payments_travel_from_the_archive_to_the_dashboard(run, tables, output,
     assert tuples(replies, "tx_id") == [("p0",), ("p1",), ("p2",)]
 
 
+def test_the_service_refuses_a_threshold_that_was_tuned_for_another_model(run, output, model_dir):
+    with Versions(output).next() as version:
+        Choice("another model", threshold=0.1).save(version)
+    with pytest.raises(ValueError, match="tuned for another model"):
+        run("serve", output.path, model_dir, output.path, "--threshold-from", output.path, "--once")
+
+
 def test_a_service_skips_the_history_once_and_never_what_it_missed_while_down(run, tables, output):
     broker = (output / "broker").path
     tables.add("payments", [payment("p", "a", "b", 0)])

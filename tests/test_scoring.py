@@ -23,7 +23,18 @@ from paysieve.streaming.scoring import ScoringStream, payment_alerts, risk_repli
 from paysieve.streaming.service import DetectorService, ServiceSettings
 from paysieve.training.models import Boosting
 from paysieve.training.runs import train_for_scoring
-from tests.support import frame, lookup, payment, physical_plan, records, roc_auc, run_sql, session_with, tuples
+from tests.support import (
+    as_json,
+    frame,
+    lookup,
+    payment,
+    physical_plan,
+    records,
+    roc_auc,
+    run_sql,
+    session_with,
+    tuples,
+)
 
 
 @dataclass(frozen=True)
@@ -79,6 +90,26 @@ def test_a_batch_that_cannot_be_published_is_sent_after_the_restart(spark, table
     assert job.reports() == [{"rows": 2, "flagged": 2, "quarantined": 1, "flagged_pct": 100.0}]
 
 
+def test_the_scorer_carries_on_past_messages_that_expired_unread(spark, output, model):
+    broker = FolderBroker(output / "topics")
+
+    def deliver(tx_id: str, offset: int) -> None:
+        message = (offset, tx_id, as_json(payment(tx_id, "a", "b", 0)))
+        broker.publish("paid", frame(spark, "msg_offset bigint, msg_key string, msg_value string", [message]), tx_id)
+
+    deliver("history", 0)
+    messages = broker.subscribe("paid", newest_for=output)
+    deliver("expired", 1)
+    deliver("waiting", 2)
+    with pytest.raises(StreamingQueryException, match="the broker is down"):
+        ScoringStream(output, model, UnreachableBroker(broker.root)).drain(messages)
+    shutil.rmtree((broker.root / "paid" / "expired").path)
+    deliver("new", 3)
+    job = ScoringStream(output, model, broker)
+    job.drain(messages)
+    assert tuples(job.published_alerts(), "tx_id") == [("new",), ("waiting",)]
+
+
 def test_the_dashboard_counts_every_scored_message(spark, sample_dir, model_dir, decoded):
     minutes = records(streams.payments_to_dashboard(spark, sample_dir, model_dir=model_dir))
     n_fraud = sum(row["is_fraud"] is True for row in decoded.values())

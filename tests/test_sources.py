@@ -7,6 +7,7 @@ import json
 import math
 import random
 import re
+import time
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from paysieve.schemas import APP_EVENT, DATASET, PAYMENT, POINT, Record
 from paysieve.sources.brokers import FolderBroker, KafkaBroker, open_broker
 from paysieve.sources.deliveries import read_lines
 from paysieve.sources.json_records import decode_json
+from paysieve.sources.point_store import TimeRange, read_range, save_points
 from paysieve.sources.tables import read_table, stream_table
 from tests.support import app_event, at, frame, payment, physical_plan, point, records, run_sql, session_with, tuples
 
@@ -48,6 +50,8 @@ def test_a_field_of_the_wrong_kind_is_null_and_the_others_survive(spark):
     }
     for text in (None, "", "null", '[{"tx_id": "a"}]', '{"tx_id": "a"', '{"tx_id": "a"} x', "{},{}", "{'tx_id': 1}"):
         expected[text] = (False, None, None, None, None)
+    for frame_end in (",null] junk", ",{}] junk", ',{"_seal": "a guess"}]', "]"):
+        expected['{"tx_id":"a"}' + frame_end] = (False, None, None, None, None)
     messages = frame(spark, "msg_value string", [(text,) for text in expected])
     decoded = decode_json(messages, PAYMENT.only("tx_id", "amount", "pin_failures", "is_fraud"))
     assert {text: tuple(fields) for text, *fields in tuples(decoded)} == expected
@@ -101,7 +105,7 @@ def test_other_tools_can_read_an_export_and_a_rerun_replaces_it(spark, tables, o
     tables.add("app_events", [app_event("e1", "p1", 1, app_version=version), app_event("e2", "p2", 1)])
     archive.dataset_export(spark, tables.path, output.path, "set")
 
-    first = Path(output.path, "set", "v0001")
+    first = Path(output.path)
     [line] = [line for file in first.glob("set.jsonl/part-*") for line in file.read_text("utf-8").splitlines()]
     texts = (file.read_text("utf-8") for file in first.glob("set.csv/part-*"))
     [cells] = [row for text in texts for row in csv.DictReader(text.splitlines(keepends=True))]
@@ -109,10 +113,19 @@ def test_other_tools_can_read_an_export_and_a_rerun_replaces_it(spark, tables, o
         assert list(written) == DATASET.wire_struct.names
         assert (written["timestamp"], written["app_version"]) == ("2026-03-02T12:00:00.000001+00:00", version)
 
-    tables.add("payments", [payment("p2", "a", "b", 5)])
-    assert archive.dataset_export(spark, tables.path, output.path, "set").count() == 4
-    report = (output / "set" / "v0002").read_json("rows_written")
-    assert (report["all"], report["layering"], report["none"]) == (2, 1, 1)
+    tables.add("payments", [payment("p2", "a", "b", 5, fraud_type="phishing"), payment("p3", "a", "b", 5)])
+    tables.add("app_events", [app_event("e3", "p3", 1)])
+    assert archive.dataset_export(spark, tables.path, output.path, "set").count() == 6
+    assert output.names() == ["set.counts", "set.csv", "set.jsonl"]
+    assert tuples(spark.read.parquet((output / "set.counts").path)) == [(None, 1), ("layering", 1), ("phishing", 1)]
+    assert (output / "set.counts").read_json("_export") == {"rows_written": 3}
+
+
+def test_an_export_does_not_replace_what_it_did_not_write(spark, tables, tmp_path):
+    (tmp_path / "set.jsonl").write_text("someone else's")
+    with pytest.raises(FileExistsError, match="left alone"):
+        archive.dataset_export(spark, tables.path, str(tmp_path), "set")
+    assert (tmp_path / "set.jsonl").read_text() == "someone else's" and not (tmp_path / "set.csv").exists()
 
 
 def test_replayed_messages_parse_back_into_the_archive(spark, hostile_dir, output):
@@ -169,6 +182,21 @@ def test_kafka_records_and_options(spark, monkeypatch):
     assert sent == [{"key": "a", "value": "é"}]
 
 
+def test_a_peek_at_kafka_reads_no_more_than_it_needs(spark, monkeypatch):
+    """The connector is replaced by one that has a message for every hour that it is asked to go back."""
+    asked = []
+
+    def load(reader):
+        n_hours = (time.time() - int(asked[-1].get("startingTimestamp", 0)) / 1_000) // 3_600
+        return frame(spark, KAFKA_RECORD, [(None, b"{}", 0, offset, at(0)) for offset in range(min(int(n_hours), 99))])
+
+    monkeypatch.setattr(DataFrameReader, "options", lambda self, **options: asked.append(options) or self)
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    broker = KafkaBroker(spark, "broker.invalid:9092")
+    assert broker.read_end("transactions", 3, newest=False).count() == 3
+    assert 3 <= broker.read_end("transactions", 3, newest=True).count() <= 12
+
+
 def test_a_kafka_stream_attaches_at_the_newest_offsets_if_asked(spark, output, monkeypatch):
     asked = []
     fetched = frame(spark, KAFKA_RECORD, [])
@@ -188,6 +216,14 @@ def test_a_range_across_midnight_reads_its_two_dates_only(spark, tables):
     assert re.search(r"PartitionFilters: \[[^\]]*point_date#\d+ >= 2026-03-02", physical_plan(found))
 
 
+def test_a_panel_refresh_lists_only_the_dates_that_it_shows(spark, output):
+    save_points(frame(spark, POINT.struct, [point(f"p{day}", day * 86_400) for day in range(4)]), output)
+    for time_range, day in [(TimeRange(), 3), (TimeRange(stop=at(86_460)), 1)]:
+        shown = read_range(output, time_range)
+        assert tuples(shown, "tx_id") == [(f"p{day}",)] and len(shown.inputFiles()) == 1
+    assert read_range(output, TimeRange(stop=at(-86_400))).count() == 0
+
+
 def parse_line(line: str) -> dict:
     """A line of line protocol as a point."""
 
@@ -213,3 +249,10 @@ def test_line_protocol_parses_back_into_the_points(spark, tables):
     assert [day for day, _ in lines] == [date(2026, 3, 2), date(2026, 3, 2), date(2026, 3, 3)]
     parsed = sorted((parse_line(line) for _, line in lines), key=lambda row: row["tx_id"])
     assert parsed == [finite_only(dict.fromkeys(POINT.names) | row) for row in points]
+
+
+def test_simultaneous_points_keep_their_time_and_get_distinct_keys(either_session, tables):
+    tables.add("alert_points", [point(f"p{n}", 0) for n in range(5_000)])
+    lines = [line.split(" ") for _, line in tuples(dashboard.points_line_protocol(either_session, tables.path))]
+    assert len({tags for tags, _, _ in lines}) == 5_000
+    assert {int(nanos) for _, _, nanos in lines} == {int(at(0).timestamp()) * 10**9}

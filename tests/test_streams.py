@@ -3,22 +3,37 @@
 from __future__ import annotations
 
 import shutil
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
 
-from paysieve.plans import streams
+from paysieve.concurrency import map_concurrently
+from paysieve.plans import streams, streams_sql
+from paysieve.sources.batch_tables import Tail
 from paysieve.sources.brokers import FolderBroker
-from paysieve.sources.tables import read_table, stream_table
+from paysieve.sources.tables import BATCH_BYTES_SETTING, stream_table
 from paysieve.storage import Versions
 from paysieve.streaming.alerts import AlertBridge
+from paysieve.streaming.feed import MonitorFeed
 from paysieve.streaming.intake import FirstDeliveries
 from paysieve.streaming.joins import PaymentEventJoin
-from paysieve.streaming.lanes import Lanes
 from paysieve.streaming.monitors import PAYMENT_COUNTS, SenderMonitor, Timeliness
 from paysieve.streaming.patterns import BurstStream, RoundTripStream
 from paysieve.streaming.runtime import supervise
-from tests.support import app_event, as_json, at, frame, lookup, payment, point, session_with, tuples
+from tests.support import (
+    app_event,
+    as_json,
+    assert_same_rows,
+    at,
+    frame,
+    lookup,
+    payment,
+    point,
+    run_sql,
+    session_with,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -46,17 +61,22 @@ def lose_last_commit(output) -> None:
         (commits / name).unlink()
 
 
-def rows_in_state(job, *inputs) -> int:
-    query = job.start(*inputs)
-    supervise([query])
-    return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+def rows_in_tail(job, *inputs) -> int:
+    job.drain(*inputs)
+    return job.tail.before().count()
+
+
+def every_pattern(second: float) -> list[dict]:
+    """A burst of eight and a round trip, both starting at ``second``."""
+    burst = [payment(f"b{second}+{n}", "a", f"r{n}", second + n) for n in range(8)]
+    return [*burst, payment(f"out{second}", "x", "y", second, 100.0), payment(f"back{second}", "y", "x", second + 60, 95.0)]
 
 
 def test_a_monitor_updates_open_windows_and_reports_what_came_too_late(tables, output, payments):
     monitor = SenderMonitor(output, PAYMENT_COUNTS)
     late_rows = []
     for seconds in ([0, 299.999999, 329], [10, 331], [20, 300]):
-        tables.send("payment_messages", *(payment("p", "a", "b", second) for second in seconds))
+        tables.send("payment_messages", *(payment("p", "a", "b", second) for second in seconds), arrival=331)
         late_rows.append(monitor.drain(payments).late_rows)
     assert lookup(monitor.windows.read(), "window_start", "tx_count_last_5min") == {at(0): 3, at(300): 3}
     updates = [(at(0), 2), (at(0), 3), (at(300), 1), (at(300), 2), (at(300), 3)]
@@ -70,7 +90,83 @@ def test_only_the_guard_keeps_a_future_date_from_closing_windows(tables, run, ma
     for seconds in ([0, 1_200], [5]):
         tables.send("payment_messages", *(payment("p", "a", "b", second) for second in seconds))
         windows = run(streams.tx_count_5min_stream, timeliness=Timeliness(max_lead_sec=max_lead_sec))
-    assert lookup(windows, "window_start", "tx_count_last_5min")[at(0)] == on_time_count
+    assert lookup(windows, "window_start", "tx_count_last_5min") == {at(0): on_time_count, at(1_200): 1}
+
+
+def test_a_monitor_keeps_its_state_off_the_heap_and_forgets_closed_windows(tables, output, payments):
+    tables.send("payment_messages", *(payment("p", "a", "b", second) for second in (0, 300, 900)), arrival=900)
+    query = SenderMonitor(output, PAYMENT_COUNTS).start(payments)
+    supervise([query])
+    [state] = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 1 and "rocksdbSstFileSize" in state.customMetrics
+
+
+def test_a_backlog_keeps_the_times_at_and_before_1970(session, tables):
+    epoch = (datetime(1970, 1, 1, tzinfo=timezone.utc) - at(0)).total_seconds()
+    seconds = (epoch, epoch - 40 * 365 * 86_400, 0)
+    tables.send("payment_messages", *(row for second in seconds for row in every_pattern(second)))
+    tables.send("app_event_messages", *(app_event("e", f"out{second}", second) for second in seconds))
+    names = ["tx_count_5min", "tx_count_sliding_5min", "payment_event_join", "payment_event_outer_join"]
+    names = [f"{name}_stream" for name in (*names, "rapid_fire_sessions", "round_trip", "unique_recipients_1h")]
+
+    def compare(name: str) -> None:
+        expected = run_sql(tables.path, getattr(streams_sql, name.upper(), streams_sql.HOURLY_MESSAGE_RECIPIENTS))
+        own_session = session_with(session, {"spark.sql.shuffle.partitions": "2"})
+        assert_same_rows(getattr(streams, name)(own_session, tables.path), expected)
+        assert expected.num_rows >= len(seconds)
+
+    map_concurrently(session, compare, names)
+
+
+@pytest.mark.parametrize(
+    "job", [streams.rapid_fire_sessions_stream, streams.round_trip_stream, streams.payment_event_join_stream]
+)
+def test_a_payment_dated_an_hour_ahead_hides_nothing_that_follows(tables, run, job):
+    tables.send("payment_messages", payment("ahead", "f", "g", 3_600))
+    tables.send("app_event_messages", app_event("ahead", "unknown", 3_600))
+    run(job)
+    tables.send("payment_messages", *every_pattern(10), arrival=70)
+    tables.send("app_event_messages", app_event("e", "out10", 11), arrival=70)
+    assert run(job).count() == 1
+
+
+def test_the_feed_is_the_same_however_its_steps_are_split_over_runs(tables, output, run):
+    def send(arrival: int, *seconds: int) -> None:
+        tables.send("payment_messages", *(payment("p", "a", f"r{n % 3}", n) for n in seconds), arrival=arrival)
+
+    send(100, 0, 10, 9_000)
+    send(331, 330)
+    run(streams.monitor_update_feed)
+    lose_last_commit(output)
+    send(339, 20)
+    send(340, 30, 340)
+    send(3_700, 3_700)
+    send(3_710, 40)
+    feed = run(streams.monitor_update_feed)
+    counts = tuples(feed.where("query_name = 'tx_counts_5min'"), "batch_ts", "window_start", "n_messages")
+    steps = [(100, 0, 2), (100, 9_000, 1), (330, 0, 3), (330, 300, 1), (340, 300, 2), (3_700, 3_600, 1)]
+    assert counts == [(at(step), at(start), n) for step, start, n in steps]
+    assert_same_rows(feed, run_sql(tables.path, streams_sql.MONITOR_UPDATE_FEED))
+    job = MonitorFeed(output)
+    assert job.reports()[-1] == {"late_for_tx_counts_5min": 2, "late_for_unique_recipients_1h": 1}
+    assert min(tuples(job.tail.before(), "window_start")) == (at(3_600),)
+
+
+def test_a_job_without_state_takes_a_large_backlog_in_parts(session, tables, output, run):
+    session.conf.set(BATCH_BYTES_SETTING, "1")
+    for tx_id in "abc":
+        tables.send("alert_messages", {"tx_id": tx_id})
+    assert tuples(run(streams.alert_bridge_stream), "tx_id") == [("a",), ("b",), ("c",)]
+    assert AlertBridge(output).reports() == [{"points": 1, "broken": 0}] * 3
+
+
+def test_a_run_removes_its_own_outdated_tails_and_no_others(session, output):
+    row = frame(session, "n int", [(1,)])
+    Tail(output, "n int").replace(row, 0)
+    tail = Tail(output, "n int")
+    for batch_id in range(13):
+        tail.replace(row, batch_id)
+    assert tail.batch_ids() == [0, *range(3, 13)]
 
 
 @pytest.mark.parametrize(
@@ -173,51 +269,55 @@ def test_the_event_join_matches_across_runs_and_then_forgets(session, tables, ou
     job, events = PaymentEventJoin(output), stream_table(session, tables.path, "app_event_messages")
     tables.send("payment_messages", payment("p", "a", "b", 0))
     tables.send("app_event_messages", app_event("early", "q", 1))
-    assert rows_in_state(job, payments, events) == 2
+    assert rows_in_tail(job, payments, events) == 2
 
-    tables.send("payment_messages", payment("q", "a", "b", 3), payment("newest", "a", "b", 900))
-    tables.send("app_event_messages", *(app_event(f"e{second}", "p", second) for second in (10, 10.000001, 900)))
-    assert rows_in_state(job, payments, events) == 2
+    tables.send("payment_messages", payment("q", "a", "b", 3), payment("newest", "a", "b", 900), arrival=900)
+    tables.send("app_event_messages", *(app_event(f"e{n}", "p", n) for n in (10, 10.000001, 900)), arrival=900)
+    assert rows_in_tail(job, payments, events) == 2
     assert tuples(job.read(), "tx_id", "event_id", "event_delay_sec") == [("p", "e10", 10.0), ("q", "early", -2.0)]
 
 
-def test_a_payment_goes_on_alone_only_once_no_event_can_come(tables, run):
-    def joined(**settings) -> list[tuple]:
-        return tuples(run(streams.payment_event_outer_join_stream, **settings), "tx_id", "event_id")
+def test_the_outer_join_resumes_and_stores_a_payment_alone_only_once_no_event_can_come(tables, output, run):
+    def joined() -> list[tuple]:
+        return tuples(run(streams.payment_event_outer_join_stream), "tx_id", "event_id")
 
+    stored_alone = PaymentEventJoin(output).unmatched
     tables.send("payment_messages", payment("p", "a", "b", 0), payment("q", "a", "b", 0))
-    assert joined(more_to_come=True) == []
-    tables.send("payment_messages", payment("last", "a", "b", 100))
-    tables.send("app_event_messages", app_event("e", "p", 2), app_event("stray", "unknown", 100))
-    assert joined(more_to_come=True) == [("p", "e"), ("q", None)]
+    assert joined() == [("p", None), ("q", None)]
+    assert tuples(stored_alone.read()) == []
+    tables.send("payment_messages", payment("last", "a", "b", 100), arrival=100)
+    tables.send("app_event_messages", app_event("e", "p", 2), app_event("stray", "unknown", 100), arrival=100)
+    assert joined() == [("last", None), ("p", "e"), ("q", None)]
+    lose_last_commit(output)
     assert joined() == [("last", None), ("p", "e"), ("q", None)]
+    assert tuples(stored_alone.read(), "tx_id") == [("q",)]
 
 
-def test_the_outer_join_of_a_flooded_id_is_exact_and_forgets_too(split_session, session, tables, output, payments):
-    tables.send("payment_messages", payment("p", "a", "b", 0), payment("p", "a", "b", 50))
+def test_an_id_that_floods_both_streams_after_the_start_is_joined_exactly(split_session, tables, output):
+    tables.send("payment_messages", payment("p", "a", "b", 50))
+    streams.payment_event_outer_join_stream(split_session, tables.path, output.path)
+    tables.send("payment_messages", *[payment("p", "a", "b", 0)] * 10)
     tables.send("app_event_messages", *[app_event("e", "p", 1)] * 20)
-    backlog = read_table(split_session, tables.path, "app_event_messages")
-    job = PaymentEventJoin(output, keep_unmatched=True, event_backlog=backlog)
-    assert Lanes.of_job(output, "events", backlog=None).flooded
-    job.end_input()
-    # Only the end markers stay: one on each side of the two joins, and one in each step that drops repeats.
-    n_end_markers = 2 * 2 + 2
-    assert rows_in_state(job, payments, stream_table(session, tables.path, "app_event_messages")) == n_end_markers
-    assert tuples(job.read(), "payment_offset", "event_id") == [*[(1, "e")] * 20, (2, None)]
+    joined = streams.payment_event_outer_join_stream(split_session, tables.path, output.path)
+    pairs = [(paid, seen) for paid in range(2, 12) for seen in range(12, 32)]
+    assert tuples(joined, "payment_offset", "event_offset") == [(1, None), *pairs]
 
 
 def test_a_return_may_arrive_before_its_outgoing_payment(tables, output, payments):
-    job, back = RoundTripStream(output), payment("back", "b", "a", 60, 95.0)
-    tables.send("payment_messages", back)
-    waiting = rows_in_state(job, payments)
-    tables.send("payment_messages", payment("out", "a", "b", 0, 100.0), back, back | {"tx_ts": at(60 + 86_400)})
-    assert rows_in_state(job, payments) == waiting
+    job, out, back = RoundTripStream(output), payment("out", "a", "b", 0, 100.0), payment("back", "b", "a", 60, 95.0)
+    tables.send("payment_messages", back, arrival=60)
+    assert rows_in_tail(job, payments) == 1
+    tables.send("payment_messages", out, back, back | {"tx_ts": at(86_400)}, arrival=86_400)
+    assert rows_in_tail(job, payments) == 1
+    tables.send("payment_messages", out, back, arrival=86_401)
+    assert rows_in_tail(job, payments) == 1
     assert tuples(job.read(), "out_tx_id", "back_tx_id") == [("out", "back")]
+    assert job.reports() == [{"late": 0}, {"late": 0}, {"late": 2}]
 
 
 def test_a_late_payment_joins_two_halves_into_one_burst(tables, output, run):
     def send(*seconds: int) -> list[tuple]:
-        tables.send("payment_messages", *(payment(f"p{n}", "a", f"r{n % 3}", n) for n in seconds))
+        tables.send("payment_messages", *(payment(f"p{n}", "a", f"r{n % 3}", n) for n in seconds), arrival=max(seconds))
         return tuples(run(streams.rapid_fire_sessions_stream))
 
     burst = ("a", at(0), at(40), 9, 3, 180.0)
