@@ -140,12 +140,14 @@ def _enter(table: Column, signed: Column) -> Column:
     def fill(runs: Column, markers: Column) -> Column:
         def filled(cell: Column, at: Column) -> Column:
             n_visits = markers[at + 1] - markers[at] - 1
-            return F.when(n_visits == 0, cell).otherwise(F.aggregate(F.slice(runs, markers[at] + 2, n_visits), cell, apply))
+            visited = F.aggregate(F.slice(runs, markers[at] + 2, n_visits), cell, apply)
+            return F.when(n_visits == 0, cell).otherwise(visited)
 
         return F.transform(table, filled)
 
     def fill_by_runs(runs: Column) -> Column:
-        return let(positions_where(runs, lambda visit: visit.bitwiseAND(place_mask) == 0), lambda found: fill(runs, found))
+        marker_places = positions_where(runs, lambda visit: visit.bitwiseAND(place_mask) == 0)
+        return let(marker_places, lambda found: fill(runs, found))
 
     markers = F.sequence(F.lit(0).cast("long"), one_cell * F.size(table), one_cell)
     return let(F.sort_array(F.concat(markers, *map(visits, range(_N_PARTS)))), fill_by_runs)
@@ -167,7 +169,7 @@ def _first_state(table: Column) -> Column:
 
 
 def _peel(start: Column, signed: Column | None) -> Column:
-    """Take the loose digests out until none is left. If cells remain, enter ``signed`` into a larger table and go on."""
+    """Take loose digests out until none is left. If cells remain, enter ``signed`` into a larger table and go on."""
 
     def move(table: Column, entering: Column, found: Column) -> Column:
         return F.struct(table.alias("table"), entering.alias("entering"), found.alias("found"))

@@ -111,7 +111,8 @@ def drop_near_duplicates(
     Texts without words are no duplicates of each other.
     """
     text = whole_text(text_column)
-    identity = F.struct(F.col(id_column).isNull().alias("last"), F.col(id_column).alias("id"), F.xxhash64(text).alias("hash"))
+    own_id = F.col(id_column)
+    identity = F.struct(own_id.isNull().alias("last"), own_id.alias("id"), F.xxhash64(text).alias("hash"))
     rows = documents.select(identity.alias("identity"), text.alias("text"), F.struct("*").alias("row"))
     groups = near_duplicate_groups(rows, similarity, id_column="identity")
     verdicts = groups.groupBy("identity").agg(F.count("*").alias("n_rows"), F.min("component_id").alias("first"))
@@ -211,7 +212,7 @@ def _group_sets(sets: DataFrame, similarity: Similarity, workspace: Workspace) -
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity, workspace: Workspace) -> DataFrame:
-    """The entries of the posting lists: each set under those of its rarest shingles that could be the first it shares."""
+    """The entries of the posting lists: each set under those rare shingles that could be the first it shares."""
     postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
     shared = workspace.store("shared", postings.groupBy("shingle").count().where(F.col("count") > 1))
     hot = HotKeys.of_counts(shared.rows, "shingle")
@@ -241,7 +242,12 @@ def _open_lists(entries: Stored, workspace: Workspace) -> DataFrame:
     member = F.struct((F.col("reach") / F.col("size")).alias("centrality"), "node", "size", "reach", "component")
     lists = (
         entries.rows.groupBy("shingle", "component")
-        .agg(F.count("*").alias("n"), F.max(member).alias("head"), F.min("size").alias("size"), F.max("reach").alias("reach"))
+        .agg(
+            F.count("*").alias("n"),
+            F.max(member).alias("head"),
+            F.min("size").alias("size"),
+            F.max("reach").alias("reach"),
+        )
         .groupBy("shingle")
         .agg(
             F.sum("n").alias("n_members"),

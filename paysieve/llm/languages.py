@@ -137,9 +137,11 @@ def fit_languages(
             for rows, profiles in space.profiles(batch["text"]):
                 for number, profile in zip(numbers[rows], np.rint(profiles * _RESOLUTION).astype(np.int64)):
                     sums[number] += profile
-            yield pa.record_batch({"language": languages.dictionary, "sums": pa.array(list(sums), pa.list_(pa.int64()))})
+            as_lists = pa.array(list(sums), pa.list_(pa.int64()))
+            yield pa.record_batch({"language": languages.dictionary, "sums": as_lists})
 
-    rows = labelled.select(F.col(language_column).cast("string").alias("language"), whole_text(text_column).alias("text"))
+    language = F.col(language_column).cast("string")
+    rows = labelled.select(language.alias("language"), whole_text(text_column).alias("text"))
     max_languages = _MAX_PROTOTYPE_BYTES // (8 * space.n_dimensions)
     found = (
         rows.dropna()
@@ -157,7 +159,8 @@ def fit_languages(
     if len(found) > max_languages:
         raise ValueError(f"{language_column} has over {max_languages} values, too many to be languages")
     sums = pc.list_flatten(found["sums"]).to_numpy().reshape(-1, space.n_dimensions).astype(np.float64)
-    return LanguageModel(space, tuple(found["language"].to_pylist()), sums / np.linalg.norm(sums, axis=1, keepdims=True))
+    prototypes = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return LanguageModel(space, tuple(found["language"].to_pylist()), prototypes)
 
 
 def identify_languages(

@@ -52,7 +52,8 @@ class PieceVocabulary:
         only order the pieces, and are turned into probabilities by Zipf's law.
         """
         model = SentencePieceProcessor(model_file=str(path))
-        ids = [at for at in range(len(model)) if not (model.is_control(at) or model.is_unknown(at) or model.is_byte(at))]
+        is_no_text = (model.is_control, model.is_unknown, model.is_byte)
+        ids = [at for at in range(len(model)) if not any(test(at) for test in is_no_text)]
         scores = np.array(model.get_score(ids))
         ranks = np.argsort(np.argsort(-scores, kind="stable")) + 1
         weights: dict[bytes, float] = defaultdict(float)
@@ -96,7 +97,7 @@ class Lattice:
         return self._sweep(log_weights[self._pieces], forward=True)[self._last]
 
     def expected_uses(self, log_weights: np.ndarray, word_counts: np.ndarray, unit: float) -> np.ndarray:
-        """How often each piece is used, averaged over the segmentations of the words, in whole multiples of ``unit``."""
+        """How often each piece is used, averaged over the words' segmentations, in whole multiples of ``unit``."""
         weights = log_weights[self._pieces]
         before, after = self._sweep(weights, forward=True), self._sweep(weights, forward=False)
         words = self._word_of_state[self._tails]

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 
 
 @dataclass(frozen=True)
 class Template:
-    """A passage that gives a text the licence ``label``, provided that all ``key_phrases`` stand in it word for word."""
+    """A passage that gives a text the licence ``label``, if all ``key_phrases`` stand in it word for word."""
 
     label: str
     text: str
@@ -56,14 +57,16 @@ _NOTICES = (
         ("with or without fee", "hereby granted"),
     ),
     Template(
-        "mpl", "This Source Code Form is subject to the terms of the Mozilla Public License", ("Mozilla Public License",)
+        "mpl",
+        "This Source Code Form is subject to the terms of the Mozilla Public License",
+        ("Mozilla Public License",),
     ),
     Template("epl", "made available under the terms of the Eclipse Public License", ("Eclipse Public License",)),
     Template("boost", "Distributed under the Boost Software License", ("Boost Software License",)),
     Template(
         "zlib",
-        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to"
-        " alter it and redistribute it freely",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications,"
+        " and to alter it and redistribute it freely",
         ("granted to anyone", "redistribute it freely"),
     ),
     Template(
@@ -82,7 +85,10 @@ def _verbatim(label: str, text: str) -> Template:
 
 def _gnu_notices(label: str, name: str) -> list[Template]:
     licence = f"{name} General Public License"
-    grant = f"redistribute it and/or modify it under the terms of the {licence} as published by the Free Software Foundation"
+    grant = (
+        f"redistribute it and/or modify it under the terms of the {licence}"
+        " as published by the Free Software Foundation"
+    )
     return [Template(label, text, (licence,)) for text in (grant, f"licensed under the {licence}")]
 
 
@@ -94,6 +100,6 @@ def _commons_notices(terms: str, version: str) -> list[Template]:
 TEMPLATES = (
     *_NOTICES,
     *(notice for label, name in _GNU_NAMES.items() for notice in _gnu_notices(label, name)),
-    *(notice for terms in _COMMONS_LICENCES for version in _COMMONS_VERSIONS for notice in _commons_notices(terms, version)),
+    *(notice for licence in product(_COMMONS_LICENCES, _COMMONS_VERSIONS) for notice in _commons_notices(*licence)),
     *(_verbatim(stem.lower(), f"SPDX-License-Identifier: {stem}") for stem in _SPDX_STEMS),
 )

@@ -71,7 +71,7 @@ class LicenceIndex:
         postings = _literal(self._postings, "map<string, array<bigint>>")
         places = positions_where(words, lambda word: word.isin(*self._postings))
         # A vote is one number: the template above the place where it would start.
-        votes = F.flatten(F.transform(places, lambda at: F.transform(postings[words[at]], lambda posting: posting + at)))
+        votes = F.flatten(F.transform(places, lambda at: F.transform(postings[words[at]], lambda entry: entry + at)))
 
         def agreeing(ordered: Column) -> Column:
             def is_seconded(vote: Column, at: Column) -> Column:
@@ -95,13 +95,12 @@ class LicenceIndex:
         def verify(template: Column) -> Column:
             passage = F.concat(F.lit(" "), F.array_join(around(start, F.size(template["words"])), " "), F.lit(" "))
             has_phrases = let(passage, lambda text: F.forall(template["phrases"], lambda phrase: text.contains(phrase)))
-            missed = F.transform(
-                template["words"],
-                lambda word, at: F.when(F.array_contains(around(start + at, 1), word), 0.0).otherwise(template["weights"][at]),
-            )
+            found = F.transform(template["words"], lambda word, at: F.array_contains(around(start + at, 1), word))
+            missed = F.zip_with(found, template["weights"], lambda there, weight: F.when(there, 0.0).otherwise(weight))
             score = F.greatest(F.aggregate(missed, F.lit(1.0), lambda rest, weight: rest - weight), F.lit(0.0))
             first = F.greatest(start, F.lit(0)).cast("long")
-            return F.when(has_phrases, F.struct(template["label"].alias("label"), first.alias("start"), score.alias("score")))
+            match = F.struct(template["label"].alias("label"), first.alias("start"), score.alias("score"))
+            return F.when(has_phrases, match)
 
         return let(entry, verify)
 

@@ -73,7 +73,9 @@ def score_documents(
     """
     spark = documents.sparkSession
     texts = documents.select(
-        F.col(id_column).alias("id"), whole_text(text_column).alias("text"), is_training.eqNullSafe(True).alias("trains")
+        F.col(id_column).alias("id"),
+        whole_text(text_column).alias("text"),
+        is_training.eqNullSafe(True).alias("trains"),
     )
     shared_vocabulary = spark.sparkContext.broadcast(vocabulary)
     with Workspace.temporary(spark) as workspace:
@@ -172,7 +174,7 @@ def _sum_per_text(texts: DataFrame, values: DataFrame, n_common_words: int) -> D
             for rows in blocks(batch["text"], _TEXT_BLOCK_BYTES):
                 yield from _common_sums_and_rare_words(batch[rows], common.value)
 
-    fields = ", ".join(["digest bigint", "word string", "n_tokens bigint", *(f"common_{name} bigint" for name in _SUMS)])
+    fields = "digest bigint, word string, n_tokens bigint" + "".join(f", common_{name} bigint" for name in _SUMS)
     keyed = texts.select("id", F.xxhash64("text").alias("digest"), "text")
     parts = keyed.mapInArrow(look_up, StructType([keyed.schema["id"], *StructType.fromDDL(fields)]))
     # A row of sums joins on a key of its own, which holds a space and so matches no word.
@@ -209,7 +211,8 @@ def _common_sums_and_rare_words(texts: pa.RecordBatch, common: pa.Table) -> Iter
         "n_tokens": tokens.lengths,
         **{f"common_{name}": tokens.with_values(np.append(common[name], 0)[places]).sums() for name in _SUMS},
     }
-    yield pa.record_batch({"id": texts["id"], "digest": texts["digest"], "word": pa.nulls(len(texts), words.type), **sums})
+    no_words = pa.nulls(len(texts), words.type)
+    yield pa.record_batch({"id": texts["id"], "digest": texts["digest"], "word": no_words, **sums})
     rare = tokens.where(places < 0)
     owners = texts.drop_columns("text").take(rare.owners)
     no_sums = dict.fromkeys(sums, pa.nulls(len(owners), pa.int64()))

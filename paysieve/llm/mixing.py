@@ -116,7 +116,8 @@ def _with_weights(sources: DataFrame, mix: Mix) -> DataFrame:
     if isinstance(mix.weights, Mapping):
         named = (F.when(name.eqNullSafe(source), float(weight)) for source, weight in mix.weights.items())
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
-    ranked = running_in_blocks(sources.withColumn("one", F.lit(1)), [], [name.asc_nulls_last()], rank=Running("sum", "one"))
+    counted = sources.withColumn("one", F.lit(1))
+    ranked = running_in_blocks(counted, [], [name.asc_nulls_last()], rank=Running("sum", "one"))
     turn = ((F.col("rank") - 1) % len(mix.weights)).cast("int")
     return ranked.select(*sources.columns, F.lit([float(weight) for weight in mix.weights])[turn].alias("weight"))
 
@@ -172,7 +173,8 @@ def _pair_off(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not 0 < masses[row] < sizes[row]:
                 continue
             if pivot is not None:
-                masses[pivot], masses[row] = _duel(masses[pivot], sizes[pivot], masses[row], sizes[row], chance.random())
+                draw = chance.random()
+                masses[pivot], masses[row] = _duel(masses[pivot], sizes[pivot], masses[row], sizes[row], draw)
             pivot = next((at for at in (row, pivot) if at is not None and 0 < masses[at] < sizes[at]), None)
         column = batch.schema.get_field_index("mass")
         batch = batch.set_column(column, batch.schema.field(column), pa.array(masses, pa.float64()))

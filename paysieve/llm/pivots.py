@@ -86,7 +86,8 @@ def near_duplicate_vectors(
         components = connected_components(found, "node", "root")
         names = name_groups(classes, Stored(components, components.count()), workspace)
         other_copies = classes.rows.select("node", (F.col("n_copies") - 1).alias("n_links"))
-        links = other_copies.union(found.select("node", "n_links")).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        shares = other_copies.union(found.select("node", "n_links"))
+        links = shares.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         results = workspace.store("results", names.join(links, "node").drop("node"))
         component = F.coalesce("component_id", "id")
         return materialize(
@@ -122,7 +123,8 @@ def _search(classes: DataFrame, min_cosine: float, index: PivotIndex, workspace:
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, min_cosine, min_shared)
 
-    described = classes.select("node", "scope", "n_copies", "vector", F.arrow_udf(describe, "array<int>")("vector").alias("pivots"))
+    nearest = F.arrow_udf(describe, "array<int>")("vector")
+    described = classes.select("node", "scope", "n_copies", "vector", nearest.alias("pivots"))
     # A pair is compared in the list of its lowest shared pivot, which cannot be among a vector's last ones.
     filed_under = F.slice(F.sort_array("pivots"), 1, n_nearest - min_shared + 1)
     entries = workspace.store("described", described).rows.withColumn("first_pivot", F.explode(filed_under))

@@ -22,6 +22,12 @@ _NUMBER = "[0-9]+"
 _NUMBER_START = r"(?<![0-9][.-])"
 _NUMBER_END = r"(?![0-9A-Za-z]|[.-][0-9])"
 
+# (212) 555-0199 or 212-555-0199, perhaps after +1; and any country code with seven to fourteen more digits.
+_AREA_IN_BRACKETS = r"\([0-9]{3}\) ?[0-9]{3}[ .-]"
+_AREA_BEFORE_DASH = r"(?:(?<=\+1[.-])|" + _NUMBER_START + r")[0-9]{3}[.-][0-9]{3}[.-]"
+_NORTH_AMERICAN_PHONE = rf"(?:\+1[ .-]?)?(?:{_AREA_IN_BRACKETS}|{_AREA_BEFORE_DASH})[0-9]{{4}}"
+_INTERNATIONAL_PHONE = r"\+[1-9](?:[ .-]?\(?[0-9]\)?){7,14}(?<=[0-9])"
+
 # The days of the years 1900 to 2099, whose number is the product of these two.
 _FIRST_DAY = "1900-01-01"
 _DAY_RADIXES = (17, 4297)
@@ -29,7 +35,7 @@ _DAY_RADIXES = (17, 4297)
 
 @dataclass(frozen=True)
 class Kind:
-    """``pattern`` finds values and ``is_valid`` confirms them. ``write`` puts new values of the ``symbols`` in place."""
+    """``pattern`` finds values and ``is_valid`` confirms them. ``write`` puts the ``symbols``' new values in place."""
 
     name: str
     pattern: str
@@ -44,7 +50,8 @@ def find_all(text: Column, pattern: str) -> Column:
 
 def fill_in(text: Column, pattern: str, replacements: Column) -> Column:
     """``text`` with the matches of ``pattern`` replaced in turn."""
-    return F.array_join(F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
+    parts = F.zip_with(F.split(text, pattern), replacements, lambda gap, new: F.concat_ws("", gap, new))
+    return F.array_join(parts, "")
 
 
 def _within(value: Column, *ranges: tuple[int, int]) -> Column:
@@ -95,7 +102,11 @@ def _write_card(value: Column, inner: Column) -> Column:
 def _iban_remainder(value: Column) -> Column:
     characters = find_all(F.concat(F.substr(value, F.lit(5)), F.substring(value, 1, 4)), _ALPHANUMERIC)
     numbers = F.transform(characters, lambda char: F.conv(char, 36, 10).cast("int"))
-    return F.aggregate(numbers, F.lit(0), lambda rest, number: (rest * F.when(number > 9, 100).otherwise(10) + number) % 97)
+
+    def append(remainder: Column, number: Column) -> Column:
+        return (remainder * F.when(number > 9, 100).otherwise(10) + number) % 97
+
+    return F.aggregate(numbers, F.lit(0), append)
 
 
 def _write_iban(value: Column, digits: Column) -> Column:
@@ -187,8 +198,7 @@ SOCIAL_SECURITY_NUMBER = Kind(
 )
 PHONE = Kind(
     "phone",
-    r"(?:(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?[0-9]{3}[ .-]|(?:(?<=\+1[.-])|" + _NUMBER_START + r")[0-9]{3}[.-][0-9]{3}[.-])[0-9]{4}"
-    r"|\+[1-9](?:[ .-]?\(?[0-9]\)?){7,14}(?<=[0-9]))" + _NUMBER_END,
+    f"(?:{_NORTH_AMERICAN_PHONE}|{_INTERNATIONAL_PHONE}){_NUMBER_END}",
     _phone_symbols,
     _write_phone,
 )

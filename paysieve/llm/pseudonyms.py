@@ -42,7 +42,13 @@ def restore(documents: DataFrame, key: str, kinds: Sequence[Kind] = KINDS, *, te
 
 
 def _rewrite(
-    documents: DataFrame, key: str, kinds: Sequence[Kind], text_column: str, report_column: str | None, *, backwards: bool
+    documents: DataFrame,
+    key: str,
+    kinds: Sequence[Kind],
+    text_column: str,
+    report_column: str | None,
+    *,
+    backwards: bool,
 ) -> DataFrame:
     if not key or not kinds:
         raise ValueError("pseudonyms need a key and at least one kind of value")

@@ -1,4 +1,4 @@
-"""Small corpora and plain reference versions. All texts built here are made up for the tests."""
+"""Small corpora and plain versions to compare with. All texts here are made up for the tests."""
 
 from __future__ import annotations
 

@@ -56,7 +56,8 @@ def drifting_texts(seed: int) -> list[str]:
 def test_odd_rows_and_drifting_copies_under_the_plan_for_hot_keys(split_session):
     rows = [*odd_documents(), *(document(100 + at, text) for at, text in enumerate(drifting_texts(1)))]
     similarity = Similarity(n_words=2, threshold=0.7, n_fragments=3)
-    assert Counter(tuples(near_duplicate_groups(documents(split_session, rows), similarity))) == all_pairs(rows, similarity)
+    groups = near_duplicate_groups(documents(split_session, rows), similarity)
+    assert Counter(tuples(groups)) == all_pairs(rows, similarity)
 
 
 def test_links_exactly_at_the_threshold_are_found(spark):

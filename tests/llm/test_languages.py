@@ -44,7 +44,8 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 
 
 def test_the_whole_text_decides_and_ties_go_to_the_first_language(spark):
-    training = [document(1, ENGLISH, "en"), document(2, ENGLISH, "en-GB"), document(3, RUSSIAN, "ru"), document(4, "7", "xx")]
+    labelled = {"en": ENGLISH, "en-GB": ENGLISH, "ru": RUSSIAN, "xx": "7"}
+    training = [document(1, text, lang) for lang, text in labelled.items()]
     model = fit_languages(documents(spark, training))
     assert model.languages == ("en", "en-GB", "ru")
     texts = numbered([ENGLISH * 100 + RUSSIAN * 5_000, "they are in the north"])

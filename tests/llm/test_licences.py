@@ -17,16 +17,18 @@ MIT_GRANT = TEMPLATES[1].text
 def plain_mentions(text: str | None) -> tuple[int, tuple[tuple[int, str], ...]]:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
     phrases = [(name.split(), label) for name, label in LICENCE_NAMES.items()]
-    found = ((at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase)
+    places = ((at, phrase, label) for at in range(len(words)) for phrase, label in phrases)
+    found = ((at, label) for at, phrase, label in places if words[at : at + len(phrase)] == phrase)
     return len(words), tuple(found)
 
 
 def test_names_are_found_at_every_place_of_odd_rows(spark):
-    texts = ["MIT-License, mit\nLICENSE; Apache_License", "general public", "submit license", "MİT license", "mit licenseé"]
+    near_misses = ["general public", "submit license", "MİT license", "mit licenseé"]
+    texts = ["MIT-License, mit\nLICENSE; Apache_License", *near_misses]
     rows = [*odd_documents(), *numbered(texts), document(50, prose(1, 50_000) + " General Public License")]
     scan = scan_licences(documents(spark, rows))
     assert not re.search("Exchange|Python", physical_plan(scan))
-    found = [(row["doc_id"], row["n_words"], tuple(tuple(one.values()) for one in row["mentions"])) for row in records(scan)]
+    found = [(row.doc_id, row.n_words, tuple(map(tuple, row.mentions))) for row in scan.collect()]
     assert Counter(found) == Counter((row["doc_id"], *plain_mentions(row["text"])) for row in rows)
 
 
@@ -40,7 +42,8 @@ def test_every_template_is_found_where_it_stands(spark):
 
 def test_a_notice_may_be_reworded_but_not_in_its_key_phrases(spark):
     reworded = MIT_GRANT.replace("this software", "the Example Widget toolkit").replace("free of charge, ", "")
-    texts = [reworded, MIT_GRANT.replace("is hereby", "is not hereby"), " ".join(sorted(MIT_GRANT.split())), prose(1, 500)]
+    negated, scrambled = MIT_GRANT.replace("is hereby", "is not hereby"), " ".join(sorted(MIT_GRANT.split()))
+    texts = [reworded, negated, scrambled, prose(1, 500)]
     changed, *others = tuples(scan_licences(documents(spark, numbered(texts))), "doc_id", "labels", "score")
     assert changed[1] == ["mit"] and 0.7 <= changed[2] < 1
     assert [row[1:] for row in others] == [([], 0.0)] * 3

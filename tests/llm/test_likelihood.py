@@ -15,7 +15,7 @@ from paysieve.llm.corpus import tokenizer_file
 from paysieve.llm.lattice import Lattice, PieceVocabulary
 from paysieve.llm.likelihood import Adaptation, score_documents
 from tests.llm.support import documents, numbered, odd_documents, sample_documents, words_of
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows, lookup
 
 # A made-up vocabulary whose pieces overlap in many ways.
 VOCABULARY = PieceVocabulary.of({b" ": 3, b"a": 9, b"b": 7, b" a": 4, b"ab": 5, b"ba": 2, b"aba": 1, "é".encode(): 2})
@@ -86,8 +86,9 @@ def test_an_empty_table_has_no_scores(spark):
 
 
 def test_fitting_makes_held_out_documents_likelier(spark, sample_dir):
-    held_out = {row["doc_id"]: row["score"] for row in records(jobs.lattice_likelihood(spark, sample_dir)) if row["held_out"]}
-    words = [word for row in sample_documents(sample_dir) if row["doc_id"] in held_out for word in words_of(row["text"])]
+    held_out = lookup(jobs.lattice_likelihood(spark, sample_dir).where("held_out"), "doc_id", "score")
+    texts = (row["text"] for row in sample_documents(sample_dir) if row["doc_id"] in held_out)
+    words = [word for text in texts for word in words_of(text)]
     vocabulary = PieceVocabulary.load(tokenizer_file(jobs.PIECE_VOCABULARY))
     unfitted = Lattice(vocabulary, pa.array(words)).log_probabilities(np.log(vocabulary.prior)).sum() / math.log(10)
     assert 0.8 * unfitted < sum(held_out.values()) < 0

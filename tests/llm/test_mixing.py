@@ -10,7 +10,7 @@ import pytest
 from paysieve.llm import jobs
 from paysieve.llm.mixing import Mix, mix_documents, plan_mix
 from tests.llm.support import document, documents, odd_documents, sample_documents, words_of
-from tests.support import records, session_with, tuples
+from tests.support import records, tuples
 
 
 def plain_targets(rows):
@@ -59,14 +59,15 @@ def test_a_deep_tree_meets_every_target_under_any_partitioning(spark, split_sess
 
 def test_long_and_short_documents_have_the_same_chance(spark):
     rows = [document(doc_id, "w " * (1, 5, 30)[doc_id % 3]) for doc_id in range(9_000)]
-    plan = records(plan_mix(documents(session_with(spark, {}), rows), Mix({"web": 1}, total_share=0.3, fan_in=100)))
+    plan = records(plan_mix(documents(spark, rows), Mix({"web": 1}, total_share=0.3, fan_in=100)))
     for size in (1, 5, 30):
         assert sum(row["copies"] for row in plan if row["size"] == size) / 3_000 == pytest.approx(0.3, abs=0.04)
 
 
 def test_a_source_without_a_weight_is_left_out(spark):
     rows = [document(1, "a b", source="kept"), document(2, "c d", source=None), document(3, "e f g h", source="other")]
-    assert tuples(plan_mix(documents(spark, rows), Mix({"kept": 3, None: 1})), "doc_id", "taken") == [(1, 6), (2, 2), (3, 0)]
+    plan = plan_mix(documents(spark, rows), Mix({"kept": 3, None: 1}))
+    assert tuples(plan, "doc_id", "taken") == [(1, 6), (2, 2), (3, 0)]
 
 
 def test_the_mix_of_odd_rows_holds_the_planned_copies_with_all_columns(spark):

@@ -77,7 +77,8 @@ def test_a_dominant_length_is_placed_alike_under_any_partitioning(spark, split_s
         for session, n_parts in ((spark, 1), (split_session, 5))
     )
     assert count_gapless_sequences(records(one), 50) < 1.02 * sum(length for _, length in rows) / 50
-    assert tuples(one, "number", "row", "sequence_id", "offset") == tuples(other, "number", "row", "sequence_id", "offset")
+    columns = ("number", "row", "sequence_id", "offset")
+    assert tuples(one, *columns) == tuples(other, *columns)
 
 
 def test_no_documents_give_no_sequences(spark):

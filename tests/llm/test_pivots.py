@@ -17,7 +17,8 @@ SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
 
 def search(session, rows, index=PivotIndex()):
-    return near_duplicate_vectors(with_clashing_columns(frame(session, SCHEMA, rows)), 0.93, index, label_column="label")
+    table = with_clashing_columns(frame(session, SCHEMA, rows))
+    return near_duplicate_vectors(table, 0.93, index, label_column="label")
 
 
 def all_pairs(rows) -> Counter:
@@ -61,7 +62,8 @@ def test_odd_vectors_link_with_nothing(spark):
     alone = [(at, vector, 1) for at, vector in enumerate(unusable * 2)]
     alone += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0], 2), (23, [1.0, 1.0, 0.0], 1)]
     linked = [(31, [1.0, 1.0], 1), (31, [1.0, 1.0], 1), (30, [1e300, 1e300], 1), (None, [1e-300, 1.1e-300], 1)]
-    expected = [(vec_id, 0, vec_id, True) for vec_id, _, _ in alone] + [(vec_id, 3, 30, vec_id == 30) for vec_id, _, _ in linked]
+    expected = [(vec_id, 0, vec_id, True) for vec_id, _, _ in alone]
+    expected += [(vec_id, 3, 30, vec_id == 30) for vec_id, _, _ in linked]
     assert Counter(tuples(search(spark, alone + linked))) == Counter(expected)
 
 

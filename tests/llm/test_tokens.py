@@ -40,7 +40,8 @@ def library_ids(text: str | None, name: str = jobs.TOKENIZER) -> list[int]:
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
 @given(texts=st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=6)).map("".join), min_size=1, max_size=5))
 def test_any_text_gets_the_ids_of_the_library(name, texts):
-    assert [ids.tolist() for ids in encoder(name).encode(pa.array(texts))] == [library_ids(text, name) for text in texts]
+    expected = [library_ids(text, name) for text in texts]
+    assert [ids.tolist() for ids in encoder(name).encode(pa.array(texts))] == expected
 
 
 def test_every_latin_character_is_split_as_the_library_does():
