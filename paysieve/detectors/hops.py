@@ -152,10 +152,12 @@ class MeasuredHopGrid(HopGrid):
             accounts = (key.alias(f"account_{at}") for at, key in enumerate(self._cell_key(side)[: -len(_AXES)]))
             columns = (f"{side}_{name}" for name in ("amount", "tx_ts"))
             entered = self._entered(placed, side)
-            return entered.select(F.struct(*accounts).alias("key"), F.col(f"{side}_tx_id").alias("id"), *columns).distinct()
+            key, payment_id = F.struct(*accounts).alias("key"), F.col(f"{side}_tx_id").alias("id")
+            return entered.select(key, payment_id, *columns).distinct()
 
         values = earlier.select(F.col("tx_id").alias("id"), F.col(value).alias("value"))
-        reach = F.unix_micros(self._reach.soonest).alias("start"), self._reach.least.alias("least"), self._reach.most.alias("most")
+        soonest, _, least, most = self._reach
+        reach = F.unix_micros(soonest).alias("start"), least.alias("least"), most.alias("most")
         boxes = entrants("prev", super()._place_earlier(earlier)).join(values, "id").select("key", "value", *reach)
         spot = F.unix_micros("next_tx_ts").alias("time"), F.col("next_amount").alias("amount")
         points = entrants("next", super()._place_later(self._transfers)).select("key", "id", *spot)

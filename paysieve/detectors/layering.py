@@ -101,7 +101,8 @@ def _standings(payments: DataFrame, paths: DataFrame) -> DataFrame:
     """Add each payment's ``standing``: the ``chain`` that ends with it, larger if better, and its ``node``."""
     origins = payments.select(F.col("node").alias("origin"), F.col("seniority").alias("origin_seniority"))
     traced = salted_join(paths, origins, ["origin"], "inner", hot=HotKeys.find(paths, "origin"), spread_by=["node"])
-    chain = F.struct(F.zeroifnull("length").alias("length"), F.coalesce("origin_seniority", "seniority").alias("seniority"))
+    seniority = F.coalesce("origin_seniority", "seniority").alias("seniority")
+    chain = F.struct(F.zeroifnull("length").alias("length"), seniority)
     return payments.join(traced, "node", "left").withColumn("standing", F.struct(chain.alias("chain"), "node"))
 
 

@@ -33,7 +33,8 @@ _BYTES_PER_CHANNEL = 32
 def new_round_trips(payments: DataFrame, is_new: str, rule: HopRule = ROUND_TRIP_RULE) -> DataFrame:
     """The round trips with at least one payment for which the column ``is_new`` is true."""
     transfers = _two_way_transfers(payments, rule, is_new)
-    grid, new, old = MeasuredHopGrid(transfers, rule, _BACK_AGAIN), transfers.where(is_new), transfers.where(~F.col(is_new))
+    grid = MeasuredHopGrid(transfers, rule, _BACK_AGAIN)
+    new, old = transfers.where(is_new), transfers.where(~F.col(is_new))
     return _as_round_trips(grid.pairs(new, transfers).union(grid.pairs(old, new)))
 
 

@@ -82,7 +82,8 @@ class KafkaBroker:
             return self.read(topic, minPartitions="1").limit(n_messages)
         now, look_back = int(time.time() * 1_000), _FIRST_LOOK_BACK_MS
         while look_back < now:
-            recent = self.read(topic, startingTimestamp=str(now - look_back), startingOffsetsByTimestampStrategy="latest")
+            since = {"startingTimestamp": str(now - look_back), "startingOffsetsByTimestampStrategy": "latest"}
+            recent = self.read(topic, **since)
             if recent.limit(n_messages).count() == n_messages:
                 return recent
             look_back *= _LOOK_BACK_GROWTH

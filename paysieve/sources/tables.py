@@ -70,7 +70,7 @@ def batch_bytes(spark: SparkSession) -> int:
 def stream_table(spark: SparkSession, data_dir: str, name: str, in_parts: bool = False) -> DataFrame:
     """The table as a stream: what is there is the first batch, and files added later make further batches.
 
-    With ``in_parts``, for jobs to which nothing is late, no batch takes more whole files than :func:`batch_bytes` allows.
+    With ``in_parts``, for jobs to which nothing is late, a batch takes whole files only up to :func:`batch_bytes`.
     """
     # A file stream refuses the path of a single file, but accepts a pattern that matches one. A pattern
     # may also match nothing, so the table is opened first: a wrong path must not pass for a quiet topic.

@@ -40,7 +40,8 @@ class MonitorFeed(TailJob):
         super().__init__(folder, f"{_STEP_SCHEMA}, recipient_id string, {CLOCK} bigint")
         self.timeliness = timeliness
         self.step_sec = step_sec
-        self.changes = KeyedTable(folder / "feed", f"{_STEP_SCHEMA}, {RECIPIENT_COUNT} bigint", ["batch_ts", *_WINDOW_KEY])
+        schema = f"{_STEP_SCHEMA}, {RECIPIENT_COUNT} bigint"
+        self.changes = KeyedTable(folder / "feed", schema, keys=["batch_ts", *_WINDOW_KEY])
 
     def _arrivals(self, messages: DataFrame) -> DataFrame:
         def entry(measure: Measure) -> Column:
@@ -62,7 +63,8 @@ class MonitorFeed(TailJob):
 
     def _advance(self, rows: DataFrame, batch_id: int) -> DataFrame:
         step = F.unix_seconds("batch_ts")
-        resumed, newest, n_steps = rows.agg(F.max(F.when(~F.col(IS_NEW), step)), F.max(step), F.count_distinct(step)).first()
+        earlier_step = F.when(~F.col(IS_NEW), step)
+        resumed, newest, n_steps = rows.agg(F.max(earlier_step), F.max(step), F.count_distinct(step)).first()
         # A message from a lagging partition joins the step that the feed has reached.
         reached = F.timestamp_seconds(F.lit(resumed).cast("bigint"))
         rows = rows.withColumn("batch_ts", F.greatest("batch_ts", F.when(F.col(IS_NEW), reached)))
@@ -81,7 +83,7 @@ class MonitorFeed(TailJob):
         return (
             kept.where(~_has_ended(F.lit(last_cutoff)))
             .groupBy(*_WINDOW_KEY, "recipient_id", step == newest)
-            .agg(F.max("batch_ts").alias("batch_ts"), F.sum("n_messages").alias("n_messages"), F.max(CLOCK).alias(CLOCK))
+            .agg(F.sum("n_messages").alias("n_messages"), *(F.max(name).alias(name) for name in ("batch_ts", CLOCK)))
         )
 
 

@@ -17,6 +17,7 @@ from paysieve.streaming.tails import CLOCK, IS_NEW, TailJob, is_behind, trusted_
 JOIN_LATENESS_SEC = 5
 
 _EVENT_SIGNALS = ("pin_failures", "device_changed", "is_offhours_login")
+_PAYMENT_SCHEMA = "msg_offset bigint, tx_id string, sender_id string, tx_ts timestamp"
 _SIGNAL_SCHEMA = "pin_failures int, device_changed boolean, is_offhours_login boolean"
 _PAYMENT_FIELDS = PAYMENT.only("tx_id", "sender_id", "tx_ts")
 _EVENT_FIELDS = APP_EVENT.only("tx_id", "event_id", "event_ts", *_EVENT_SIGNALS)
@@ -39,8 +40,7 @@ class PaymentEventJoin(TailJob):
         f" event_delay_sec double, {_SIGNAL_SCHEMA}"
     )
     _TAIL_SCHEMA = (
-        "msg_offset bigint, tx_id string, sender_id string, tx_ts timestamp, is_waiting boolean,"
-        f" event_id string, event_ts timestamp, {_SIGNAL_SCHEMA}, {CLOCK} bigint"
+        f"{_PAYMENT_SCHEMA}, is_waiting boolean, event_id string, event_ts timestamp, {_SIGNAL_SCHEMA}, {CLOCK} bigint"
     )
 
     def __init__(
@@ -55,14 +55,15 @@ class PaymentEventJoin(TailJob):
         self.tolerance_sec = tolerance_sec
         self.lateness_sec = lateness_sec
         self.pairs = BatchTable(folder / "pairs", self._SCHEMA)
-        self.unmatched = BatchTable(folder / "unmatched", "msg_offset bigint, tx_id string, sender_id string, tx_ts timestamp")
+        self.unmatched = BatchTable(folder / "unmatched", _PAYMENT_SCHEMA)
 
     def read(self) -> DataFrame:
-        """The pairs so far; with ``keep_unmatched`` also the payments without an event, those still waiting included."""
+        """The pairs so far; with ``keep_unmatched`` also the payments without an event, even those still waiting."""
         if not self.keep_unmatched:
             return self.pairs.read()
         last = self.tail.last_batch()
-        pairs, unmatched = (table.read_batches().where(F.col(BATCH_ID) <= last) for table in (self.pairs, self.unmatched))
+        is_finished = F.col(BATCH_ID) <= last
+        pairs, unmatched = (table.read_batches().where(is_finished) for table in (self.pairs, self.unmatched))
         waiting = self.tail.read_batch(last).where("is_waiting").select(*self.unmatched.schema.names)
         alone = unmatched.drop(BATCH_ID).union(waiting).withColumnRenamed("msg_offset", "payment_offset")
         return pairs.drop(BATCH_ID).unionByName(alone, allowMissingColumns=True)
@@ -72,19 +73,22 @@ class PaymentEventJoin(TailJob):
             rows = decode_objects(messages, record).where(F.isnotnull(time))
             return rows.select("msg_offset", *record.names, trusted_clock(time))
 
-        payments = timed(payment_messages, _PAYMENT_FIELDS, "tx_ts").withColumn("is_waiting", F.lit(self.keep_unmatched))
+        payments = timed(payment_messages, _PAYMENT_FIELDS, "tx_ts")
+        payments = payments.withColumn("is_waiting", F.lit(self.keep_unmatched))
         return payments.unionByName(timed(event_messages, _EVENT_FIELDS, "event_ts"), allowMissingColumns=True)
 
     def _advance(self, rows: DataFrame, batch_id: int) -> DataFrame:
         time = F.coalesce("tx_ts", "event_ts")
-        n_rows, clock_before, clock = rows.agg(F.count("*"), _slower_clock(~F.col(IS_NEW)), _slower_clock(F.lit(True))).first()
+        clocks = _slower_clock(~F.col(IS_NEW)), _slower_clock(F.lit(True))
+        n_rows, clock_before, clock = rows.agg(F.count("*"), *clocks).first()
         late = rows.where(F.col(IS_NEW) & is_behind(time, clock_before, self.lateness_sec))
         n_pairs = self.pairs.append_and_count(self._new_pairs(rows, n_rows), batch_id)
         self._report(batch_id, {"pairs": n_pairs, "late": late.count()})
 
         is_over = is_behind(time, clock, self.lateness_sec + self.tolerance_sec)
         if self.keep_unmatched:
-            paired = self.pairs.read_batch(batch_id).groupBy(F.col("payment_offset").alias("msg_offset"), "tx_id").count()
+            pairs = self.pairs.read_batch(batch_id)
+            paired = pairs.groupBy(F.col("payment_offset").alias("msg_offset"), "tx_id").count()
             rows = rows.join(paired, ["msg_offset", "tx_id"], "left")
             rows = rows.withColumn("is_waiting", F.col("is_waiting") & F.isnull("count"))
             self.unmatched.append(rows.where(F.col("is_waiting") & is_over), batch_id)

@@ -44,7 +44,8 @@ class Timeliness:
         trusted = F.when(self.moves_cutoff(), shifted).otherwise(F.timestamp_seconds(F.lit(0)))
         marked = payments.withColumn("trusted_ts", trusted).withWatermark("trusted_ts", duration(self.lateness_sec))
         # Spark holds the watermark against whichever column carries this metadata.
-        return marked.select(*payments.columns, shifted.alias("shifted_ts", metadata=marked.schema["trusted_ts"].metadata))
+        is_event_time = marked.schema["trusted_ts"].metadata
+        return marked.select(*payments.columns, shifted.alias("shifted_ts", metadata=is_event_time))
 
 
 @dataclass(frozen=True)

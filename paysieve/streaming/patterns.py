@@ -30,10 +30,10 @@ class _PatternStream(TailJob):
     The others stay in the tail for ``memory_sec`` longer than that.
     """
 
-    _TAIL_SCHEMA = f"tx_id string, sender_id string, recipient_id string, amount double, tx_ts timestamp, {CLOCK} bigint"
+    _TRANSFER = "tx_id string, sender_id string, recipient_id string, amount double, tx_ts timestamp"
 
     def __init__(self, folder: Folder, wanted: Column, lateness_sec: float, memory_sec: float) -> None:
-        super().__init__(folder, self._TAIL_SCHEMA)
+        super().__init__(folder, f"{self._TRANSFER}, {CLOCK} bigint")
         self.lateness_sec = lateness_sec
         self._wanted = wanted
         self._memory_sec = memory_sec
@@ -91,7 +91,9 @@ class BurstStream(_PatternStream):
     name = "bursts"
     _SPAN = "sender_id string, burst_start timestamp, burst_end timestamp, n_payments bigint, total_amount double"
 
-    def __init__(self, folder: Folder, rule: BurstRule = BurstRule(), lateness_sec: float = PATTERN_LATENESS_SEC) -> None:
+    def __init__(
+        self, folder: Folder, rule: BurstRule = BurstRule(), lateness_sec: float = PATTERN_LATENESS_SEC
+    ) -> None:
         super().__init__(folder, rule.is_small(), lateness_sec, memory_sec=0)
         self.rule = rule
         self.pieces = Tail(folder / "pieces", f"{self._SPAN}, recipient_id string")

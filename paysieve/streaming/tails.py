@@ -47,7 +47,7 @@ class TailJob(StreamJob):
 
     @abstractmethod
     def _advance(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write the results of a batch and return the next tail. ``rows`` are the tail and those that are ``is_new``."""
+        """Write the results of a batch and return the next tail. ``rows`` are the tail and the ``is_new`` ones."""
 
     def _writer(self, *streams: DataFrame) -> DataStreamWriter:
         return self._arrivals(*streams).writeStream.foreachBatch(self._run_batch)

@@ -159,7 +159,7 @@ def test_longest_paths_through_forks_and_long_stretches(either_session):
 def test_the_best_covering_box_is_that_of_trying_them_all(split_session):
     chance, duration = random.Random(3), 7
     corners = [(chance.choice("hhha"), chance.randint(-20, 20), float(chance.randrange(60))) for _ in range(800)]
-    boxes = [(key, n, start, least, least + chance.randrange(25)) for n, (key, start, least) in enumerate(corners[:150])]
+    boxes = [(key, n, start, low, low + chance.randrange(25)) for n, (key, start, low) in enumerate(corners[:150])]
     points = [(key, n, time, amount) for n, (key, time, amount) in enumerate(corners[100:])]
     expected = {
         point: value

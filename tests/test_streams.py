@@ -69,7 +69,8 @@ def rows_in_tail(job, *inputs) -> int:
 def every_pattern(second: float) -> list[dict]:
     """A burst of eight and a round trip, both starting at ``second``."""
     burst = [payment(f"b{second}+{n}", "a", f"r{n}", second + n) for n in range(8)]
-    return [*burst, payment(f"out{second}", "x", "y", second, 100.0), payment(f"back{second}", "y", "x", second + 60, 95.0)]
+    out, back = payment(f"out{second}", "x", "y", second, 100.0), payment(f"back{second}", "y", "x", second + 60, 95.0)
+    return [*burst, out, back]
 
 
 def test_a_monitor_updates_open_windows_and_reports_what_came_too_late(tables, output, payments):

@@ -154,7 +154,8 @@ def test_a_detector_is_judged_against_the_reported_types(spark, tables):
 def test_the_fraud_rate_changes_its_level_exactly_at_the_bounds(spark, tables):
     minutes = {0: (0, 1), 60: (1, 21), 120: (1, 20), 240: (3, 20)}
     for start, (n_flagged, n_points) in minutes.items():
-        tables.add("alert_points", [point(f"p{n}", start + 59.999999 * (n % 2), n < n_flagged) for n in range(n_points)])
+        points = [point(f"p{n}", start + 59.999999 * (n % 2), n < n_flagged) for n in range(n_points)]
+        tables.add("alert_points", points)
     assert tuples(dashboard.fraud_rate_1m(spark, tables.path), "window_start", "fraud_rate_pct", "level") == [
         (at(0), 0.0, "green"),
         (at(60), pytest.approx(100 / 21), "green"),
