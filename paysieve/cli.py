@@ -21,12 +21,12 @@ from paysieve.storage import Folder
 COMMANDS = {**SERVICES, **JOBS}
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, commands: Mapping[str, Job] = COMMANDS, **wording: str) -> None:
+    arguments = build_parser(commands, **wording).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("paysieve").setLevel(logging.INFO)
     spark = build_session(f"paysieve {arguments.command}", arguments.master, dict(arguments.conf))
-    command = COMMANDS[arguments.command]
+    command = commands[arguments.command]
     result = command(spark, **{setting.name: getattr(arguments, setting.name) for setting in _settings(command)})
     if arguments.save:
         result = Folder(spark, arguments.save).save_table(result)
@@ -34,7 +34,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(arguments.show, truncate=False)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    commands: Mapping[str, Job] = COMMANDS,
+    prog: str = "paysieve",
+    about: str = "Fraud analytics for person-to-person payments.",
+) -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     group = common.add_argument_group("options of every command")
     group.add_argument("--master", help="the Spark master, unless spark-submit sets it")
@@ -44,11 +48,11 @@ def build_parser() -> argparse.ArgumentParser:
     group.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet table")
     group.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")
 
-    parser = argparse.ArgumentParser(prog="paysieve", description="Fraud analytics for person-to-person payments.")
-    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for name, command in COMMANDS.items():
+    parser = argparse.ArgumentParser(prog=prog, description=about)
+    parsers = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
+    for name, command in commands.items():
         description = inspect.getdoc(command)
-        options = commands.add_parser(name, parents=[common], help=description.splitlines()[0], description=description)
+        options = parsers.add_parser(name, parents=[common], help=description.splitlines()[0], description=description)
         hints = get_type_hints(command)
         for setting in _settings(command):
             _add_setting(options, setting, hints[setting.name])

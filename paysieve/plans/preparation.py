@@ -61,9 +61,12 @@ def stratified_split(
     seed: int = splits.SEED,
 ) -> DataFrame:
     """Split the clean training rows at random with the same fraud share on both sides, and store the two sets."""
-    split = splits.split_by_label(materialize(cleaning.clean_rows(_raw(spark, data_dir))), "row_no", test_share, seed)
     output = job_folder(spark, "stratified_split", output_dir)
-    stored = (output / "train").save_table(split.train).union((output / "test").save_table(split.test))
+    with output.scratch() as scratch:
+        # As Parquet, so that the draw reads two columns only.
+        clean = (scratch / "clean").save_table(cleaning.clean_rows(_raw(spark, data_dir)))
+        split = splits.split_by_label(clean, "row_no", test_share, seed)
+        stored = (output / "train").save_table(split.train).union((output / "test").save_table(split.test))
     return stored.select("row_no", "label", "split")
 
 

@@ -6,9 +6,11 @@ of a stream are ever deleted, each by the run that created it.
 
 from __future__ import annotations
 
+import atexit
 import json
 import logging
 import re
+import shutil
 import tempfile
 import uuid
 from collections import deque
@@ -93,17 +95,21 @@ class Folder:
         return self.spark.read.schema(rows.schema).parquet(self.path).select(*rows.columns)
 
     def write_json(self, name: str, content: Any) -> None:
-        """Write a small document as ``<name>.json``, which must not exist yet. It appears whole or not at all."""
+        """Write a small document as ``<name>.json``."""
+        self.write_bytes(f"{name}.json", json.dumps(content, indent=2, default=str).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Write a small file, which must not exist yet. It appears whole or not at all."""
         draft = self / f"_draft-{uuid.uuid4().hex}"
         files, location = draft._locate()
         stream = files.create(location, False)
         try:
-            stream.write(json.dumps(content, indent=2, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
-        if not draft.publish_as(self / f"{name}.json"):
+        if not draft.publish_as(self / name):
             files.delete(location, False)
-            raise FileExistsError(f"{self.path} already holds {name}.json")
+            raise FileExistsError(f"{self.path} already holds {name}")
 
     def read_json(self, name: str) -> Any:
         files, location = (self / f"{name}.json")._locate()
@@ -176,7 +182,8 @@ class Versions:
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every machine can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it then gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it then gets a temporary folder,
+    which is removed when the process ends.
     """
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -184,6 +191,7 @@ def shared_folder(spark: SparkSession) -> Folder:
         if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         path = tempfile.mkdtemp(prefix="paysieve-")
+        atexit.register(shutil.rmtree, path, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(path)
     return Folder(spark, path)
