@@ -28,6 +28,7 @@ from paysieve.llm.corpus import whole_text
 from paysieve.llm.groups import name_groups
 from paysieve.llm.ragged import Ragged, blocks
 from paysieve.llm.shingles import shingle_sets
+from paysieve.llm.shipping import ship_library
 from paysieve.llm.workspace import Stored, Workspace
 from paysieve.operators.graphs import connected_components
 from paysieve.operators.skew import HotKeys, salted_join
@@ -80,6 +81,7 @@ def near_duplicate_groups(
     count whole. Each row is judged by its own text even if its id repeats, and a null id is never the smallest.
     An empty table gives no rows. Other columns are ignored.
     """
+    ship_library(documents.sparkSession)
     # A struct that holds null equals itself in a join.
     texts = documents.select(F.struct(F.col(id_column).alias("id")).alias("key"), whole_text(text_column).alias("text"))
     with Workspace.temporary(documents.sparkSession) as workspace:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.llm.corpus import in_fold, read_documents, read_embeddings, tokenizer_file
+from paysieve.llm.fingerprints import DEFAULT_CELLS, fingerprint_documents
 from paysieve.llm.jaccard import Similarity, near_duplicate_groups
 from paysieve.llm.languages import fit_languages, identify_languages
 from paysieve.llm.lattice import PieceVocabulary
@@ -39,6 +40,11 @@ def pseudonym_key(spark: SparkSession) -> str:
     return key or _TRIAL_KEY
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str, n_cells: int = DEFAULT_CELLS) -> DataFrame:
+    """Give every document a fingerprint from which the paragraphs that a later version changes can be recovered."""
+    return fingerprint_documents(read_documents(spark, data_dir), n_cells)
+
+
 def embedding_near_duplicates(spark: SparkSession, data_dir: str, min_cosine: float = 0.93) -> DataFrame:
     """Group the embeddings of one label that point almost the same way, and mark one of each group to keep."""
     return near_duplicate_vectors(read_embeddings(spark, data_dir), min_cosine, label_column="label")
@@ -107,3 +113,17 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     """Count the bytes and tokens of every document, and mark those that exceed the context."""
     counts = count_tokens(read_documents(spark, data_dir), tokenizer_file(TOKENIZER, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+JOBS = (
+    document_fingerprints,
+    embedding_near_duplicates,
+    licence_scan,
+    ngram_jaccard_join,
+    pseudonymous_texts,
+    sequence_packing,
+    lattice_likelihood,
+    language_identification,
+    source_mix,
+    token_counts,
+)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from paysieve.llm.corpus import whole_text
 from paysieve.llm.ragged import Ragged, blocks
+from paysieve.llm.shipping import ship_library
 
 UNDETERMINED = "und"
 
@@ -90,7 +91,7 @@ def _spell(texts: pa.Array) -> tuple[Ragged, list[str]]:
     padded = "".join(f" {text} " for text in texts.to_pylist())
     code_points = np.frombuffer(padded.encode("utf-32-le"), np.uint32)
     present = np.flatnonzero(np.bincount(code_points))
-    symbols = [char.lower() if unicodedata.category(char)[0] in "LM" else " " for char in map(chr, present)]
+    symbols = [char.lower()[0] if unicodedata.category(char)[0] in "LM" else " " for char in map(chr, present)]
     alphabet, numbers = np.unique(symbols, return_inverse=True)
     numbers_by_code_point = np.zeros(present[-1] + 1, np.int32)
     numbers_by_code_point[present] = numbers
@@ -140,6 +141,7 @@ def fit_languages(
             as_lists = pa.array(list(sums), pa.list_(pa.int64()))
             yield pa.record_batch({"language": languages.dictionary, "sums": as_lists})
 
+    ship_library(labelled.sparkSession)
     language = F.col(language_column).cast("string")
     rows = labelled.select(language.alias("language"), whole_text(text_column).alias("text"))
     max_languages = _MAX_PROTOTYPE_BYTES // (8 * space.n_dimensions)
@@ -172,6 +174,7 @@ def identify_languages(
     every text if the model knows no language. Ties go to the language that sorts first. Ids may be null or
     repeat, and other columns are ignored.
     """
+    ship_library(documents.sparkSession)
     verdicts = documents.select(F.col(id_column).alias("id"), _verdict(model, text_column).alias("verdict"))
     return verdicts.select(F.col("id").alias(id_column), "verdict.*")
 
@@ -186,6 +189,7 @@ def keep_known_languages(
     """
     if not model.languages:
         return documents.where(whole_text(text_column).rlike(r"\p{L}"))
+    ship_library(documents.sparkSession)
     verdict = _verdict(model, text_column)
     return documents.where((verdict["lang_pred"] != UNDETERMINED) & (verdict["score"] >= min_score))
 

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from paysieve.llm.corpus import whole_text
 from paysieve.llm.lattice import Lattice, PieceVocabulary
 from paysieve.llm.ragged import Ragged, blocks, split_words
+from paysieve.llm.shipping import ship_library
 from paysieve.llm.workspace import Workspace
 
 # The token that ends every text. No word is empty.
@@ -72,6 +73,7 @@ def score_documents(
     repeat. Without training rows the vocabulary's own probabilities apply. Other columns are ignored.
     """
     spark = documents.sparkSession
+    ship_library(spark)
     texts = documents.select(
         F.col(id_column).alias("id"),
         whole_text(text_column).alias("text"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.llm.corpus import whole_text, word_count
+from paysieve.llm.shipping import ship_library
 from paysieve.llm.workspace import Workspace
 from paysieve.operators.running import Running, running_in_blocks
 
-_PLAN_COLUMNS = ("size", "source_size", "target", "copies", "taken")
+_PLAN_COLUMNS = ("size", "source_size", "target", "taken", "copies")
 
 
 @dataclass(frozen=True)
@@ -53,8 +55,10 @@ def plan_mix(
     text_column: str = "text",
     source_column: str = "source",
 ) -> DataFrame:
-    """One row per input row: its id, its ``size`` in words, its source's ``source_size`` and ``target``, and the
-    ``copies`` and words ``taken`` of it.
+    """Decide how often the mix takes each document.
+
+    There is one row per input row: its id, its ``size`` in words, its source's ``source_size`` and ``target``,
+    and the words ``taken`` of it, which are so many ``copies``.
 
     Documents are taken whole, and each source meets its target to within half of one of its documents.
     The result depends on the rows and the seed, not on partitions or retries. A null source is a source. A null
@@ -140,6 +144,7 @@ def _round_in_tree(undecided: DataFrame, most_rows: int, mix: Mix, workspace: Wo
 
     Each node of a source's tree takes about ``fan_in`` undecided rows and passes at most one on.
     """
+    ship_library(undecided.sparkSession)
     decided = []
     while True:
         most_rows = -(-most_rows // mix.fan_in)
@@ -151,9 +156,7 @@ def _round_in_tree(undecided: DataFrame, most_rows: int, mix: Mix, workspace: Wo
         in_turn = nodes.repartition("node").sortWithinPartitions("node", F.desc("size"), "ticket", "mass")
         paired = workspace.store("level", in_turn.mapInArrow(_pair_off, nodes.schema), bulky=True).rows
         if most_rows <= 1:
-            for rows in decided:
-                paired = paired.unionByName(rows)
-            return paired
+            return reduce(DataFrame.union, decided, paired)
         is_open = (F.col("mass") > 0) & (F.col("mass") < F.col("size"))
         decided.append(paired.where(~is_open))
         undecided = paired.where(is_open)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from paysieve.llm.groups import name_groups
 from paysieve.llm.ragged import spans
+from paysieve.llm.shipping import ship_library
 from paysieve.llm.workspace import Stored, Workspace
 from paysieve.operators.graphs import connected_components
 from paysieve.operators.skew import shuffle_width
@@ -67,6 +68,7 @@ def near_duplicate_vectors(
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must be from -1 to 1")
+    ship_library(embeddings.sparkSession)
     label = F.lit(0) if label_column is None else F.col(label_column)
     vector = F.col(vector_column).cast("array<double>")
     rows = embeddings.select(

@@ -1,0 +1,31 @@
+"""Sending the library to the executors, whose Python workers import it."""
+
+from __future__ import annotations
+
+import io
+import threading
+import zipfile
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+import paysieve
+from paysieve.storage import job_folder
+
+_ARCHIVE = "paysieve-tasks.zip"
+_lock = threading.Lock()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Once per application, and not at all if the library itself came in an archive, as with ``--py-files``."""
+    package = Path(paysieve.__file__).parent
+    with _lock:
+        if not package.is_dir() or any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = job_folder(spark, "library")
+        folder.write_bytes(_ARCHIVE, content.getvalue())
+        spark.sparkContext.addPyFile((folder / _ARCHIVE).path)

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from paysieve.llm.byte_pairs import BytePairEncoder
 from paysieve.llm.corpus import whole_text
 from paysieve.llm.ragged import Ragged, blocks, spans
+from paysieve.llm.shipping import ship_library
 
 _BLOCK_BYTES = 4 << 20
 _PIECE_FIELDS = "piece int, start bigint, length bigint, ids binary"
@@ -96,4 +97,5 @@ def _texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 def _share_encoder(documents: DataFrame, tokenizer_path: str | Path) -> Broadcast[BytePairEncoder]:
     """What is broadcast is the tokenizer's file, whose size does not depend on the data."""
+    ship_library(documents.sparkSession)
     return documents.sparkSession.sparkContext.broadcast(BytePairEncoder.load(tokenizer_path))
