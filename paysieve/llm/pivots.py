@@ -6,20 +6,26 @@ Navarro, "Succinct nearest neighbor search", 2013).
 
 A crowded list is divided by a second pivot, and what is still crowded is compared in tiles, so no task holds
 more than two tiles' vectors. Tiles report link counts and spanning edges, never their pairs.
+
+The vectors within half the threshold's angle of their nearest pivot are its *core*. By the triangle inequality
+they all link with each other, so a flood of near copies, which the pivot sample cannot miss, is only counted.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paysieve.llm.groups import name_groups
-from paysieve.llm.ragged import spans
+from paysieve.llm.ragged import Ragged, spans
 from paysieve.llm.shipping import ship_library
 from paysieve.llm.workspace import Stored, Workspace
 from paysieve.operators.graphs import connected_components
@@ -28,6 +34,8 @@ from paysieve.storage import materialize
 
 _DESCRIBED_AT_ONCE = 1024
 _LIST = ("scope", "first_pivot", "last_pivot")
+_NO_CORE = -1
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -112,48 +120,79 @@ def _has_direction(vector: Column) -> Column:
 
 
 def _search(classes: DataFrame, min_cosine: float, index: PivotIndex, workspace: Workspace) -> DataFrame:
-    """Per tile and linked ``node``: its ``n_links`` there, and the ``root`` of its component within the tile."""
+    """Per core or tile and linked ``node``: its ``n_links`` there, and the ``root`` of its component there."""
     pivots = _choose_pivots(classes, index.n_pivots, min_cosine)
     n_nearest = min(index.n_nearest, len(pivots))
-    min_shared = min(index.min_shared, n_nearest)
-
-    def describe(vectors: pa.Array) -> pa.Array:
-        starts = range(0, len(vectors), _DESCRIBED_AT_ONCE)
-        orders = [_nearest(vectors[start : start + _DESCRIBED_AT_ONCE], pivots, n_nearest) for start in starts]
-        return pa.array([order for block in orders for order in block], pa.list_(pa.int32()))
+    index = replace(index, n_nearest=n_nearest, min_shared=min(index.min_shared, n_nearest))
+    core_cosine = math.cos(math.acos(min_cosine) / 2) + _ROUNDING_MARGIN
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), _DESCRIBED_AT_ONCE):
+                block = batch.slice(start, _DESCRIBED_AT_ONCE)
+                nearest, best_cosines = _nearest(block["vector"], pivots, n_nearest)
+                cores = np.where(best_cosines >= core_cosine, nearest[:, 0], _NO_CORE)
+                orders = Ragged.of_lengths(nearest.ravel(), np.full(len(block), n_nearest))
+                yield block.append_column("pivots", orders.to_lists()).append_column("core", pa.array(cores))
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, min_cosine, min_shared)
+        return _compare_tile(tile, min_cosine, index.min_shared)
+
+    vectors = classes.select("node", "scope", "n_copies", "vector")
+    schema = StructType([*vectors.schema, *StructType.fromDDL("pivots array<int>, core int")])
+    described = workspace.store("described", vectors.mapInArrow(describe, schema)).rows
+    compared = _tiles(described, index, workspace).applyInArrow(compare, "node bigint, n_links bigint, root bigint")
+    return compared.unionByName(_links_within_cores(described, workspace))
+
 
-    nearest = F.arrow_udf(describe, "array<int>")("vector")
-    described = classes.select("node", "scope", "n_copies", "vector", nearest.alias("pivots"))
+def _links_within_cores(described: DataFrame, workspace: Workspace) -> DataFrame:
+    members = described.where(F.col("core") != _NO_CORE).select("node", "scope", "core", "n_copies")
+    cores = members.groupBy("scope", "core").agg(F.sum("n_copies").alias("n_rows"), F.min("node").alias("root"))
+    counted = workspace.store("cores", cores).look_up(members, ["scope", "core"])
+    return counted.select("node", (F.col("n_rows") - F.col("n_copies")).alias("n_links"), "root")
+
+
+def _tiles(described: DataFrame, index: PivotIndex, workspace: Workspace) -> GroupedData:
+    """The inverted lists, each as its pairs of parts. Two parts of a list's main core make no tile."""
     # A pair is compared in the list of its lowest shared pivot, which cannot be among a vector's last ones.
-    filed_under = F.slice(F.sort_array("pivots"), 1, n_nearest - min_shared + 1)
-    entries = workspace.store("described", described).rows.withColumn("first_pivot", F.explode(filed_under))
-    entries = entries.withColumn("last_pivot", F.col("first_pivot"))
+    filed_under = F.slice(F.sort_array("pivots"), 1, index.n_nearest - index.min_shared + 1)
+    entries = described.withColumn("first_pivot", F.explode(filed_under)).withColumn("last_pivot", F.col("first_pivot"))
     crowded = _crowded_lists(entries, index.tile_rows, workspace)
-    if crowded.n_rows and min_shared > 1:
+    if crowded.n_rows and index.min_shared > 1:
         later = F.filter("pivots", lambda pivot: pivot > F.col("first_pivot"))
-        second = F.when(F.col("n_parts").isNull(), F.array("first_pivot")).otherwise(later)
-        entries = crowded.look_up(entries, _LIST, "left").withColumn("last_pivot", F.explode(second)).drop("n_parts")
+        second = F.explode(F.when(F.col("n_parts") > 1, later).otherwise(F.array("first_pivot")))
+        entries = crowded.look_up(entries, _LIST, "left").withColumn("last_pivot", second).select(*entries.columns)
         crowded = _crowded_lists(entries, index.tile_rows, workspace)
-    n_parts = F.coalesce("n_parts", F.lit(1))
+
+    n_parts, n_core_parts = F.coalesce("n_parts", F.lit(1)), F.zeroifnull("n_core_parts")
+    in_main_core, lot = F.col("core") == F.col("main_core"), F.xxhash64("node")
+    n_tiles = F.when(in_main_core, n_parts).otherwise(n_parts + n_core_parts)
     tile = (*_LIST, "low_part", "high_part")
     return (
         crowded.look_up(entries, _LIST, "left")
-        .withColumn("part", F.pmod(F.xxhash64("node"), n_parts))
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        .where(n_tiles > 0)
+        .withColumn("part", F.when(in_main_core, n_parts + F.pmod(lot, n_core_parts)).otherwise(F.pmod(lot, n_parts)))
+        .withColumn("other_part", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
         .withColumns({"low_part": F.least("part", "other_part"), "high_part": F.greatest("part", "other_part")})
-        .select(*tile, "part", "node", "n_copies", "vector", "pivots")
-        .repartition(shuffle_width(classes.sparkSession), *tile)
+        .select(*tile, "part", "node", "n_copies", "vector", "pivots", "core")
+        .repartition(shuffle_width(described.sparkSession), *tile)
         .groupBy(*tile)
-        .applyInArrow(compare, "node bigint, n_links bigint, root bigint")
     )
 
 
 def _crowded_lists(entries: DataFrame, tile_rows: int, workspace: Workspace) -> Stored:
-    lists = entries.groupBy(*_LIST).agg(F.ceil(F.count("*") / tile_rows).alias("n_parts"))
-    return workspace.store("crowded", lists.where(F.col("n_parts") > 1))
+    """The lists that exceed a tile, with their largest core, and the parts that it and their other vectors need."""
+    largest = F.max(F.when(F.col("core") != _NO_CORE, F.struct("count", "core")))
+    lists = entries.groupBy(*_LIST, "core").count().groupBy(*_LIST)
+    n_in_core = F.zeroifnull("largest.count")
+    crowded = lists.agg(F.sum("count").alias("n"), largest.alias("largest")).where(F.col("n") > tile_rows)
+    parts = crowded.select(
+        *_LIST,
+        F.col("largest.core").alias("main_core"),
+        F.ceil(n_in_core / tile_rows).alias("n_core_parts"),
+        F.ceil((F.col("n") - n_in_core) / tile_rows).alias("n_parts"),
+    )
+    return workspace.store("crowded", parts)
 
 
 def _choose_pivots(classes: DataFrame, n_pivots: int, min_cosine: float) -> np.ndarray:
@@ -179,26 +218,27 @@ def _directions(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _nearest(vectors: pa.Array, pivots: np.ndarray, n_nearest: int) -> np.ndarray:
-    """For each vector the numbers of its nearest pivots, the nearest first."""
+def _nearest(vectors: pa.Array, pivots: np.ndarray, n_nearest: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector the numbers of its nearest pivots, the nearest first, and its cosine with that one."""
     directions = _directions(vectors)
     width = min(directions.shape[1], pivots.shape[1])
     distances = -(directions[:, :width] @ pivots[:, :width].T).round(12)
     nearest = np.argpartition(distances, n_nearest - 1, axis=1)[:, :n_nearest]
     order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
-    return np.take_along_axis(nearest, order, axis=1).astype(np.int32)
+    return np.take_along_axis(nearest, order, axis=1).astype(np.int32), -distances.min(axis=1)
 
 
 def _compare_tile(tile: pa.Table, min_cosine: float, min_shared: int) -> pa.Table:
     first_pivot, last_pivot, low_part, high_part = (
         tile[name][0].as_py() for name in ("first_pivot", "last_pivot", "low_part", "high_part")
     )
-    parts, nodes, n_copies = (tile[name].to_numpy() for name in ("part", "node", "n_copies"))
+    parts, nodes, n_copies, cores = (tile[name].to_numpy() for name in ("part", "node", "n_copies", "core"))
     left, right = np.flatnonzero(parts == low_part), np.flatnonzero(parts == high_part)
     pivots = pc.list_flatten(tile["pivots"]).to_numpy().reshape(len(tile), -1)
     n_shared, n_so_far = _count_shared_pivots(pivots[left], pivots[right], last_pivot)
     # A pair with a lower shared pivot than those that name this list belongs to another list.
     linked = (n_shared >= min_shared) & (n_so_far == len({first_pivot, last_pivot}))
+    linked &= np.not_equal.outer(cores[left], cores[right]) | (cores[right] == _NO_CORE)
     if low_part == high_part:
         linked = np.triu(linked, 1)
     if linked.any():

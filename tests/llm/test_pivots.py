@@ -51,12 +51,20 @@ def test_crowded_lists_count_every_link_once(split_session):
     centre, chain = chance.normal(size=32), [chance.normal(size=32)]
     for _ in range(3):
         chain.append(turned(chain[-1], 0.96, chance))
-    flood = [turned(centre, 0.995, chance) for _ in range(120)]
+    flood = [turned(centre, cosine, chance) for cosine in [0.999] * 200 + [0.98] * 80]
     vectors = [*chain, *flood, *[centre] * 60, 4 * centre, *chance.normal(size=(150, 32))]
     rows = [(1_000 - at, vector.tolist(), int(at % 7 == 6)) for at, vector in enumerate(vectors)]
     assert Counter(tuples(search(split_session, rows, PivotIndex(n_pivots=64, tile_rows=32)))) == all_pairs(rows)
 
 
+def test_a_flood_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    chance = np.random.default_rng(3)
+    vectors = np.vstack([1 + chance.normal(scale=0.02, size=(30_000, 32)), chance.normal(size=(600, 32))])
+    found = search(spark, [(at, vector, 0) for at, vector in enumerate(vectors)])
+    expected = [(at, 29_999, 0) if at < 30_000 else (at, 0, at) for at in range(len(vectors))]
+    assert tuples(found, "vec_id", "n_links", "component_id") == expected
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [(at, vector, 1) for at, vector in enumerate(unusable * 2)]
