@@ -23,6 +23,7 @@ from paysieve.llm.lattice import Lattice, PieceVocabulary
 from paysieve.llm.ragged import Ragged, blocks, split_words
 from paysieve.llm.shipping import ship_library
 from paysieve.llm.workspace import Workspace
+from paysieve.operators.skew import HotKeys, salted_join
 
 # The token that ends every text. No word is empty.
 _END = ""
@@ -67,7 +68,7 @@ def score_documents(
     - ``n_tokens``, ``n_known``: its tokens, and those that training has seen; ``train_tokens``: all that it has seen.
 
     The values of the ``n_common_words`` most frequent words are broadcast. Only the other words are shuffled
-    to theirs, and none of those can be hot.
+    to theirs, salted if they are still hot.
 
     A null or empty text is the end alone. There is one row per input row, also where ids are null or rows
     repeat. Without training rows the vocabulary's own probabilities apply. Other columns are ignored.
@@ -168,8 +169,10 @@ def _sum_per_text(texts: DataFrame, values: DataFrame, n_common_words: int) -> D
     A text gives one row with the sums of its common words, and one row per other word. Rows that are equal in
     id and text cannot be told apart afterwards, so their common total is shared out again.
     """
-    short = values.where(F.octet_length("word") <= _MAX_COMMON_WORD_BYTES)
-    common = texts.sparkSession.sparkContext.broadcast(_most_frequent(short, n_common_words))
+    is_common = _among_most_frequent(values, n_common_words)
+    common_values = values.where(is_common).select("word", *_SUMS).toArrow().combine_chunks()
+    common = texts.sparkSession.sparkContext.broadcast(common_values)
+    hot = HotKeys.of_counts(values.where(~is_common), "word", count="n_all")
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,7 +185,7 @@ def _sum_per_text(texts: DataFrame, values: DataFrame, n_common_words: int) -> D
     # A row of sums joins on a key of its own, which holds a space and so matches no word.
     spread = parts.withColumn("word", F.coalesce("word", F.concat(F.lit(" "), F.hash("id", "digest"))))
     totals = (
-        spread.join(values, "word", "left")
+        salted_join(spread, values.where(~is_common), ["word"], "left", hot=hot, spread_by=["id", "digest"])
         .groupBy("id", "digest")
         .agg(
             F.count("n_tokens").alias("n_rows"),
@@ -194,16 +197,15 @@ def _sum_per_text(texts: DataFrame, values: DataFrame, n_common_words: int) -> D
     return totals.select("id", "n_tokens", *shares, F.explode(F.sequence(F.lit(1), "n_rows")))
 
 
-def _most_frequent(values: DataFrame, n_words: int) -> pa.Table:
-    """At most ``n_words`` rows: those whose counts have the most binary digits."""
-    magnitude = F.floor(F.log2("n_all"))
-    n_kept, too_rare = 0, -1
-    for bits, n_rows in sorted(values.groupBy(magnitude).count().collect(), reverse=True):
+def _among_most_frequent(values: DataFrame, n_words: int) -> Column:
+    """Holds for at most ``n_words`` words of bounded length: those whose counts have the most binary digits."""
+    is_short, magnitude = F.octet_length("word") <= _MAX_COMMON_WORD_BYTES, F.floor(F.log2("n_all"))
+    n_kept = 0
+    for bits, n_rows in sorted(values.where(is_short).groupBy(magnitude).count().collect(), reverse=True):
         n_kept += n_rows
         if n_kept > n_words:
-            too_rare = bits
-            break
-    return values.where(magnitude > too_rare).select("word", *_SUMS).toArrow().combine_chunks()
+            return is_short & (magnitude > bits)
+    return is_short
 
 
 def _common_sums_and_rare_words(texts: pa.RecordBatch, common: pa.Table) -> Iterator[pa.RecordBatch]:

@@ -68,10 +68,10 @@ def test_the_sweeps_sum_over_all_segmentations():
 
 
 @pytest.mark.parametrize("n_common_words", [0, 300])
-def test_odd_rows_are_scored_alike_however_many_words_are_broadcast(spark, n_common_words):
+def test_odd_rows_are_scored_alike_however_many_words_are_broadcast(split_session, n_common_words):
     rows = odd_documents()
-    trains = F.col("doc_id") < 11
-    scores = score_documents(documents(spark, rows), VOCABULARY, trains, Adaptation(1), n_common_words=n_common_words)
+    table, trains = documents(split_session, rows), F.col("doc_id") < 11
+    scores = score_documents(table, VOCABULARY, trains, Adaptation(1), n_common_words=n_common_words)
     assert_same_rows(scores, plain_scores(rows, lambda row: row["doc_id"] is not None and row["doc_id"] < 11))
 
 
