@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -14,7 +15,17 @@ from paysieve.llm.workspace import Workspace
 from paysieve.operators.skew import shuffle_width
 
 _PLACE_COLUMNS = ("sequence_id", "offset")
-_RUN_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+
+
+class _Run(NamedTuple):
+    """The ranks of one length that go to the sequences of one configuration, and where they start there."""
+
+    length: int
+    first_rank: int
+    end_rank: int
+    per_sequence: int
+    first_sequence: int
+    first_offset: int
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, *, length_column: str = "length") -> DataFrame:
@@ -36,11 +47,22 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, length_column: str = "lengt
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())
     # The planner takes a bounded number of steps per length, so the runs are bounded by the capacity too.
-    runs = F.broadcast(spark.createDataFrame(_runs(plan_sequences(histogram, capacity))))
+    runs = list(_runs(plan_sequences(histogram, capacity)))
+    # The ranks of a length are cut into as many stretches as it has runs, so a piece meets about two of them.
+    n_runs = Counter(run.length for run in runs)
+    stretch_ranks = _by_length({length: n // n_runs[length] + 1 for length, n in histogram.items()})
+
+    def stretch(rank: Column) -> Column:
+        return F.floor(rank / stretch_ranks)
+
+    table = pa.table({name: pa.array([run[at] for run in runs], pa.int64()) for at, name in enumerate(_Run._fields)})
+    stretches = F.sequence(stretch(F.col("first_rank")), stretch(F.col("end_rank") - 1))
+    places = spark.createDataFrame(table).withColumn("stretch", F.explode(stretches))
     place = F.col("rank") - F.col("first_rank")
     return (
-        _rank_within_lengths(stored, histogram, capacity)
-        .join(runs, "length")
+        _rank_within_lengths(stored, histogram)
+        .withColumn("stretch", stretch(F.col("rank")))
+        .join(F.broadcast(places), ["length", "stretch"])
         .where((place >= 0) & (F.col("rank") < F.col("end_rank")))
         .select(
             "row.*",
@@ -57,12 +79,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(joined.alias("ids"), in_order["offset"].alias("offsets"))
 
 
-def _rank_within_lengths(pieces: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
+def _rank_within_lengths(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. A frequent length is dealt over lanes, which are numbered apart."""
     lane_rows = sum(histogram.values()) // shuffle_width(pieces.sparkSession) + 1
-    n_lanes = [histogram.get(length, 0) // lane_rows + 1 for length in range(capacity + 1)]
-    lanes_by_length = F.from_json(F.lit(str(n_lanes)), "array<int>")
-    dealt = pieces.withColumn("lane", F.pmod("ticket", lanes_by_length[F.col("length").cast("int")]))
+    n_lanes = _by_length({length: n // lane_rows + 1 for length, n in histogram.items()})
+    dealt = pieces.withColumn("lane", F.pmod("ticket", n_lanes))
     earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     # One row per length, and at most one more per shuffle partition.
     lane_starts = dealt.groupBy("length", "lane").count().select("length", "lane", earlier_lanes.alias("lane_start"))
@@ -74,15 +95,19 @@ def _rank_within_lengths(pieces: DataFrame, histogram: Mapping[int, int], capaci
     )
 
 
-def _runs(plan: Mapping[Configuration, int]) -> pa.Table:
-    """One row per configuration and length in it: which ranks of that length go there, and where they start."""
-    runs, next_rank, next_sequence = [], Counter(), 0
+def _by_length(numbers: Mapping[int, int]) -> Column:
+    """The number that belongs to a row's ``length``, out of a constant array."""
+    listed = [numbers.get(length, 1) for length in range(max(numbers, default=0) + 1)]
+    return F.from_json(F.lit(str(listed)), "array<bigint>")[F.col("length").cast("int")]
+
+
+def _runs(plan: Mapping[Configuration, int]) -> Iterator[_Run]:
+    next_rank, next_sequence = Counter(), 0
     for configuration, n_sequences in sorted(plan.items(), reverse=True):
         offset = 0
         for length, per_sequence in Counter(configuration).items():
             end_rank = next_rank[length] + per_sequence * n_sequences
-            runs.append((length, next_rank[length], end_rank, per_sequence, next_sequence, offset))
+            yield _Run(length, next_rank[length], end_rank, per_sequence, next_sequence, offset)
             next_rank[length] = end_rank
             offset += per_sequence * length
         next_sequence += n_sequences
-    return pa.table({name: pa.array([run[at] for run in runs], pa.int64()) for at, name in enumerate(_RUN_COLUMNS)})
