@@ -13,7 +13,6 @@ Joins for Big Data Analytics", 2017). Three filters spare pairs that count, and
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -39,7 +38,7 @@ _BLOCK_BYTES = 2 << 20
 _SCREEN_MARGIN = 1.5
 # When a posting list is compared with its outsiders, a task gets about this many of its members.
 _LANE_MEMBERS = 256
-# Lists that are this short on average are settled in one pass.
+# Lists that are this short on average are not worth another pass with their heads.
 _FEW_MEMBERS = 8
 _SIZE_BITS = 24
 _LARGEST_SIZE = (1 << _SIZE_BITS) - 1
@@ -188,18 +187,18 @@ def _with_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _group_sets(sets: DataFrame, similarity: Similarity, workspace: Workspace) -> Stored:
     """The ``component`` of every ``node`` that has a link.
 
-    Sets are compared with the heads of their lists for as long as that halves the pairs that are still open.
-    The last pass then takes all pairs that remain.
+    Sets are first compared with the heads of their lists, and again for as long as the lists are long and that
+    halves the pairs that are still open. The last pass then takes all pairs that remain.
     """
     entries = workspace.store("prefixes", _prefixes(sets, similarity, workspace))
     groups = Stored(entries.rows.select("node", "component").limit(0), 0)
-    n_open_before = math.inf
+    n_open_before = None
     while True:
         entries = workspace.store("lists", _open_lists(entries, workspace))
         n_open = entries.rows.where("is_outsider").agg(F.sum(F.col("n_members").cast("double"))).first()[0]
         if not n_open:
             return groups
-        is_last = 2 * n_open > n_open_before or n_open <= _FEW_MEMBERS * entries.n_rows
+        is_last = n_open_before is not None and not _FEW_MEMBERS * entries.n_rows < n_open <= n_open_before / 2
         pairs = workspace.store("pairs", _all_open_pairs(entries.rows) if is_last else _pairs_with_heads(entries.rows))
         links = workspace.store("links", _similar_pairs(pairs, sets, similarity, workspace)) if pairs.n_rows else pairs
         if links.n_rows:
