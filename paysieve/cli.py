@@ -94,7 +94,7 @@ def _changed(default: Any, changes: Any) -> Any:
         return replace(default, **{name: _changed(getattr(default, name), value) for name, value in changes.items()})
     if isinstance(default, Mapping):
         return {name: _changed(default[name], value) for name, value in changes.items()}
-    return tuple(changes) if isinstance(default, tuple) else changes
+    return tuple(changes) if isinstance(changes, list) else changes
 
 
 def _explained(parse: Callable[[str], Any]) -> Callable[[str], Any]:
