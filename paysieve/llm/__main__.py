@@ -3,5 +3,7 @@
 from paysieve.cli import main
 from paysieve.llm.jobs import JOBS
 
+COMMANDS = {job.__name__: job for job in JOBS}
+
 if __name__ == "__main__":
-    main(commands={job.__name__: job for job in JOBS}, prog="paysieve.llm", about="Prepare text corpora for training.")
+    main(commands=COMMANDS, prog="paysieve.llm", about="Prepare text corpora for training.")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -42,7 +43,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, *, length_column: str = "lengt
     wrapped = pieces.drop(*_PLACE_COLUMNS).select(
         F.col(length_column).cast("long").alias("length"), F.struct("*").alias("row")
     )
-    ticketed = wrapped.withColumn("ticket", F.xxhash64("row"))
+    # Spark hashes neither maps nor variants.
+    fields = (field for field in wrapped.schema["row"].dataType if not re.search("map<|variant", field.simpleString()))
+    ticketed = wrapped.withColumn("ticket", F.xxhash64("length", *(F.col("row")[field.name] for field in fields)))
     stored = Workspace.lasting(spark, "packing").store("pieces", ticketed, bulky=True).rows
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(fitting).count().collect())

@@ -36,7 +36,8 @@ def documents(spark: SparkSession, rows: Iterable[Values]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES if name not in rows.columns))
+    extras = (F.lit("extra").alias(name) for name in CLASHING_NAMES if name not in rows.columns)
+    return rows.select("*", *extras, F.create_map(F.lit("crawl"), F.lit(7)).alias("metadata"))
 
 
 def sample_documents(data_dir: str) -> list[Values]:
