@@ -30,6 +30,7 @@ _AXES = ("time_cell", "amount_cell")
 _BYTES_PER_CELL = 160
 # Comparing this many pairs costs a task about as much as handling one row.
 _PAIRS_PER_ROW = 40
+_DRAWN_PER_CELL = 16
 
 
 @dataclass(frozen=True)
@@ -132,6 +133,7 @@ class MeasuredHopGrid(HopGrid):
         self._lane_rows = hot_key_rows(transfers.sparkSession)
         self._is_dense = n_pairs >= self._lane_rows * _PAIRS_PER_ROW
         self._duration = micros(rule.max_gap_sec) - micros(rule.min_gap_sec)
+        self._thinned_side: str | None = None
         self.is_crowded = most_pairs >= self._lane_rows
         self.has_dense_cells = most_pairs >= self._lane_rows * _PAIRS_PER_ROW
 
@@ -142,6 +144,12 @@ class MeasuredHopGrid(HopGrid):
         part.has_dense_cells &= dense
         return part
 
+    def thinned(self, side: str) -> MeasuredHopGrid:
+        """The grid in which only a few of the ``prev`` or ``next`` payments enter a dense cell."""
+        thinned = copy(self)
+        thinned._thinned_side = side
+        return thinned
+
     def best_earlier(self, earlier: DataFrame, value: str) -> DataFrame:
         """The ``tx_id`` of the transfers that continue one of ``earlier``, each with the largest ``value`` among those.
 
@@ -200,6 +208,9 @@ class MeasuredHopGrid(HopGrid):
         own, others = (self._reach, "spots") if side == "prev" else (self._spot, "reaches")
         keyed = placed.withColumn("cell", F.xxhash64(*self._cell_key(side)))
         measured = measured_join(keyed, self._cells, ["cell"], "inner", lookup_bytes=self._n_bytes)
+        if side == self._thinned_side:
+            lot = F.pmod(F.hash(f"{side}_tx_id"), F.col(f"n_{side}"))
+            measured = measured.where(~self._is_dense | (lot < _DRAWN_PER_CELL))
         return measured.where(own.meets(_Box.stored_as(others)))
 
     def _in_lanes(self, placed: DataFrame, side: str, other: str) -> DataFrame:

@@ -48,9 +48,38 @@ class _MuleHops:
     def chain_links(self) -> DataFrame:
         """Stored hops, among them all that are part of enough consecutive payments to make a chain."""
         if not self._grid.is_crowded or self._rule.min_hops == 2:
-            return materialize(self._links(self._transfers, self._transfers))
+            return materialize(_links(self._grid, self._transfers, self._transfers))
         firsts, middles, followers = self._places()
-        return materialize(self._links(firsts, middles).union(self._links(middles, followers)))
+        return materialize(_links(self._grid, firsts, middles).union(_links(self._grid, middles, followers)))
+
+    def triple_links(self) -> DataFrame:
+        """Stored hops that are enough to show, for every payment in a chain of three, one such chain.
+
+        In a dense cell, the hops of a few drawn payments settle nearly all others. Only the payments that are
+        left open get all their hops listed, and only if that does not settle them, their neighbours too.
+        """
+        if not self._grid.has_dense_cells:
+            return self.chain_links()
+        firsts, middles, followers = self._places()
+        members = firsts.union(followers)
+
+        def hops_between(some_middles: DataFrame, others: DataFrame, grid: MeasuredHopGrid = self._grid) -> DataFrame:
+            return _links(grid, others, some_middles).union(_links(grid, some_middles, others)).where(_goes_onward())
+
+        def left_open(links: DataFrame) -> DataFrame:
+            return materialize(members.join(_hops_in_triples(links).select(F.inline("path")), "tx_id", "anti"))
+
+        drawn = (hops_between(middles, members, self._grid.thinned(side)) for side in ("prev", "next"))
+        links = materialize(reduce(DataFrame.union, drawn))
+        unsettled = left_open(links)
+        if unsettled.isEmpty():
+            return links
+        own = hops_between(middles, unsettled).union(hops_between(middles.join(unsettled, "tx_id", "semi"), members))
+        links = links.union(materialize(own))
+        ends = F.array("prev.tx_id", "next.tx_id")
+        touching = links.select(ends.alias("ends"), F.explode(ends).alias("tx_id")).join(left_open(links), "tx_id")
+        neighbours = middles.join(touching.select(F.explode("ends").alias("tx_id")), "tx_id", "semi")
+        return links.union(materialize(hops_between(materialize(neighbours), members)))
 
     def longest_chains(self) -> DataFrame:
         """The :func:`longest_paths` of the hops, whose nodes are the ``tx_id`` and ``sender_id`` of payments.
@@ -84,13 +113,19 @@ class _MuleHops:
         followers = members.where("continues")
         return members.where(~F.col("continues")), followers.where("is_continued"), followers
 
-    def _links(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
-        """Each hop as two structs, ``prev`` and ``next``."""
 
-        def payment(side: str) -> Column:
-            return F.struct(*(F.col(f"{side}_{name}").alias(name) for name in TRANSFER_COLUMNS)).alias(side)
+def _links(grid: MeasuredHopGrid, earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Each hop as two structs, ``prev`` and ``next``."""
+
+    def payment(side: str) -> Column:
+        return F.struct(*(F.col(f"{side}_{name}").alias(name) for name in TRANSFER_COLUMNS)).alias(side)
+
+    return grid.pairs(earlier, later).select(payment("prev"), payment("next"))
+
 
-        return self._grid.pairs(earlier, later).select(payment("prev"), payment("next"))
+def _goes_onward() -> Column:
+    """Whether a hop ends at another account than it starts from."""
+    return F.col("next.recipient_id") != F.col("prev.sender_id")
 
 
 def _node(prefix: str = "") -> Column:
@@ -112,7 +147,7 @@ def _paths(links: DataFrame, min_hops: int, max_hops: int) -> DataFrame:
     funnels = HotKeys.find(links.select(F.col("next.tx_id").alias("last_id")), "last_id")
     newcomer = F.col("next.recipient_id")
 
-    paths = links.where(newcomer != F.col("prev.sender_id")).select(F.array("prev", "next").alias("path"))
+    paths = links.where(_goes_onward()).select(F.array("prev", "next").alias("path"))
     by_length = {2: paths}
     for length in range(3, max_hops + 1):
         ends = paths.withColumn("last_id", F.element_at("path", -1)["tx_id"])
@@ -145,8 +180,11 @@ def chain_payments(payments: DataFrame, accounts: DataFrame, rule: LayeringRule
 
     A longer chain is covered by its stretches of the shortest length, so only those are looked for.
     """
-    links = _MuleHops(payments, accounts, rule).chain_links()
-    paths = _hops_in_triples(links) if rule.min_hops == 3 else _paths(links, rule.min_hops, rule.min_hops)
+    hops = _MuleHops(payments, accounts, rule)
+    if rule.min_hops == 3:
+        paths = _hops_in_triples(hops.triple_links())
+    else:
+        paths = _paths(hops.chain_links(), rule.min_hops, rule.min_hops)
     return paths.select(F.inline("path")).distinct()
 
 
@@ -164,7 +202,7 @@ def _hops_in_triples(links: DataFrame) -> DataFrame:
             F.col(far_account).alias("account"),
         )
 
-    ways = links.where(F.col("next.recipient_id") != F.col("prev.sender_id")).select(
+    ways = links.where(_goes_onward()).select(
         F.array("prev", "next").alias("path"),
         F.inline(F.array(way("next", "prev.sender_id"), way("prev", "next.recipient_id"))),
     )

@@ -11,9 +11,10 @@ from paysieve.detectors.bursts import BurstRule
 from paysieve.detectors.hops import HopRule
 from paysieve.detectors.layering import LayeringRule
 from paysieve.detectors.suite import DetectorRules
+from paysieve.operators.skew import HOT_KEY_ROWS_SETTING
 from paysieve.plans import detection
 from paysieve.plans.detection_sql import LAYERING_DEPTH
-from tests.support import app_event, assert_same_rows, at, lookup, mule, payment, records, run_sql, tuples
+from tests.support import app_event, assert_same_rows, at, lookup, mule, payment, records, run_sql, session_with, tuples
 
 BOXES = [
     ("Home", 10.0, 11.0, -0.5, 0.5, "XA", False),
@@ -133,6 +134,19 @@ def test_funds_are_traced_exactly_through_dense_and_sparse_hops(split_session, t
     assert_same_rows(detection.layering_depth(split_session, tables.path), run_sql(tables.path, LAYERING_DEPTH))
 
 
+def test_dense_layers_are_flagged_exactly_although_most_of_their_chains_close_a_circle(spark, tables):
+    layers = [("ab", 0, 100.0), ("bc", 200, 90.0), ("ca", 400, 80.0)]
+    rows = [payment(f"{pair}{n}", *pair, start + n, amount) for pair, start, amount in layers for n in range(200)]
+    rows += [payment("way in", "x", "b", -95, 100.0), payment("way out", "c", "z", 698, 80.0)]
+    tables.add("accounts", map(mule, "abcz"))
+    tables.add("payments", rows)
+    session = session_with(spark, {HOT_KEY_ROWS_SETTING: "50"})
+    flagged = lookup(detection.all_detectors(session, tables.path, scenarios=["layering"]), "tx_id", "scenario")
+    after_way_in = ["way in", *(f"bc{n}" for n in range(6)), *(f"ca{n}" for n in range(106))]
+    before_way_out = ["way out", "bc198", "bc199", *(f"ab{n}" for n in range(98, 200))]
+    assert sorted(flagged) == sorted(after_way_in + before_way_out)
+
+
 def test_the_payments_of_a_funnel_are_flagged_without_listing_its_chains(spark, tables):
     gathered = [payment(f"in{n}", f"s{n}", "a", n / 1_000, 100.0) for n in range(30_000)]
     scattered = [payment(f"out{n}", "b", "c", 300 + n / 1_000, 80.0) for n in range(30_000)]
