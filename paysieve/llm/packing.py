@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -16,6 +17,8 @@ from paysieve.llm.workspace import Workspace
 from paysieve.operators.skew import shuffle_width
 
 _PLACE_COLUMNS = ("sequence_id", "offset")
+# Lanes are hashed to partitions, which only evens out if each gets many.
+_LANES_PER_PARTITION = 16
 
 
 class _Run(NamedTuple):
@@ -84,11 +87,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def _rank_within_lengths(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length from 0. A frequent length is dealt over lanes, which are numbered apart."""
-    lane_rows = sum(histogram.values()) // shuffle_width(pieces.sparkSession) + 1
-    n_lanes = _by_length({length: n // lane_rows + 1 for length, n in histogram.items()})
+    n_pieces, n_tokens = sum(histogram.values()), sum(length * n for length, n in histogram.items())
+    all_lanes = _LANES_PER_PARTITION * shuffle_width(pieces.sparkSession)
+    shares = {length: max(n / n_pieces, length * n / n_tokens) for length, n in histogram.items()}
+    n_lanes = _by_length({length: math.ceil(share * all_lanes) for length, share in shares.items()})
     dealt = pieces.withColumn("lane", F.pmod("ticket", n_lanes))
     earlier_lanes = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
-    # One row per length, and at most one more per shuffle partition.
+    # One row per length, and a fixed number more per shuffle partition at most.
     lane_starts = dealt.groupBy("length", "lane").count().select("length", "lane", earlier_lanes.alias("lane_start"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("ticket")) - 1
     return (
