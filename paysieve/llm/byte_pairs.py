@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -124,22 +125,10 @@ class BytePairEncoder:
         self._memo_chunks = pa.array([], pa.binary())
         self._memo_ids = self._special_ids.take(np.empty(0, np.int64))
 
-    @classmethod
-    def load(cls, path: str | Path) -> BytePairEncoder:
+    @staticmethod
+    def load(path: str | Path) -> BytePairEncoder:
         """Read a ``tokenizers`` file. One of a kind that would not be encoded as the library does is refused."""
-        definition = Path(path).read_text(encoding="utf-8")
-        library = Tokenizer.from_str(definition)
-        library.no_truncation()
-        library.no_padding()
-        refusal = ValueError(f"{path} is not a byte-level BPE tokenizer whose pre-tokens end at spaces")
-        try:
-            encoder = cls(definition)
-        except (KeyError, TypeError, AttributeError) as error:
-            raise refusal from error
-        probe = _PROBE + " x ".join(encoder._specials.to_pylist())
-        if encoder.encode(pa.array([probe])).values.tolist() != library.encode(probe, add_special_tokens=False).ids:
-            raise refusal
-        return encoder
+        return _checked_encoder(Path(path).read_text(encoding="utf-8"))
 
     def __reduce__(self) -> tuple[type, tuple[str]]:
         return type(self), (self._definition,)
@@ -203,6 +192,22 @@ class BytePairEncoder:
         return pre_tokens
 
 
+@lru_cache(maxsize=2)
+def _checked_encoder(definition: str) -> BytePairEncoder:
+    library = Tokenizer.from_str(definition)
+    library.no_truncation()
+    library.no_padding()
+    refusal = ValueError("the file is not a byte-level BPE tokenizer whose pre-tokens end at spaces")
+    try:
+        encoder = BytePairEncoder(definition)
+    except (KeyError, TypeError, AttributeError) as error:
+        raise refusal from error
+    probe = _PROBE + " x ".join(token.content for token in library.get_added_tokens_decoder().values())
+    if encoder.encode(pa.array([probe])).values.tolist() != library.encode(probe, add_special_tokens=False).ids:
+        raise refusal
+    return encoder
+
+
 def _cut_before_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:
     """Cut before every space that no further white space can follow, and number the chunks."""
     text = Ragged.of_bytes(texts)
