@@ -1,11 +1,13 @@
-"""Near duplicates among embeddings, found through a pivot-permutation index.
+"""Near duplicates among embeddings, found exactly through inverted lists of pivots.
 
-A vector is described by its nearest pivots, in order. It is filed in the inverted list of each, vectors that
-share enough pivots are candidates, and candidates are verified by their exact cosine (Téllez, Chávez and
-Navarro, "Succinct nearest neighbor search", 2013).
+A vector *resides* in the list of its nearest pivot, and *visits* the list of every pivot that could be the
+nearest of a vector it links with. A pivot is only ruled out if the plane halfway between it and the vector's own
+is further away than a link is long (Connor et al., "Hilbert Exclusion", 2016). Residents are compared with each
+other and with their visitors by their exact cosine, so no link is lost, however densely the pivots lie.
 
-A crowded list is divided by a second pivot, and what is still crowded is compared in tiles, so no task holds
-more than two tiles' vectors. Tiles report link counts and spanning edges, never their pairs.
+Lists are compared in tiles, so no task holds more than two parts' vectors. Tiles report link counts and
+spanning edges, never their pairs. Where vectors spread evenly over many dimensions, few pivots are ruled out,
+and the work grows with the square of the number of vectors of a label.
 
 The vectors within half the threshold's angle of their nearest pivot are its *core*. By the triangle inequality
 they all link with each other, so a flood of near copies, which the pivot sample cannot miss, is only counted.
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,28 +35,25 @@ from paysieve.operators.skew import shuffle_width
 from paysieve.storage import materialize
 
 _DESCRIBED_AT_ONCE = 1024
-_LIST = ("scope", "first_pivot", "last_pivot")
+_LIST = ("scope", "list")
 _NO_CORE = -1
 _ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The shape of the index.
+    """The shape of the index, which decides the cost of a search and never its result.
 
     The pivots come from a sample of at most ``n_pivots`` vectors; every vector is indexed. More pivots make
-    shorter lists. A vector is filed under its ``n_nearest`` pivots, and pairs that share ``min_shared`` are
-    verified. With the defaults, over 95% of the pairs at a cosine of 0.93 are found in 64 dimensions.
+    shorter lists. Lists are compared in parts of about ``tile_rows`` vectors.
     """
 
     n_pivots: int = 1024
-    n_nearest: int = 8
-    min_shared: int = 2
     tile_rows: int = 512
 
     def __post_init__(self) -> None:
-        if not 1 <= self.min_shared <= self.n_nearest <= min(self.n_pivots, 255) or self.tile_rows < 1:
-            raise ValueError("an index needs 1 <= min_shared <= n_nearest <= n_pivots, n_nearest < 256 and tile_rows")
+        if self.n_pivots < 1 or self.tile_rows < 1:
+            raise ValueError("n_pivots and tile_rows must be positive")
 
 
 def near_duplicate_vectors(
@@ -66,7 +65,7 @@ def near_duplicate_vectors(
     vector_column: str = "embedding",
     label_column: str | None = None,
 ) -> DataFrame:
-    """Link vectors whose cosine, in double precision, is at least ``min_cosine``. No link is below it.
+    """Link all vectors whose cosine, in double precision, is at least ``min_cosine``. No link is below it.
 
     There is one row per input row: its id, ``n_links`` to other rows, ``component_id``, the smallest id that
     links lead to, and ``kept``, whether that is its own. With a ``label_column``, only rows with the same label
@@ -122,24 +121,25 @@ def _has_direction(vector: Column) -> Column:
 def _search(classes: DataFrame, min_cosine: float, index: PivotIndex, workspace: Workspace) -> DataFrame:
     """Per core or tile and linked ``node``: its ``n_links`` there, and the ``root`` of its component there."""
     pivots = _choose_pivots(classes, index.n_pivots, min_cosine)
-    n_nearest = min(index.n_nearest, len(pivots))
-    index = replace(index, n_nearest=n_nearest, min_shared=min(index.min_shared, n_nearest))
     core_cosine = math.cos(math.acos(min_cosine) / 2) + _ROUNDING_MARGIN
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _DESCRIBED_AT_ONCE):
                 block = batch.slice(start, _DESCRIBED_AT_ONCE)
-                nearest, best_cosines = _nearest(block["vector"], pivots, n_nearest)
-                cores = np.where(best_cosines >= core_cosine, nearest[:, 0], _NO_CORE)
-                orders = Ragged.of_lengths(nearest.ravel(), np.full(len(block), n_nearest))
-                yield block.append_column("pivots", orders.to_lists()).append_column("core", pa.array(cores))
+                cosines = _cosines(block["vector"], pivots)
+                cores = np.where(cosines.max(axis=1) >= core_cosine, cosines.argmax(axis=1), _NO_CORE)
+                lists = _lists(cosines, pivots, min_cosine, block["n_lists"].to_numpy())
+                yield block.append_column("lists", lists.to_lists()).append_column("core", pa.array(cores, pa.int32()))
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, min_cosine, index.min_shared)
+        return _compare_tile(tile, min_cosine)
 
-    vectors = classes.select("node", "scope", "n_copies", "vector")
-    schema = StructType([*vectors.schema, *StructType.fromDDL("pivots array<int>, core int")])
+    # In a scope with few vectors the pivots share lists, so that a list's residents fill a part.
+    n_lists = F.least(F.ceil(F.count("*") / index.tile_rows), F.lit(len(pivots)))
+    scopes = workspace.store("scopes", classes.groupBy("scope").agg(n_lists.alias("n_lists")))
+    vectors = scopes.look_up(classes.select("node", "scope", "n_copies", "vector"), ["scope"])
+    schema = StructType([*vectors.schema, *StructType.fromDDL("lists array<int>, core int")])
     described = workspace.store("described", vectors.mapInArrow(describe, schema)).rows
     compared = _tiles(described, index, workspace).applyInArrow(compare, "node bigint, n_links bigint, root bigint")
     return compared.unionByName(_links_within_cores(described, workspace))
@@ -153,50 +153,65 @@ def _links_within_cores(described: DataFrame, workspace: Workspace) -> DataFrame
 
 
 def _tiles(described: DataFrame, index: PivotIndex, workspace: Workspace) -> GroupedData:
-    """The inverted lists, each as its pairs of parts. Two parts of a list's main core make no tile."""
-    # A pair is compared in the list of its lowest shared pivot, which cannot be among a vector's last ones.
-    filed_under = F.slice(F.sort_array("pivots"), 1, index.n_nearest - index.min_shared + 1)
-    entries = described.withColumn("first_pivot", F.explode(filed_under)).withColumn("last_pivot", F.col("first_pivot"))
-    crowded = _crowded_lists(entries, index.tile_rows, workspace)
-    if crowded.n_rows and index.min_shared > 1:
-        later = F.filter("pivots", lambda pivot: pivot > F.col("first_pivot"))
-        second = F.explode(F.when(F.col("n_parts") > 1, later).otherwise(F.array("first_pivot")))
-        entries = crowded.look_up(entries, _LIST, "left").withColumn("last_pivot", second).select(*entries.columns)
-        crowded = _crowded_lists(entries, index.tile_rows, workspace)
-
-    n_parts, n_core_parts = F.coalesce("n_parts", F.lit(1)), F.zeroifnull("n_core_parts")
-    in_main_core, lot = F.col("core") == F.col("main_core"), F.xxhash64("node")
-    n_tiles = F.when(in_main_core, n_parts).otherwise(n_parts + n_core_parts)
+    """The inverted lists, each as its pairs of parts. Two parts of the main core make no tile, nor two of visitors.
+
+    The parts of a list's main core are numbered first, then those of its other residents, then its visitors'.
+    """
+    entries = described.select("*", F.posexplode("lists").alias("place", "list"))
+    entries = entries.withColumn("is_visitor", F.col("place") > 0)
+    is_visitor, in_main_core = F.col("is_visitor"), F.col("core") == F.col("main_core")
+    core_end, residents_end, n_parts = F.col("core_end"), F.col("residents_end"), F.col("n_parts")
+    lot = F.xxhash64("node")
+    part = (
+        F.when(is_visitor, residents_end + F.pmod(lot, n_parts - residents_end))
+        .when(in_main_core, F.pmod(lot, core_end))
+        .otherwise(core_end + F.pmod(lot, residents_end - core_end))
+    )
+    first_partner = F.when(in_main_core, core_end).otherwise(0)
+    last_partner = F.when(is_visitor, residents_end).otherwise(n_parts) - 1
     tile = (*_LIST, "low_part", "high_part")
     return (
-        crowded.look_up(entries, _LIST, "left")
-        .where(n_tiles > 0)
-        .withColumn("part", F.when(in_main_core, n_parts + F.pmod(lot, n_core_parts)).otherwise(F.pmod(lot, n_parts)))
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+        _parts_of_lists(entries, index.tile_rows, workspace)
+        .look_up(entries, _LIST)
+        .where(first_partner <= last_partner)
+        .withColumn("part", part)
+        .withColumn("other_part", F.explode(F.sequence(first_partner, last_partner)))
         .withColumns({"low_part": F.least("part", "other_part"), "high_part": F.greatest("part", "other_part")})
-        .select(*tile, "part", "node", "n_copies", "vector", "pivots", "core")
+        .select(*tile, "part", "node", "n_copies", "vector", "core")
         .repartition(shuffle_width(described.sparkSession), *tile)
         .groupBy(*tile)
     )
 
 
-def _crowded_lists(entries: DataFrame, tile_rows: int, workspace: Workspace) -> Stored:
-    """The lists that exceed a tile, with their largest core, and the parts that it and their other vectors need."""
-    largest = F.max(F.when(F.col("core") != _NO_CORE, F.struct("count", "core")))
-    lists = entries.groupBy(*_LIST, "core").count().groupBy(*_LIST)
+def _parts_of_lists(entries: DataFrame, tile_rows: int, workspace: Workspace) -> Stored:
+    """Each list's main core, which is its largest if that exceeds a part, and where each kind of its parts ends."""
+    is_resident, count = ~F.col("is_visitor"), F.col("count")
+    is_large_core = is_resident & (F.col("core") != _NO_CORE) & (count > tile_rows)
+    lists = (
+        entries.groupBy(*_LIST, "is_visitor", F.when(is_resident, F.col("core")).alias("core"))
+        .count()
+        .groupBy(*_LIST)
+        .agg(
+            F.sum(count).alias("n"),
+            F.sum(F.when(is_resident, count).otherwise(0)).alias("n_residents"),
+            F.max(F.when(is_large_core, F.struct("count", "core"))).alias("largest"),
+        )
+    )
     n_in_core = F.zeroifnull("largest.count")
-    crowded = lists.agg(F.sum("count").alias("n"), largest.alias("largest")).where(F.col("n") > tile_rows)
-    parts = crowded.select(
+    core_end = F.ceil(n_in_core / tile_rows)
+    residents_end = core_end + F.ceil((F.col("n_residents") - n_in_core) / tile_rows)
+    parts = lists.select(
         *_LIST,
         F.col("largest.core").alias("main_core"),
-        F.ceil(n_in_core / tile_rows).alias("n_core_parts"),
-        F.ceil((F.col("n") - n_in_core) / tile_rows).alias("n_parts"),
+        core_end.alias("core_end"),
+        residents_end.alias("residents_end"),
+        (residents_end + F.ceil((F.col("n") - F.col("n_residents")) / tile_rows)).alias("n_parts"),
     )
-    return workspace.store("crowded", parts)
+    return workspace.store("parts", parts)
 
 
 def _choose_pivots(classes: DataFrame, n_pivots: int, min_cosine: float) -> np.ndarray:
-    """A sample by hash, less its near copies, among which close vectors would have no reason to agree."""
+    """A sample by hash, less its near copies, which would divide a flood among several cores."""
     sample = classes.orderBy("digest").limit(n_pivots).select("vector").toArrow()["vector"].combine_chunks()
     if not len(sample):
         return np.ones((1, 1))
@@ -218,32 +233,39 @@ def _directions(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _nearest(vectors: pa.Array, pivots: np.ndarray, n_nearest: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each vector the numbers of its nearest pivots, the nearest first, and its cosine with that one."""
+def _cosines(vectors: pa.Array, pivots: np.ndarray) -> np.ndarray:
+    """The cosine of each vector with each pivot."""
     directions = _directions(vectors)
     width = min(directions.shape[1], pivots.shape[1])
-    distances = -(directions[:, :width] @ pivots[:, :width].T).round(12)
-    nearest = np.argpartition(distances, n_nearest - 1, axis=1)[:, :n_nearest]
-    order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
-    return np.take_along_axis(nearest, order, axis=1).astype(np.int32), -distances.min(axis=1)
+    return (directions[:, :width] @ pivots[:, :width].T).round(12)
 
 
-def _compare_tile(tile: pa.Table, min_cosine: float, min_shared: int) -> pa.Table:
-    first_pivot, last_pivot, low_part, high_part = (
-        tile[name][0].as_py() for name in ("first_pivot", "last_pivot", "low_part", "high_part")
-    )
+def _distance(cosine: float | np.ndarray) -> np.ndarray:
+    """The distance between two directions, or a little more, so that rounding rules nothing out."""
+    return np.sqrt(2 - 2 * cosine + _ROUNDING_MARGIN)
+
+
+def _lists(cosines: np.ndarray, pivots: np.ndarray, min_cosine: float, n_lists: np.ndarray) -> Ragged:
+    """For each vector the list where it resides, then those that it visits."""
+    nearest = cosines.argmax(axis=1)
+    to_planes = (cosines.max(axis=1, keepdims=True) - cosines) / _distance(pivots[nearest] @ pivots.T)
+    rows, within_reach = np.nonzero(to_planes <= _distance(min_cosine))
+    filed = np.zeros(cosines.shape, bool)
+    filed[rows, within_reach % n_lists[rows]] = True
+    # Linked vectors are within reach of each other's lists, and only meet in the later one.
+    filed &= np.arange(len(pivots)) >= (nearest % n_lists)[:, None]
+    return Ragged.of_lengths(np.nonzero(filed)[1].astype(np.int32), filed.sum(axis=1))
+
+
+def _compare_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
+    low_part, high_part = (tile[name][0].as_py() for name in ("low_part", "high_part"))
     parts, nodes, n_copies, cores = (tile[name].to_numpy() for name in ("part", "node", "n_copies", "core"))
     left, right = np.flatnonzero(parts == low_part), np.flatnonzero(parts == high_part)
-    pivots = pc.list_flatten(tile["pivots"]).to_numpy().reshape(len(tile), -1)
-    n_shared, n_so_far = _count_shared_pivots(pivots[left], pivots[right], last_pivot)
-    # A pair with a lower shared pivot than those that name this list belongs to another list.
-    linked = (n_shared >= min_shared) & (n_so_far == len({first_pivot, last_pivot}))
+    directions = _directions(tile["vector"])
+    linked = directions[left] @ directions[right].T >= min_cosine
     linked &= np.not_equal.outer(cores[left], cores[right]) | (cores[right] == _NO_CORE)
     if low_part == high_part:
         linked = np.triu(linked, 1)
-    if linked.any():
-        directions = _directions(tile["vector"])
-        linked &= directions[left] @ directions[right].T >= min_cosine
     ones, others = np.nonzero(linked)
     ones, others = left[ones], right[others]
     n_links = np.bincount(ones, n_copies[others], len(tile)) + np.bincount(others, n_copies[ones], len(tile))
@@ -252,15 +274,6 @@ def _compare_tile(tile: pa.Table, min_cosine: float, min_shared: int) -> pa.Tabl
     return pa.table({"node": nodes[found], "n_links": n_links[found].astype(np.int64), "root": nodes[roots[found]]})
 
 
-def _count_shared_pivots(left: np.ndarray, right: np.ndarray, last_pivot: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each pair of a left and a right row: their shared pivots in all, and those up to ``last_pivot``."""
-    # The inverted lists of the right rows. An entry counts in the low byte, and in the high one if its pivot is early.
-    lists = np.zeros((max(left.max(initial=0), right.max(initial=0)) + 1, len(right)), np.uint16)
-    lists[right, np.arange(len(right))[:, None]] = np.where(right <= last_pivot, 0x101, 0x001)
-    counts = sum(lists[pivots] for pivots in left.T)
-    return counts & 0xFF, counts >> 8
-
-
 def _roots(n_nodes: int, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The smallest node that each node is connected to."""
     roots = np.arange(n_nodes)

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from paysieve.llm import jobs
 from paysieve.llm.pivots import PivotIndex, near_duplicate_vectors
@@ -46,6 +47,23 @@ def test_pairs_just_above_the_threshold_are_recalled_and_none_below_it_link(spar
     assert sum(found.values()) >= 0.95 * sum(true_links.values())
 
 
+@pytest.mark.parametrize("mean_cosine", [0.85, 0.88, 0.90])
+def test_every_link_is_found_in_a_cluster_a_little_wider_than_the_threshold(spark, mean_cosine):
+    vectors = np.random.default_rng(4).normal(size=(4_500, 64))
+    vectors[:1_500] += math.sqrt(mean_cosine / (1 - mean_cosine))
+    rows = [(at, vector.tolist(), 0) for at, vector in enumerate(vectors)]
+    found, expected = Counter(tuples(search(spark, rows))), all_pairs(rows)
+    n_found, n_expected = (sum(n_links for _, n_links, _, _ in result) // 2 for result in (found, expected))
+    assert n_found == n_expected > 0
+    assert found == expected
+
+
+def test_no_link_is_lost_in_few_dimensions_where_most_lists_are_ruled_out(spark):
+    vectors = np.random.default_rng(5).normal(size=(2_000, 5))
+    rows = [(at, vector.tolist(), int(at % 9 == 0)) for at, vector in enumerate(vectors)]
+    assert Counter(tuples(search(spark, rows, PivotIndex(n_pivots=100, tile_rows=16)))) == all_pairs(rows)
+
+
 def test_crowded_lists_count_every_link_once(split_session):
     chance = np.random.default_rng(2)
     centre, chain = chance.normal(size=32), [chance.normal(size=32)]
