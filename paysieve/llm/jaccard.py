@@ -2,13 +2,16 @@
 
 The global order of n-grams is cut into fragments, and every set with it. The overlap of two sets is counted
 in each fragment separately and summed per pair (Rong et al., "Fast and Scalable Distributed Set Similarity
-Joins for Big Data Analytics", 2017). Three filters spare pairs that count, and none can lose a link:
+Joins for Big Data Analytics", 2017). Three filters spare pairs that count, and none can split a group:
 
 1. A set with too many n-grams that no other set has cannot reach the threshold with any.
 2. Two similar sets meet in the posting list of one of their rarest n-grams, early enough to leave room for
    the overlap that they need (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
 3. Sets that are already connected are not compared. Each set first tries the most central member of its
    longest list, which joins a group of near copies with one comparison per member.
+
+The third filter finds only enough links to connect a group. To count them all, every pair of distinct sets
+within a group is then compared, in tiles that report counts and never their pairs.
 """
 
 from __future__ import annotations
@@ -17,8 +20,10 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
@@ -30,7 +35,7 @@ from paysieve.llm.shingles import shingle_sets
 from paysieve.llm.shipping import ship_library
 from paysieve.llm.workspace import Stored, Workspace
 from paysieve.operators.graphs import connected_components
-from paysieve.operators.skew import HotKeys, salted_join
+from paysieve.operators.skew import HotKeys, salted_join, shuffle_width
 from paysieve.storage import materialize
 
 _BLOCK_BYTES = 2 << 20
@@ -40,6 +45,11 @@ _SCREEN_MARGIN = 1.5
 _LANE_MEMBERS = 256
 # Lists that are this short on average are not worth another pass with their heads.
 _FEW_MEMBERS = 8
+# When links are counted, a group is dealt into parts of about this many sets and shingles at most.
+_PART_SETS = 512
+_PART_SHINGLES = 1 << 19
+# A tile's overlaps are summed over fragments of this many shingles, which single precision counts exactly.
+_FRAGMENT_SHINGLES = 2048
 _SIZE_BITS = 24
 _LARGEST_SIZE = (1 << _SIZE_BITS) - 1
 
@@ -71,10 +81,18 @@ class Similarity:
 
 
 def near_duplicate_groups(
-    documents: DataFrame, similarity: Similarity = Similarity(), *, id_column: str = "doc_id", text_column: str = "text"
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    count_links: bool = False,
 ) -> DataFrame:
     """One row per input row: its id, ``n_shingles``, and ``component_id``, the smallest id that links lead to.
 
+    ``count_links`` adds ``n_links``, the exact number of other rows that it links with, exact copies included.
+    That takes time in proportion to the square of a group's distinct sets.
+
     Words are the stretches between ASCII white space, with A to Z in lower case. A text with too few words for
     a shingle has one of all its words. A null or empty text has none and links with nothing. Texts of any length
     count whole. Each row is judged by its own text even if its id repeats, and a null id is never the smallest.
@@ -91,14 +109,19 @@ def near_duplicate_groups(
         by_set = members.where(F.col("size") > 0).groupBy("digest")
         classes = workspace.store("classes", by_set.agg(F.min("node").alias("node"), F.min("id").alias("first_id")))
         sets = classes.look_up(members.select("node", "size", "shingles"), ["node"], "semi")
-        names = workspace.store("names", name_groups(classes, _group_sets(sets, similarity, workspace), workspace))
-        grouped = names.look_up(members.select("id", "size", "digest"), ["digest"], "left")
+        groups = _group_sets(sets, similarity, workspace)
+        names = name_groups(classes, groups, workspace)
+        if count_links:
+            copies = by_set.agg(*(F.min(name).alias(name) for name in ("node", "size")), F.count("*").alias("n_copies"))
+            names = names.join(_count_links(copies.drop("digest"), sets, groups, similarity, workspace), "node")
+        grouped = workspace.store("names", names).look_up(members.select("id", "size", "digest"), ["digest"], "left")
         alone = screened.where(F.col("size").isNotNull()).select("key.id", "size")
         return materialize(
             grouped.unionByName(alone, allowMissingColumns=True).select(
                 F.col("id").alias(id_column),
                 F.col("size").cast("long").alias("n_shingles"),
                 F.coalesce("component_id", "id").alias("component_id"),
+                *([F.zeroifnull("n_links").alias("n_links")] if count_links else []),
             )
         )
 
@@ -330,3 +353,79 @@ def _segments(shingles: Column, n_fragments: int) -> Column:
         return F.filter(shingles, lambda shingle: shingle.between(first, end - 1))
 
     return F.array(*map(segment, pivots, pivots[1:]))
+
+
+def _count_links(
+    copies: DataFrame, sets: DataFrame, groups: Stored, similarity: Similarity, workspace: Workspace
+) -> DataFrame:
+    """For every ``node`` of ``copies``, the ``n_links`` that each of its ``n_copies`` rows has."""
+    copies = workspace.store("copies", copies).rows
+    linked = groups.look_up(copies, ["node"])
+    totals = linked.groupBy("component").agg(
+        F.count("*").alias("n_sets"),
+        F.sum("n_copies").alias("n_rows"),
+        F.ceil(F.greatest(F.count("*") / _PART_SETS, F.sum("size") / _PART_SHINGLES)).alias("n_parts"),
+    )
+    linked = workspace.store("totals", totals).look_up(linked, ["component"])
+    other_copies = copies.select("node", (F.col("n_copies") - 1).alias("n_links"))
+    # Two sets that form a group by themselves link with each other.
+    couples = linked.where(F.col("n_sets") == 2).select("node", (F.col("n_rows") - F.col("n_copies")).alias("n_links"))
+    crowds = workspace.store("crowds", linked.where(F.col("n_sets") > 2).drop("size", "n_sets", "n_rows"))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _count_in_tile(tile, similarity)
+
+    compared = _tiles(crowds.look_up(sets, ["node"])).applyInArrow(compare, "node bigint, n_links bigint")
+    return other_copies.union(couples).union(compared).groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+
+def _tiles(sets: DataFrame) -> GroupedData:
+    """Each group as the pairs of its parts, so that any two of its sets are compared in exactly one tile."""
+    tile = ("component", "low_part", "high_part")
+    return (
+        sets.withColumn("part", F.pmod(F.xxhash64("node"), F.col("n_parts")))
+        .withColumn("other_part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        .withColumns({"low_part": F.least("part", "other_part"), "high_part": F.greatest("part", "other_part")})
+        .select(*tile, "part", "node", "n_copies", "shingles")
+        .repartition(shuffle_width(sets.sparkSession), *tile)
+        .groupBy(*tile)
+    )
+
+
+def _count_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    low_part, high_part = (tile[name][0].as_py() for name in ("low_part", "high_part"))
+    parts, nodes, n_copies = (tile[name].to_numpy() for name in ("part", "node", "n_copies"))
+    shingles = tile["shingles"]
+    sets = Ragged.of_lengths(pc.list_flatten(shingles).to_numpy(), pc.list_value_length(shingles).to_numpy())
+    left, right = np.flatnonzero(parts == low_part), np.flatnonzero(parts == high_part)
+    overlaps = _overlaps(sets.take(left), sets.take(right))
+    part, whole = similarity._ratio
+    linked = overlaps * whole >= (np.add.outer(sets.lengths[left], sets.lengths[right]) - overlaps) * part
+    if low_part == high_part:
+        linked = np.triu(linked, 1)
+    n_links = np.zeros(len(tile), np.int64)
+    n_links[left] += linked @ n_copies[right]
+    n_links[right] += n_copies[left] @ linked
+    return pa.table({"node": nodes, "n_links": n_links})
+
+
+def _overlaps(left: Ragged, right: Ragged) -> np.ndarray:
+    """The number of shingles that each left set shares with each right one, summed fragment by fragment."""
+    shared = np.intersect1d(left.values, right.values)
+
+    def fragments(sets: Ragged) -> Iterator[np.ndarray]:
+        order = np.argsort(sets.values)
+        values, owners = sets.values[order], sets.owners[order]
+        for start in range(0, len(shared), _FRAGMENT_SHINGLES):
+            fragment = shared[start : start + _FRAGMENT_SHINGLES]
+            within = slice(values.searchsorted(fragment[0]), values.searchsorted(fragment[-1], "right"))
+            columns = fragment.searchsorted(values[within])
+            is_shared = fragment[columns] == values[within]
+            holds = np.zeros((len(sets), len(fragment)), np.float32)
+            holds[owners[within][is_shared], columns[is_shared]] = 1
+            yield holds
+
+    overlaps = np.zeros((len(left), len(right)), np.int64)
+    for ones, others in zip(fragments(left), fragments(right)):
+        overlaps += (ones @ others.T).astype(np.int64)
+    return overlaps

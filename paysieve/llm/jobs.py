@@ -67,8 +67,8 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def ngram_jaccard_join(
     spark: SparkSession, data_dir: str, similarity: Similarity = Similarity(n_words=4, threshold=0.85)
 ) -> DataFrame:
-    """Group the documents that share most of their word n-grams."""
-    return near_duplicate_groups(read_documents(spark, data_dir), similarity)
+    """Group the documents that share most of their word n-grams, and count each one's links."""
+    return near_duplicate_groups(read_documents(spark, data_dir), similarity, count_links=True)
 
 
 def pseudonymous_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,11 +25,12 @@ links AS MATERIALIZED (
     SELECT shared.node, partner
     FROM shared JOIN sizes one ON one.node = shared.node JOIN sizes other ON other.node = partner
     WHERE 100 * n_shared >= 85 * (one.size + other.size - n_shared)),
+degrees AS (SELECT node, count(*) AS degree FROM links WHERE node <> partner GROUP BY node),
 reached (node, id) AS (
     SELECT node, doc_id FROM texts
     UNION
     SELECT partner, id FROM reached JOIN links USING (node))
-SELECT doc_id, coalesce(size, 0) AS n_shingles, min(id) AS component_id
-FROM texts JOIN reached USING (node) LEFT JOIN sizes USING (node)
-GROUP BY node, doc_id, size
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(id) AS component_id, coalesce(degree, 0) AS n_links
+FROM texts JOIN reached USING (node) LEFT JOIN sizes USING (node) LEFT JOIN degrees USING (node)
+GROUP BY node, doc_id, size, degree
 """

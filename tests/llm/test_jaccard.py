@@ -24,7 +24,7 @@ from tests.llm.support import (
 from tests.support import lookup, tuples
 
 
-def all_pairs(rows, similarity: Similarity) -> Counter:
+def all_pairs(rows, similarity: Similarity, count_links: bool = False) -> Counter:
     n, least = similarity.n_words, Fraction(str(similarity.threshold))
     texts = [words_of(row["text"]) for row in rows]
     sets = [{" ".join(words[at : at + n]) for at in range(max(len(words) - n + 1, bool(words)))} for words in texts]
@@ -34,8 +34,12 @@ def all_pairs(rows, similarity: Similarity) -> Counter:
         return shared > 0 and shared >= least * (len(one) + len(other) - shared)
 
     ids = [row["doc_id"] for row in rows]
-    links = (pair for pair in combinations(range(len(rows)), 2) if is_link(sets[pair[0]], sets[pair[1]]))
-    return Counter(zip(ids, map(len, sets), smallest_reachable(ids, links)))
+    links = [pair for pair in combinations(range(len(rows)), 2) if is_link(sets[pair[0]], sets[pair[1]])]
+    columns = [ids, map(len, sets), smallest_reachable(ids, links)]
+    if count_links:
+        n_links = Counter(row for pair in links for row in pair)
+        columns.append([n_links[row] for row in range(len(rows))])
+    return Counter(zip(*columns))
 
 
 def drifting_texts(seed: int) -> list[str]:
@@ -69,6 +73,26 @@ def test_links_exactly_at_the_threshold_are_found(spark):
     assert Counter(tuples(groups)) == all_pairs(rows, similarity)
 
 
+def test_every_link_is_counted_and_exact_copies_each_count(split_session):
+    shared, long_text = " ".join(f"s{number}" for number in range(17)), prose(7, 6_000)
+    at_the_threshold = [f"{shared} a", f"{shared} b c", f"{shared} d e f", shared]
+    drifting = drifting_texts(3)
+    texts = [*at_the_threshold, *drifting, *drifting[:60], *(f"{long_text} end{at}" for at in range(3))]
+    couple = [prose(8, 50)] * 3 + [f"{prose(8, 50)} end"] * 2
+    rows = [*odd_documents(), *(document(100 + at, text) for at, text in enumerate(texts + couple))]
+    similarity = Similarity(n_words=1, threshold=0.85)
+    groups = near_duplicate_groups(documents(split_session, rows), similarity, count_links=True)
+    assert Counter(tuples(groups)) == all_pairs(rows, similarity, count_links=True)
+
+
+def test_a_group_of_several_tiles_counts_every_link_once(spark):
+    chance, base = random.Random(4), prose(1, 60).split()
+    copies = [" ".join(word for word in base if chance.random() > 0.04) for _ in range(1_300)]
+    rows, similarity = numbered(copies), Similarity(n_words=2, threshold=0.8)
+    groups = near_duplicate_groups(documents(spark, rows), similarity, count_links=True)
+    assert Counter(tuples(groups)) == all_pairs(rows, similarity, count_links=True)
+
+
 def test_a_flood_of_near_copies_and_a_common_passage_cost_few_comparisons(spark, monkeypatch):
     compared, verify = [], jaccard._similar_pairs
 
@@ -96,11 +120,12 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
+    assert near_duplicate_groups(documents(spark, []), count_links=True).count() == 0
 
 
 def test_the_job_groups_the_sample_corpus(spark, sample_root):
     data_dir = str(sample_root / "sf0.001")
-    expected = all_pairs(sample_documents(data_dir), Similarity(n_words=4, threshold=0.85))
+    expected = all_pairs(sample_documents(data_dir), Similarity(n_words=4, threshold=0.85), count_links=True)
     assert Counter(tuples(jobs.ngram_jaccard_join(spark, data_dir))) == expected
 
 
