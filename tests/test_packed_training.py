@@ -22,3 +22,9 @@ def test_a_training_run_fits_both_packed_ensembles_beside_the_logistic_model(spa
     board = records(modelling.model_training_run(spark, sample_dir, algorithms=algorithms, fitting=PACKED))
     assert sorted(row["model_name"] for row in board) == sorted(ALGORITHMS)
     assert all(row["roc_auc"] > 0.9 and row["f1"] > 0.6 for row in board)
+
+
+def test_retraining_packs_both_feature_sets(spark, sample_dir):
+    board = records(modelling.retrain_from_archive(spark, sample_dir, fitting=PACKED))
+    assert {row["feature_set"]: row["n_features"] for row in board} == {"base": 22, "with_windows": 24}
+    assert all(row["roc_auc"] > 0.9 for row in board)
