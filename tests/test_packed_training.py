@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import pickle
+
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from paysieve.plans import modelling
-from paysieve.training.models import ALGORITHMS, COMPACT_BOOSTING, Forest, Logistic
+from paysieve.training import blocks
+from paysieve.training.models import ALGORITHMS, COMPACT_BOOSTING, Forest, Logistic, TrainingSet
 from tests.support import records
-from tests.tree_support import PACKED
+from tests.tree_support import KINDS, PACKED, labelled_rows
 
 
 @pytest.fixture(autouse=True)
@@ -28,3 +31,14 @@ def test_retraining_packs_both_feature_sets(spark, sample_dir):
     board = records(modelling.retrain_from_archive(spark, sample_dir, fitting=PACKED))
     assert {row["feature_set"]: row["n_features"] for row in board} == {"base": 22, "with_windows": 24}
     assert all(row["roc_auc"] > 0.9 for row in board)
+
+
+@pytest.mark.parametrize("n_rows, n_versions", [(3_000, 10), (30_000, 3_000)])
+def test_what_a_task_reads_grows_with_neither_rows_nor_categories(spark, monkeypatch, n_rows, n_versions):
+    monkeypatch.setattr(blocks, "MAX_BLOCK_ROWS", 2_000)
+    rows = labelled_rows(spark, n_rows, n_versions)
+    training = TrainingSet(rows, "row_no", dict(rows.groupBy("label").count().collect()), KINDS)
+    packed = training._packed({0: 1.0, 1: 1.0}, max_bins=32).blocks
+    lengths, sizes = zip(*packed.map(lambda block: (len(block.labels), len(pickle.dumps(block)))).collect())
+    assert (sum(lengths), len(lengths)) == (n_rows, packed.getNumPartitions())
+    assert max(sizes) < 2_000 * 12
