@@ -10,7 +10,7 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from paysieve.plans import modelling
 from paysieve.training import blocks
 from paysieve.training.models import ALGORITHMS, COMPACT_BOOSTING, Forest, Logistic, TrainingSet
-from tests.support import records
+from tests.support import physical_plan, records
 from tests.tree_support import KINDS, PACKED, labelled_rows
 
 
@@ -42,3 +42,14 @@ def test_what_a_task_reads_grows_with_neither_rows_nor_categories(spark, monkeyp
     lengths, sizes = zip(*packed.map(lambda block: (len(block.labels), len(pickle.dumps(block)))).collect())
     assert (sum(lengths), len(lengths)) == (n_rows, packed.getNumPartitions())
     assert max(sizes) < 2_000 * 12
+
+
+def test_rows_are_packed_before_they_are_shuffled(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(blocks, "materialize", lambda pieces: stored.append((physical_plan(pieces), pieces)) or pieces)
+    rows = labelled_rows(spark, 6_000, n_versions=10)
+    TrainingSet(rows, "row_no", dict(rows.groupBy("label").count().collect()), KINDS)._packed({0: 1.0, 1: 1.0}, 32)
+    [(plan, pieces)] = stored
+    after_shuffle, before_shuffle = plan.split("Exchange ")
+    assert "MapInArrow" in before_shuffle and "MapInArrow" not in after_shuffle
+    assert sum(len(piece.records) for piece in pieces.collect()) == 6_000 * 9
