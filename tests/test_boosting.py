@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from paysieve.training import blocks
+from paysieve.training import blocks, boosting
 from paysieve.training.models import Boosting
 from paysieve.training.registry import load_model, save_model
 from tests.tree_support import PACKED, fitted, labelled_rows, scores
@@ -40,3 +40,21 @@ def test_packed_boosting_learns_from_a_single_label(spark):
     rows = labelled_rows(spark, 100, n_versions=10).where("label = 0")
     [score] = set(scores(fitted(rows, Boosting(n_trees=2), PACKED), rows).values())
     assert 0 < score < 0.5
+
+
+def test_trees_that_begin_alike_share_passes_and_stay_the_same(spark, monkeypatch):
+    rows, algorithm = labelled_rows(spark, 2_000, n_versions=20), Boosting(n_trees=10, max_depth=3)
+
+    def fit(group: str) -> tuple[dict[int, float], int]:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            model = fitted(rows, algorithm, PACKED)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return scores(model, rows), len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    found, n_jobs = fit("with shared passes")
+    monkeypatch.setattr(boosting, "_ROUNDS_REMEMBERED", 0)
+    expected, n_jobs_by_level = fit("level by level")
+    assert found == expected
+    assert n_jobs <= n_jobs_by_level - 5
