@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from paysieve.operators import profiling
 from paysieve.operators.covering import best_covering
 from paysieve.operators.dedup import first_per_key
 from paysieve.operators.graphs import connected_components, longest_paths
@@ -217,6 +218,15 @@ def test_quantiles_of_long_columns_are_exact(either_session):
         assert [described[name][figure] for figure in figures] == pytest.approx(expected, rel=1e-11), name
 
 
+@pytest.mark.parametrize("guess", [(-9.0, -8.0), (2e6, 3e6), (249_001.0, 249_001.0), (250_000.0, 250_000.0)])
+def test_quantiles_are_exact_however_badly_they_were_bracketed(spark, monkeypatch, guess):
+    monkeypatch.setattr(profiling, "_guess_brackets", lambda _, columns, __: dict.fromkeys(columns, [guess] * 3))
+    rows = spark.range(1_000).selectExpr("id * id AS squares", "double(NULL) AS empty")
+    quartiles = tuples(describe_numbers(rows, rows.columns), "column_name", "p25", "p50", "p75")
+    expected = np.quantile(np.arange(1_000) ** 2, [0.25, 0.5, 0.75])
+    assert quartiles == [("empty", None, None, None), ("squares", *expected)]
+
+
 def test_rows_are_numbered_across_tasks_and_files(split_session, tmp_path):
     split_session.conf.set("spark.sql.files.maxRecordsPerFile", "9")
     rows = split_session.range(600).selectExpr("if(id < 300, id * 37 % 200, 7) AS value")

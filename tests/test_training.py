@@ -18,7 +18,7 @@ from paysieve.plans import evaluation, modelling, preparation, preparation_sql,
 from paysieve.schemas import DATASET
 from paysieve.sources.tables import read_table
 from paysieve.storage import Versions, materialize
-from paysieve.training import scaling
+from paysieve.training import models, scaling
 from paysieve.training.features import FEATURES, FeatureSet, online_features, training_examples
 from paysieve.training.models import ALGORITHMS, COMPACT_BOOSTING, Boosting, Fitting, Forest, Logistic, TrainingSet
 from paysieve.training.registry import current_choice, load_model, save_model
@@ -196,6 +196,24 @@ def test_retraining_adds_a_version_with_both_feature_sets(spark, sample_dir, out
     assert card["dataset"]["last_ts"] == max(times).isoformat(timespec="microseconds")
 
 
+def test_candidates_share_what_is_learned_of_their_common_features(split, output, monkeypatch):
+    few, more = (FeatureSet(FEATURES.kinds[:n_features]) for n_features in (2, 5))
+    algorithm, learned = Boosting(n_trees=1, max_depth=3), []
+    alone = TrainingSet(split.train, "row_no", split.train_sizes, few).fit(algorithm)
+
+    def learn_scales(rows, features):
+        learned.extend(features)
+        return scaling.learn_scales(rows, features)
+
+    monkeypatch.setattr(models, "learn_scales", learn_scales)
+    candidates = [Candidate("few", algorithm, few), Candidate("more", algorithm, more)]
+    shared = compare_models(split, candidates, output, dataset={}).models["few"]
+    assert learned == list(more.numeric)
+    rows = split.rows.select("row_no", *few.names)
+    expected, found = (lookup(model.score(rows), "row_no", "fraud_probability") for model in (alone, shared))
+    assert found == pytest.approx(expected)
+
+
 def test_the_tuned_threshold_is_saved_for_scoring(spark, tables, output):
     scores = {"good": [0.9, 0.4, 0.3, 0.1], "poor": [0.2, 0.9, 0.8, 0.1]}
     rows = [(f"p{n}", name, int(n < 2), score) for name in scores for n, score in enumerate(scores[name])]
