@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import pickle
+
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
+from paysieve.sources.tables import read_table
 from paysieve.training import blocks, boosting
-from paysieve.training.models import Boosting
+from paysieve.training.models import Boosting, Fitting, TrainingSet
 from paysieve.training.registry import load_model, save_model
+from paysieve.training.runs import train_for_scoring
+from tests.support import NOON, tuples
 from tests.tree_support import PACKED, fitted, labelled_rows, scores
 
 
@@ -58,3 +64,22 @@ def test_trees_that_begin_alike_share_passes_and_stay_the_same(spark, monkeypatc
     expected, n_jobs_by_level = fit("level by level")
     assert found == expected
     assert n_jobs <= n_jobs_by_level - 5
+
+
+def test_the_scoring_model_learns_from_all_rows_beyond_the_usual_bound(spark, monkeypatch, tables, output):
+    monkeypatch.setattr(TrainingSet.__init__, "__defaults__", (Fitting(max_rows=50),))
+    # These payments are made up for the test.
+    paid = {"sender_id": "a", "recipient_id": "b", "amount": "20", "tx_ts": NOON.isoformat()}
+    tables.add("training_rows", [{"row_no": n, "tx_id": f"p{n}", "label": str(n % 2), **paid} for n in range(200)])
+    train_for_scoring(read_table(spark, tables.path, "training_rows"), output, Boosting(n_trees=1, row_share=1.0))
+    nodes = spark.read.parquet(f"{output.path}/v0001/scoring/pipeline/stages/*GBT*/data")
+    assert tuples(nodes.where("nodeData.id = 0"), "nodeData.rawCount") == [(200,)]
+
+
+def test_a_task_sends_nothing_for_categories_that_its_block_lacks():
+    rows = np.arange(100, dtype=np.uint32)
+    block = blocks.Block([rows % 5], (rows % 2).astype(np.uint8), rows)
+    bins = blocks.Bins([], [[f"v{number}" for number in range(50_000)]])
+    root = ((boosting.LEAF,), (0,))
+    answer = boosting._Round(0, bins, row_share=1.0, newer=()).answer([root], (block, np.zeros(len(rows))))
+    assert len(pickle.dumps(answer)) < 1_000
