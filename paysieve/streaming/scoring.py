@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from paysieve.functions.cells import non_empty
 from paysieve.functions.times import clock_millis
-from paysieve.schemas import ALERT, ALERT_TOPIC, MESSAGE_COLUMNS, MESSAGE_SCHEMA, PAYMENT, RISK, RISK_TOPIC
+from paysieve.schemas import ALERT, ALERT_TOPIC, MESSAGE_COLUMNS, MESSAGE_SCHEMA, PAYMENT, RISK, RISK_TOPIC, Record
 from paysieve.sources.batch_tables import BatchTable
 from paysieve.sources.brokers import Broker, delivery_name
 from paysieve.sources.json_records import IS_OBJECT, decode_json, decode_objects, encode_json
@@ -36,14 +36,12 @@ def payment_alerts(payments: DataFrame, model: FraudModel, threshold: float, kee
 
 
 def alert_messages(messages: DataFrame, model: FraudModel, threshold: float = ALERT_THRESHOLD) -> DataFrame:
-    """Replace the key and value of each payment message by those of its alert, and add ``predicted_fraud``.
+    """Replace the key and value of each payment message by the fields of its alert, which take less room than JSON.
 
-    Messages that are not JSON objects stay as they are, with ``is_object`` false.
+    Messages that are not JSON objects keep their key and value, with ``is_object`` false.
     """
     alerts = _scored_messages(messages, model, threshold)
-    outgoing = {"msg_key": non_empty("tx_id"), "msg_value": encode_json(ALERT)}
-    replaced = {name: F.when(F.col(IS_OBJECT), value).otherwise(F.col(name)) for name, value in outgoing.items()}
-    return alerts.withColumns(replaced).select(*MESSAGE_COLUMNS, IS_OBJECT, "predicted_fraud")
+    return alerts.withColumns({name: F.when(~F.col(IS_OBJECT), F.col(name)) for name in ("msg_key", "msg_value")})
 
 
 def risk_replies(messages: DataFrame, model: FraudModel, threshold: float = ALERT_THRESHOLD) -> DataFrame:
@@ -53,7 +51,12 @@ def risk_replies(messages: DataFrame, model: FraudModel, threshold: float = ALER
     """
     waited = (clock_millis() - F.unix_millis("broker_ts")).cast("double")
     replies = _scored_messages(messages, model, threshold).withColumn("latency_ms", waited).where(IS_OBJECT)
-    return replies.withColumns({"msg_key": non_empty("tx_id"), "msg_value": encode_json(RISK)}).select(*MESSAGE_COLUMNS)
+    return _encoded(replies, RISK)
+
+
+def _encoded(alerts: DataFrame, record: Record) -> DataFrame:
+    outgoing = {"msg_key": non_empty("tx_id"), "msg_value": encode_json(record)}
+    return alerts.withColumns(outgoing).select(*MESSAGE_COLUMNS)
 
 
 def _scored_messages(messages: DataFrame, model: FraudModel, threshold: float) -> DataFrame:
@@ -116,7 +119,8 @@ class ScoringStream(StreamJob):
                 F.count_if(~is_alert).alias("quarantined"),
             ).first()
             if counts.rows:
-                self.broker.publish(self.topic, batch.where(is_alert), delivery_name(self._publisher, batch_id))
+                alerts = _encoded(batch.where(is_alert), ALERT)
+                self.broker.publish(self.topic, alerts, delivery_name(self._publisher, batch_id))
             if counts.quarantined:
                 self.quarantine.append(batch.where(~is_alert), batch_id)
         if counts.rows or counts.quarantined:

@@ -6,6 +6,7 @@ import json
 import math
 import re
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from datetime import datetime, timedelta, timezone
 from itertools import count
 from pathlib import Path
@@ -15,12 +16,14 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from paysieve.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from paysieve.sources.tables import TABLE_SCHEMAS
+from paysieve.streaming.runtime import cached
 
 Values = dict[str, Any]
 
@@ -157,6 +160,18 @@ def _is_same(got: Any, wanted: Any) -> bool:
     return type(got) is type(wanted) and got == wanted
 
 
+def cached_texts(monkeypatch: pytest.MonkeyPatch, module: str) -> list[str]:
+    """A list that fills with the non-empty texts of every micro-batch that a stream of ``module`` caches."""
+    texts: list[str] = []
+
+    def noting_texts(batch: DataFrame) -> AbstractContextManager[DataFrame]:
+        texts.extend(value for row in batch.collect() for value in row if value and isinstance(value, str))
+        return cached(batch)
+
+    monkeypatch.setattr(f"{module}.cached", noting_texts)
+    return texts
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -25,6 +25,8 @@ from paysieve.training.models import Boosting
 from paysieve.training.runs import train_for_scoring
 from tests.support import (
     as_json,
+    at,
+    cached_texts,
     frame,
     lookup,
     payment,
@@ -90,6 +92,18 @@ def test_a_batch_that_cannot_be_published_is_sent_after_the_restart(spark, table
     assert job.reports() == [{"rows": 2, "flagged": 2, "quarantined": 1, "flagged_pct": 100.0}]
 
 
+def test_the_scorer_caches_whole_messages_only_for_the_quarantine(spark, monkeypatch, tables, output, model):
+    texts = cached_texts(monkeypatch, ScoringStream.__module__)
+    paid = as_json(payment("p", "a", "b", 0))
+    tables.add("payment_messages", [(1, 3, at(5), "a", paid), (2, 4, at(6), "c", "cut off {")])
+    job = ScoringStream(output, model, FolderBroker(output / "topics"))
+    job.drain(stream_table(spark, tables.path, "payment_messages"))
+    assert sorted(texts) == ["c", "cut off {", "p"]
+    [(*envelope, alert)] = tuples(job.broker.read("alerts"))
+    assert (envelope, list(json.loads(alert))) == ([1, 3, at(5), "p"], ALERT.names)
+    assert tuples(job.quarantine.read()) == [(2, 4, at(6), "c", "cut off {")]
+
+
 def test_the_scorer_carries_on_past_messages_that_expired_unread(spark, output, model):
     broker = FolderBroker(output / "topics")
 
