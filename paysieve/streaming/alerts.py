@@ -36,8 +36,8 @@ class AlertBridge(StreamJob):
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
         alerts = decode_alerts(messages, "tx_id", "fraud_type", "sender_lat", "sender_lon", "sender_city")
-        # The original text is only kept where it will be set aside.
-        slim = alerts.withColumn("msg_value", F.when(~F.col(IS_USABLE), F.col("msg_value")))
+        # The original key and text are only kept where they will be set aside.
+        slim = alerts.withColumns({name: F.when(~F.col(IS_USABLE), F.col(name)) for name in ("msg_key", "msg_value")})
         return slim.writeStream.foreachBatch(self._store)
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:

@@ -26,6 +26,7 @@ from tests.support import (
     as_json,
     assert_same_rows,
     at,
+    cached_texts,
     frame,
     lookup,
     payment,
@@ -226,6 +227,14 @@ def test_the_bridge_sets_broken_alerts_aside(tables, output, run):
     assert bridge.points.folder.names() == ["point_date=2026-03-02"]
 
 
+def test_the_bridge_caches_keys_only_of_broken_alerts(monkeypatch, tables, output, run):
+    texts = cached_texts(monkeypatch, AlertBridge.__module__)
+    tables.add("alert_messages", [(1, 3, at(5), "p", as_json({"tx_id": "p"})), (2, 4, at(6), "q", "cut off {")])
+    assert tuples(run(streams.alert_bridge_stream), "tx_id") == [("p",)]
+    assert sorted(texts) == ["cut off {", "p", "q"]
+    assert tuples(AlertBridge(output).broken.read()) == [(2, 4, at(6), "q", "cut off {")]
+
+
 def test_a_repeat_is_recognised_after_a_restart_however_late(tables, output, run):
     tables.send("payment_messages", {"tx_id": "p"}, payment("p", "a", "b", 0), payment("", "a", "b", 0))
     run(streams.payment_dedup_stream)
