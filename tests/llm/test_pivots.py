@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from paysieve.llm import jobs
+from paysieve.llm import jobs, pivots
 from paysieve.llm.pivots import PivotIndex, near_duplicate_vectors
 from tests.llm.support import smallest_reachable, with_clashing_columns
 from tests.support import frame, lookup, tuples
@@ -75,6 +75,32 @@ def test_crowded_lists_count_every_link_once(split_session):
     assert Counter(tuples(search(split_session, rows, PivotIndex(n_pivots=64, tile_rows=32)))) == all_pairs(rows)
 
 
+def test_a_vector_is_sent_about_once_per_list_in_tiles_of_bounded_size(spark, monkeypatch):
+    sizes, make_tiles = [], pivots._tiles
+
+    def noting_sizes(*arguments):
+        tiles = make_tiles(*arguments)
+        sizes.extend(row["count"] for row in tiles.count().collect())
+        return tiles
+
+    monkeypatch.setattr(pivots, "_tiles", noting_sizes)
+    rows = [(at, vector.tolist(), 0) for at, vector in enumerate(np.random.default_rng(6).normal(size=(2_000, 64)))]
+    assert Counter(tuples(search(spark, rows, PivotIndex(tile_rows=100)))) == all_pairs(rows)
+    # None of the 20 lists is ruled out, so a vector is filed in 10.5 of them on average.
+    assert sum(sizes) < 14 * len(rows)
+    assert max(sizes) < 700
+
+
+def test_links_between_the_runs_of_long_lists_count_once_beside_odd_rows(spark):
+    chance = np.random.default_rng(7)
+    vectors = np.vstack([1 + chance.normal(scale=0.02, size=(700, 4)), chance.normal(size=(800, 4))])
+    rows = [(at, vector.tolist(), 0) for at, vector in enumerate(vectors)]
+    rows += rows[::10]
+    odd = [(2_000, None, 0), (2_001, [], 0), (2_002, [1.0] * 4, None), (None, [1.0] * 5, 0)]
+    expected = all_pairs(rows) + Counter((vec_id, 0, vec_id, True) for vec_id, _, _ in odd)
+    assert Counter(tuples(search(spark, rows + odd, PivotIndex(n_pivots=4, tile_rows=40)))) == expected
+
+
 def test_a_flood_of_near_copies_is_counted_without_comparing_its_pairs(spark):
     chance = np.random.default_rng(3)
     vectors = np.vstack([1 + chance.normal(scale=0.02, size=(30_000, 32)), chance.normal(size=(600, 32))])
