@@ -64,6 +64,19 @@ def test_no_link_is_lost_in_few_dimensions_where_most_lists_are_ruled_out(spark)
     assert Counter(tuples(search(spark, rows, PivotIndex(n_pivots=100, tile_rows=16)))) == all_pairs(rows)
 
 
+def test_one_table_of_reaches_files_vectors_by_their_distance_from_the_planes_between_pivots():
+    chance = np.random.default_rng(8)
+    points = chance.normal(size=(230, 5))
+    centres, vectors = np.split(points / np.linalg.norm(points, axis=1, keepdims=True), [30])
+    n_lists = chance.choice([1, 7, 10, 30], len(vectors))
+    filed = pivots._lists(vectors @ centres.T, pivots._reach(centres, 0.93), n_lists)
+    for vector, n, lists in zip(vectors, n_lists, filed, strict=True):
+        nearest = (centres @ vector).argmax()
+        normals = centres[nearest] - centres
+        close = np.flatnonzero(normals @ vector <= np.linalg.norm(normals, axis=1) * math.sqrt(2 - 2 * 0.93))
+        assert lists.tolist() == sorted({pivot % n for pivot in close if pivot % n >= nearest % n})
+
+
 def test_crowded_lists_count_every_link_once(split_session):
     chance = np.random.default_rng(2)
     centre, chain = chance.normal(size=32), [chance.normal(size=32)]
