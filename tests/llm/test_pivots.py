@@ -11,6 +11,7 @@ import pytest
 
 from paysieve.llm import jobs, pivots
 from paysieve.llm.pivots import PivotIndex, near_duplicate_vectors
+from paysieve.llm.workspace import Workspace
 from tests.llm.support import smallest_reachable, with_clashing_columns
 from tests.support import frame, lookup, tuples
 
@@ -122,6 +123,23 @@ def test_a_flood_of_near_copies_is_counted_without_comparing_its_pairs(spark):
     assert tuples(found, "vec_id", "n_links", "component_id") == expected
 
 
+def test_vectors_are_stored_without_a_dictionary_of_their_numbers(spark, monkeypatch):
+    encodings, store = set(), Workspace.store
+
+    def noting_encodings(*arguments, **settings):
+        stored = store(*arguments, **settings)
+        for file in stored.rows.inputFiles():
+            for group in pq.read_metadata(file).to_dict()["row_groups"]:
+                numbers = (column for column in group["columns"] if column["path_in_schema"].startswith("vector."))
+                encodings.update(*(column["encodings"] for column in numbers))
+        return stored
+
+    monkeypatch.setattr(Workspace, "store", noting_encodings)
+    rows = [(1, [1.0] * 64, 0), (2, [-1.0] * 64, 0)]
+    assert Counter(tuples(search(spark, rows))) == all_pairs(rows)
+    assert encodings == {"PLAIN", "RLE"}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [(at, vector, 1) for at, vector in enumerate(unusable * 2)]
