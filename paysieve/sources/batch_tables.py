@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -38,9 +38,12 @@ class BatchTable:
             draft.write_table(rows.select(*self.schema.names), self._divisions)
 
     def append_and_count(self, rows: DataFrame, batch_id: int) -> int:
-        """Like :meth:`append`, and return the number of rows in the batch."""
+        """Like :meth:`append`, and return the number of rows in the batch, counted as they are written."""
+        written = Observation()
+        counted = rows.select(*self.schema.names).observe(written, F.count("*").alias("n_rows"))
         with self._draft(batch_id) as draft:
-            return draft.save_table(rows.select(*self.schema.names), self._divisions).count()
+            draft.save_table(counted, self._divisions)
+        return written.get["n_rows"]
 
     @contextmanager
     def _draft(self, batch_id: int) -> Iterator[Folder]:

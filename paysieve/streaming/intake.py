@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from paysieve.analytics.topics import MAX_LEAD_SEC, is_future_dated
 from paysieve.functions.cells import non_empty
 from paysieve.functions.times import seconds_between, utc_date
 from paysieve.operators.dedup import first_per_key
-from paysieve.operators.skew import narrow_to_keys
+from paysieve.operators.skew import key_bytes, narrow_to_keys
 from paysieve.schemas import (
     ALERT,
     ALERT_TOPIC,
@@ -100,6 +101,19 @@ class FutureDateGuard(StreamJob):
             self.diverted.append(batch.where(F.col("route") != "accepted"), batch_id)
 
 
+@dataclass(frozen=True)
+class _BatchSize:
+    """All that must be known of a batch of messages before it is stored, found in one pass."""
+
+    n_with_id: int
+    n_without_id: int
+    id_bytes: int
+
+    @classmethod
+    def of(cls, batch: DataFrame) -> _BatchSize:
+        return cls(*batch.agg(F.count("tx_id"), F.count_if(F.isnull("tx_id")), key_bytes("tx_id")).first())
+
+
 class _NewPayments(StreamJob):
     """Stores each payment once, as its earliest message gave it. Messages without an id go to ``quarantine``."""
 
@@ -113,9 +127,9 @@ class _NewPayments(StreamJob):
         # The original text is only kept where it will be quarantined.
         return decoded.withColumn("msg_value", F.when(F.isnull("tx_id"), F.col("msg_value")))
 
-    def _insert(self, batch: DataFrame, batch_id: int, seen: DataFrame) -> None:
+    def _insert(self, batch: DataFrame, batch_id: int, size: _BatchSize, seen: DataFrame) -> None:
         """Store the payments of a cached batch whose ``tx_id`` is not among ``seen``."""
-        n_with_id, n_without_id = batch.agg(F.count("tx_id"), F.count_if(F.isnull("tx_id"))).first()
+        n_with_id, n_without_id = size.n_with_id, size.n_without_id
         if not (n_with_id or n_without_id):
             return
         if n_without_id:
@@ -148,7 +162,8 @@ class FirstDeliveries(_NewPayments):
         with cached(batch):
             n_before = F.sum("n_so_far") - F.count("msg_offset")
             seen = batch.groupBy("tx_id").agg((n_before > 0).alias("seen")).where("seen")
-            self._insert(batch.where(F.isnotnull("msg_offset")), batch_id, seen)
+            messages = batch.where(F.isnotnull("msg_offset"))
+            self._insert(messages, batch_id, _BatchSize.of(messages), seen)
 
 
 class ArchiveMerge(_NewPayments):
@@ -174,7 +189,8 @@ class ArchiveMerge(_NewPayments):
         # Only earlier batches count, so that a retry of this one decides the same way.
         stored = self.payments.read_batches().where(F.col(BATCH_ID) < batch_id).select("tx_id")
         with cached(batch):
-            self._insert(batch, batch_id, narrow_to_keys(stored, batch, "tx_id"))
+            size = _BatchSize.of(batch)
+            self._insert(batch, batch_id, size, narrow_to_keys(stored, batch, "tx_id", size.id_bytes))
 
 
 def _dated(payments: DataFrame, origin: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from datetime import datetime, timedelta, timezone
 from itertools import count
@@ -172,6 +172,23 @@ def cached_texts(monkeypatch: pytest.MonkeyPatch, module: str) -> list[str]:
     return texts
 
 
+def asked_plans(monkeypatch: pytest.MonkeyPatch, spark: SparkSession) -> list[str]:
+    """A list that fills with the plan of every query that is run to count or collect rows."""
+    plans: list[str] = []
+
+    def noting_plan(action: Callable[[DataFrame], Any]) -> Callable[[DataFrame], Any]:
+        def run(rows: DataFrame) -> Any:
+            plans.append(physical_plan(rows))
+            return action(rows)
+
+        return run
+
+    frames = type(spark.range(0))
+    for name in ("count", "collect"):
+        monkeypatch.setattr(frames, name, noting_plan(getattr(frames, name)))
+    return plans
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -16,7 +16,7 @@ from paysieve.sources.tables import BATCH_BYTES_SETTING, stream_table
 from paysieve.storage import Versions
 from paysieve.streaming.alerts import AlertBridge
 from paysieve.streaming.feed import MonitorFeed
-from paysieve.streaming.intake import FirstDeliveries
+from paysieve.streaming.intake import ArchiveMerge, FirstDeliveries
 from paysieve.streaming.joins import PaymentEventJoin
 from paysieve.streaming.monitors import PAYMENT_COUNTS, SenderMonitor, Timeliness
 from paysieve.streaming.patterns import BurstStream, RoundTripStream
@@ -24,6 +24,7 @@ from paysieve.streaming.runtime import supervise
 from tests.support import (
     app_event,
     as_json,
+    asked_plans,
     assert_same_rows,
     at,
     cached_texts,
@@ -256,6 +257,30 @@ def test_merging_never_changes_what_is_stored(tables, output, run):
     assert len((output / "payments").names()) == 2
 
 
+def test_merging_measures_a_batch_once_and_does_not_read_it_back(monkeypatch, session, tables, run):
+    run(streams.payment_archive_merge)
+    tables.send("payment_messages", payment("p", "a", "b", 0))
+    plans = asked_plans(monkeypatch, session)
+    run(streams.payment_archive_merge)
+    assert ["InMemoryTableScan" in plan for plan in plans] == [True]
+
+
+def test_merging_accounts_for_repeats_and_missing_ids_through_a_retry(either_session, tables, output):
+    old, new = payment("old", "a", "b", 0), payment("new", "a", "b", 0)
+    tables.add("payments", [old, old])
+    for messages in ([], [old, new, new, {"tx_id": ""}, {"tx_id": "untimed"}], [None, {"tx_id": None}], [old, new]):
+        tables.send("payment_messages", *messages)
+        merged = streams.payment_archive_merge(either_session, tables.path, output.path)
+        lose_last_commit(output)
+    assert tuples(merged, "tx_id", "origin") == [("new", "topic"), ("old", "archive"), ("untimed", "topic")]
+    assert tuples(ArchiveMerge(output).quarantine.read(), "msg_offset") == [(4,), (6,), (7,)]
+    assert ArchiveMerge(output).reports() == [
+        {"stored": 2, "repeats": 2, "quarantined": 1},
+        {"stored": 0, "repeats": 0, "quarantined": 2},
+        {"stored": 0, "repeats": 2, "quarantined": 0},
+    ]
+
+
 def test_an_older_alert_is_counted_but_does_not_replace_a_verdict(tables, output, run):
     tables.add("alert_points", [point("p", 100, flagged=True), point("q", 100, flagged=True)])
     tables.send("alert_messages", {"tx_id": "q", "fraud_probability": 0.1}, arrival=100)
