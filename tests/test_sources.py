@@ -24,7 +24,19 @@ from paysieve.sources.deliveries import read_lines
 from paysieve.sources.json_records import decode_json
 from paysieve.sources.point_store import TimeRange, read_range, save_points
 from paysieve.sources.tables import read_table, stream_table
-from tests.support import app_event, at, frame, payment, physical_plan, point, records, run_sql, session_with, tuples
+from tests.support import (
+    app_event,
+    asked_plans,
+    at,
+    frame,
+    payment,
+    physical_plan,
+    point,
+    records,
+    run_sql,
+    session_with,
+    tuples,
+)
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 KAFKA_RECORD = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
@@ -121,6 +133,29 @@ def test_other_tools_can_read_an_export_and_a_rerun_replaces_it(spark, tables, o
     assert (output / "set.counts").read_json("_export") == {"rows_written": 3}
 
 
+def test_an_export_runs_no_query_of_its_own_for_the_total(monkeypatch, spark, tables, output):
+    tables.add("payments", [payment("p1", "a", "b", 0)])
+    tables.add("app_events", [app_event("e1", "p1", 1)])
+    plans = asked_plans(monkeypatch, spark)
+    archive.dataset_export(spark, tables.path, output.path, "set")
+    assert plans == []
+    assert (output / "set.csv").read_json("_export") == {"rows_written": 1}
+
+
+def test_an_export_counts_neither_copies_nor_unmatched_rows(either_session, tables, output):
+    def exported() -> tuple[int, list[tuple]]:
+        archive.dataset_export(either_session, tables.path, output.path, "set")
+        counts = output / "set.counts"
+        return counts.read_json("_export")["rows_written"], tuples(either_session.read.parquet(counts.path))
+
+    assert exported() == (0, [])
+    tables.add("payments", [payment("p1", "a", "b", 0), payment("p2", "a", "b", 0, fraud_type="")] * 2)
+    tables.add("app_events", [app_event("e0", None, 1), app_event("e1", "other", 1)])
+    assert exported() == (0, [])
+    tables.add("app_events", [app_event("e2", "p1", 1), app_event("e3", "p1", 2), app_event("e4", "p2", 1)] * 2)
+    assert exported() == (2, [(None, 1), ("", 1)])
+
+
 def test_an_export_does_not_replace_what_it_did_not_write(spark, tables, tmp_path):
     (tmp_path / "set.jsonl").write_text("someone else's")
     with pytest.raises(FileExistsError, match="left alone"):
