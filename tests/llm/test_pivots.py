@@ -90,18 +90,18 @@ def test_crowded_lists_count_every_link_once(split_session):
 
 
 def test_a_vector_is_sent_about_once_per_list_in_tiles_of_bounded_size(spark, monkeypatch):
-    sizes, make_tiles = [], pivots._tiles
+    entries, sizes, make_tiles = [], [], pivots._tiles
 
-    def noting_sizes(*arguments):
-        tiles = make_tiles(*arguments)
+    def noting_sizes(described, *arguments):
+        tiles = make_tiles(described, *arguments)
+        entries.extend(len(row["lists"]) for row in described.select("lists").collect())
         sizes.extend(row["count"] for row in tiles.count().collect())
         return tiles
 
     monkeypatch.setattr(pivots, "_tiles", noting_sizes)
     rows = [(at, vector.tolist(), 0) for at, vector in enumerate(np.random.default_rng(6).normal(size=(2_000, 64)))]
     assert Counter(tuples(search(spark, rows, PivotIndex(tile_rows=100)))) == all_pairs(rows)
-    # None of the 20 lists is ruled out, so a vector is filed in 10.5 of them on average.
-    assert sum(sizes) < 14 * len(rows)
+    assert sum(sizes) < 1.5 * sum(entries)
     assert max(sizes) < 700
 
 
